@@ -1,8 +1,9 @@
 """Learn from past corrections which newly reported counts look wrong.
 
-A report is a positive count that a sync changed. It turned out wrong if the key's last positive
-count differs from it both in size and as a share of the booth; a booth that merely counts more
-ballots changes only the size. The model sees nothing that was not known when the report came.
+A report is a positive count that a sync changed. It turned out wrong if the key's last report
+differs from it materially and is more in line with the rest of the area. That leaves out booths
+that merely count more ballots, recounts for another final pair, and sound counts that a later
+typing error replaced. The model sees nothing that was not known when the report came.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,20 +38,18 @@ def count_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_reports(updates: DataFrame, booths: DataFrame, candidates: DataFrame) -> DataFrame:
     """Fit the chance of a correction on areas that are not ``held_out``, and score all reports."""
-    reports = with_booth_type(with_party(_reports(updates), candidates), booths)
+    reports = with_booth_type(with_party(_with_fates(_reports(updates)), candidates), booths)
     reports = materialize(reports.withColumn("held_out", is_held_out()))
 
     votes, booth_votes = F.col("votes"), F.col("booth_votes")
-    odds_here = _log_odds(votes, booth_votes)
-    elsewhere = F.col("area_votes") - booth_votes
-    odds_elsewhere = _log_odds(F.col("candidate_votes") - votes, elsewhere)
-    surprise = F.when(elsewhere > 0, odds_here - odds_elsewhere).otherwise(0.0)
-    jump = F.abs(odds_here - F.col("previous_odds"))
+    surprise = F.col("surprise")
+    jump = F.abs(surprise - F.col("previous_surprise"))
     mismatch = F.abs(F.log(booth_votes) - F.log("other_type_votes"))
     is_tcp = F.col("vote_type") == TCP
     features = [
         F.greatest(surprise, F.lit(0.0)),
         F.greatest(-surprise, F.lit(0.0)),
+        F.sqrt(F.abs(surprise)),
         F.sqrt(jump),
         F.col("previous_votes").isNull(),
         F.col("is_return"),
@@ -75,38 +74,28 @@ def score_reports(updates: DataFrame, booths: DataFrame, candidates: DataFrame)
 
 
 def _reports(updates: DataFrame) -> DataFrame:
-    """Each report with the totals that its sync sent for its booth and area, and its fate."""
+    """Each report with its booth's totals and its ``surprise``, as of the sync that sent it.
+
+    The surprise is the log odds of the candidate's share here less those elsewhere in the area.
+    """
     votes = F.col("votes")
     sent = votes_per_sync(updates).where(votes > 0)
 
     booth_votes = F.sum(votes).over(Window.partitionBy(*BOOTH, "sync_no", "vote_type"))
     both_types = F.sum(votes).over(Window.partitionBy(*BOOTH, "sync_no"))
-    # All the windows below lie within one booth, so they can share this one shuffle.
-    in_booth = (
-        sent.repartition(*BOOTH)
-        .withColumns({"booth_votes": booth_votes, "other_type_votes": both_types - booth_votes})
-        .withColumn("odds", _log_odds(votes, F.col("booth_votes")))
-    )
-
     history = Window.partitionBy(RESULT).orderBy("sync_no")
-    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last_votes, last_odds = F.last(votes).over(whole), F.last("odds").over(whole)
-    corrected = (
-        (F.abs(last_votes - votes) >= MATERIAL_VOTES)
-        & (F.abs(F.log(last_votes / votes)) >= MATERIAL_LOG_RATIO)
-        & (F.abs(last_odds - F.col("odds")) >= MATERIAL_LOG_RATIO)
-    )
+    # All these windows lie within one booth, so they can share one shuffle.
     reports = (
-        in_booth.withColumns(
+        sent.repartition(*BOOTH)
+        .withColumns(
             {
+                "booth_votes": booth_votes,
+                "other_type_votes": both_types - booth_votes,
                 "previous_votes": F.lag(votes).over(history),
-                "previous_odds": F.lag("odds").over(history),
-                "corrected": F.when(F.lead("sync_no").over(history).isNotNull(), corrected),
+                "is_followed": F.lead("sync_no").over(history).isNotNull(),
             }
         )
         .where(~votes.eqNullSafe(F.col("previous_votes")))
-        # Going back to the value before last is usually the correction, not the mistake.
-        .withColumn("is_return", votes == F.lag(votes, 2).over(history))
     )
 
     in_area = [*CANDIDATE, "vote_type", "sync_no"]
@@ -116,7 +105,33 @@ def _reports(updates: DataFrame) -> DataFrame:
         .agg(*sums("votes"))
         .select(*in_area, votes.alias("candidate_votes"), area_votes.alias("area_votes"))
     )
-    return reports.join(totals, in_area)
+    elsewhere = F.col("area_votes") - F.col("booth_votes")
+    odds_here = _log_odds(votes, F.col("booth_votes"))
+    odds_elsewhere = _log_odds(F.col("candidate_votes") - votes, elsewhere)
+    surprise = F.when(elsewhere > 0, odds_here - odds_elsewhere).otherwise(0.0)
+    return reports.join(totals, in_area).withColumn("surprise", surprise)
+
+
+def _with_fates(reports: DataFrame) -> DataFrame:
+    """Compare each report with the key's earlier reports, and with its last for ``corrected``."""
+    votes, surprise = F.col("votes"), F.col("surprise")
+    history = Window.partitionBy(RESULT).orderBy("sync_no")
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_votes, last_surprise = F.last(votes).over(whole), F.last(surprise).over(whole)
+    corrected = (
+        (F.abs(last_votes - votes) >= MATERIAL_VOTES)
+        & (F.abs(F.log(last_votes / votes)) >= MATERIAL_LOG_RATIO)
+        & (F.abs(last_surprise - surprise) >= MATERIAL_LOG_RATIO)
+        & (F.abs(last_surprise) < F.abs(surprise))
+    )
+    return reports.withColumns(
+        {
+            "corrected": F.when(F.col("is_followed"), corrected),
+            "previous_surprise": F.lag(surprise).over(history),
+            # Going back to the value before last is usually the correction, not the mistake.
+            "is_return": votes == F.lag(votes, 2).over(history),
+        }
+    )
 
 
 def _log_odds(votes: Column, total: Column) -> Column:

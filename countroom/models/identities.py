@@ -1,7 +1,8 @@
 """Recognise one person across the elections of a jurisdiction.
 
 1. Candidacies with a spelled-out first name are grouped by that and the surname. Where middle
-   names or genders conflict, or the name is on two ballots at once, the namesakes are told apart.
+   names or genders conflict, or the name stands twice at once, the namesakes are told apart by
+   those, by area and, within one area, by party.
 2. A candidacy with only an initial, or no given name, joins such a person if its other clues
    point at exactly one.
 3. The rest are grouped by surname, initial and area.
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countroom.functions.text import folded_name
-from countroom.keys import BALLOT, ELECTION
+from countroom.keys import AREA, BALLOT, ELECTION
 from countroom.reports.candidates import candidacies
 from countroom.scratch import materialize
 from countroom.sources.election_data import ElectionData
@@ -116,10 +117,11 @@ def _group_full_names(named: DataFrame) -> DataFrame:
         (F.min("middle_initial") != F.max("middle_initial")).alias("by_middle_initial"),
         (F.min("gender") != F.max("gender")).alias("by_gender"),
         (F.count_distinct("election_id") < F.count("*")).alias("by_area_id"),
+        (F.count_distinct(*AREA) < F.count("*")).alias("by_party"),
     )
     telling = (
         F.when(F.col(f"by_{trait}"), F.col(trait)).alias(trait)
-        for trait in ("middle_initial", "gender", "area_id")
+        for trait in ("middle_initial", "gender", "area_id", "party")
     )
     return named.join(conflicts, name).select(
         *named.columns,
@@ -152,12 +154,16 @@ def _link_by_clues(unnamed: DataFrame, named: DataFrame) -> DataFrame:
         .agg(F.min_by("owner.person", "rank").alias("owner"), F.min("rank").alias("rank"))
     )
 
-    # Within an area, a missing initial is taken to be that of the others if they all agree.
+    # Within an area, a missing initial is taken to be that of the others if they all agree, and
+    # the party counts only if two of them were on the same ballot paper.
     area = Window.partitionBy(F.coalesce("family", _identity(*BALLOT)), "area_id")
     lowest, highest = F.min("initial").over(area), F.max("initial").over(area)
     initial = F.coalesce("initial", F.when(lowest == highest, lowest)).alias("initial")
-    local = F.when(F.col("family").isNotNull(), _identity("family", "area_id", initial))
-    return unnamed.join(links, BALLOT, "left").select(
+    party = F.when(F.max("on_paper").over(area) > 1, F.col("party")).alias("party")
+    local = F.when(F.col("family").isNotNull(), _identity("family", "area_id", initial, party))
+    on_paper = F.count("*").over(area.orderBy(ELECTION).rangeBetween(0, 0))
+    counted = unnamed.join(links, BALLOT, "left").withColumn("on_paper", on_paper)
+    return counted.select(
         *unnamed.columns,
         F.coalesce("owner", local, _identity(*BALLOT)).alias("person"),
         F.coalesce(F.col("rank") + 1, F.lit(_BASES.index("surname_area"))).alias("basis"),

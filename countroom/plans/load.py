@@ -61,8 +61,9 @@ def load_archives(store: Store, archives: DataFrame, run_mode: str | None = None
 
     ``archives`` holds receipts of landed files, or the same columns with ``zip_bytes``.
     """
-    store.refresh()
-    store.commit(*plan_load(store, archives, run_mode))
+    with store.lock:
+        store.refresh()
+        store.commit(*plan_load(store, archives, run_mode))
 
 
 def plan_load(store: Store, archives: DataFrame, run_mode: str | None = None) -> list[Change]:

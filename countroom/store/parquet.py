@@ -6,13 +6,15 @@
 
 A commit writes new folders and then one small file that names them, so a job that dies halfway
 leaves nothing that a reader can see. Files are never changed or deleted, and a commit costs as
-much as its own rows, however large the store has grown. A store takes one writer at a time.
+much as its own rows, however large the store has grown. Threads may share one `Store` object;
+of two objects or applications that write at once, the slower one's commit is refused.
 """
 
 import json
 from bisect import bisect_left
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from threading import RLock
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -54,6 +56,7 @@ class Store:
     With an ``area_word``, files and views say ``wards``, ``ward_id`` and ``ward`` (or the same
     for districts), while DataFrames going in and out keep ``area_id`` and ``area_name``. With a
     ``prefix``, each table is kept registered for SQL in the session as ``<prefix>_<table>``.
+    A job whose commit depends on what it has read holds ``lock`` from the one to the other.
     """
 
     def __init__(
@@ -71,6 +74,7 @@ class Store:
         self.area_word = area_word
         self.prefix = prefix
         self.version = 0
+        self.lock = RLock()
         self._folder = Folder(spark, root)
         self.root = self._folder.uri
         self._contents: dict[str, dict] = {}
@@ -79,15 +83,16 @@ class Store:
 
     def refresh(self) -> None:
         """Catch up with commits that other objects or applications have made."""
-        version = self._newest_version()
-        if version == self.version:
-            return
-        commit = json.loads(self._folder.read_text(_commit_file(version)))
-        if self.area_word not in (None, commit["area_word"]):
-            raise ValueError(f"The store at {self.root} does not hold {self.area_word}s only.")
-        self.version, self.area_word = version, commit["area_word"]
-        self._contents = commit["tables"]
-        self._point_names_at(*self._registered)
+        with self.lock:
+            version = self._newest_version()
+            if version == self.version:
+                return
+            commit = json.loads(self._folder.read_text(_commit_file(version)))
+            if self.area_word not in (None, commit["area_word"]):
+                raise ValueError(f"The store at {self.root} does not hold {self.area_word}s only.")
+            self.version, self.area_word = version, commit["area_word"]
+            self._contents = commit["tables"]
+            self._point_names_at(*self._registered)
 
     def stored_name(self, name: str) -> str:
         """What a table or column is called in this store's files and views."""
@@ -137,18 +142,20 @@ class Store:
         """Apply all changes as one step."""
         if not changes:
             return
-        contents = self.write_files(*changes)
-        commit = json.dumps({"area_word": self.area_word, "tables": contents})
-        try:
-            self._folder.write_new_text(_commit_file(self.version + 1), commit)
-        except FileExistsError as error:
-            raise ConcurrentCommitError(f"{self.root} changed during the job.") from error
-        self.version, self._contents = self.version + 1, contents
-
-        changed = {change.table for change in changes}
-        if self.prefix is not None:
-            self._point_names_at(*changed)
-        self.compact(*(table for table in changed if self._is_slow_to_read(table)))
+        with self.lock:
+            contents = self.write_files(*changes)
+            commit = json.dumps({"area_word": self.area_word, "tables": contents})
+            try:
+                self._folder.write_new_text(_commit_file(self.version + 1), commit)
+            except FileExistsError as error:
+                raise ConcurrentCommitError(f"{self.root} changed during the job.") from error
+            self.version, self._contents = self.version + 1, contents
+
+            changed = {change.table for change in changes}
+            if self.prefix is not None:
+                self._point_names_at(*changed)
+            if overgrown := list(filter(self._is_slow_to_read, changed)):
+                self.compact(*overgrown)
 
     def write_files(self, *changes: Change) -> dict[str, dict]:
         """The first half of `commit`: write the tables side by side, still unseen by readers."""
@@ -180,7 +187,8 @@ class Store:
 
     def compact(self, *tables: Table) -> None:
         """Rewrite each table as one folder of its current rows."""
-        self.commit(*(Change(table, self.read(table), replaces_all=True) for table in tables))
+        with self.lock:
+            self.commit(*(Change(table, self.read(table), replaces_all=True) for table in tables))
 
     def unused_folders(self) -> list[str]:
         """Folders left by failed jobs and compactions, which can go once nothing reads them."""

@@ -112,3 +112,4 @@ RESULTS = Table(
     merge_results,
 )
 QUARANTINE = Table("quarantine", f"{FEED_ARCHIVES.schema}, reason string")
+LOADED = (*DIMENSIONS, VOTE_TYPES, SYNCS, VOTE_UPDATES, RESULTS, QUARANTINE)
