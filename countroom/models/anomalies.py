@@ -15,7 +15,7 @@ from countroom.keys import AREA, BOOTH, CANDIDATE, RESULT, SYNC, TCP
 from countroom.models.fitting import fit_probability, is_held_out, logistic
 from countroom.operators.labels import with_booth_type, with_party
 from countroom.operators.ordering import with_position
-from countroom.operators.votes import votes_per_sync
+from countroom.operators.steps import vote_steps
 from countroom.scratch import materialize
 from countroom.sources.election_data import ElectionData
 
@@ -79,7 +79,7 @@ def _reports(updates: DataFrame) -> DataFrame:
     The surprise is the log odds of the candidate's share here less those elsewhere in the area.
     """
     votes = F.col("votes")
-    sent = votes_per_sync(updates).where(votes > 0)
+    sent = vote_steps(updates).select(*RESULT, "sync_no", votes).where(votes > 0)
 
     booth_votes = F.sum(votes).over(Window.partitionBy(*BOOTH, "sync_no", "vote_type"))
     both_types = F.sum(votes).over(Window.partitionBy(*BOOTH, "sync_no"))

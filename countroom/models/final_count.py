@@ -34,11 +34,11 @@ def predict_final_counts(
     ``booth_details`` gives only the figure to be learned. Without any area to learn from, the
     forecast is the whole roll.
     """
-    finals = official_turnout(areas, booth_details).select(*AREA, F.col("formal").alias("final_votes"))
+    official = official_turnout(areas, booth_details)
     rows = materialize(
         _progress(early_votes, booths)
         .join(areas.select(*AREA, "enrolment"), AREA)
-        .join(finals, AREA)
+        .join(official.select(*AREA, F.col("formal").alias("final_votes")), AREA)
         .where((F.col("enrolment") > 0) & (F.col("early_votes") > 0) & (F.col("final_votes") > 0))
         .withColumn("held_out", is_held_out())
     )

@@ -6,6 +6,8 @@ row, so neither depends on how the rows are spread over elections.
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -45,9 +47,7 @@ def fit_probability(
     """A logistic estimate of the chance that ``label`` is true, or None without training rows."""
     if training.isEmpty():
         return None
-    estimator = GeneralizedLinearRegression(
-        family="binomial", regParam=1e-2, weightCol="weight", maxIter=8, tol=1e-2
-    )
+    estimator = LogisticRegression(regParam=1e-3, weightCol="weight", maxIter=30, tol=1e-4)
     return logistic(_fit(estimator, training, features, label, F.lit(1.0)))
 
 
@@ -57,7 +57,7 @@ def logistic(log_odds: Column) -> Column:
 
 
 def _fit(
-    estimator: GeneralizedLinearRegression,
+    estimator: Estimator,
     training: DataFrame,
     features: Sequence[Column],
     label: Column,

@@ -63,14 +63,14 @@ def _settle(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
 
 
 def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    options = [
-        F.struct(
-            sum((F.col(name) - value) ** 2 for name, value in zip(_SHARES, centre)).alias("distance"),
-            F.lit(number).alias("cluster_id"),
-        )
-        for number, centre in enumerate(centres.tolist())
-    ]
-    return profiles.select("*", F.inline(F.array(F.array_min(F.array(*options)))))
+    """Add the ``cluster_id`` of the nearest centre and the squared ``distance`` to it."""
+    options = []
+    for number, centre in enumerate(centres.tolist()):
+        gaps = [F.col(name) - value for name, value in zip(_SHARES, centre)]
+        distance = sum(gap * gap for gap in gaps)
+        options.append(F.struct(distance.alias("distance"), F.lit(number).alias("cluster_id")))
+    nearest = profiles.withColumn("nearest", F.array_min(F.array(*options)))
+    return nearest.select(*profiles.columns, "nearest.*")
 
 
 def _starting_centres(profiles: DataFrame, k: int) -> np.ndarray:

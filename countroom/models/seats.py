@@ -65,19 +65,20 @@ def seat_chances(
         *AREA, "party", ratio("primary_votes", final_votes).alias("previous_share")
     )
 
-    ballots = by_candidate_id(candidates, "party", "sitting").withColumn("party", folded_code("party"))
+    ballots = (
+        by_candidate_id(candidates, "party", "sitting")
+        .withColumn("party", folded_code("party"))
+        .join(_rolls(areas, booths), AREA)
+        .join(outcomes.select(*AREA, "final_votes", "leader_id"), AREA, "left")
+        .join(carried_forward(party_shares, elections, AREA), [*AREA, "party"], "left")
+    )
     syncs = updates.select(SYNC).distinct()
-    moments = salted_join(ballots.select(CANDIDATE), syncs, ELECTION, CANDIDATE)
+    moments = salted_join(by_candidate_id(candidates), syncs, ELECTION, CANDIDATE)
     counted = F.sum("primary_votes").over(Window.partitionBy(_CONTEST)) / F.col("roll")
     is_settled = F.col("final_votes") >= SETTLED_FRACTION * F.col("roll")
     field = (
         totals_at(moments, gains, CANDIDATE, primary_votes="primary_gain", tcp_votes="tcp_gain")
-        .join(
-            ballots.join(_rolls(areas, booths), AREA)
-            .join(outcomes.select(*AREA, "final_votes", "leader_id"), AREA, "left")
-            .join(carried_forward(party_shares, elections, AREA), [*AREA, "party"], "left"),
-            CANDIDATE,
-        )
+        .join(ballots, CANDIDATE)
         .withColumns(
             {
                 "counted": clamp(counted, 0.0, 1.0),

@@ -59,8 +59,8 @@ def fit_transitions(
 
 def _chunks(booth_summary: DataFrame, elections: DataFrame, min_places: int) -> DataFrame:
     """Lists of places, each place being its shares last time followed by its votes now."""
-    shares_then = (F.col("previous")[name] / F.col("previous.fp_votes") for name in PARTY_GROUPS.values())
-    place = F.array(*shares_then, *PARTY_GROUPS.values())
+    votes, then = PARTY_GROUPS.values(), F.col("previous")
+    place = F.array(*(then[name] / then["fp_votes"] for name in votes), *votes)
     matched = with_previous(place_totals(booth_summary), elections, PLACE)
     sizes = matched.groupBy(ELECTION).count().where(F.col("count") >= min_places)
     chunk_count = F.ceil(F.col("count") / PLACES_PER_CHUNK)

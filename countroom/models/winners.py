@@ -74,7 +74,7 @@ def standing_columns(contest: Sequence[str]) -> dict[str, Column]:
     party = folded_code("party")
 
     def lead(votes: str) -> Column:
-        """How far ahead of the best other candidate, as a share of all votes; negative if behind."""
+        """The lead over the best other candidate as a share of all votes; negative if behind."""
         order = rivals.orderBy(F.desc(votes))
         best_before = F.max(votes).over(order.rowsBetween(Window.unboundedPreceding, -1))
         best_other = F.coalesce(best_before, F.lead(votes).over(order), F.lit(0))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from countroom.keys import AREA, CANDIDATE, TCP
@@ -10,6 +10,17 @@ from countroom.operators.labels import with_party
 from countroom.operators.votes import of_type, totals_by
 
 
+def tcp_totals(results: DataFrame) -> DataFrame:
+    """``tcp_votes`` over all booths, for the candidates who have any."""
+    totals = totals_by(of_type(results, TCP), CANDIDATE)
+    return totals.where(F.col("tcp_votes") > 0).drop("primary_votes")
+
+
+def is_leader() -> Column:
+    """Over one row of ``tcp_votes`` per candidate: whether this one leads the area."""
+    return (F.row_number().over(_standing(AREA)) == 1) & (F.col("tcp_votes") > 0)
+
+
 def front_two(totals: DataFrame, contest: Sequence[str], *extras: Column) -> DataFrame:
     """The two highest positive ``tcp_votes`` of each contest; a tie goes to the lower id.
 
@@ -17,7 +28,7 @@ def front_two(totals: DataFrame, contest: Sequence[str], *extras: Column) -> Dat
     ``runner_up_votes``, the gap between the two as ``lead_votes``, and any ``extras``. A place
     for which there is no positive total is null.
     """
-    order = Window.partitionBy(*contest).orderBy(F.desc("tcp_votes"), "candidate_id")
+    order = _standing(contest)
     is_placed = F.col("tcp_votes") > 0
     who, votes = F.when(is_placed, F.col("candidate_id")), F.when(is_placed, F.col("tcp_votes"))
     placed = totals.select(
@@ -35,11 +46,14 @@ def front_two(totals: DataFrame, contest: Sequence[str], *extras: Column) -> Dat
 
 def area_leads(results: DataFrame) -> DataFrame:
     """`front_two` over all booths, for every area that has a leader."""
-    totals = totals_by(of_type(results, TCP), CANDIDATE)
-    return front_two(totals.where(F.col("tcp_votes") > 0), AREA)
+    return front_two(tcp_totals(results), AREA)
 
 
 def leading_parties(results: DataFrame, candidates: DataFrame) -> DataFrame:
     """The ``party`` of the leader of every area that has one."""
     leaders = area_leads(results).select(*AREA, F.col("leader_id").alias("candidate_id"))
     return with_party(leaders, candidates).select(*AREA, "party")
+
+
+def _standing(contest: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*contest).orderBy(F.desc("tcp_votes"), "candidate_id")

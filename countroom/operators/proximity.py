@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countroom.functions import geo
@@ -113,14 +113,14 @@ def _cell_links(placed: DataFrame, edge: float, radius: float) -> DataFrame:
     hosts = cells.select(F.struct("*").alias("b"), geo.cube_of(anchor, wide_edge).alias("cube"))
     a, b = F.col("a"), F.col("b")
     gap = geo.box_gap((a["low"], a["high"]), (b["low"], b["high"]))
-    outposts_touch = F.exists(
-        a["outposts"],
-        lambda here: F.exists(b["outposts"], lambda there: geo.metres_between(here, there) <= radius),
-    )
+
+    def touches_b(here: Column) -> Column:
+        return F.exists(b["outposts"], lambda there: geo.metres_between(here, there) <= radius)
+
     close = materialize(
         _meet(visits, hosts, ["cube"])
         .where((a["cell"] < b["cell"]) & (gap <= radius + _SLACK))
-        .select(a["cell"], b["cell"], outposts_touch)
+        .select(a["cell"], b["cell"], F.exists(a["outposts"], touches_b))
         .toDF("a", "b", "is_linked")
     )
 

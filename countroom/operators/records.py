@@ -1,6 +1,7 @@
 """Turn parsed snapshots into typed records, and those into rows."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +19,7 @@ def snapshot_records(documents: DataFrame, with_votes: bool = True) -> DataFrame
     ``counts``. An absent text attribute becomes '' and an unusable number null. A snapshot stays
     one row, so it can be checked as a whole without a shuffle.
     """
-    arrays = {
-        "areas": F.transform("area_nodes", _area),
-        "booths": _from_every_area(_booths),
-        "candidates": _from_every_area(_candidates),
-        "parties": F.transform("party_nodes", _party),
-    }
-    if with_votes:
-        arrays["counts"] = _from_every_area(_counts)
-    return parse_snapshots(documents, with_votes).withColumns(arrays)
+    return parse_snapshots(documents, with_votes).withColumns(_record_arrays(with_votes))
 
 
 def record_rows(snapshots: DataFrame, array: str, *carried: str) -> DataFrame:
@@ -55,6 +48,17 @@ def vote_rows(snapshots: DataFrame, *carried: str) -> DataFrame:
     return rows.withColumn("row_pos", 2 * (F.col("doc_pos") - 1) + F.col("vote_type") - PRIMARY)
 
 
+@cache
+def _record_arrays(with_votes: bool) -> dict[str, Column]:
+    arrays = {
+        "areas": F.transform("area_nodes", _area),
+        "booths": _from_every_area(_booths),
+        "candidates": _from_every_area(_candidates),
+        "parties": F.transform("party_nodes", _party),
+    }
+    return arrays | {"counts": _from_every_area(_counts)} if with_votes else arrays
+
+
 def _from_every_area(records_of: Callable[[Column], Column]) -> Column:
     return F.flatten(F.transform("area_nodes", records_of))
 

@@ -23,25 +23,26 @@ RESULT_COLUMNS = [*RESULT, "votes", "last_update"]
 def results_from(updates: DataFrame, order: Column | None = None) -> DataFrame:
     """Reduce sent vote rows to one row of the results table per key.
 
-    ``last_update`` is the time at which the key was first loaded; overwrites do not move it. A
-    caller that knows how its rows sort can pass ``order`` and save `sending_order` its check.
+    ``last_update`` is the time at which the key was first loaded; overwrites do not move it.
+    Rows that come straight from archives have an ``archive_id``. A caller that knows how its
+    rows sort can pass ``order`` and save `sending_order` its check.
     """
     order = sending_order(updates) if order is None else order
+    from_archives = "archive_id" in updates.columns
 
-    def sent(pick: Callable[[str, Column], Column]) -> Column:
-        archive_id = pick("archive_id", order)
+    def sent(pick: Callable[[str, Column], Column], sync_no: Column) -> Column:
         return F.struct(
-            F.when(archive_id.isNotNull(), pick("loaded_at", order)).alias("arrived_at"),
-            archive_id.alias("archive_id"),
-            pick("sync_no", order).alias("sync_no"),
-            pick("row_pos", order).alias("row_pos"),
-        )
+            pick("loaded_at", order) if from_archives else F.lit(None),
+            pick("archive_id", order) if from_archives else F.lit(None),
+            sync_no,
+            pick("row_pos", order),
+        ).cast(SENT_TYPE)
 
     return updates.groupBy(RESULT).agg(
         F.max_by("votes", order).alias("votes"),
         F.min_by("loaded_at", order).alias("last_update"),
-        sent(F.min_by).alias("first_sent"),
-        sent(F.max_by).alias("last_sent"),
+        sent(F.min_by, F.min("sync_no")).alias("first_sent"),
+        sent(F.max_by, F.max("sync_no")).alias("last_sent"),
     )
 
 

@@ -10,9 +10,8 @@ SALTS = 16
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give a stage whose cost cannot be told from the size of its input."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(shuffle_partitions, 4 * cores))
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(chosen or 0))
 
 
 def spread(scan: DataFrame, key: Sequence[str]) -> DataFrame:

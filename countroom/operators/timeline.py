@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from countroom.functions.numbers import sums
 from countroom.keys import ELECTION, SYNC
 from countroom.operators.skew import salted_join
-from countroom.operators.votes import type_totals, vote_steps
+from countroom.operators.steps import vote_steps
+from countroom.operators.votes import type_totals
 
 
 def gains_by(updates: DataFrame, key: Sequence[str]) -> DataFrame:

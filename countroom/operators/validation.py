@@ -3,6 +3,8 @@
 The expressions apply to the output of `snapshot_records` and give the first fault, or null.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ def header_fault() -> Column:
     return F.when(~F.col("well_formed"), "bad_xml").when(F.col("updated").isNull(), "bad_time")
 
 
+@cache
 def setup_fault() -> Column:
     """What keeps a snapshot from replacing its election's dimensions."""
     bad_number = (
@@ -45,6 +48,7 @@ def setup_fault() -> Column:
     )
 
 
+@cache
 def results_fault() -> Column:
     """What keeps a snapshot's votes from being loaded."""
     bad_number = (

@@ -62,29 +62,6 @@ def votes_on_polling_day(
     )
 
 
-def votes_per_sync(updates: DataFrame) -> DataFrame:
-    """The ``votes`` that each sync left in each result key it sent."""
-    return updates.groupBy(*RESULT, "sync_no").agg(F.max_by("votes", "row_pos").alias("votes"))
-
-
-def vote_steps(updates: DataFrame) -> DataFrame:
-    """`votes_per_sync`, with what each sync found there and how far it moved the count.
-
-    Adds ``previous_sync_no``, ``previous_votes`` and ``gain``; for the gain null counts as 0. A
-    window here holds one key's syncs, however large the election and however often a row is
-    repeated.
-    """
-    history = Window.partitionBy(RESULT).orderBy("sync_no")
-    steps = votes_per_sync(updates).withColumns(
-        {
-            "previous_sync_no": F.lag("sync_no").over(history),
-            "previous_votes": F.lag("votes").over(history),
-        }
-    )
-    gain = F.zeroifnull("votes").cast("bigint") - F.zeroifnull("previous_votes")
-    return steps.withColumn("gain", gain)
-
-
 def of_type(rows: DataFrame, *vote_types: int) -> DataFrame:
     """The rows of the given vote types."""
     return rows.where(F.col("vote_type").isin(*vote_types))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from countroom.keys import ARCHIVE, AREA, ELECTION, RESULT, RESULTS_MODE, SETUP_MODE, SYNC
 from countroom.operators.results import RESULT_COLUMNS, results_from
 from countroom.operators.skew import salted_join
+from countroom.operators.steps import vote_steps
 from countroom.operators.validation import check_archives
-from countroom.operators.votes import type_totals, votes_per_sync
-from countroom.plans.load import load_archives, plan_load, run_feed
+from countroom.operators.votes import type_totals
+from countroom.plans.load import due_archives, load_archives, number_syncs, plan_load, run_feed
 from countroom.scratch import materialize, scratch_folder
 from countroom.sources.election_data import ElectionData
 from countroom.sources.landing import land_archives, with_zip_bytes
@@ -58,11 +59,11 @@ def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archives on top of the existing sync log, and return the whole log."""
+    """Number the acceptable archives on from the existing sync log, and return the whole log."""
     data = ElectionData(spark, data_dir)
     store = scratch_store(spark)
     store.commit(Change(SYNCS, data.syncs))
-    load_archives(store, data.feed_archives)
+    log_archives(store, data.feed_archives)
     return store.read(SYNCS).drop("run_mode")
 
 
@@ -124,6 +125,18 @@ def screen_archives(store: Store, archives: DataFrame) -> DataFrame:
     return verdicts.select("archive_id", "election_id", "reason")
 
 
+def log_archives(store: Store, archives: DataFrame) -> None:
+    """Give each new and acceptable archive its sync, but load none of its content.
+
+    The loader passes over logged archives, so this also serves to skip a backlog.
+    """
+    checked = check_archives(with_zip_bytes(due_archives(store, archives)))
+    accepted = checked.where(F.col("reason").isNull())
+    arrivals = materialize(accepted.select(*ARCHIVE, "run_mode", "updated", "arrived_at"))
+    with store.lock:
+        store.commit(Change(SYNCS, number_syncs(arrivals, store.read(SYNCS))))
+
+
 def list_dimensions(store: Store) -> DataFrame:
     """The four dimensions in one table of keys, names and codes."""
 
@@ -157,7 +170,7 @@ def compare_results(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def sync_totals(store: Store) -> DataFrame:
     """For each logged sync, how many result keys it stored and what their votes add up to."""
-    sent = votes_per_sync(store.read(VOTE_UPDATES))
+    sent = vote_steps(store.read(VOTE_UPDATES))
     totals = sent.groupBy(SYNC).agg(F.count("*").alias("fact_keys"), *type_totals())
     log = store.read(SYNCS).select(*SYNC, "archive_id")
     return log.join(totals, SYNC, "left").fillna(0, ["fact_keys", "primary_votes", "tcp_votes"])

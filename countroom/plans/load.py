@@ -22,7 +22,7 @@ from countroom.operators.results import results_from
 from countroom.operators.skew import salted_join
 from countroom.operators.validation import check_archives
 from countroom.operators.votes import packed_order
-from countroom.scratch import materialize
+from countroom.scratch import materialize, scratch_scope
 from countroom.sources.landing import read_receipts, with_zip_bytes
 from countroom.store.parquet import Change, Store
 from countroom.store.views import publish_views
@@ -61,14 +61,14 @@ def load_archives(store: Store, archives: DataFrame, run_mode: str | None = None
 
     ``archives`` holds receipts of landed files, or the same columns with ``zip_bytes``.
     """
-    with store.lock:
+    with store.lock, scratch_scope():
         store.refresh()
         store.commit(*plan_load(store, archives, run_mode))
 
 
 def plan_load(store: Store, archives: DataFrame, run_mode: str | None = None) -> list[Change]:
     """Check the unseen archives and return the changes that would load them."""
-    checked = materialize(check_archives(with_zip_bytes(_due_archives(store, archives, run_mode))))
+    checked = materialize(check_archives(with_zip_bytes(due_archives(store, archives, run_mode))))
     is_accepted = F.col("reason").isNull()
     is_setup = is_accepted & (F.col("run_mode") == SETUP_MODE)
     is_results = is_accepted & (F.col("run_mode") == RESULTS_MODE)
@@ -81,16 +81,28 @@ def plan_load(store: Store, archives: DataFrame, run_mode: str | None = None) ->
         changes.append(Change(QUARANTINE, checked.where(~is_accepted)))
     if accepted:
         log = store.read(SYNCS)
-        syncs = materialize(number_syncs(checked.where(is_accepted), log))
+        syncs = number_syncs(checked.where(is_accepted), log)
+        syncs = materialize(_mark_newest_setups(syncs, log) if setups else syncs)
         changes.append(Change(SYNCS, syncs))
         if setups:
-            newest = _newest_setups(log.unionByName(syncs.select(log.columns)))
+            newest = syncs.where("is_newest_setup")
             changes += replace_dimensions(checked.where(is_setup).join(newest, ARCHIVE, "semi"))
         if results:
             changes += _add_votes(checked.where(is_results), syncs)
     return changes
 
 
+def due_archives(store: Store, archives: DataFrame, run_mode: str | None = None) -> DataFrame:
+    """The archives for this store and mode that are neither logged nor quarantined."""
+    if run_mode is not None:
+        archives = archives.where(F.col("run_mode") == run_mode)
+    if store.area_word is not None:
+        archives = archives.where(F.col("area_word") == store.area_word)
+    for seen in filter(store.has, (SYNCS, QUARANTINE)):
+        archives = archives.join(store.read(seen), ARCHIVE, "anti")
+    return archives
+
+
 def missing_tables(store: Store) -> list[Change]:
     """The changes that create the sync log, the results and the vote types where they lack."""
     starting_rows = {SYNCS: None, RESULTS: None, VOTE_TYPES: vote_types(store.spark)}
@@ -119,19 +131,12 @@ def replace_dimensions(setups: DataFrame) -> list[Change]:
     ]
 
 
-def _due_archives(store: Store, archives: DataFrame, run_mode: str | None) -> DataFrame:
-    if run_mode is not None:
-        archives = archives.where(F.col("run_mode") == run_mode)
-    if store.area_word is not None:
-        archives = archives.where(F.col("area_word") == store.area_word)
-    seen = store.read(SYNCS).select(ARCHIVE).union(store.read(QUARANTINE).select(ARCHIVE))
-    return archives.join(seen, ARCHIVE, "anti")
-
-
-def _newest_setups(log: DataFrame) -> DataFrame:
-    setups = log.where(F.col("run_mode") == SETUP_MODE)
-    newest = F.max_by("archive_id", F.struct(*_ARRIVAL_ORDER))
-    return setups.groupBy(ELECTION).agg(newest.alias("archive_id"))
+def _mark_newest_setups(syncs: DataFrame, log: DataFrame) -> DataFrame:
+    """Flag the setups that arrived last, which a setup that is merely loaded last may not have."""
+    setups = log.unionByName(syncs.select(log.columns)).where(F.col("run_mode") == SETUP_MODE)
+    last_arrival = F.max_by("archive_id", F.struct(*_ARRIVAL_ORDER))
+    newest = setups.groupBy(ELECTION).agg(last_arrival.alias("archive_id"))
+    return syncs.join(newest.withColumn("is_newest_setup", F.lit(True)), ARCHIVE, "left")
 
 
 def _add_votes(snapshots: DataFrame, syncs: DataFrame) -> list[Change]:

@@ -77,6 +77,4 @@ def replay_sync(store: Store, folder: str, sync_no: int) -> None:
 
 def _sent_rows(snapshots: DataFrame) -> DataFrame:
     """Vote rows of kept snapshots. Their load time is lost, so the feed's own time stands in."""
-    return vote_rows(snapshots, *SYNC, "updated").withColumns(
-        {"loaded_at": F.col("updated"), "archive_id": F.lit(None).cast("bigint")}
-    )
+    return vote_rows(snapshots, *SYNC, "updated").withColumnRenamed("updated", "loaded_at")

@@ -5,13 +5,20 @@ from pyspark.sql import functions as F
 
 from countroom.keys import ELECTION, RESULT
 from countroom.operators.results import RESULT_COLUMNS, results_from
-from countroom.operators.votes import votes_per_sync
+from countroom.operators.steps import vote_steps
 from countroom.plans.load import missing_tables
 from countroom.scratch import scratch_folder
 from countroom.sources.election_data import ElectionData
 from countroom.store.parquet import Change, Store, scratch_store
 from countroom.tables import RESULTS, SYNCS, VOTE_TYPES
 
+ELECTION_BUCKETS = 32
+
+_PERIODS_SCHEMA = (
+    "election_id bigint, area_id bigint, booth_id bigint, candidate_id bigint, vote_type int, "
+    "from_sync bigint, until_sync bigint, votes int, times_sent bigint, election_bucket bigint"
+)
+
 
 def store_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill a store, create it again, and count what each election still has in it."""
@@ -35,10 +42,9 @@ def results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the vote history as periods in which a count held, and return that table."""
-    periods = count_periods(ElectionData(spark, data_dir).vote_updates)
     path = f"{scratch_folder(spark, 'history')}/periods"
-    write_by_election(periods, path)
-    return spark.read.schema(periods.schema).parquet(path)
+    write_periods(count_periods(ElectionData(spark, data_dir).vote_updates), path)
+    return read_periods(spark, path)
 
 
 def ensure_tables(store: Store) -> None:
@@ -72,30 +78,39 @@ def count_periods(updates: DataFrame) -> DataFrame:
     A period lasts from ``from_sync`` until just before ``until_sync``, which is null while the
     value still holds. ``times_sent`` counts the syncs that sent it.
     """
-    # Counting back from the newest sync, a period's length is the distance between its start and
-    # the start of the next, so one sort serves both windows.
-    newest_first = Window.partitionBy(RESULT).orderBy(F.desc("sync_no"))
-    is_first = F.lead("sync_no").over(newest_first).isNull()
-    is_changed = ~F.col("votes").eqNullSafe(F.lead("votes").over(newest_first))
-    starts = (
-        votes_per_sync(updates)
-        .withColumns({"age": F.row_number().over(newest_first), "starts": is_first | is_changed})
-        .where("starts")
-    )
+    is_first = F.col("previous_sync_no").isNull()
+    is_changed = ~F.col("votes").eqNullSafe(F.col("previous_votes"))
+    starts = vote_steps(updates).where(is_first | is_changed)
+    history = Window.partitionBy(RESULT).orderBy("sync_no")
     return starts.select(
         *RESULT,
         F.col("sync_no").alias("from_sync"),
-        F.lag("sync_no").over(newest_first).alias("until_sync"),
+        F.lead("sync_no").over(history).alias("until_sync"),
         "votes",
-        (F.col("age") - F.lag("age", 1, 0).over(newest_first)).cast("bigint").alias("times_sent"),
+        (F.col("sends_left") - F.lead("sends_left", 1, 0).over(history)).alias("times_sent"),
     )
 
 
-def write_by_election(rows: DataFrame, path: str) -> None:
-    """Write rows of result keys to a new folder so that one election can be read on its own.
+def write_periods(periods: DataFrame, path: str) -> None:
+    """Write periods to a new folder so that one election can be read on its own.
 
-    Files hold sorted ranges of keys, so a filter on ``election_id`` skips the others by their
-    statistics. A folder per election would give most elections a file of a few kilobytes and
-    the largest a single writer.
+    Elections are dealt into bucket folders and sorted within the files. A folder per election
+    would leave most elections a file of a few kilobytes. Rebalancing gives the bucket of a
+    large election as many writers as it needs.
     """
-    rows.repartitionByRange(*RESULT).sortWithinPartitions(*RESULT).write.parquet(path)
+    (
+        periods.withColumn("election_bucket", F.pmod("election_id", F.lit(ELECTION_BUCKETS)))
+        .hint("rebalance", "election_bucket")
+        .sortWithinPartitions("election_bucket", *ELECTION)
+        .write.partitionBy("election_bucket")
+        .parquet(path)
+    )
+
+
+def read_periods(spark: SparkSession, path: str, election_id: int | None = None) -> DataFrame:
+    """All written periods, or those of one election from its bucket alone."""
+    periods = spark.read.schema(_PERIODS_SCHEMA).parquet(path)
+    if election_id is not None:
+        in_bucket = F.col("election_bucket") == election_id % ELECTION_BUCKETS
+        periods = periods.where(in_bucket & (F.col("election_id") == election_id))
+    return periods.drop("election_bucket")

@@ -48,8 +48,8 @@ def find_repeats(archives: DataFrame) -> DataFrame:
         )
     )
     content = [*ELECTION, "sha256"]
-    first = F.min_by("archive_id", F.struct("arrived_at", "archive_id"))
-    originals = hashed.groupBy(content).agg(first.alias("original_id"), F.count("*").alias("copies"))
+    first = F.min_by("archive_id", F.struct("arrived_at", "archive_id")).alias("original_id")
+    originals = hashed.groupBy(content).agg(first, F.count("*").alias("copies"))
     return (
         salted_join(hashed, originals.where(F.col("copies") > 1), content, ["archive_id"])
         .where(F.col("archive_id") != F.col("original_id"))

@@ -7,6 +7,7 @@ from countroom.functions.text import folded_code, folded_name
 from countroom.keys import AREA, BALLOT, CANDIDATE, ELECTION
 from countroom.operators.details import with_candidate_pages
 from countroom.operators.labels import by_candidate_id
+from countroom.operators.leaders import is_leader
 from countroom.operators.skew import salted_join
 from countroom.operators.votes import totals_by
 from countroom.sources.election_data import ElectionData
@@ -32,13 +33,12 @@ def success_by_trait(results: DataFrame, candidates: DataFrame) -> DataFrame:
         0, ["primary_votes", "tcp_votes"]
     )
     area = Window.partitionBy(AREA)
-    place = F.row_number().over(area.orderBy(F.desc("tcp_votes"), "candidate_id"))
     placed = field.withColumns(
         {
             "gender": folded_code("gender"),
             "sitting": folded_code("sitting") == "TRUE",
             "top_of_ballot": F.col("ballot_position") == F.min("ballot_position").over(area),
-            "is_leader": place == 1,
+            "is_leader": is_leader(),
             "has_leader": F.max("tcp_votes").over(area) > 0,
             "area_votes": F.sum("primary_votes").over(area),
         }

@@ -8,8 +8,9 @@ from countroom.functions.times import seconds_between
 from countroom.keys import AREA, BOOTH, CANDIDATE, ELECTION, PRIMARY, RESULT, SYNC, TCP
 from countroom.operators.leaders import front_two
 from countroom.operators.ordering import total_of, with_preceding
+from countroom.operators.steps import vote_steps
 from countroom.operators.timeline import every_sync_since_first, gains_by, so_far, totals_at
-from countroom.operators.votes import of_type, vote_steps
+from countroom.operators.votes import of_type
 from countroom.scratch import materialize
 from countroom.sources.election_data import ElectionData
 

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countroom.functions.numbers import sums
-from countroom.keys import ELECTION, SYNC
+from countroom.keys import ELECTION, PRIMARY, SYNC, TCP
 from countroom.operators.records import record_rows, snapshot_records, vote_rows
+from countroom.operators.votes import of_type
 from countroom.sources.election_data import ElectionData
 from countroom.sources.snapshots import children, parse_snapshots
 from countroom.sources.xml_paths import path_counts
@@ -54,6 +55,16 @@ def feed_vote_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def primary_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just the first preferences in every snapshot."""
+    return of_type(feed_vote_facts(spark, data_dir), PRIMARY)
+
+
+def tcp_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just the two-candidate-preferred counts in every snapshot; null outside the final pair."""
+    return of_type(feed_vote_facts(spark, data_dir), TCP)
+
+
 def feed_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element and attribute path in the snapshots, to catch changes in the feed's layout."""
     return profile_paths(ElectionData(spark, data_dir).feed_snapshots)

@@ -2,22 +2,42 @@
 
 import re
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countroom.sources.folders import Folder
+from countroom.sources.folders import OwnedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[OwnedFolder]] = ContextVar("scoped_folders")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that all executors can reach. It goes when the application ends."""
-    folder = Folder(spark, f"{_shared_root(spark)}/countroom-{purpose}-{uuid4().hex}")
-    folder.create_until_exit()
+    """Make a new folder that all executors can reach.
+
+    It lasts until the end of the enclosing `scratch_scope`, or else of the application.
+    """
+    folder = OwnedFolder(spark, _shared_root(spark), f"countroom-{purpose}")
+    _scoped_folders.get([]).append(folder)
     return folder.uri
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that this thread makes in the block, so long jobs do not pile up."""
+    folders: list[OwnedFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a scan of the written copy.
 

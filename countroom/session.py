@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression doubles the time it takes to plan a load.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a skewed join even where the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Vote history compresses to about two bytes a row, so even a small file is worth splitting.

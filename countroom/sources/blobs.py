@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from countroom.operators.skew import task_count
+
 BATCH_BYTES = 16 * 1024 * 1024
 
 # Hadoop's URI schemes that Arrow knows under another name.
@@ -49,8 +51,13 @@ def with_blob(
 
 
 def read_files(rows: DataFrame, uri: str, content: str) -> DataFrame:
-    """Append the bytes of the file in column ``uri`` as ``content``; null if it is missing."""
-    return with_blob(rows, uri, _read_file, pa.schema({content: pa.binary()}))
+    """Append the bytes of the file in column ``uri`` as ``content``; null if it is missing.
+
+    Of several rows that name the same file, one is kept.
+    """
+    # The rows are tiny and their files are not, so Spark must not size these tasks by its input.
+    named = rows.repartition(task_count(rows.sparkSession), uri).dropDuplicates([uri])
+    return with_blob(named, uri, _read_file, pa.schema({content: pa.binary()}))
 
 
 def write_files(rows: DataFrame, uri: str, content: str) -> DataFrame:

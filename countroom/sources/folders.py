@@ -15,17 +15,6 @@ class Folder:
         self._path = self._files.makeQualified(given)
         self.uri: str = self._path.toString()
 
-    def create_until_exit(self) -> None:
-        """Create this folder, which must be new, and remove it when the application ends."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self.uri)
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
-
-    def create(self, name: str) -> None:
-        """Create a subfolder unless it exists."""
-        self._files.mkdirs(self._child(name))
-
     def has(self, name: str) -> bool:
         """Whether a file or subfolder of this name exists."""
         return self._files.exists(self._child(name))
@@ -35,13 +24,6 @@ class Folder:
         found = self._files.globStatus(self._child(pattern)) or []
         return sorted(entry.getPath().toString().removeprefix(f"{self.uri}/") for entry in found)
 
-    def move(self, name: str, new_name: str) -> None:
-        """Rename a file or subfolder. Nothing is ever overwritten."""
-        if self.has(new_name):
-            raise FileExistsError(f"{self.uri}/{new_name}")
-        if not self._files.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"Could not rename {name} to {new_name} in {self.uri}.")
-
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._files.open(self._child(name))
@@ -58,7 +40,22 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
+        if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
+            raise FileExistsError(f"{self.uri}/{name}")
 
     def _child(self, name: str):
         return self._path_type(self._path, name)
+
+
+class OwnedFolder(Folder):
+    """A new, uniquely named folder that this object creates, and so alone may remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now, and not only when the application ends."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countroom.keys import ARCHIVE
-from countroom.operators.skew import task_count
 from countroom.sources.blobs import read_files, write_files
 from countroom.sources.folders import Folder
 from countroom.tables import RECEIPTS
@@ -40,9 +39,7 @@ def with_zip_bytes(archives: DataFrame) -> DataFrame:
     """Open the files that receipts name. Rows that carry their bytes already are left alone."""
     if "zip_bytes" in archives.columns:
         return archives
-    # Receipts are tiny and their files are not, so Spark must not size these tasks by input.
-    receipts = archives.repartition(task_count(archives.sparkSession), *ARCHIVE)
-    return read_files(receipts.dropDuplicates(ARCHIVE), "file_path", "zip_bytes")
+    return read_files(archives, "file_path", "zip_bytes")
 
 
 def read_downloads(

@@ -1,40 +1,33 @@
 """Extracted snapshots, kept as plain XML files so that any of them can be read again.
 
-    <folder>/sync_no=<n>/election_id=<id>/<area word>.xml
+    <folder>/files/<election_id>/<sync_no>/publicResults.xml
+    <folder>/index/*.parquet
 
-The sync comes first, so reading one sync of all elections lists no other sync's folders.
+The index names the files and their area words, so a reader never has to list the folders.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countroom.sources.blobs import write_files
+from countroom.keys import SYNC
+from countroom.sources.archives import SNAPSHOT_ENTRY
+from countroom.sources.blobs import read_files, write_files
 from countroom.sources.folders import Folder
-from countroom.tables import FEED_SNAPSHOTS
+
+_INDEX_SCHEMA = "election_id bigint, sync_no bigint, area_word string, file_path string"
 
 
 def write_snapshot_files(snapshots: DataFrame, folder: str) -> None:
-    """Save every snapshot that has any text as a file of its own."""
-    root = F.lit(Folder(snapshots.sparkSession, folder).uri)
-    layout = "%s/sync_no=%d/election_id=%d/%s.xml"
-    path = F.format_string(layout, root, "sync_no", "election_id", F.url_encode("area_word"))
-    files = snapshots.where(F.col("xml_text").isNotNull()).select(
-        path.alias("path"), F.col("xml_text").cast("binary")
-    )
-    write_files(files, "path", "xml_text").write.format("noop").mode("append").save()
+    """Save every snapshot as a file of its own, and add it to the index."""
+    root = Folder(snapshots.sparkSession, folder).uri
+    path = F.concat_ws("/", F.lit(f"{root}/files"), *SYNC, F.lit(SNAPSHOT_ENTRY))
+    files = snapshots.withColumns({"file_path": path, "xml_text": F.col("xml_text").cast("binary")})
+    write_files(files, "file_path", "xml_text").write.mode("append").parquet(f"{root}/index")
 
 
 def read_snapshot_files(spark: SparkSession, folder: str, sync_no: int) -> DataFrame:
     """The snapshot that each election has kept under ``sync_no``, in the form it was saved from."""
-    sync_folder = f"sync_no={sync_no}"
-    if not Folder(spark, folder).has(sync_folder):
-        return spark.createDataFrame([], FEED_SNAPSHOTS.schema)
-    files = spark.read.schema("value string, election_id bigint").text(
-        f"{folder}/{sync_folder}", wholetext=True, pathGlobFilter="*.xml"
-    )
-    return files.select(
-        "election_id",
-        F.lit(sync_no).cast("bigint").alias("sync_no"),
-        F.regexp_replace("_metadata.file_name", r"\.xml\z", "").alias("area_word"),
-        F.col("value").alias("xml_text"),
-    )
+    index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{folder}/index")
+    files = read_files(index.where(F.col("sync_no") == sync_no), "file_path", "content")
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    return files.select(*SYNC, "area_word", text.alias("xml_text"))

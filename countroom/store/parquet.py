@@ -12,12 +12,10 @@ of two objects or applications that write at once, the slower one's commit is re
 
 import json
 from bisect import bisect_left
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from threading import RLock
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -27,9 +25,12 @@ from countroom.operators.skew import salted_join
 from countroom.scratch import scratch_folder
 from countroom.sources.folders import Folder
 from countroom.tables import Table
+from countroom.threads import side_by_side
 
 # A table that is merged on reading is rewritten as one folder once it has more than this many.
 MAX_MERGED_FOLDERS = 24
+# Up to this many election ids are pushed into a scan as a list.
+MAX_LISTED_ELECTIONS = 100
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,9 @@ class Store:
     """The tables under ``root`` as of the last commit that this object made or `refresh` found.
 
     With an ``area_word``, files and views say ``wards``, ``ward_id`` and ``ward`` (or the same
-    for districts), while DataFrames going in and out keep ``area_id`` and ``area_name``. With a
-    ``prefix``, each table is kept registered for SQL in the session as ``<prefix>_<table>``.
-    A job whose commit depends on what it has read holds ``lock`` from the one to the other.
+    for districts), while DataFrames going in and out keep ``area_id`` and ``area_name``. The
+    ``prefix`` begins the names that tables get in SQL and in a database. A job whose commit
+    depends on what it has read holds ``lock`` from the one to the other.
     """
 
     def __init__(
@@ -102,7 +103,7 @@ class Store:
 
     def with_stored_names(self, rows: DataFrame) -> DataFrame:
         """``rows`` with every column under its `stored_name`."""
-        return rows.toDF(*map(self.stored_name, rows.columns))
+        return rows.toDF(*map(self.stored_name, rows.columns)) if self.area_word else rows
 
     def has(self, table: Table) -> bool:
         """Whether the table has been created."""
@@ -125,13 +126,13 @@ class Store:
             rows = salted_join(rows, since, ELECTION, table.key or schema.names, "left")
             rows = rows.where(F.col("version") >= F.zeroifnull("since")).drop("since")
         if within is not None:
-            rows = rows.join(within, within.columns, "semi")
+            rows = _restricted(rows, within)
         if table.merge and len(entry["rows"]) > 1:
             rows = table.merge(rows)
         return rows.select(schema.names)
 
     def sql_name(self, table: Table) -> str:
-        """The name under which SQL in this session finds the table's current rows."""
+        """A name for the table in this session's SQL, which follows every commit and refresh."""
         if self.prefix is None:
             raise ValueError("Open the store with a prefix to use it from SQL.")
         if table not in self._registered:
@@ -152,37 +153,32 @@ class Store:
             self.version, self._contents = self.version + 1, contents
 
             changed = {change.table for change in changes}
-            if self.prefix is not None:
-                self._point_names_at(*changed)
+            self._point_names_at(*(changed & self._registered))
             if overgrown := list(filter(self._is_slow_to_read, changed)):
                 self.compact(*overgrown)
 
     def write_files(self, *changes: Change) -> dict[str, dict]:
         """The first half of `commit`: write the tables side by side, still unseen by readers."""
         folder = f"version={self.version + 1}/attempt={uuid4().hex}"
-        contents, writes = dict(self._contents), []
+        contents, writes = dict(self._contents), {}
         for change in changes:
             table, name = change.table, self.stored_name(change.table.name)
             kept = None if change.replaces_all else contents.get(table.name)
             entry = contents[table.name] = dict(kept or _new_entry(table))
             if change.replaces is not None and entry["rows"]:
                 entry["replaced"] = [*entry["replaced"], folder]
-                writes.append((f"{name}.replaced", change.replaces.select(ELECTION).distinct()))
+                writes[f"{name}.replaced/{folder}"] = change.replaces.select(ELECTION).distinct()
             if change.rows is not None:
+                if f"{name}/{folder}" in writes:
+                    raise ValueError(f"One commit cannot add rows to {name} twice.")
                 entry["rows"] = [*entry["rows"], folder]
                 rows = change.rows.to(StructType.fromDDL(table.schema))
-                writes.append((name, self.with_stored_names(rows)))
-
-        def write(name: str, rows: DataFrame) -> None:
-            rows.write.parquet(f"{self.root}/{name}/{folder}")
-
-        with ThreadPoolExecutor() as pool:
-            running = [
-                pool.submit(inheritable_thread_target(self.spark)(write), name, rows)
-                for name, rows in writes
-            ]
-            for job in running:
-                job.result()
+                writes[f"{name}/{folder}"] = self.with_stored_names(rows)
+
+        def write(path: str) -> None:
+            writes[path].write.parquet(f"{self.root}/{path}")
+
+        side_by_side(self.spark, write, writes)
         return contents
 
     def compact(self, *tables: Table) -> None:
@@ -240,6 +236,14 @@ def scratch_store(
     return Store(spark, scratch_folder(spark, "store"), area_word, prefix)
 
 
+def _restricted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of ``keys``. If those lie in few elections, the scan skips all others."""
+    elections = keys.select(ELECTION).distinct().head(MAX_LISTED_ELECTIONS + 1)
+    if len(elections) <= MAX_LISTED_ELECTIONS:
+        rows = rows.where(F.col("election_id").isin([row.election_id for row in elections]))
+    return rows.join(keys, keys.columns, "semi")
+
+
 def _new_entry(table: Table) -> dict:
     return {"schema": table.schema, "rows": [], "replaced": []}
 

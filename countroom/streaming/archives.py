@@ -3,26 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from countroom.keys import ARCHIVE, RESULTS_MODE
+from countroom.keys import RESULTS_MODE
 from countroom.operators.results import RESULT_COLUMNS
 from countroom.plans.load import load_archives
 from countroom.scratch import scratch_folder
 from countroom.sources.election_data import ElectionData
 from countroom.sources.landing import land_archives, stream_receipts
 from countroom.store.parquet import Store, scratch_store
-from countroom.streaming.jobs import DELIVERIES, delivery, start_job
+from countroom.streaming.jobs import deliveries, start_job
 from countroom.tables import RESULTS
 
 
 def stream_results_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the archives out of order under the live loader, and return its results table.
+    """Land the archives bit by bit under the live loader, and return its results table.
 
     The loader is restarted after every delivery. ``archive_id`` names the source of each count.
     """
     archives = ElectionData(spark, data_dir).feed_archives
     store, landing = scratch_store(spark), scratch_folder(spark, "landing")
-    for number in range(DELIVERIES):
-        land_archives(delivery(archives, ARCHIVE, number), landing)
+    for delivery in deliveries(archives, "arrived_at"):
+        land_archives(delivery, landing)
         start_loader(store, landing, RESULTS_MODE).awaitTermination()
     return store.read(RESULTS).select(*RESULT_COLUMNS, "last_sent.archive_id")
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from countroom.keys import AREA, BOOTH, CANDIDATE, RESULT, SYNC
+from countroom.keys import AREA, BOOTH, CANDIDATE, RESULT
 from countroom.operators.labels import summarize_booths
 from countroom.operators.leaders import front_two
 from countroom.operators.results import results_from
 from countroom.operators.votes import type_totals
+from countroom.scratch import materialize
 from countroom.sources.election_data import ElectionData
 from countroom.store.parquet import Change, Store, scratch_store
 from countroom.streaming.jobs import replay, start_job, upsert_table
@@ -42,21 +43,21 @@ def stream_booth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the vote history through the live per-booth report, and return where it ends."""
     data, store = ElectionData(spark, data_dir), scratch_store(spark)
     start = partial(start_booth_report, store, data.areas, data.booths, data.candidates)
-    replay(start, SYNC, data.vote_updates)
+    replay(start, "loaded_at", data.vote_updates)
     return store.read(BOOTH_REPORT)
 
 
 def stream_area_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the vote history through the live leaderboard, and return where it ends."""
-    store = scratch_store(spark)
-    replay(partial(start_leaderboard, store), SYNC, ElectionData(spark, data_dir).vote_updates)
+    data, store = ElectionData(spark, data_dir), scratch_store(spark)
+    replay(partial(start_leaderboard, store), "loaded_at", data.vote_updates)
     return store.read(LEADERBOARD)
 
 
 def stream_count_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the vote history through the watch for falling counts, and return the open alerts."""
-    store = scratch_store(spark)
-    replay(partial(start_drop_alerts, store), SYNC, ElectionData(spark, data_dir).vote_updates)
+    data, store = ElectionData(spark, data_dir), scratch_store(spark)
+    replay(partial(start_drop_alerts, store), "loaded_at", data.vote_updates)
     return open_alerts(store)
 
 
@@ -121,7 +122,7 @@ def _start_report(
 
     def apply(batch: DataFrame) -> None:
         store.commit(Change(RESULTS, results_from(batch)))
-        touched = batch.select(*table.key).distinct()
+        touched = materialize(batch.select(*table.key).distinct())
         store.commit(Change(table, report(store.read(RESULTS, within=touched))))
 
     return start_job(store, table.name, updates, apply, every)

@@ -1,12 +1,13 @@
 """What the live jobs have in common: their output tables, their start, and replays of history."""
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from countroom.scratch import scratch_folder
+from countroom.scratch import scratch_folder, scratch_scope
 from countroom.store.parquet import Change, Store
 from countroom.tables import Table
 
@@ -35,11 +36,16 @@ def start_job(
     The job polls at the interval ``every``, such as "30 seconds", or without one stops when it
     has caught up. After a failure a batch is applied again, which must do no harm.
     """
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            apply(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
-        .foreachBatch(lambda batch, _: apply(batch))
+        .foreachBatch(apply_batch)
         .trigger(**trigger)
         .start()
     )
@@ -54,21 +60,30 @@ def start_upserts(
     )
 
 
-def delivery(rows: DataFrame, unit: Sequence[str], number: int) -> DataFrame:
-    """One of `DELIVERIES` parts of a table. Each ``unit`` arrives whole, but in no useful order."""
-    return rows.where(F.pmod(F.xxhash64(*unit), F.lit(DELIVERIES)) == number)
+def deliveries(history: DataFrame, clock: str) -> list[DataFrame]:
+    """Cut a table into `DELIVERIES` equal spans of its time column ``clock``, oldest first."""
+    time = F.col(clock)
+    first, last = history.agg(F.min(time), F.max(time)).first()
+    if first is None:
+        return [history] * DELIVERIES
+    moments = (first + (last - first) * number / DELIVERIES for number in range(1, DELIVERIES))
+    is_before = [time < F.lit(moment.isoformat()).cast("timestamp_ntz") for moment in moments]
+    bounds = pairwise([F.lit(False), *is_before, F.lit(True)])
+    return [history.where(~before_start & before_end) for before_start, before_end in bounds]
 
 
-def replay(start: Callable[..., StreamingQuery], unit: Sequence[str], *history: DataFrame) -> None:
+def replay(start: Callable[..., StreamingQuery], clock: str, *history: DataFrame) -> None:
     """Feed stored tables through a live job as file streams, to backfill or rehearse it.
 
     ``start`` takes one stream per table. After each delivery the job is started, catches up and
     stops, so all deliveries but the first find it resuming from saved progress.
     """
     spark = history[0].sparkSession
-    inboxes = [(rows, scratch_folder(spark, "inbox")) for rows in history]
-    streams = [spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in inboxes]
-    for number in range(DELIVERIES):
-        for rows, inbox in inboxes:
-            delivery(rows, unit, number).write.mode("append").parquet(inbox)
+    inboxes = [scratch_folder(spark, "inbox") for _ in history]
+    streams = [
+        spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(history, inboxes)
+    ]
+    for parts in zip(*(deliveries(rows, clock) for rows in history)):
+        for rows, inbox in zip(parts, inboxes):
+            rows.write.mode("append").parquet(inbox)
         start(*streams).awaitTermination()

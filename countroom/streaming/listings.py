@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from countroom.keys import ELECTION, FEED_FILE
+from countroom.keys import FEED_FILE
 from countroom.reports.listings import parse_listings
 from countroom.sources.election_data import ElectionData
 from countroom.store.parquet import Store, scratch_store
@@ -23,7 +23,7 @@ def stream_new_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the listings through the file watch, and return the queue that it ends with."""
     data, store = ElectionData(spark, data_dir), scratch_store(spark)
     start = partial(start_file_watch, store, data.held_files)
-    replay(start, [*ELECTION, "listed_at"], data.feed_listings)
+    replay(start, "listed_at", data.feed_listings)
     return store.read(FETCH_QUEUE)
 
 

@@ -46,22 +46,22 @@ def stream_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = ElectionData(spark, data_dir).vote_updates
     store = scratch_store(spark)
     history = updates.select(*SYNC, "row_pos", "votes", "loaded_at")
-    replay(partial(start_volume_monitor, store), SYNC, history)
+    replay(partial(start_volume_monitor, store), "loaded_at", history)
     return load_windows(store)
 
 
 def stream_polling_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the sync log through the polling monitor, and return its sessions."""
     store = scratch_store(spark)
-    replay(partial(start_polling_monitor, store), SYNC, ElectionData(spark, data_dir).syncs)
+    replay(partial(start_polling_monitor, store), "loaded_at", ElectionData(spark, data_dir).syncs)
     return polling_sessions(store)
 
 
 def stream_sync_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the vote history and the sync log side by side, and return each sync's status."""
     data, store = ElectionData(spark, data_dir), scratch_store(spark)
-    history = data.vote_updates.select(*SYNC, "row_pos", "vote_type")
-    replay(partial(start_sync_monitor, store), SYNC, history, data.syncs)
+    history = data.vote_updates.select(*SYNC, "row_pos", "vote_type", "loaded_at")
+    replay(partial(start_sync_monitor, store), "loaded_at", history, data.syncs)
     return sync_statuses(store)
 
 

@@ -102,7 +102,7 @@ SYNCS = Table(
 VOTE_UPDATES = Table(
     "vote_updates",
     "election_id bigint, sync_no bigint, row_pos bigint, area_id bigint, booth_id bigint, "
-    "candidate_id bigint, vote_type int, votes int, loaded_at timestamp_ntz, archive_id bigint",
+    "candidate_id bigint, vote_type int, votes int, loaded_at timestamp_ntz",
 )
 RESULTS = Table(
     "results",

@@ -48,14 +48,15 @@ class Snapshot:
         def texts(element: ElementTree.Element, *names: str) -> tuple:
             return tuple(element.get(name, "") for name in names)
 
-        self.parties = [texts(party, "code", "name") for party in self.root.findall("parties/party")]
+        self.parties = [texts(each, "code", "name") for each in self.root.findall("parties/party")]
         self.areas, self.booths, self.candidates, self.counts = [], [], [], []
         self.needed = {"setup": [], "results": []}
         for area in self.area_elements:
             area_id, enrolment = number(area.get("number")), number(area.get("enrolment"))
             counted = area.get("percentRollCounted")
             declared = texts(area, "declaredPartyCode", "declaredBallotName")
-            self.areas.append((area_id, *texts(area, "name"), enrolment, percentage(counted), *declared))
+            name = area.get("name", "")
+            self.areas.append((area_id, name, enrolment, percentage(counted), *declared))
             self.needed["setup"] += [enrolment, 0 if counted is None else percentage(counted)]
             for candidate in area.findall("candidates/candidate"):
                 position = number(candidate.get("ballotOrderNumber"))
@@ -67,7 +68,8 @@ class Snapshot:
                 self.booths.append((area_id, booth_id, *texts(booth, "name", "typeCode")))
                 for count in booth.findall("boothCandidates/boothCandidate"):
                     position = number(count.get("ballotOrderNumber"))
-                    primary, tcp = number(count.findtext("primaryVotes")), count.findtext("n2cpVotes")
+                    primary = number(count.findtext("primaryVotes"))
+                    tcp = count.findtext("n2cpVotes")
                     self.counts.append((area_id, booth_id, position, primary, number(tcp)))
                     self.needed["results"] += [position, primary, 0 if tcp is None else number(tcp)]
 

@@ -23,6 +23,7 @@ def booth(number, name, kind, *counts) -> str:
     )
 
 
+_CLUB_COUNTS = (count(1, 50, 60), count(2, 10), count(3, 15), count(4, 70, 82))
 _NORTHVALE_CANDIDATES = """<candidates>
   <candidate ballotOrderNumber="1" ballotName="ADAMS" party="ALP" gender="F" sitting="true"/>
   <candidate ballotOrderNumber="2" ballotName="BROWN" party="LNP" gender="M" sitting="false"/>
@@ -55,7 +56,7 @@ FIRST = f"""<feed xmlns="urn:example:feed">
     <candidate ballotOrderNumber="4" ballotName="GRAY" party="KAP"/>
   </candidates>
   <booths>
-    {booth(1, "Club &amp; Hall", "PB", count(1, 50, 60), count(2, 10), count(3, 15), count(4, 70, 82))}
+    {booth(1, "Club &amp; Hall", "PB", *_CLUB_COUNTS)}
     <booth id="2" name="Hospital"/>
   </booths>
 </district>
@@ -101,16 +102,32 @@ VARIANTS = {
     "prolog": (f'\ufeff<?xml version="1.0"?>\n<!-- <x> --><!DOCTYPE feed>{FIRST}', None, None),
     "epilog": (f"{FIRST}\n<!-- </feed> --><?done yes?>\n", None, None),
     "long prolog": (" " * 50_000 + "<!-- -->" * 5_000 + FIRST, None, None),
-    "stray area": (changed("<parties>", '<notes><district number="x"/></notes><parties>'), None, None),
+    "stray area": (
+        changed("<parties>", '<notes><district number="x"/></notes><parties>'),
+        None,
+        None,
+    ),
     "two containers": (changed("</district>", "</district></districts><districts>"), None, None),
     "no areas": (with_element("districts", "<districts/>"), None, None),
-    "bare area": (changed("</districts>", '<district number="3" enrolment="0"/></districts>'), None, None),
+    "bare area": (
+        changed("</districts>", '<district number="3" enrolment="0"/></districts>'),
+        None,
+        None,
+    ),
     "odd text": (changed("Town Hall", f" &quot;Ō&#x9928;&quot; {'x' * 300} "), None, None),
     "lower-case party": (changed('party="ALP"', 'party="alp"'), None, None),
     "withdrawn": (changed('declaredBallotName="GRAY"', ""), None, None),
-    "padded numbers": (changed(_HUNDRED, '<primaryVotes a="1"> 00<!-- -->7 </primaryVotes>'), None, None),
+    "padded numbers": (
+        changed(_HUNDRED, '<primaryVotes a="1"> 00<!-- -->7 </primaryVotes>'),
+        None,
+        None,
+    ),
     "count twice": (changed(_HUNDRED, f"{_HUNDRED}<primaryVotes>x</primaryVotes>"), None, None),
-    "candidate twice": (changed("</boothCandidates>", f"{count(1, 7)}</boothCandidates>"), None, None),
+    "candidate twice": (
+        changed("</boothCandidates>", f"{count(1, 7)}</boothCandidates>"),
+        None,
+        None,
+    ),
     "time twice": (changed(_TIME, _TIME + _TIME.replace("2015", "x")), None, None),
     "offset": (at(" 2015-10-04T02:30:00.1234567-03:30 "), None, None),
     "half a hundredth": (changed("25.50", "0025.505"), None, None),
@@ -131,11 +148,19 @@ VARIANTS = {
     "other word": (FIRST.replace("district", "ward"), "no_container", "no_container"),
     "no parties": (with_element("parties", ""), "no_container", None),
     "no area number": (changed(' number="2"', ""), "bad_number", "bad_number"),
-    "bad id of empty booth": (changed('id="2" name="Hospital"', 'id=""'), "bad_number", "bad_number"),
+    "bad id of empty booth": (
+        changed('id="2" name="Hospital"', 'id=""'),
+        "bad_number",
+        "bad_number",
+    ),
     "no enrolment": (changed(' enrolment="800"', ""), "bad_number", None),
     "comma percentage": (changed("25.50", "25,5%"), "bad_number", None),
     "huge percentage": (changed("25.50", "999.991"), "bad_number", None),
-    "signed position": (changed('ballotOrderNumber="1"', 'ballotOrderNumber="+1"'), "bad_number", None),
+    "signed position": (
+        changed('ballotOrderNumber="1"', 'ballotOrderNumber="+1"'),
+        "bad_number",
+        None,
+    ),
     "no primary": (changed(_HUNDRED, ""), None, "bad_number"),
     "fraction": (changed(">100<", ">1.5<"), None, "bad_number"),
     "ten digits": (changed(">100<", ">1000000000<"), None, "bad_number"),
@@ -146,7 +171,11 @@ VARIANTS = {
     "same area name": (changed("Southmere", "NORTHVALE"), "duplicate_key", None),
     "same party code": (changed('code="KAP"', 'code="alp"'), "duplicate_key", None),
     "same booth id": (changed('id="2"', 'id=" 1"'), "duplicate_key", None),
-    "same position": (changed('ballotOrderNumber="2"', 'ballotOrderNumber="1"'), "duplicate_key", None),
+    "same position": (
+        changed('ballotOrderNumber="2"', 'ballotOrderNumber="1"'),
+        "duplicate_key",
+        None,
+    ),
 }
 
 

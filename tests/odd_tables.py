@@ -41,7 +41,7 @@ LINES = (
 )
 
 
-def write_odd_tables(folder: Path, seed: int, sync_numbers=(1, 2, 3, 5, 8)) -> str:
+def write_odd_tables(folder: Path, seed: int, sync_numbers=(1, 2, 3, 5, 7, 8, 25)) -> str:
     """Write every table but the archives and snapshots, and return the folder."""
     draw = random.Random(seed)
 

@@ -4,7 +4,7 @@ import pytest
 
 from countroom.catalog import all_queries
 from countroom.plain_sql import plain_sql
-from countroom.plans.upkeep import results_upsert
+from countroom.plans.upkeep import history_compaction, results_upsert
 from countroom.reports.results import booth_summary, results_as_of
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, run_sql
@@ -35,7 +35,9 @@ def test_odd_tables(spark, odd_dir, query):
     assert_matches_sql(spark, query, odd_dir)
 
 
-@pytest.mark.parametrize("query", [booth_summary, results_as_of, results_upsert])
+@pytest.mark.parametrize(
+    "query", [booth_summary, results_as_of, results_upsert, history_compaction]
+)
 def test_sync_numbers_too_large_to_pack(spark, tmp_path, query):
     data_dir = write_odd_tables(tmp_path, seed=2, sync_numbers=(-3, 1, 2**31, 2**32 + 1, 2**62))
     assert_matches_sql(spark, query, data_dir)

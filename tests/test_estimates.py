@@ -33,8 +33,8 @@ def test_booth_size_quantiles_are_within_half_a_percent_of_their_rank(spark, dat
     estimates = rows_of(approx_booth_size_quantiles(spark, data_dir))
     assert [row[:2] for row in estimates] == sorted((kind, len(sizes)) for kind, sizes in exact)
     for (_, count, *quantiles), (_, sizes) in zip(estimates, sorted(exact)):
-        for fraction, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            low, high = math.floor((fraction - 0.005) * count), math.ceil((fraction + 0.005) * count)
+        for level, estimate in zip((0.5, 0.9, 0.99), quantiles):
+            low, high = math.floor((level - 0.005) * count), math.ceil((level + 0.005) * count)
             assert estimate in sizes[max(low - 1, 0) : high]
 
 

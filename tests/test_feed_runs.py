@@ -84,7 +84,9 @@ def test_results_load_incremental(spark, data_dir, archives):
     stored = {key: votes for key, (votes, _, _) in model.results.items()}
 
     def outcome(key, votes):
-        return "inserted" if key not in stored else "unchanged" if stored[key] == votes else "updated"
+        if key not in stored:
+            return "inserted"
+        return "unchanged" if stored[key] == votes else "updated"
 
     merged = model.load(archives).results.items()
     expected = [(*key, votes, at, outcome(key, votes)) for key, (votes, at, _) in merged]
@@ -105,7 +107,8 @@ def test_dimension_refresh(spark, data_dir, archives):
     ]
     for election, setup in setups.items():
         sizes = [Counter(row[0] for row in rows) for rows in (setup.booths, setup.candidates)]
-        expected += [(election, *row, *(size[row[0]] for size in sizes), True) for row in setup.areas]
+        for row in setup.areas:
+            expected.append((election, *row, *(size[row[0]] for size in sizes), True))
     assert_same_rows(feed_runs.dimension_refresh(spark, data_dir), expected)
 
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from countroom import tables
 from countroom.functions.parties import PartyColumns
 from countroom.operators.results import RESULT_COLUMNS
-from countroom.plans.feed_runs import screen_archives
+from countroom.plans.feed_runs import log_archives, screen_archives
 from countroom.plans.load import load_archives, plan_load, run_feed
 from countroom.plans.rebuild import SKIPPED_SNAPSHOTS, rebuild_elections
 from countroom.reports.history import sync_change_counts
@@ -62,8 +62,8 @@ def test_setups_and_results_in_turn_seen_through_views_published_once(spark, sto
     assert store.read(tables.VOTE_TYPES).count() == 2
 
     assert_same_rows(booth_summary(spark, store.root), spark.table(views.per_booth))
-    changes = sync_change_counts(spark, store.root)
-    assert rows_of(changes, "sync_no", "inserted", "withdrawn") == [(2, 20, 0), (3, 2, 1), (5, 0, 0)]
+    changes = sync_change_counts(spark, store.root).select("sync_no", "inserted", "withdrawn")
+    assert rows_of(changes) == [(2, 20, 0), (3, 2, 1), (5, 0, 0)]
 
     publish_views(store, PartyColumns(primary=("LNP",), tcp=()))
     hall = spark.table(views.per_booth).where("booth_id = 1")
@@ -84,6 +84,13 @@ def test_rejected_archives_are_quarantined_once_and_change_nothing(spark, store)
     assert store.read(tables.SYNCS).count() == store.read(tables.AREAS).count() == 1
 
 
+def test_logging_again_adds_nothing(spark, store):
+    for last in (2, 3, 3):
+        archives = (archive(number, "test", zipped(FIRST)) for number in range(1, last + 1))
+        log_archives(store, frame(spark, archive(0, "test", None), *archives))
+    assert rows_of(store.read(tables.SYNCS), "sync_no", "archive_id") == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_an_empty_setup_replaces_and_a_late_older_one_does_not(store):
     load(store, archive(1, "setup", zipped(FIRST)), archive(2, "setup", zipped(FIRST), election=2))
     load(store, archive(9, "setup", zipped(with_element("districts", "<districts/>"))))

@@ -45,13 +45,17 @@ def summary(spark, rows):
     return spark.createDataFrame(rows, BOOTH_REPORT.schema)
 
 
+def mean_error(estimates, truth, power=1):
+    return ((estimates - truth).abs() ** power).mean(skipna=False)
+
+
 def test_tcp_share_beats_the_primary_split(spark, large_sample_dir):
     booths = ElectionData(spark, large_sample_dir).booth_summary
     rows = tcp_share_model(spark, large_sample_dir).join(booths, [*AREA, "booth_id"]).toPandas()
     assert len(rows) == booths.where("fp_votes > 0 AND fp_alp > 0 AND fp_lnp > 0").count()
     unseen = rows[rows.held_out & rows.actual.notna()]
     guess = unseen.fp_alp / (unseen.fp_alp + unseen.fp_lnp)
-    assert (unseen.predicted - unseen.actual).abs().mean() <= 0.8 * (guess - unseen.actual).abs().mean()
+    assert mean_error(unseen.predicted, unseen.actual) <= 0.8 * mean_error(guess, unseen.actual)
 
 
 def test_tcp_share_ignores_held_out_counts(spark, sample_dir):
@@ -65,16 +69,16 @@ def test_early_winner_beats_the_early_share(spark, large_sample_dir):
     rows = early_winner_model(spark, large_sample_dir).toPandas()
     assert np.allclose(rows.groupby(AREA)[["probability", "early_share", "won"]].sum(), 1)
     unseen = rows[rows.held_out]
-    model, guess = (((unseen[name] - unseen.won) ** 2).mean() for name in ("probability", "early_share"))
-    assert model <= 0.9 * guess
+    baseline = mean_error(unseen.early_share, unseen.won, power=2)
+    assert mean_error(unseen.probability, unseen.won, power=2) <= 0.9 * baseline
 
 
 def test_final_count_beats_scaling_up_the_early_count(spark, large_sample_dir):
     rows = final_count_forecast(spark, large_sample_dir).toPandas()
     seen, unseen = rows[~rows.held_out], rows[rows.held_out]
     guess = unseen.early_votes * seen.final_votes.sum() / seen.early_votes.sum()
-    model, baseline = ((votes - unseen.final_votes).abs().mean() for votes in (unseen.predicted, guess))
-    assert model <= 0.7 * baseline
+    baseline = mean_error(guess, unseen.final_votes)
+    assert mean_error(unseen.predicted, unseen.final_votes) <= 0.7 * baseline
 
 
 def test_seat_forecast_covers_the_outcome_and_sharpens(spark, large_sample_dir):
@@ -109,8 +113,9 @@ def test_anomaly_scores_find_planted_typing_errors(spark, sample_dir):
     chosen = F.pmod(F.hash(*AREA, "booth_id", "candidate_id", "vote_type"), F.lit(50)) == 0
     planted = is_held_out() & chosen & (F.col("votes") >= 30)
     mistyped = F.when(planted, 10 * F.col("votes")).otherwise(F.col("votes"))
-    scored = score_reports(data.vote_updates.withColumn("votes", mistyped), data.booths, data.candidates)
-    rows = scored.where("held_out").withColumn("planted", chosen & (F.col("votes") >= 300)).toPandas()
+    updates = data.vote_updates.withColumn("votes", mistyped)
+    scored = score_reports(updates, data.booths, data.candidates).where("held_out")
+    rows = scored.withColumn("planted", chosen & (F.col("votes") >= 300)).toPandas()
     most_suspect = rows.score >= rows.score.quantile(0.95)
     assert rows.planted.sum() > 20 and most_suspect[rows.planted].mean() >= 0.8
 
@@ -159,7 +164,8 @@ def test_clusters_split_booths_that_vote_almost_alike(spark):
 def assert_least_error(fits, booths):
     """Compare with coordinate descent, which is slow but sure on a convex problem."""
     usable = booths.where("least(fp_votes, tcp_alp, tcp_lnp) > 0 AND tcp_votes = tcp_alp + tcp_lnp")
-    elections = {key: rows for key, rows in usable.toPandas().groupby("election_id") if len(rows) >= 10}
+    by_election = usable.toPandas().groupby("election_id")
+    elections = {key: rows for key, rows in by_election if len(rows) >= 10}
     assert sorted(fit.election_id for fit in fits) == sorted(elections)
     for election, booth_count, *flows, squared_error in fits:
         rows = elections[election]
@@ -214,11 +220,11 @@ def test_transitions_match_the_plain_formula_whether_or_not_split(spark, monkeyp
                 matrix[i, j] *= sum(x[b, i] * now[b, j] / p[b, j] for b in range(size) if p[b, j])
             matrix = np.array([row / (row.sum() or 1) for row in matrix])
         if size >= 10:
-            expected += [(election, GROUPS[i], GROUPS[j], matrix[i, j]) for i, j in np.ndindex(5, 5)]
+            cells = np.ndenumerate(matrix)
+            expected += [(election, GROUPS[i], GROUPS[j], value) for (i, j), value in cells]
 
-    elections = spark.createDataFrame(
-        [(election, election - 1) for election in places], "election_id long, previous_election_id long"
-    )
+    links = [(election, election - 1) for election in places]
+    elections = spark.createDataFrame(links, "election_id long, previous_election_id long")
     monkeypatch.setattr(transitions, "PLACES_PER_CHUNK", 15)
     assert_same_rows(transitions.fit_transitions(summary(spark, rows), elections), expected)
 

@@ -54,7 +54,7 @@ def test_running_values_carry_across_ranges_of_one_hot_group(spark, monkeypatch)
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salting_does_not_change_a_join(spark, how):
     rows = spark.range(300).select("id", F.nullif(F.least("id", F.lit(4)), F.lit(1)).alias("key"))
-    lookup = spark.createDataFrame([(0, "a"), (4, "b"), (4, "c"), (None, "d")], "key long, v string")
+    lookup = spark.createDataFrame([(0, 1), (4, 2), (4, 3), (None, 4)], "key long, value int")
     joined = salted_join(rows, lookup, ["key"], ["id"], how)
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
@@ -105,7 +105,8 @@ def test_closest_names_miss_nothing(spark, monkeypatch, names_per_block):
     for group, name in wanted:
         distances = {match: levenshtein(name, match) for other, match in known if other == group}
         best = min(distances.values())
-        expected += [(group, name, match, best) for match in distances if distances[match] == best <= 3]
+        matches = [match for match, distance in distances.items() if distance == best <= 3]
+        expected += [(group, name, match, best) for match in matches]
     assert {row[-1] for row in expected} == {0, 1, 2, 3}
     frames = (spark.createDataFrame(rows, "group boolean, name string") for rows in (wanted, known))
     assert_same_rows(edit_distance.closest_names(*frames, ["group"], 3), expected)

@@ -61,6 +61,8 @@ def test_feed_vote_facts(spark, data_dir, snapshots):
         for vote_type in (1, 2)
     ]
     assert_same_rows(reports.feed_vote_facts(spark, data_dir), expected)
+    assert_same_rows(reports.primary_votes(spark, data_dir), expected[0::2])
+    assert_same_rows(reports.tcp_votes(spark, data_dir), expected[1::2])
 
 
 def test_feed_scan(spark, data_dir, snapshots):

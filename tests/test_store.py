@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from countroom import tables
 from countroom.plans import enrich
 from countroom.plans.upkeep import ensure_tables, upsert_votes
-from countroom.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from countroom.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from countroom.sources.election_data import ElectionData
 from countroom.store import parquet
 from countroom.store.parquet import Change, ConcurrentCommitError, Store
@@ -29,7 +30,8 @@ def test_creating_tables_again_commits_nothing(store):
     ensure_tables(store)
     ensure_tables(store)
     assert store.version == 1 and store.has(tables.SYNCS) and store.has(tables.RESULTS)
-    assert rows_of(store.read(tables.VOTE_TYPES), "vote_type", "type") == [(1, "primary"), (2, "tcp")]
+    vote_types = rows_of(store.read(tables.VOTE_TYPES), "vote_type", "type")
+    assert vote_types == [(1, "primary"), (2, "tcp")]
 
 
 def test_one_failed_write_holds_back_the_whole_commit(spark, store):
@@ -64,7 +66,7 @@ def test_upserted_tables_are_compacted_as_they_go_and_nothing_is_deleted(spark,
     assert reopened.version == 6
     assert rows_of(reopened.read(NOTES)) == [(0, "note 4"), (1, "note 3")]
     unused = reopened.unused_folders()
-    assert len(unused) == 4 and all(Path(uri.removeprefix("file:")).is_dir() for uri in unused)
+    assert len(unused) == 4 and all(Path(urlparse(uri).path).is_dir() for uri in unused)
 
 
 def test_upserts_may_come_in_any_order_and_twice(spark, sample_dir, store, tmp_path):
@@ -100,7 +102,7 @@ def test_upserts_may_come_in_any_order_and_twice(spark, sample_dir, store, tmp_p
 def test_page_merges_repeat_safely_and_set_strays_aside(
     spark, store, table, pages, merge, unmatched, known, unknown
 ):
-    area = {"election_id": 1, "area_id": 1, "ballot_position": 1, "fetched_at": datetime(2020, 1, 1)}
+    area = dict.fromkeys(tables.CANDIDATES.key, 1) | {"fetched_at": datetime(2020, 1, 1)}
     store.commit(Change(table, spark.createDataFrame([area | known], table.schema)))
     fetched = [area | known | {"detail_id": 7}, area | unknown | {"detail_id": 8}] * 2
     for _ in range(2):
@@ -119,6 +121,14 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
     assert files and all(str(tmp_path) in name for name in files)
 
 
+def test_a_scope_frees_its_own_intermediate_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(outside).inputFiles()
+    assert outside.count() == 3
+    assert not any(Path(urlparse(uri).path).exists() for uri in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -33,7 +33,7 @@ def syncs(spark, tmp_path):
 
 
 def vote(sync_no, candidate, count, vote_type=2):
-    return (1, sync_no, 63 * candidate + vote_type, 1, 1, candidate, vote_type, count, NIGHT, None)
+    return (1, sync_no, 63 * candidate + vote_type, 1, 1, candidate, vote_type, count, NIGHT)
 
 
 def sync(sync_no, minute=0):
@@ -55,7 +55,8 @@ def test_alerts_open_and_clear(store, votes):
     def alerts_after(*rows):
         votes.send(*rows)
         counts.start_drop_alerts(store, votes.stream).awaitTermination()
-        return rows_of(counts.open_alerts(store), "votes", "peak_votes", "peak_sync_no", "shortfall")
+        alerts = counts.open_alerts(store)
+        return rows_of(alerts, "votes", "peak_votes", "peak_sync_no", "shortfall")
 
     assert alerts_after(vote(2, 1, 100), vote(3, 1, 91)) == []
     assert alerts_after(vote(4, 1, None)) == [(None, 100, 2, 100)]
