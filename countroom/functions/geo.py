@@ -34,6 +34,11 @@ def metres_between(first: Column, second: Column) -> Column:
     return 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
+def straight_line(first: Column, second: Column) -> Column:
+    """The distance between two points through the Earth, which is much cheaper to compute."""
+    return _length([second[axis] - first[axis] for axis in AXES])
+
+
 def cube_index(position: Column, edge: float) -> list[Column]:
     """Where the cube that holds a point lies along each axis of a grid of cubes."""
     return [F.floor(position[axis] / edge) for axis in AXES]

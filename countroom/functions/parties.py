@@ -23,17 +23,16 @@ class PartyColumns:
                 raise ValueError(f"{code!r} cannot name a party column.")
 
     def sums(self) -> list[str]:
-        """SQL aggregates over ``party``, ``vote_type`` and ``votes``, one per report column.
+        """SQL aggregates over ``vote_type``, ``votes`` and the folded ``party_code``.
 
         They are text so that the published view and the DataFrame report share one definition.
         """
-        party = "coalesce(upper(party), '')"
         named = ", ".join(f"'{code}'" for code in self.primary)
         columns = [
-            *((f"fp_{code}", PRIMARY, f"{party} = '{code}'") for code in self.primary),
-            (f"fp_{OTHERS}", PRIMARY, f"{party} NOT IN ({named})"),
+            *((f"fp_{code}", PRIMARY, f"party_code = '{code}'") for code in self.primary),
+            (f"fp_{OTHERS}", PRIMARY, f"party_code NOT IN ({named})"),
             ("fp_votes", PRIMARY, "true"),
-            *((f"tcp_{code}", TCP, f"{party} = '{code}'") for code in self.tcp),
+            *((f"tcp_{code}", TCP, f"party_code = '{code}'") for code in self.tcp),
             ("tcp_votes", TCP, "true"),
         ]
         return [

@@ -79,7 +79,7 @@ def _reports(updates: DataFrame) -> DataFrame:
     The surprise is the log odds of the candidate's share here less those elsewhere in the area.
     """
     votes = F.col("votes")
-    sent = vote_steps(updates).select(*RESULT, "sync_no", votes).where(votes > 0)
+    sent = materialize(vote_steps(updates).select(*RESULT, "sync_no", votes).where(votes > 0))
 
     booth_votes = F.sum(votes).over(Window.partitionBy(*BOOTH, "sync_no", "vote_type"))
     both_types = F.sum(votes).over(Window.partitionBy(*BOOTH, "sync_no"))

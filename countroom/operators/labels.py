@@ -4,7 +4,7 @@ Dimensions grow with the data, so none of them is broadcast by hand. Spark broad
 when it is small enough and shuffles on the full composite key otherwise.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countroom.functions.parties import MAIN_PARTIES, PartyColumns
@@ -38,7 +38,7 @@ def vote_types(spark: SparkSession) -> DataFrame:
     return spark.sql(f"VALUES {rows} AS vote_types (vote_type, type, description)")
 
 
-def by_candidate_id(candidates: DataFrame, *columns: str) -> DataFrame:
+def by_candidate_id(candidates: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` of the candidates under the key by which vote tables know them."""
     return candidates.select(*AREA, F.col("ballot_position").alias("candidate_id"), *columns)
 
@@ -80,9 +80,10 @@ def summarize_booths(
     Names are joined after the totals are taken, so no text but the party code is shuffled with
     the counts.
     """
+    codes = by_candidate_id(candidates, folded_code("party").alias("party_code"))
     totals = (
         of_type(results, PRIMARY, TCP)
-        .join(by_candidate_id(candidates, "party"), CANDIDATE)
+        .join(codes, CANDIDATE)
         .groupBy(BOOTH)
         .agg(*map(F.expr, parties.sums()))
     )

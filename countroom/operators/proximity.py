@@ -12,7 +12,7 @@ from countroom.operators.components import connected_components
 from countroom.scratch import materialize
 
 # A probe is compared with every site of a cube only if it holds at most this many.
-SITES_PER_CUBE = 128
+SITES_PER_CUBE = 256
 
 # Coordinates resolve about a millimetre, so there is no use in splitting cubes any further.
 _SMALLEST_EDGE = 0.001
@@ -33,8 +33,11 @@ def nearest_candidates(
     probe goes on only to those that could still hold one of its nearest sites.
     """
     cube, edge = [*group, "cube"], 2.0 * radius + _SLACK
-    visits = probes.withColumn("cube", F.explode(geo.cubes_in_reach(F.col("probe"), edge)))
-    sites = sites.withColumn("cube", geo.cube_of(F.col("site"), edge))
+    probe, site = F.col("probe"), F.col("site")
+    visits = probes.withColumns(
+        {"cube": F.explode(geo.cubes_in_reach(probe, edge)), "reach": F.lit(radius + _SLACK)}
+    )
+    sites = sites.withColumn("cube", geo.cube_of(site, edge))
     pairs = []
     while edge > _SMALLEST_EDGE:
         crowded = sites.groupBy(cube).count().where(F.col("count") > SITES_PER_CUBE)
@@ -43,14 +46,18 @@ def nearest_candidates(
         pairs.append(_meet(visits, sites.join(crowded, cube, "anti"), cube))
         edge /= 4
         sites = sites.join(crowded, cube, "semi")
-        sites = materialize(sites.withColumn("part", geo.cube_of(F.col("site"), edge)))
-        visits = materialize(_visit_parts(visits, sites, group, k, radius))
+        sites = materialize(sites.withColumn("part", geo.cube_of(site, edge)))
+        visits = materialize(_visit_parts(visits, sites, group, k))
         sites = sites.drop("cube").withColumnRenamed("part", "cube")
     pairs.append(_meet(visits, sites, cube))
 
-    metres = geo.metres_between(F.col("probe"), F.col("site"))
-    measured = reduce(DataFrame.unionByName, pairs).drop("cube").withColumn("metres", metres)
-    return measured.where(F.col("metres") <= radius)
+    return (
+        reduce(DataFrame.unionByName, pairs)
+        .where(geo.straight_line(probe, site) <= F.col("reach"))
+        .drop("cube", "reach")
+        .withColumn("metres", geo.metres_between(probe, site))
+        .where(F.col("metres") <= radius)
+    )
 
 
 def chain_clusters(rows: DataFrame, radius: float) -> DataFrame:
@@ -73,10 +80,11 @@ def _meet(visits: DataFrame, hosts: DataFrame, cube: list[str]) -> DataFrame:
     return visits.join(hosts.hint("merge"), cube)
 
 
-def _visit_parts(
-    visits: DataFrame, sites: DataFrame, group: Sequence[str], k: int, radius: float
-) -> DataFrame:
-    """Move visits from crowded cubes to the parts of them that may hold a nearest site."""
+def _visit_parts(visits: DataFrame, sites: DataFrame, group: Sequence[str], k: int) -> DataFrame:
+    """Move visits from crowded cubes to the parts of them that may hold a nearest site.
+
+    A probe need reach no farther than the far corner of any part with ``k`` sites.
+    """
     cube, probe, box = [*group, "cube"], F.col("probe"), (F.col("low"), F.col("high"))
     parts = sites.groupBy(*cube, "part").agg(
         F.count("*").alias("size"), *geo.bounding_box(F.col("site"))
@@ -87,13 +95,10 @@ def _visit_parts(
         geo.box_gap((probe, probe), box).alias("near"),
         F.when(F.col("size") >= k, geo.farthest_corner(probe, box)).alias("enough"),
     )
-    reach = F.least(F.min("enough").over(Window.partitionBy(*group, probe)), F.lit(radius))
-    return (
-        options.where(F.col("near") <= radius + _SLACK)
-        .withColumn("reach", reach)
-        .where(F.col("near") <= F.col("reach") + _SLACK)
-        .select(visits.columns)
-    )
+    enough = F.min("enough").over(Window.partitionBy(*group, probe)) + _SLACK
+    in_reach = F.col("near") <= F.col("reach")
+    narrowed = options.where(in_reach).withColumn("reach", F.least("reach", enough))
+    return narrowed.where(in_reach).select(visits.columns)
 
 
 def _cell_links(placed: DataFrame, edge: float, radius: float) -> DataFrame:

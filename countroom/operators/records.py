@@ -59,8 +59,14 @@ def _record_arrays(with_votes: bool) -> dict[str, Column]:
     return arrays | {"counts": _from_every_area(_counts)} if with_votes else arrays
 
 
-def _from_every_area(records_of: Callable[[Column], Column]) -> Column:
-    return F.flatten(F.transform("area_nodes", records_of))
+def _from_every_area(records_of: Callable[[Column, Column], Column]) -> Column:
+    return _from_every(F.col("area_nodes"), "_number", records_of)
+
+
+def _from_every(nodes: Column, key: str, records_of: Callable[[Column, Column], Column]) -> Column:
+    """Chain the records of all nodes. A node's ``key`` is parsed once, not once per record."""
+    numbers = F.transform(nodes[key], lambda text: whole_number(text))
+    return F.flatten(F.zip_with(nodes, numbers, records_of))
 
 
 def _party(party: Column) -> Column:
@@ -69,17 +75,9 @@ def _party(party: Column) -> Column:
     )
 
 
-def _area_id(area: Column) -> Column:
-    return whole_number(area["_number"]).alias("area_id")
-
-
-def _booth_id(booth: Column) -> Column:
-    return whole_number(booth["_id"]).alias("booth_id")
-
-
 def _area(area: Column) -> Column:
     return F.struct(
-        _area_id(area),
+        whole_number(area["_number"]).alias("area_id"),
         or_empty(area["_name"]).alias("area_name"),
         whole_number(area["_enrolment"], "int").alias("enrolment"),
         percentage(area["_percentRollCounted"]).alias("counted"),
@@ -89,23 +87,23 @@ def _area(area: Column) -> Column:
     )
 
 
-def _booths(area: Column) -> Column:
+def _booths(area: Column, area_id: Column) -> Column:
     return F.transform(
         children(area, "booth"),
         lambda booth: F.struct(
-            _area_id(area),
-            _booth_id(booth),
+            area_id.alias("area_id"),
+            whole_number(booth["_id"]).alias("booth_id"),
             or_empty(booth["_name"]).alias("booth_name"),
             or_empty(booth["_typeCode"]).alias("booth_type"),
         ),
     )
 
 
-def _candidates(area: Column) -> Column:
+def _candidates(area: Column, area_id: Column) -> Column:
     return F.transform(
         children(area, "candidate"),
         lambda candidate: F.struct(
-            _area_id(area),
+            area_id.alias("area_id"),
             whole_number(candidate["_ballotOrderNumber"]).alias("ballot_position"),
             or_empty(candidate["_ballotName"]).alias("ballot_name"),
             or_empty(candidate["_party"]).alias("party"),
@@ -115,13 +113,13 @@ def _candidates(area: Column) -> Column:
     )
 
 
-def _counts(area: Column) -> Column:
-    def booth_counts(booth: Column) -> Column:
+def _counts(area: Column, area_id: Column) -> Column:
+    def booth_counts(booth: Column, booth_id: Column) -> Column:
         return F.transform(
             children(booth, "boothCandidate"),
             lambda count: F.struct(
-                _area_id(area),
-                _booth_id(booth),
+                area_id.alias("area_id"),
+                booth_id.alias("booth_id"),
                 whole_number(count["_ballotOrderNumber"]).alias("candidate_id"),
                 whole_number(F.get(count["primaryVotes"], 0), "int").alias("primary"),
                 whole_number(F.get(count["n2cpVotes"], 0), "int").alias("tcp"),
@@ -129,4 +127,4 @@ def _counts(area: Column) -> Column:
             ),
         )
 
-    return F.flatten(F.transform(children(area, "booth"), booth_counts))
+    return _from_every(children(area, "booth"), "_id", booth_counts)

@@ -47,7 +47,8 @@ class ElectionData:
 
     def read(self, table: Table) -> DataFrame:
         """A table in its declared schema. Columns that its files lack are null."""
-        if self._store.has(table):
+        is_store = self._store.version > 0
+        if self._store.has(table) or (is_store and table in tables.LOADED):
             return self._store.read(table)
         path = f"{self._data_dir}/{table.name}.parquet"
         return self._spark.read.schema(table.schema).parquet(path)

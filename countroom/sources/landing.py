@@ -18,11 +18,13 @@ from countroom.tables import RECEIPTS
 
 
 def land_archives(archives: DataFrame, landing: str) -> None:
-    """Save the ``zip_bytes`` of each row as a file in the landing folder, with its receipt."""
-    root = Folder(archives.sparkSession, landing).uri
-    path = F.format_string("%s/archives/%d/%d.zip", F.lit(root), *ARCHIVE)
+    """Save the ``zip_bytes`` of each archive that has no receipt yet as a file, and add one."""
+    folder = Folder(archives.sparkSession, landing)
+    if folder.has(RECEIPTS.name):
+        archives = archives.join(read_receipts(archives.sparkSession, landing), ARCHIVE, "anti")
+    path = F.format_string("%s/archives/%d/%d.zip", F.lit(folder.uri), *ARCHIVE)
     receipts = write_files(archives.withColumn("file_path", path), "file_path", "zip_bytes")
-    receipts.write.mode("append").parquet(f"{root}/{RECEIPTS.name}")
+    receipts.write.mode("append").parquet(f"{landing}/{RECEIPTS.name}")
 
 
 def read_receipts(spark: SparkSession, landing: str) -> DataFrame:
@@ -47,16 +49,14 @@ def read_downloads(
 ) -> DataFrame:
     """Read one election's ZIP files from a plain folder or glob, ready for `land_archives`.
 
-    A file arrived when it was last modified. Its ``archive_id`` is its name if that is a number,
-    as in ``17.zip``. Otherwise it is a hash of the name and the time, so that a file that is
-    downloaded again and again under one name is a new archive every time.
+    A file arrived when it was last modified. Its ``archive_id`` is a hash of its path, that time
+    and the mode, so a file that is downloaded again under the same name is a new archive, and
+    one file can serve for both a setup and its results.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-    name = F.substring_index("path", "/", -1)
-    number = F.regexp_extract(name, r"\A([0-9]{1,18})\.zip\z", 1).try_cast("bigint")
-    fingerprint = F.shiftrightunsigned(F.xxhash64(name, "modificationTime"), 1)
+    fingerprint = F.xxhash64("path", "modificationTime", F.lit(run_mode))
     return files.select(
-        F.coalesce(number, fingerprint).alias("archive_id"),
+        F.shiftrightunsigned(fingerprint, 1).alias("archive_id"),
         F.lit(election_id).cast("bigint").alias("election_id"),
         F.lit(area_word).alias("area_word"),
         F.lit(run_mode).alias("run_mode"),

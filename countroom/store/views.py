@@ -45,7 +45,7 @@ def publish_views(store: Store, parties: PartyColumns = MAIN_PARTIES) -> ReportV
         CREATE OR REPLACE TEMPORARY VIEW {views.per_booth} AS
         SELECT election_id, {area_id}, {area_name}, booth_id, booth_name,
                {", ".join(parties.sums())}
-        FROM {views.detail}
+        FROM (SELECT *, coalesce(upper(party), '') AS party_code FROM {views.detail})
         GROUP BY ALL
         """
     )

@@ -1,5 +1,5 @@
 """Live jobs that keep store tables current while input arrives.
 
-None of them uses a watermark. Their state merges in any order and absorbs repeats, so late rows
-count and the outcome does not depend on how the input was batched.
+None of them uses a watermark. Their state merges in any order, so late rows count and the
+outcome does not depend on how the input was batched.
 """

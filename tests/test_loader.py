@@ -2,12 +2,12 @@
 
 import os
 from decimal import Decimal
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from countroom import tables
 from countroom.functions.parties import PartyColumns
@@ -17,7 +17,7 @@ from countroom.plans.load import load_archives, plan_load, run_feed
 from countroom.plans.rebuild import SKIPPED_SNAPSHOTS, rebuild_elections
 from countroom.reports.history import sync_change_counts
 from countroom.reports.results import booth_summary
-from countroom.sources.landing import land_archives, read_downloads
+from countroom.sources.landing import land_archives, read_downloads, read_receipts
 from countroom.store.parquet import Store
 from countroom.store.views import publish_views, view_names
 from tests.feed_model import StoreModel
@@ -141,15 +141,28 @@ def test_runs_take_only_their_elections_mode_and_area_word(spark, tmp_path):
         Store(spark, str(root), "district")
 
 
-def test_a_file_downloaded_again_under_its_name_is_a_new_archive(spark, tmp_path):
-    def archive_ids():
-        return rows_of(read_downloads(spark, str(tmp_path), 7, "district", "results"), "archive_id")
+def test_a_download_lands_once_per_mode_and_anew_when_it_changes(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+
+    def receipts_after_landing(mode):
+        land_archives(read_downloads(spark, f"{tmp_path}/*.*", 7, "district", mode), landing)
+        return read_receipts(spark, landing).count()
 
     for name in ("17.zip", "public.zip", "notes.txt"):
-        Path(tmp_path, name).write_bytes(zipped(FIRST))
-    numbered, named = archive_ids()
+        (tmp_path / name).write_bytes(zipped(FIRST))
+    assert [receipts_after_landing(mode) for mode in ("setup", "results", "results")] == [2, 4, 4]
     os.utime(tmp_path / "public.zip", (1e9, 1e9))
-    assert numbered == archive_ids()[0] == (17,) and named not in archive_ids()
+    assert receipts_after_landing("results") == 5
+
+
+def test_a_receipt_whose_file_is_gone_is_quarantined(spark, store, tmp_path):
+    archives = frame(spark, *(archive(number, "test", zipped(FIRST)) for number in (1, 2)))
+    land_archives(archives, str(tmp_path))
+    receipts = read_receipts(spark, str(tmp_path))
+    lost = receipts.withColumn("file_path", F.replace("file_path", F.lit("2.zip"), F.lit("x.zip")))
+    load_archives(store, lost.union(lost))
+    assert rows_of(store.read(tables.SYNCS), "archive_id") == [(1,)]
+    assert rows_of(store.read(tables.QUARANTINE), "archive_id", "reason") == [(2, "bad_zip")]
 
 
 def test_a_rebuild_replaces_its_elections_and_reports_what_it_skipped(spark, store):
