@@ -17,7 +17,7 @@ from countroom.session import build_session
 from countroom.sources.landing import land_archives, read_downloads
 from countroom.store.database import Database
 from countroom.store.parquet import Store
-from countroom.store.views import publish_views
+from countroom.store.views import publish_database_views, publish_views
 from countroom.streaming.archives import start_loader
 
 _MODES = (SETUP_MODE, RESULTS_MODE)
@@ -46,6 +46,7 @@ def _load(options: argparse.Namespace) -> None:
         options.elections,
         options.mode,
         options.area_word,
+        wrappers=options.wrappers,
     )
     syncs, rejected = store.read(tables.SYNCS).count(), store.read(tables.QUARANTINE).count()
     print(f"Syncs logged: {syncs}. Archives in quarantine: {rejected}.")
@@ -54,7 +55,8 @@ def _load(options: argparse.Namespace) -> None:
 def _watch(options: argparse.Namespace) -> None:
     """Keep loading archives as they land."""
     store = Store(build_session(), options.store, options.area_word)
-    start_loader(store, options.landing, options.mode, options.every).awaitTermination()
+    job = start_loader(store, options.landing, options.mode, options.every, options.wrappers)
+    job.awaitTermination()
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -72,18 +74,19 @@ def _sql(options: argparse.Namespace) -> None:
     """Run SQL over a store's tables and views."""
     store = _existing_store(options.store, options.prefix)
     publish_views(store)
-    for table in tables.LOADED:
-        store.sql_name(table)
+    store.register(*tables.LOADED)
     _deliver(store.spark.sql(options.statement), options)
 
 
 def _publish(options: argparse.Namespace) -> None:
-    """Bring one or more relational databases up to date with a store."""
+    """Bring one or more relational databases up to date with a store, views included."""
     store = _existing_store(options.store, options.prefix)
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     for url in options.urls:
-        for name, changed in publish_store(store, Database(store.spark, url, properties)).items():
+        database = Database(store.spark, url, properties)
+        for name, changed in publish_store(store, database).items():
             print(f"{name}: {changed} rows changed")
+        publish_database_views(store, database)
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -131,6 +134,9 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument(
             "--area-word", choices=AREA_WORDS, help="load only such feeds, and name areas so"
         )
+        loader.add_argument(
+            "--wrappers", nargs="+", default=(), help="elements between the root and the content"
+        )
 
     add("list", _list)
     query, sql = add("query", _query), add("sql", _sql, "store", "statement")

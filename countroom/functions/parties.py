@@ -23,20 +23,21 @@ class PartyColumns:
                 raise ValueError(f"{code!r} cannot name a party column.")
 
     def sums(self) -> list[str]:
-        """SQL aggregates over ``vote_type``, ``votes`` and the folded ``party_code``.
+        """Portable SQL aggregates over ``vote_type``, ``votes`` and the folded ``party_code``.
 
-        They are text so that the published view and the DataFrame report share one definition.
+        They are text so that the published views and the DataFrame report share one definition.
         """
         named = ", ".join(f"'{code}'" for code in self.primary)
         columns = [
-            *((f"fp_{code}", PRIMARY, f"party_code = '{code}'") for code in self.primary),
-            (f"fp_{OTHERS}", PRIMARY, f"party_code NOT IN ({named})"),
-            ("fp_votes", PRIMARY, "true"),
-            *((f"tcp_{code}", TCP, f"party_code = '{code}'") for code in self.tcp),
-            ("tcp_votes", TCP, "true"),
+            *((f"fp_{code}", PRIMARY, f"`party_code` = '{code}'") for code in self.primary),
+            (f"fp_{OTHERS}", PRIMARY, f"`party_code` NOT IN ({named})"),
+            ("fp_votes", PRIMARY, "1 = 1"),
+            *((f"tcp_{code}", TCP, f"`party_code` = '{code}'") for code in self.tcp),
+            ("tcp_votes", TCP, "1 = 1"),
         ]
         return [
-            f"coalesce(sum(if(vote_type = {vote_type} AND {test}, votes, 0)), 0) AS {name.lower()}"
+            f"COALESCE(SUM(CASE WHEN `vote_type` = {vote_type} AND {test} THEN `votes` END), 0) "
+            f"AS `{name.lower()}`"
             for name, vote_type, test in columns
         ]
 

@@ -1,6 +1,6 @@
 """Turn parsed snapshots into typed records, and those into rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -12,14 +12,16 @@ from countroom.keys import PRIMARY, TCP
 from countroom.sources.snapshots import children, parse_snapshots
 
 
-def snapshot_records(documents: DataFrame, with_votes: bool = True) -> DataFrame:
+def snapshot_records(
+    documents: DataFrame, with_votes: bool = True, wrappers: Sequence[str] = ()
+) -> DataFrame:
     """Parse ``xml_text`` and add one flat array of typed records per table, in document order.
 
     The arrays are ``areas``, ``booths``, ``candidates``, ``parties`` and, with the votes,
     ``counts``. An absent text attribute becomes '' and an unusable number null. A snapshot stays
     one row, so it can be checked as a whole without a shuffle.
     """
-    return parse_snapshots(documents, with_votes).withColumns(_record_arrays(with_votes))
+    return parse_snapshots(documents, with_votes, wrappers).withColumns(_record_arrays(with_votes))
 
 
 def record_rows(snapshots: DataFrame, array: str, *carried: str) -> DataFrame:

@@ -3,6 +3,7 @@
 The expressions apply to the output of `snapshot_records` and give the first fault, or null.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -69,13 +70,13 @@ def without_fault(snapshots: DataFrame, fault: Column) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 
-def check_archives(archives: DataFrame) -> DataFrame:
+def check_archives(archives: DataFrame, wrappers: Sequence[str] = ()) -> DataFrame:
     """Unzip, parse and check each archive as its ``run_mode`` requires, in one pass.
 
     Adds ``reason`` (null if accepted), ``updated`` and the record arrays. A row keeps only what
     will be stored: its bytes if it is rejected, and otherwise the records of its own mode.
     """
-    snapshots = snapshot_records(unpack_snapshots(archives))
+    snapshots = snapshot_records(unpack_snapshots(archives), wrappers=wrappers)
     is_setup, is_results = F.col("run_mode") == SETUP_MODE, F.col("run_mode") == RESULTS_MODE
     fault = F.when(is_setup, setup_fault()).when(is_results, results_fault())
     reason = F.coalesce("zip_fault", fault.otherwise(header_fault()))

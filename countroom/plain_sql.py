@@ -13,9 +13,10 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 def plain_sql(query: Callable) -> str | None:
     """The statement for a query function, or None if SQL cannot state its result."""
-    return _expanded(query.__name__) if query.__name__ in _FILES else None
+    return statement(query.__name__) if query.__name__ in _FILES else None
 
 
-def _expanded(name: str) -> str:
+def statement(name: str) -> str:
+    """The statement in ``<name>.sql``, with those that it mentions filled in."""
     text = _FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\$([a-z_]+)", lambda part: f"(\n{_expanded(part[1])})", text)
+    return re.sub(r"\$([a-z_]+)", lambda part: f"(\n{statement(part[1])})", text)

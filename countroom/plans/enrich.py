@@ -1,18 +1,20 @@
 """Fill the booth and candidate columns that the feed lacks from fetched web pages.
 
-A merge adds and removes no rows. Pages that belong to no stored row are set aside in a table of
-their own. A setup replaces an election's rows, so merge again after one.
+A merge adds and removes no rows, and rewrites only the elections that it has pages for. Pages that
+belong to no stored row are set aside in a table of their own. A setup replaces an election's rows,
+so merge again after one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countroom.keys import BOOTH
+from countroom.keys import AREA, BOOTH, ELECTION
 from countroom.operators.details import (
     NAME_IN_AREA,
     with_booth_pages,
     with_candidate_pages,
     with_name_key,
 )
+from countroom.operators.skew import salted_join
 from countroom.sources.election_data import ElectionData
 from countroom.store.parquet import Change, Store, scratch_store
 from countroom.tables import BOOTH_DETAILS, BOOTHS, CANDIDATE_DETAILS, CANDIDATES, Table
@@ -41,19 +43,23 @@ def candidate_details_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_booth_details(store: Store, details: DataFrame) -> None:
     """Update each stored booth from the last fetch of its page among ``details``."""
-    booths = store.read(BOOTHS)
+    booths = _in_elections_of(details, store.read(BOOTHS))
     unmatched = details.join(booths, BOOTH, "anti").distinct()
     store.commit(
-        Change(BOOTHS, with_booth_pages(booths, details), replaces_all=True),
-        Change(UNMATCHED_BOOTH_DETAILS, unmatched, replaces_all=True),
+        Change(BOOTHS, with_booth_pages(booths, details), replaces=details),
+        Change(UNMATCHED_BOOTH_DETAILS, unmatched, replaces=details),
     )
 
 
 def merge_candidate_details(store: Store, details: DataFrame) -> None:
     """Update each stored candidate from the last page in ``details`` with their ballot name."""
-    candidates = store.read(CANDIDATES)
+    candidates = _in_elections_of(details, store.read(CANDIDATES))
     unmatched = with_name_key(details).join(with_name_key(candidates), NAME_IN_AREA, "anti")
     store.commit(
-        Change(CANDIDATES, with_candidate_pages(candidates, details), replaces_all=True),
-        Change(UNMATCHED_CANDIDATE_DETAILS, unmatched.distinct(), replaces_all=True),
+        Change(CANDIDATES, with_candidate_pages(candidates, details), replaces=details),
+        Change(UNMATCHED_CANDIDATE_DETAILS, unmatched.distinct(), replaces=details),
     )
+
+
+def _in_elections_of(details: DataFrame, rows: DataFrame) -> DataFrame:
+    return salted_join(rows, details.select(ELECTION).distinct(), ELECTION, AREA, "semi")

@@ -9,7 +9,8 @@ One load takes any number of archives of any number of elections. Each is unzipp
 once, and all tables change in one commit, so a load that fails can simply be started again.
 """
 
-from collections.abc import Collection
+import logging
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from countroom.tables import DIMENSIONS, QUARANTINE, RESULTS, SYNCS, VOTE_TYPES,
 DEFAULT_PREFIX = "feed"
 
 _ARRIVAL_ORDER = ["loaded_at", "archive_id"]
+_LOG = logging.getLogger(__name__)
 
 
 def run_feed(
@@ -41,40 +43,48 @@ def run_feed(
     run_mode: str | None = None,
     area_word: str | None = None,
     prefix: str = DEFAULT_PREFIX,
+    wrappers: Sequence[str] = (),
 ) -> Store:
     """Load what is new in a landing folder into a store, and publish the store's views.
 
     ``elections``, ``run_mode`` and ``area_word`` narrow the run to the archives that were landed
-    with those values; the others wait for a later run.
+    with those values; the others wait for a later run. ``wrappers`` names the elements, if any,
+    between a snapshot's root and its content.
     """
     store = Store(spark, store_root, area_word, prefix)
     receipts = read_receipts(spark, landing)
     if elections is not None:
         receipts = receipts.where(F.col("election_id").isin(list(elections)))
-    load_archives(store, receipts, run_mode)
+    load_archives(store, receipts, run_mode, wrappers)
     publish_views(store)
     return store
 
 
-def load_archives(store: Store, archives: DataFrame, run_mode: str | None = None) -> None:
+def load_archives(
+    store: Store, archives: DataFrame, run_mode: str | None = None, wrappers: Sequence[str] = ()
+) -> None:
     """Apply the archives, or those of one mode, that the store has not seen yet.
 
     ``archives`` holds receipts of landed files, or the same columns with ``zip_bytes``.
     """
     with store.lock, scratch_scope():
         store.refresh()
-        store.commit(*plan_load(store, archives, run_mode))
+        store.commit(*plan_load(store, archives, run_mode, wrappers))
 
 
-def plan_load(store: Store, archives: DataFrame, run_mode: str | None = None) -> list[Change]:
+def plan_load(
+    store: Store, archives: DataFrame, run_mode: str | None = None, wrappers: Sequence[str] = ()
+) -> list[Change]:
     """Check the unseen archives and return the changes that would load them."""
-    checked = materialize(check_archives(with_zip_bytes(due_archives(store, archives, run_mode))))
+    due = with_zip_bytes(due_archives(store, archives, run_mode))
+    checked = materialize(check_archives(due, wrappers))
     is_accepted = F.col("reason").isNull()
     is_setup = is_accepted & (F.col("run_mode") == SETUP_MODE)
     is_results = is_accepted & (F.col("run_mode") == RESULTS_MODE)
     rejected, accepted, setups, results = checked.select(
         *map(F.count_if, (~is_accepted, is_accepted, is_setup, is_results))
     ).first()
+    _LOG.info("%d archives accepted and %d rejected for %s", accepted, rejected, store.root)
 
     changes = missing_tables(store)
     if rejected:

@@ -1,5 +1,7 @@
 """Load from snapshots that were kept, without the archives they came in. No sync is logged."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def snapshot_replay(spark: SparkSession, data_dir: str, sync_no: int = 2) -> Dat
     return store.read(RESULTS).select(*RESULT, "votes")
 
 
-def rebuild_elections(store: Store, snapshots: DataFrame) -> None:
+def rebuild_elections(store: Store, snapshots: DataFrame, wrappers: Sequence[str] = ()) -> None:
     """Replace the dimensions and results of every election in ``snapshots``, in one commit.
 
     Each snapshot is judged for both modes. The last one that is fit for setup gives the
@@ -44,7 +46,7 @@ def rebuild_elections(store: Store, snapshots: DataFrame) -> None:
     `SKIPPED_SNAPSHOTS`. Elections without snapshots stay as they are.
     """
     judged = materialize(
-        snapshot_records(snapshots).select(
+        snapshot_records(snapshots, wrappers=wrappers).select(
             *SYNC,
             "updated",
             "counts",
@@ -65,13 +67,13 @@ def rebuild_elections(store: Store, snapshots: DataFrame) -> None:
     )
 
 
-def replay_sync(store: Store, folder: str, sync_no: int) -> None:
+def replay_sync(store: Store, folder: str, sync_no: int, wrappers: Sequence[str] = ()) -> None:
     """Upsert the counts of the XML files kept under ``sync_no``, passing over faulty ones.
 
     They take their place in history, so they do not overwrite counts of later syncs.
     """
-    snapshots = snapshot_records(read_snapshot_files(store.spark, folder, sync_no))
-    sent = _sent_rows(without_fault(snapshots, results_fault()))
+    files = read_snapshot_files(store.spark, folder, sync_no)
+    sent = _sent_rows(without_fault(snapshot_records(files, wrappers=wrappers), results_fault()))
     store.commit(Change(RESULTS, results_from(sent, order=F.col("row_pos"))))
 
 

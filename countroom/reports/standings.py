@@ -9,6 +9,7 @@ from countroom.keys import AREA, BOOTH, CANDIDATE, ELECTION
 from countroom.operators.labels import by_candidate_id
 from countroom.operators.leaders import area_leads, front_two, leading_parties
 from countroom.operators.ordering import with_position
+from countroom.operators.skew import salted_join
 from countroom.operators.votes import totals_by
 from countroom.scratch import materialize
 from countroom.sources.election_data import ElectionData
@@ -95,10 +96,9 @@ def measure_preference_gains(results: DataFrame) -> DataFrame:
 
     booth = Window.partitionBy(BOOTH)
     in_pair = F.col("candidate_id").isin(F.col("leader_id"), F.col("runner_up_id"))
+    sized = counts.withColumn("booth_votes", F.sum("primary_votes").over(booth))
     counted_pairs = (
-        counts.withColumn("booth_votes", F.sum("primary_votes").over(booth))
-        .where(F.col("tcp_votes") > 0)
-        .join(pairs.select(*AREA, "leader_id", "runner_up_id"), AREA)
+        salted_join(sized.where(F.col("tcp_votes") > 0), pairs, AREA, ["booth_id"])
         .withColumn("is_pair", F.every(in_pair).over(booth) & (F.count("*").over(booth) == 2))
         .where("is_pair")
     )

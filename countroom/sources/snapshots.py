@@ -1,5 +1,8 @@
 """Parse XML snapshots in the JVM against the declared layout of the feed."""
 
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -20,8 +23,8 @@ _EPILOG = r"(?:[ \t\r\n]++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
 _OUTER_TAG_NAMES = rf"(?s)\A({_PROLOG}<[^\s/>]++)(.*</[^\s>]++(?=\s*>{_EPILOG}\z))?"
 
 
-def snapshot_schema(with_votes: bool = True) -> StructType:
-    """The paths that count below a snapshot's root.
+def snapshot_schema(with_votes: bool = True, wrappers: Sequence[str] = ()) -> StructType:
+    """The paths that count below a snapshot's root, and again inside each of ``wrappers``.
 
     Every leaf is text, so that absent, empty and non-numeric values can be told apart. Every
     element is an array, because a scalar field would silently keep the last of a repeat.
@@ -44,38 +47,51 @@ def snapshot_schema(with_votes: bool = True) -> StructType:
     ]
     area_content = [_element("candidates", [], candidate), _element("booths", [], booth)]
     areas = [_element(word, area_attributes, *area_content) for word in AREA_WORDS]
-    return StructType(
-        [
-            _text("generationDateTime"),
-            _element("parties", [], _element("party", ["code", "name"])),
-            *(_element(f"{area.name}s", [], area) for area in areas),
-            StructField(_OPTIONS["columnNameOfCorruptRecord"], StringType()),
-        ]
-    )
+    content = [
+        _text("generationDateTime"),
+        _element("parties", [], _element("party", ["code", "name"])),
+        *(_element(f"{area.name}s", [], area) for area in areas),
+    ]
+    nested = content
+    for tag in reversed(wrappers):
+        nested = [*content, _element(tag, [], *nested)]
+    return StructType([*nested, StructField(_OPTIONS["columnNameOfCorruptRecord"], StringType())])
 
 
-def parse_snapshots(documents: DataFrame, with_votes: bool = True) -> DataFrame:
+def parse_snapshots(
+    documents: DataFrame, with_votes: bool = True, wrappers: Sequence[str] = ()
+) -> DataFrame:
     """Replace ``xml_text`` by its content, reading areas under each row's ``area_word``.
 
     Adds ``well_formed``, ``generated_text``, ``updated`` and the nested, still untyped arrays
     ``party_nodes`` and ``area_nodes``. An array is null if its container is absent. Nothing is
     salvaged from a malformed document. Leaving out the votes about halves the work.
+
+    For a feed that nests its content, ``wrappers`` is the path of elements that leads down from
+    the root. The time and each container are taken from the outermost level that has them.
     """
-    tree = F.from_xml(_tie_root_to_end(F.col("xml_text")), snapshot_schema(with_votes), _OPTIONS)
+    schema = snapshot_schema(with_votes, wrappers)
+    tree = F.from_xml(_tie_root_to_end(F.col("xml_text")), schema, _OPTIONS)
     parsed = with_computed_once(documents, "tree", tree).drop("xml_text")
 
     well_formed = F.col("tree").isNotNull() & F.col("tree._malformed").isNull()
     root = F.when(well_formed, F.col("tree"))
-    generated_text = F.trim(F.get(root["generationDateTime"], 0))
-    areas_by_word = [
-        F.when(F.col("area_word") == word, _contents(root[f"{word}s"], word)) for word in AREA_WORDS
-    ]
+    levels = list(accumulate(wrappers, lambda node, tag: F.get(node[tag], 0), initial=root))
+
+    def outermost(tag: str) -> Column:
+        return F.coalesce(*(level[tag] for level in levels))
+
+    generated_text = F.trim(F.get(outermost("generationDateTime"), 0))
+    areas_by_word = (
+        F.when(F.col("area_word") == word, _contents(outermost(f"{word}s"), word))
+        for word in AREA_WORDS
+    )
     return parsed.withColumns(
         {
             "well_formed": well_formed,
             "generated_text": generated_text,
             "updated": generation_time(generated_text),
-            "party_nodes": _contents(root["parties"], "party"),
+            "party_nodes": _contents(outermost("parties"), "party"),
             "area_nodes": F.coalesce(*areas_by_word),
         }
     ).drop("tree")

@@ -5,14 +5,14 @@
     <root>/_commits/<n>.json                              the folders that count after it
 
 A commit writes new folders and then one small file that names them, so a job that dies halfway
-leaves nothing that a reader can see. Files are never changed or deleted, and a commit costs as
-much as its own rows, however large the store has grown. Threads may share one `Store` object;
-of two objects or applications that write at once, the slower one's commit is refused.
+leaves nothing that a reader can see. Files are never changed or deleted. Threads may share one
+`Store` object; of two objects or applications that write at once, the slower one is refused.
 """
 
 import json
 from bisect import bisect_left
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 from threading import RLock
 from uuid import uuid4
 
@@ -27,8 +27,9 @@ from countroom.sources.folders import Folder
 from countroom.tables import Table
 from countroom.threads import side_by_side
 
-# A table that is merged on reading is rewritten as one folder once it has more than this many.
-MAX_MERGED_FOLDERS = 24
+# This many folders of single commits are combined into one, this many of those into one, and so
+# on. A table thus keeps few folders, and a row is rewritten only a logarithmic number of times.
+FOLDERS_PER_TIER = 16
 # Up to this many election ids are pushed into a scan as a list.
 MAX_LISTED_ELECTIONS = 100
 
@@ -38,13 +39,24 @@ class Change:
     """Rows to add to a table, which is created if it is missing.
 
     The rows are appended, or upserted if the table has a ``merge``. They first displace all
-    stored rows of the elections in ``replaces``, or the whole table with ``replaces_all``.
+    stored rows of the elections in ``replaces``, the whole table with ``replaces_all``, or the
+    ``combined_folders`` that they were read from.
     """
 
     table: Table
     rows: DataFrame | None = None
     replaces: DataFrame | None = None
     replaces_all: bool = False
+    combined_folders: Sequence[str] = ()
+
+
+@dataclass(frozen=True)
+class _Files:
+    """A table's folders of rows, oldest first and each with its tier, and of retired elections."""
+
+    schema: str
+    rows: dict[str, int] = field(default_factory=dict)
+    replaced: list[str] = field(default_factory=list)
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -78,7 +90,7 @@ class Store:
         self.lock = RLock()
         self._folder = Folder(spark, root)
         self.root = self._folder.uri
-        self._contents: dict[str, dict] = {}
+        self._contents: dict[str, _Files] = {}
         self._registered: set[Table] = set()
         self.refresh()
 
@@ -92,8 +104,8 @@ class Store:
             if self.area_word not in (None, commit["area_word"]):
                 raise ValueError(f"The store at {self.root} does not hold {self.area_word}s only.")
             self.version, self.area_word = version, commit["area_word"]
-            self._contents = commit["tables"]
-            self._point_names_at(*self._registered)
+            self._contents = {name: _Files(**files) for name, files in commit["tables"].items()}
+            self.register(*self._registered)
 
     def stored_name(self, name: str) -> str:
         """What a table or column is called in this store's files and views."""
@@ -101,6 +113,10 @@ class Store:
         names = {"areas": f"{word}s", "area_id": f"{word}_id", "area_name": word} if word else {}
         return names.get(name, name)
 
+    def public_name(self, table: Table) -> str:
+        """What a table is called in SQL and in a database."""
+        return "_".join(filter(None, (self.prefix, self.stored_name(table.name))))
+
     def with_stored_names(self, rows: DataFrame) -> DataFrame:
         """``rows`` with every column under its `stored_name`."""
         return rows.toDF(*map(self.stored_name, rows.columns)) if self.area_word else rows
@@ -114,30 +130,15 @@ class Store:
 
         ``within`` holds some of the key columns and picks the rows to read before they are merged.
         """
-        schema = StructType.fromDDL(table.schema)
-        entry = self._contents.get(table.name) or _new_entry(table)
-        if not entry["rows"]:
-            return self.spark.range(0).to(schema).limit(0)
-        name = self.stored_name(table.name)
-        rows = self._scan(name, entry["rows"], schema)
-        if entry["replaced"]:
-            replaced = self._scan(f"{name}.replaced", entry["replaced"], rows[ELECTION].schema)
-            since = replaced.groupBy(ELECTION).agg(F.max("version").alias("since"))
-            rows = salted_join(rows, since, ELECTION, table.key or schema.names, "left")
-            rows = rows.where(F.col("version") >= F.zeroifnull("since")).drop("since")
-        if within is not None:
-            rows = _restricted(rows, within)
-        if table.merge and len(entry["rows"]) > 1:
-            rows = table.merge(rows)
-        return rows.select(schema.names)
+        files = self._contents.get(table.name) or _Files(table.schema)
+        return self._read_folders(table, list(files.rows), files.replaced, within)
 
-    def sql_name(self, table: Table) -> str:
-        """A name for the table in this session's SQL, which follows every commit and refresh."""
-        if self.prefix is None:
-            raise ValueError("Open the store with a prefix to use it from SQL.")
-        if table not in self._registered:
-            self._point_names_at(table)
-        return f"{self.prefix}_{self.stored_name(table.name)}"
+    def register(self, *tables: Table) -> None:
+        """Let this session's SQL find tables by `public_name`, now and after every commit."""
+        self._registered.update(tables)
+        for table in tables:
+            rows = self.with_stored_names(self.read(table))
+            rows.createOrReplaceTempView(self.public_name(table))
 
     def commit(self, *changes: Change) -> None:
         """Apply all changes as one step."""
@@ -145,7 +146,7 @@ class Store:
             return
         with self.lock:
             contents = self.write_files(*changes)
-            commit = json.dumps({"area_word": self.area_word, "tables": contents})
+            commit = json.dumps({"area_word": self.area_word, "tables": contents}, default=asdict)
             try:
                 self._folder.write_new_text(_commit_file(self.version + 1), commit)
             except FileExistsError as error:
@@ -153,30 +154,31 @@ class Store:
             self.version, self._contents = self.version + 1, contents
 
             changed = {change.table for change in changes}
-            self._point_names_at(*(changed & self._registered))
-            if overgrown := list(filter(self._is_slow_to_read, changed)):
-                self.compact(*overgrown)
+            self.register(*(changed & self._registered))
+            if combinations := list(filter(None, map(self._combine_full_tier, changed))):
+                self.commit(*combinations)
 
-    def write_files(self, *changes: Change) -> dict[str, dict]:
+    def write_files(self, *changes: Change) -> dict[str, _Files]:
         """The first half of `commit`: write the tables side by side, still unseen by readers."""
         folder = f"version={self.version + 1}/attempt={uuid4().hex}"
         contents, writes = dict(self._contents), {}
         for change in changes:
             table, name = change.table, self.stored_name(change.table.name)
             kept = None if change.replaces_all else contents.get(table.name)
-            entry = contents[table.name] = dict(kept or _new_entry(table))
-            if change.replaces is not None and entry["rows"]:
-                entry["replaced"] = [*entry["replaced"], folder]
-                writes[f"{name}.replaced/{folder}"] = change.replaces.select(ELECTION).distinct()
+            tiers, replaced = (dict(kept.rows), list(kept.replaced)) if kept else ({}, [])
+            if folder in tiers:
+                raise ValueError(f"One commit cannot change {name} twice.")
+            if change.replaces is not None and tiers:
+                replaced.append(folder)
+                writes[f"{name}.replaced"] = change.replaces.select(ELECTION).distinct()
             if change.rows is not None:
-                if f"{name}/{folder}" in writes:
-                    raise ValueError(f"One commit cannot add rows to {name} twice.")
-                entry["rows"] = [*entry["rows"], folder]
+                tiers[folder] = max(map(tiers.pop, change.combined_folders), default=-1) + 1
                 rows = change.rows.to(StructType.fromDDL(table.schema))
-                writes[f"{name}/{folder}"] = self.with_stored_names(rows)
+                writes[name] = self.with_stored_names(rows)
+            contents[table.name] = _Files(table.schema, tiers, replaced)
 
-        def write(path: str) -> None:
-            writes[path].write.parquet(f"{self.root}/{path}")
+        def write(name: str) -> None:
+            writes[name].write.parquet(f"{self.root}/{name}/{folder}")
 
         side_by_side(self.spark, write, writes)
         return contents
@@ -190,8 +192,8 @@ class Store:
         """Folders left by failed jobs and compactions, which can go once nothing reads them."""
         used = {
             f"{self.stored_name(name)}{suffix}/{folder}"
-            for name, entry in self._contents.items()
-            for suffix, folders in (("", entry["rows"]), (".replaced", entry["replaced"]))
+            for name, files in self._contents.items()
+            for suffix, folders in (("", files.rows), (".replaced", files.replaced))
             for folder in folders
         }
         return [
@@ -200,21 +202,38 @@ class Store:
             if folder not in used and _version_of(folder) <= self.version
         ]
 
+    def _read_folders(
+        self, table: Table, folders: list[str], replaced: list[str], within: DataFrame | None = None
+    ) -> DataFrame:
+        name, schema = self.stored_name(table.name), StructType.fromDDL(table.schema)
+        if not folders:
+            return self.spark.range(0).to(schema).limit(0)
+        rows = self._scan(name, folders, schema)
+        if replaced:
+            retired = self._scan(f"{name}.replaced", replaced, rows.select(ELECTION).schema)
+            since = retired.groupBy(ELECTION).agg(F.max("version").alias("since"))
+            rows = salted_join(rows, since, ELECTION, table.key or schema.names, "left")
+            rows = rows.where(F.col("version") >= F.zeroifnull("since")).drop("since")
+        if within is not None:
+            rows = _restricted(rows, within)
+        if table.merge and len(folders) > 1:
+            rows = table.merge(rows)
+        return rows.select(schema.names)
+
     def _scan(self, name: str, folders: list[str], schema: StructType) -> DataFrame:
-        stored = [StructField(self.stored_name(field.name), field.dataType) for field in schema]
+        stored = [StructField(self.stored_name(each.name), each.dataType) for each in schema]
         with_folder = StructType(stored).add("version", "long").add("attempt", "string")
         reader = self.spark.read.schema(with_folder).option("basePath", f"{self.root}/{name}")
         rows = reader.parquet(*(f"{self.root}/{name}/{folder}" for folder in folders))
         return rows.drop("attempt").toDF(*schema.names, "version")
 
-    def _point_names_at(self, *tables: Table) -> None:
-        self._registered.update(tables)
-        for table in tables:
-            self.with_stored_names(self.read(table)).createOrReplaceTempView(self.sql_name(table))
-
-    def _is_slow_to_read(self, table: Table) -> bool:
-        entry = self._contents[table.name]
-        return bool(table.merge or entry["replaced"]) and len(entry["rows"]) > MAX_MERGED_FOLDERS
+    def _combine_full_tier(self, table: Table) -> Change | None:
+        files = self._contents[table.name]
+        newest = list(files.rows)[-FOLDERS_PER_TIER:]
+        if len(newest) < FOLDERS_PER_TIER or files.rows[newest[0]] != files.rows[newest[-1]]:
+            return None
+        rows = self._read_folders(table, newest, files.replaced)
+        return Change(table, rows, combined_folders=newest)
 
     def _newest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last without a listing."""
@@ -244,10 +263,6 @@ def _restricted(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "semi")
 
 
-def _new_entry(table: Table) -> dict:
-    return {"schema": table.schema, "rows": [], "replaced": []}
-
-
 def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 

@@ -1,12 +1,37 @@
-"""The two standing reports as SQL views, for analysts who query a store by name."""
+"""The two standing reports as SQL views, for analysts who query a store or its copy by name."""
 
 from typing import NamedTuple
 
 from countroom.functions.parties import MAIN_PARTIES, PartyColumns
-from countroom.operators.labels import DETAIL_COLUMNS
+from countroom.store.database import Database
 from countroom.store.parquet import Store
 from countroom.tables import AREAS, BOOTHS, CANDIDATES, RESULTS, VOTE_TYPES
 
+_SOURCES = (RESULTS, VOTE_TYPES, CANDIDATES, AREAS, BOOTHS)
+
+_DETAIL = """
+SELECT r.`election_id`, r.`{area_id}`, a.`{area_name}`, r.`booth_id`, b.`booth_name`,
+       c.`ballot_position`, c.`ballot_name`, c.`party`, r.`vote_type`, t.`type`, r.`votes`
+FROM `{results}` r
+JOIN `{vote_types}` t ON t.`vote_type` = r.`vote_type`
+JOIN `{candidates}` c ON c.`election_id` = r.`election_id` AND c.`{area_id}` = r.`{area_id}`
+                     AND c.`ballot_position` = r.`candidate_id`
+JOIN `{areas}` a ON a.`election_id` = r.`election_id` AND a.`{area_id}` = r.`{area_id}`
+JOIN `{booths}` b ON b.`election_id` = r.`election_id` AND b.`{area_id}` = r.`{area_id}`
+                 AND b.`booth_id` = r.`booth_id`
+"""
+
+_PER_BOOTH = """
+SELECT `election_id`, `{area_id}`, `{area_name}`, `booth_id`, `booth_name`, {sums}
+FROM (
+    SELECT `election_id`, `{area_id}`, CAST(`{area_name}` AS {text}) AS `{area_name}`,
+           `booth_id`, CAST(`booth_name` AS {text}) AS `booth_name`, `vote_type`, `votes`,
+           COALESCE(UPPER(CAST(`party` AS {text})), '') AS `party_code`
+    FROM `{detail}`
+) labelled
+GROUP BY `election_id`, `{area_id}`, `{area_name}`, `booth_id`, `booth_name`
+"""
+
 
 class ReportViews(NamedTuple):
     """The names of the view of labelled counts and the view of party totals per booth."""
@@ -16,37 +41,38 @@ class ReportViews(NamedTuple):
 
 
 def view_names(store: Store) -> ReportViews:
-    """What `publish_views` calls the views of this store."""
-    return ReportViews(f"vw_{store.prefix}_results", f"vw_{store.prefix}_results_booth")
+    """What the views of this store are called."""
+    results = store.public_name(RESULTS)
+    return ReportViews(f"vw_{results}", f"vw_{results}_booth")
 
 
 def publish_views(store: Store, parties: PartyColumns = MAIN_PARTIES) -> ReportViews:
-    """Define both views in the session, replacing older definitions.
+    """Define both views in the Spark session, replacing older definitions.
 
     They are kept as SQL text over the store's table names, which every commit moves forward, so
     they show later loads without being published again. Loads that another application made
     appear after `Store.refresh`.
     """
+    store.register(*_SOURCES)
+    for name, query in _definitions(store, parties, "STRING").items():
+        store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")
+    return view_names(store)
+
+
+def publish_database_views(
+    store: Store, database: Database, parties: PartyColumns = MAIN_PARTIES
+) -> ReportViews:
+    """Define both views over the store's published tables, replacing older definitions."""
+    database.replace_views(_definitions(store, parties, database.dialect.groupable_text_type))
+    return view_names(store)
+
+
+def _definitions(store: Store, parties: PartyColumns, text_type: str) -> dict[str, str]:
     views = view_names(store)
-    area_id, area_name = store.stored_name("area_id"), store.stored_name("area_name")
-    store.spark.sql(
-        f"""
-        CREATE OR REPLACE TEMPORARY VIEW {views.detail} AS
-        SELECT {", ".join(map(store.stored_name, DETAIL_COLUMNS))}
-        FROM (SELECT *, candidate_id AS ballot_position FROM {store.sql_name(RESULTS)})
-        JOIN {store.sql_name(VOTE_TYPES)} USING (vote_type)
-        JOIN {store.sql_name(CANDIDATES)} USING (election_id, {area_id}, ballot_position)
-        JOIN {store.sql_name(AREAS)} USING (election_id, {area_id})
-        JOIN {store.sql_name(BOOTHS)} USING (election_id, {area_id}, booth_id)
-        """
-    )
-    store.spark.sql(
-        f"""
-        CREATE OR REPLACE TEMPORARY VIEW {views.per_booth} AS
-        SELECT election_id, {area_id}, {area_name}, booth_id, booth_name,
-               {", ".join(parties.sums())}
-        FROM (SELECT *, coalesce(upper(party), '') AS party_code FROM {views.detail})
-        GROUP BY ALL
-        """
-    )
-    return views
+    names = {table.name: store.public_name(table) for table in _SOURCES}
+    names |= {column: store.stored_name(column) for column in ("area_id", "area_name")}
+    sums = ", ".join(parties.sums())
+    return {
+        views.detail: _DETAIL.format(**names),
+        views.per_booth: _PER_BOOTH.format(**names, detail=views.detail, sums=sums, text=text_type),
+    }

@@ -1,5 +1,7 @@
 """Load archives as they land."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +30,11 @@ def stream_results_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_loader(
-    store: Store, landing: str, run_mode: str | None = None, every: str | None = None
+    store: Store,
+    landing: str,
+    run_mode: str | None = None,
+    every: str | None = None,
+    wrappers: Sequence[str] = (),
 ) -> StreamingQuery:
     """Run the batch loader on each batch of new receipts, for one run mode or for all.
 
@@ -38,6 +44,6 @@ def start_loader(
         store,
         f"loader_{run_mode or 'all'}",
         stream_receipts(store.spark, landing),
-        lambda receipts: load_archives(store, receipts, run_mode),
+        lambda receipts: load_archives(store, receipts, run_mode, wrappers),
         every,
     )

@@ -19,11 +19,20 @@ ELECTION_IDS = range(1, 8)
 AREA_IDS = (-1, 1, 2, 3)
 BOOTH_IDS = range(1, 8)
 POSITIONS = (1, 2, 3, 4)
+# Most areas of elections 1 to 3 count preferences for these two only.
+FINAL_PAIR = {1: "alp", 2: "LNP"}
 
 BOOTH_NAMES = (None, "", " ", "Hall", " hall ", "Hill", "Ō館", "Ō会館", "West School", "Wst Schol")
 PEOPLE = (None, "", "  ", "ADA", " ada ", "ÉLAN", "élan", "ELAN", "O'NEIL")
 PARTIES = (None, "", "ALP", "ALP", "alp", "alp", "ALP ", "LNP", "Lnp", "GRN", "ONP", "XYZ")
-VOTES = (None, None, 0, 0, -7, 1, 40, 40, 50, 60, 100, 105, 1230, 2**31 - 1)
+VOTES = (None, None, 0, 0, -7, 1, 40, 40, 50, 60, 100, 105, 1230)
+# Totals tie in elections 2 and 3, are hardly ever positive in 4 and overflow an int in 6.
+OWN_VOTES = {
+    2: (None, 0, 50, 100),
+    3: (None, 0, 0, 0, 100),
+    4: (None, 0) * 12 + (-7, 5),
+    6: (*VOTES, 2**31 - 1),
+}
 LATITUDES = (None, "0", "-27.01", "-27.0103", "-27.0106", "-27.05", "89.9999", "90", "153.2")
 LONGITUDES = (None, "0", "153", "153", "153.00041", "179.99991", "-179.9998", "181")
 LINES = (
@@ -50,7 +59,7 @@ def write_odd_tables(folder: Path, seed: int, sync_numbers=(1, 2, 3, 5, 7, 8, 25
         return [key for key in keys if draw.random() < share]
 
     def write(table: tables.Table, rows: list[dict], repeated: bool = False, **choices) -> None:
-        rows = [row | {name: draw.choice(of) for name, of in choices.items()} for row in rows]
+        rows = [{name: draw.choice(of) for name, of in choices.items()} | row for row in rows]
         rows += draw.sample(rows, len(rows) // 10) if repeated else []
         write_table(folder, table, draw.sample(rows, len(rows)))
 
@@ -85,9 +94,13 @@ def write_odd_tables(folder: Path, seed: int, sync_numbers=(1, 2, 3, 5, 7, 8, 25
     )
     booths = some(0.9, **in_areas, booth_id=(*BOOTH_IDS, 99))
     write(tables.BOOTHS, booths, booth_name=BOOTH_NAMES, booth_type=(None, "", "PB", "pb", "PO "))
+    candidates = some(0.85, **in_areas, ballot_position=(*POSITIONS, 9))
+    for row in candidates:
+        if row["election_id"] <= 3 and row["ballot_position"] in FINAL_PAIR:
+            row["party"] = FINAL_PAIR[row["ballot_position"]]
     write(
         tables.CANDIDATES,
-        some(0.85, **in_areas, ballot_position=(*POSITIONS, 9)),
+        candidates,
         ballot_name=PEOPLE,
         party=PARTIES,
         gender=(None, "", "F", "f", "M"),
@@ -100,7 +113,11 @@ def write_odd_tables(folder: Path, seed: int, sync_numbers=(1, 2, 3, 5, 7, 8, 25
     sent = [
         row for row in sent if (row["election_id"], row["area_id"], row["sync_no"]) not in left_out
     ]
-    write(tables.VOTE_UPDATES, numbered(sent, "row_pos"), True, votes=VOTES, loaded_at=times)
+    for row in sent:
+        has_pair = row["election_id"] <= 3 and row["area_id"] > 0 and row["vote_type"] == 2
+        is_counted = not has_pair or row["candidate_id"] in FINAL_PAIR
+        row["votes"] = draw.choice(OWN_VOTES.get(row["election_id"], VOTES)) if is_counted else None
+    write(tables.VOTE_UPDATES, numbered(sent, "row_pos"), True, loaded_at=times)
 
     fetches = some(0.5, **in_areas, booth_id=(*BOOTH_IDS, *BOOTH_IDS, 50))
     write(

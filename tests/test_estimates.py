@@ -5,9 +5,8 @@ from fractions import Fraction
 
 import pytest
 
-from countroom.plain_sql import plain_sql
+from countroom.plain_sql import statement
 from countroom.reports.audits import audit_booth_sample
-from countroom.reports.reconciliation import booth_reconciliation
 from countroom.reports.workload import approx_booth_size_quantiles, approx_reporting_booths
 from tests.odd_tables import write_odd_tables
 from tests.support import rows_of, run_sql
@@ -21,15 +20,7 @@ def data_dir(request, large_sample_dir, tmp_path_factory):
 
 
 def test_booth_size_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    _, exact = run_sql(
-        data_dir,
-        f"""
-        SELECT coalesce(upper(booth_type), ''), list(primary_votes ORDER BY primary_votes)
-        FROM ({plain_sql(booth_reconciliation)}) JOIN booths USING (election_id, area_id, booth_id)
-        WHERE primary_votes > 0
-        GROUP BY ALL
-        """,
-    )
+    _, exact = run_sql(data_dir, statement("exact_booth_sizes"))
     estimates = rows_of(approx_booth_size_quantiles(spark, data_dir))
     assert [row[:2] for row in estimates] == sorted((kind, len(sizes)) for kind, sizes in exact)
     for (_, count, *quantiles), (_, sizes) in zip(estimates, sorted(exact)):
@@ -39,19 +30,7 @@ def test_booth_size_quantiles_are_within_half_a_percent_of_their_rank(spark, dat
 
 
 def test_distinct_booths_and_areas_are_within_five_percent(spark, data_dir):
-    _, exact = run_sql(
-        data_dir,
-        """
-        SELECT period, count(*), count(DISTINCT (election_id, area_id, booth_id)),
-               count(DISTINCT (election_id, area_id))
-        FROM (
-            SELECT *, unnest([loaded_at::DATE::VARCHAR, year(loaded_at)::VARCHAR, 'all']) AS period
-            FROM vote_updates
-        )
-        WHERE votes > 0
-        GROUP BY ALL
-        """,
-    )
+    _, exact = run_sql(data_dir, statement("exact_reporting_booths"))
     estimates = rows_of(approx_reporting_booths(spark, data_dir))
     assert [row[:2] for row in estimates] == sorted(row[:2] for row in exact)
     for estimate, truth in zip(estimates, sorted(exact)):

@@ -84,6 +84,16 @@ def test_rejected_archives_are_quarantined_once_and_change_nothing(spark, store)
     assert store.read(tables.SYNCS).count() == store.read(tables.AREAS).count() == 1
 
 
+@pytest.mark.parametrize(("wrappers", "booths"), [((), 0), (("event", "contest"), 4)])
+def test_nested_content_loads_only_once_its_wrappers_are_named(spark, store, wrappers, booths):
+    nested = FIRST.replace("<parties>", "<event><parties>")
+    nested = nested.replace("<districts>", "<contest><districts>")
+    nested = nested.replace("</districts>", "</districts></contest></event>")
+    load_archives(store, frame(spark, archive(1, "setup", zipped(nested))), wrappers=wrappers)
+    assert store.read(tables.BOOTHS).count() == booths
+    assert rows_of(store.read(tables.QUARANTINE), "reason") == [("no_container",)] * (not wrappers)
+
+
 def test_logging_again_adds_nothing(spark, store):
     for last in (2, 3, 3):
         archives = (archive(number, "test", zipped(FIRST)) for number in range(1, last + 1))

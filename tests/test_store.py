@@ -1,5 +1,6 @@
 """Commits, compaction, page merges and the shared scratch folder."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -51,6 +52,7 @@ def test_the_second_of_two_writers_is_refused(spark, store):
 
 def test_readers_keep_their_snapshot_and_sql_follows_a_refresh(spark, store):
     store.commit(notes(spark, (1, "old"), (2, "same")))
+    store.register(NOTES)
     snapshot = store.read(NOTES)
     Store(spark, store.root).commit(notes(spark, (1, None)))
     store.refresh()
@@ -58,15 +60,22 @@ def test_readers_keep_their_snapshot_and_sql_follows_a_refresh(spark, store):
     assert rows_of(spark.table("test_notes")) == [(1, None), (2, "same")]
 
 
-def test_upserted_tables_are_compacted_as_they_go_and_nothing_is_deleted(spark, store, monkeypatch):
-    monkeypatch.setattr(parquet, "MAX_MERGED_FOLDERS", 3)
-    for number in range(5):
-        store.commit(notes(spark, (number % 2, f"note {number}")))
+def test_folders_are_combined_tier_by_tier_and_nothing_is_deleted(spark, store, monkeypatch):
+    monkeypatch.setattr(parquet, "FOLDERS_PER_TIER", 2)
+    expected = {}
+    for number in range(1, 8):
+        fresh = {number % 3: f"note {number}", 10 + number: "own"}
+        retired = [9 + number] if number % 3 == 0 else []
+        replaces = spark.createDataFrame([(each,) for each in retired], "election_id bigint")
+        store.commit(replace(notes(spark, *fresh.items()), replaces=replaces if retired else None))
+        expected = {key: note for key, note in expected.items() if key not in retired} | fresh
+        assert rows_of(store.read(NOTES)) == sorted(expected.items())
+
     reopened = Store(spark, store.root)
-    assert reopened.version == 6
-    assert rows_of(reopened.read(NOTES)) == [(0, "note 4"), (1, "note 3")]
+    folders = {Path(uri).parent for uri in reopened.read(NOTES).inputFiles() if "/notes/" in uri}
+    assert reopened.version == 11 and len(folders) == 3
     unused = reopened.unused_folders()
-    assert len(unused) == 4 and all(Path(urlparse(uri).path).is_dir() for uri in unused)
+    assert len(unused) == 8 and all(Path(urlparse(uri).path).is_dir() for uri in unused)
 
 
 def test_upserts_may_come_in_any_order_and_twice(spark, sample_dir, store, tmp_path):
