@@ -46,13 +46,14 @@ def cube_index(position: Column, edge: float) -> list[Column]:
 
 def cube_of(position: Column, edge: float) -> Column:
     """A hash of the cube that holds a point."""
-    return F.xxhash64(*cube_index(position, edge))
+    return F.xxhash64(F.lit(edge), *cube_index(position, edge))
 
 
 def cubes_in_reach(position: Column, edge: float) -> Column:
     """The hashes of the eight cubes that cover everything within ``edge / 2`` of a point."""
     lower = [F.floor(position[axis] / edge - 0.5) for axis in AXES]
-    return F.array(*(F.xxhash64(*cube) for cube in product(*((low, low + 1) for low in lower))))
+    cubes = product(*((low, low + 1) for low in lower))
+    return F.array(*(F.xxhash64(F.lit(edge), *cube) for cube in cubes))
 
 
 def bounding_box(position: Column) -> list[Column]:

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countroom.operators.skew import expanding_join
 from countroom.scratch import materialize
 
 # A block is compared pair by pair only if one of its sides has at most this many names.
@@ -55,17 +56,21 @@ def _names_within(
     probes = wanted.select(*start, F.explode(sizes).alias("size"))
     entries = known.select(*start, length.alias("size"))
 
-    block, pairs = [*group, "block"], []
+    block, settled_probes, settled_entries = [*group, "block"], [], []
     while True:
         probes, entries = _split_probes(probes, distance), _split_entries(entries, distance)
         crowded = _crowded(probes, block, distance).join(_crowded(entries, block, distance), block)
-        crowded = materialize(crowded)
         if crowded.isEmpty():
             break
-        pairs.append(_compare(probes.join(crowded, block, "anti"), entries, group, distance))
+        crowded = materialize(crowded)
+        settled_probes.append(probes.join(crowded, block, "anti"))
+        settled_entries.append(entries.join(crowded, block, "anti"))
         probes = materialize(probes.join(crowded, block, "semi").distinct())
         entries = materialize(entries.join(crowded, block, "semi"))
-    return reduce(DataFrame.unionByName, pairs, _compare(probes, entries, group, distance))
+
+    probes = reduce(DataFrame.unionByName, settled_probes, probes)
+    entries = reduce(DataFrame.unionByName, settled_entries, entries)
+    return _compare(probes, entries, group, distance)
 
 
 def _crowded(rows: DataFrame, block: list[str], distance: int) -> DataFrame:
@@ -75,13 +80,15 @@ def _crowded(rows: DataFrame, block: list[str], distance: int) -> DataFrame:
 
 
 def _compare(probes: DataFrame, entries: DataFrame, group: list[str], distance: int) -> DataFrame:
+    """Measure whole names, but only where their much shorter remainders are close."""
     block = [*group, "block"]
-    matches = entries.select(*block, F.col("name").alias("match"))
-    edits = F.levenshtein("name", "match", distance)
-    # Both sides are many times larger than Spark estimates, so neither may be broadcast.
-    pairs = probes.join(matches.hint("merge"), block)
-    measured = pairs.select(*group, "name", "match", edits.alias("distance"))
-    return measured.where(F.col("distance") >= 0)
+    matches = entries.select(*block, "name", "rest").toDF(*block, "match", "match_rest")
+    return (
+        expanding_join(probes, matches, block)
+        .where(F.levenshtein("rest", "match_rest", distance) >= 0)
+        .select(*group, "name", "match", F.levenshtein("name", "match", distance).alias("distance"))
+        .where(F.col("distance") >= 0)
+    )
 
 
 def _split_entries(entries: DataFrame, distance: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from countroom.functions import geo
 from countroom.operators.components import connected_components
+from countroom.operators.skew import expanding_join
 from countroom.scratch import materialize
 
 # A probe is compared with every site of a cube only if it holds at most this many.
@@ -38,21 +39,23 @@ def nearest_candidates(
         {"cube": F.explode(geo.cubes_in_reach(probe, edge)), "reach": F.lit(radius + _SLACK)}
     )
     sites = sites.withColumn("cube", geo.cube_of(site, edge))
-    pairs = []
+    all_visits, settled = [visits], []
     while edge > _SMALLEST_EDGE:
         crowded = sites.groupBy(cube).count().where(F.col("count") > SITES_PER_CUBE)
         if crowded.isEmpty():
             break
-        pairs.append(_meet(visits, sites.join(crowded, cube, "anti"), cube))
+        crowded = materialize(crowded)
+        settled.append(sites.join(crowded, cube, "anti"))
         edge /= 4
         sites = sites.join(crowded, cube, "semi")
         sites = materialize(sites.withColumn("part", geo.cube_of(site, edge)))
         visits = materialize(_visit_parts(visits, sites, group, k))
+        all_visits.append(visits)
         sites = sites.drop("cube").withColumnRenamed("part", "cube")
-    pairs.append(_meet(visits, sites, cube))
 
+    visits = reduce(DataFrame.unionByName, all_visits)
     return (
-        reduce(DataFrame.unionByName, pairs)
+        expanding_join(visits, reduce(DataFrame.unionByName, settled, sites), cube)
         .where(geo.straight_line(probe, site) <= F.col("reach"))
         .drop("cube", "reach")
         .withColumn("metres", geo.metres_between(probe, site))
@@ -75,11 +78,6 @@ def chain_clusters(rows: DataFrame, radius: float) -> DataFrame:
     return labelled.select(*rows.columns, F.coalesce("component", "cell").alias("cluster"))
 
 
-def _meet(visits: DataFrame, hosts: DataFrame, cube: list[str]) -> DataFrame:
-    # Spark's size estimates ignore the fan-out of the visits, so it must not broadcast them.
-    return visits.join(hosts.hint("merge"), cube)
-
-
 def _visit_parts(visits: DataFrame, sites: DataFrame, group: Sequence[str], k: int) -> DataFrame:
     """Move visits from crowded cubes to the parts of them that may hold a nearest site.
 
@@ -89,7 +87,7 @@ def _visit_parts(visits: DataFrame, sites: DataFrame, group: Sequence[str], k: i
     parts = sites.groupBy(*cube, "part").agg(
         F.count("*").alias("size"), *geo.bounding_box(F.col("site"))
     )
-    options = _meet(visits, parts, cube).select(
+    options = expanding_join(visits, parts, cube).select(
         *visits.drop("cube").columns,
         F.col("part").alias("cube"),
         geo.box_gap((probe, probe), box).alias("near"),
@@ -122,8 +120,9 @@ def _cell_links(placed: DataFrame, edge: float, radius: float) -> DataFrame:
     def touches_b(here: Column) -> Column:
         return F.exists(b["outposts"], lambda there: geo.metres_between(here, there) <= radius)
 
+    # A cube holds a bounded number of cells. Spark underestimates the visits: no broadcasting.
     close = materialize(
-        _meet(visits, hosts, ["cube"])
+        visits.join(hosts.hint("merge"), "cube")
         .where((a["cell"] < b["cell"]) & (gap <= radius + _SLACK))
         .select(a["cell"], b["cell"], F.exists(a["outposts"], touches_b))
         .toDF("a", "b", "is_linked")

@@ -1,11 +1,14 @@
-"""Keep work spread over the cluster when one election holds much of the data."""
+"""Keep work spread over the cluster when one election or other key holds much of the data."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countroom.scratch import materialize
+
 SALTS = 16
+ROWS_PER_TILE = 2_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -37,3 +40,36 @@ def salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def expanding_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """An inner join whose cost lies in the many pairs it makes and not in the rows it reads.
+
+    Spark sizes tasks by their input, and would run such a join in very few. Here the number of
+    tasks is fixed, and a key with many rows on either side is cut into tiles that go to different
+    tasks. Both sides are computed more than once.
+    """
+    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
+    tiles = sides.groupBy(on).agg(
+        F.ceil(F.count_if("is_left") / ROWS_PER_TILE).alias("_across"),
+        F.ceil(F.count_if(~F.col("is_left")) / ROWS_PER_TILE).alias("_down"),
+    )
+    large = tiles.where(F.col("_across") * F.col("_down") > 1)
+    keys = on
+    if not large.isEmpty():
+        large, keys = materialize(large), [*on, "_across", "_down"]
+        left = _tiled(left.join(large, on, "left"), own="_across", other="_down")
+        right = _tiled(right.join(large, on, "left"), own="_down", other="_across")
+    left, right = (side.repartition(task_count(left.sparkSession), *keys) for side in (left, right))
+    return left.join(right.hint("merge"), keys).drop("_across", "_down")
+
+
+def _tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+    """Turn tile counts into tile numbers: one along a side's ``own`` axis, all along the other."""
+    own_tiles, other_tiles = (F.coalesce(axis, F.lit(1)) for axis in (own, other))
+    return rows.withColumns(
+        {
+            own: F.pmod(F.xxhash64(*rows.columns), own_tiles),
+            other: F.explode(F.sequence(F.lit(0), other_tiles - 1)),
+        }
+    )

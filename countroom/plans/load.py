@@ -142,7 +142,7 @@ def replace_dimensions(setups: DataFrame) -> list[Change]:
 
 
 def _mark_newest_setups(syncs: DataFrame, log: DataFrame) -> DataFrame:
-    """Flag the setups that arrived last, which a setup that is merely loaded last may not have."""
+    """Flag each election's last setup to arrive, unless an even newer one is already logged."""
     setups = log.unionByName(syncs.select(log.columns)).where(F.col("run_mode") == SETUP_MODE)
     last_arrival = F.max_by("archive_id", F.struct(*_ARRIVAL_ORDER))
     newest = setups.groupBy(ELECTION).agg(last_arrival.alias("archive_id"))

@@ -10,10 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from countroom.functions import geo
-from countroom.operators import edit_distance, ordering, proximity
+from countroom.operators import edit_distance, ordering, proximity, skew
 from countroom.operators.chains import walk_chains
 from countroom.operators.components import connected_components
-from countroom.operators.skew import salted_join
 from countroom.plain_sql import plain_sql
 from countroom.reports.audits import audit_booth_sample, booth_outliers
 from countroom.reports.geography import nearest_booths, venue_clusters
@@ -55,10 +54,22 @@ def test_running_values_carry_across_ranges_of_one_hot_group(spark, monkeypatch)
 def test_salting_does_not_change_a_join(spark, how):
     rows = spark.range(300).select("id", F.nullif(F.least("id", F.lit(4)), F.lit(1)).alias("key"))
     lookup = spark.createDataFrame([(0, 1), (4, 2), (4, 3), (None, 4)], "key long, value int")
-    joined = salted_join(rows, lookup, ["key"], ["id"], how)
+    joined = skew.salted_join(rows, lookup, ["key"], ["id"], how)
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
+def test_an_expanding_join_spreads_a_hot_key_and_keeps_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TILE", 20)
+    left, right = (
+        spark.range(size).select(F.least("id", F.lit(5)).alias("key"), F.col("id").alias(name))
+        for name, size in (("left", 300), ("right", 70))
+    )
+    joined = skew.expanding_join(left, right, ["key"])
+    assert_same_rows(joined, left.join(right, "key"))
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < 0.5 * sum(loads)
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     order = random.Random(1).sample(range(600), 600)
     edges = [*zip(order, order[1:]), *((1000, 1001 + leaf) for leaf in range(200)), (-1, -1)]
