@@ -2,13 +2,16 @@
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.java_gateway import ensure_callback_server_started
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from countroom.tables import Table
 
@@ -46,6 +49,28 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return list(answer.columns), answer.fetchall()
 
 
+@contextmanager
+def running_ahead(
+    spark: SparkSession, data_dir: str, queries: list[Callable], depth: int = 4
+) -> Iterator[Callable[[Callable], list[Row]]]:
+    """A function that returns a query's rows and meanwhile starts the next few of ``queries``.
+
+    On tables this small, one query at a time leaves most cores waiting for the planner.
+    """
+    # PySpark starts this on a stream's first use, but not safely from two threads at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    started = {}
+
+    def rows_from(query: Callable) -> list[Row]:
+        for each in queries[queries.index(query) :][:depth]:
+            if each not in started:
+                started[each] = pool.submit(lambda run: run(spark, data_dir).collect(), each)
+        return started[query].result()
+
+    with ThreadPoolExecutor(depth) as pool:
+        yield rows_from
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted plain tuples."""
     return _normalized((frame.select(*columns) if columns else frame).collect())

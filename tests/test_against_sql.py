@@ -7,32 +7,34 @@ from countroom.plain_sql import plain_sql
 from countroom.plans.upkeep import history_compaction, results_upsert
 from countroom.reports.results import booth_summary, results_as_of
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, running_ahead
 
-STATED = [pytest.param(query, id=name) for name, query in all_queries().items() if plain_sql(query)]
+STATED = [query for query in all_queries().values() if plain_sql(query)]
 
 
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def data_dir(request, sample_dir, tmp_path_factory):
+    if request.param == "sample":
+        return sample_dir
     return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
 
 
-def assert_matches_sql(spark, query, data_dir):
-    columns, expected = run_sql(data_dir, plain_sql(query))
-    result = query(spark, data_dir)
-    assert result.columns == columns
-    assert expected, "the tables give this query nothing to show"
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="module")
+def rows_from(spark, data_dir):
+    with running_ahead(spark, data_dir, STATED) as function:
+        yield function
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(spark, query, sample_dir)
+def assert_matches_sql(rows, query, data_dir):
+    columns, expected = run_sql(data_dir, plain_sql(query))
+    assert expected, "the tables give this query nothing to show"
+    assert_same_rows(rows, expected)
+    assert list(rows[0].asDict()) == columns
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_odd_tables(spark, odd_dir, query):
-    assert_matches_sql(spark, query, odd_dir)
+def test_query_matches_its_sql(rows_from, data_dir, query):
+    assert_matches_sql(rows_from(query), query, data_dir)
 
 
 @pytest.mark.parametrize(
@@ -40,4 +42,4 @@ def test_odd_tables(spark, odd_dir, query):
 )
 def test_sync_numbers_too_large_to_pack(spark, tmp_path, query):
     data_dir = write_odd_tables(tmp_path, seed=2, sync_numbers=(-3, 1, 2**31, 2**32 + 1, 2**62))
-    assert_matches_sql(spark, query, data_dir)
+    assert_matches_sql(query(spark, data_dir).collect(), query, data_dir)

@@ -12,7 +12,22 @@ from countroom.streaming.archives import stream_results_load
 from tests.feed_model import StoreModel, files_in
 from tests.feeds import odd_archives
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_same_rows, read_table, write_table
+from tests.support import assert_same_rows, read_table, running_ahead, write_table
+
+QUERIES = [
+    feed_runs.archive_validation,
+    feed_runs.setup_load,
+    feed_runs.results_load,
+    stream_results_load,
+    feed_runs.feed_run_booth_report,
+    feed_runs.ward_feed_run,
+    feed_runs.sync_log_append,
+    feed_runs.results_load_incremental,
+    feed_runs.dimension_refresh,
+    feed_runs.load_restart_recovery,
+    archive_expand,
+    duplicate_archives,
+]
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
@@ -24,57 +39,63 @@ def data_dir(request, sample_dir, tmp_path_factory):
     return write_odd_tables(folder, seed=3)
 
 
+@pytest.fixture(scope="module")
+def rows_from(spark, data_dir):
+    with running_ahead(spark, data_dir, QUERIES) as function:
+        yield function
+
+
 @pytest.fixture
 def archives(data_dir):
     return read_table(data_dir, tables.FEED_ARCHIVES)
 
 
-def test_archive_validation(spark, data_dir, archives):
+def test_archive_validation(rows_from, archives):
     reasons = StoreModel().load(archives).reasons
     expected = [(a["archive_id"], a["election_id"], reasons[a["archive_id"]]) for a in archives]
-    assert_same_rows(feed_runs.archive_validation(spark, data_dir), expected)
+    assert_same_rows(rows_from(feed_runs.archive_validation), expected)
 
 
-def test_setup_load(spark, data_dir, archives):
+def test_setup_load(rows_from, archives):
     expected = []
     for election, setup in StoreModel().load(archives).setups.items():
         expected += [(election, "area", str(row[0]), row[1], row[4]) for row in setup.areas]
         expected += [(election, "party", code, name, code) for code, name in setup.parties]
         for kind, rows in (("booth", setup.booths), ("candidate", setup.candidates)):
             expected += [(election, kind, f"{row[0]}/{row[1]}", row[2], row[3]) for row in rows]
-    assert_same_rows(feed_runs.setup_load(spark, data_dir), expected)
+    assert_same_rows(rows_from(feed_runs.setup_load), expected)
 
 
-def test_results_load(spark, data_dir, archives):
+def test_results_load(rows_from, archives):
     expected = [row[:-1] for row in StoreModel().load(archives).result_rows()]
-    assert_same_rows(feed_runs.results_load(spark, data_dir), expected)
+    assert_same_rows(rows_from(feed_runs.results_load), expected)
 
 
-def test_stream_results_load(spark, data_dir, archives):
+def test_stream_results_load(rows_from, archives):
     expected = StoreModel().load(archives).result_rows()
-    assert_same_rows(stream_results_load(spark, data_dir), expected)
+    assert_same_rows(rows_from(stream_results_load), expected)
 
 
-def test_feed_run_booth_report(spark, data_dir, archives):
+def test_feed_run_booth_report(rows_from, archives):
     expected = StoreModel().load(archives).booth_rows()
-    assert_same_rows(feed_runs.feed_run_booth_report(spark, data_dir), expected)
+    assert_same_rows(rows_from(feed_runs.feed_run_booth_report), expected)
 
 
-def test_ward_feed_run(spark, data_dir, archives):
-    result = feed_runs.ward_feed_run(spark, data_dir)
-    assert result.columns[:3] == ["election_id", "ward_id", "ward"]
+def test_ward_feed_run(rows_from, archives):
+    result = rows_from(feed_runs.ward_feed_run)
+    assert list(result[0].asDict())[:3] == ["election_id", "ward_id", "ward"]
     assert_same_rows(result, StoreModel().load(archives, area_word="ward").detail_rows())
 
 
-def test_sync_log_append(spark, data_dir, archives):
+def test_sync_log_append(rows_from, data_dir, archives):
     model = StoreModel()
     for row in sorted(read_table(data_dir, tables.SYNCS), key=lambda row: row["sync_no"]):
         model.last_sync[row["election_id"]] = row["sync_no"]
         model.log.append((*row.values(), None))
-    assert_same_rows(feed_runs.sync_log_append(spark, data_dir), model.load(archives).log)
+    assert_same_rows(rows_from(feed_runs.sync_log_append), model.load(archives).log)
 
 
-def test_results_load_incremental(spark, data_dir, archives):
+def test_results_load_incremental(rows_from, data_dir, archives):
     model = StoreModel()
     updates = read_table(data_dir, tables.VOTE_UPDATES)
     for row in sorted(updates, key=lambda row: (row["sync_no"], row["row_pos"])):
@@ -91,10 +112,10 @@ def test_results_load_incremental(spark, data_dir, archives):
     merged = model.load(archives).results.items()
     expected = [(*key, votes, at, outcome(key, votes)) for key, (votes, at, _) in merged]
     assert {row[-1] for row in expected} == {"inserted", "updated", "unchanged"}
-    assert_same_rows(feed_runs.results_load_incremental(spark, data_dir), expected)
+    assert_same_rows(rows_from(feed_runs.results_load_incremental), expected)
 
 
-def test_dimension_refresh(spark, data_dir, archives):
+def test_dimension_refresh(rows_from, data_dir, archives):
     setups = StoreModel().load(archives).setups
     sizes = [
         Counter((row["election_id"], row["area_id"]) for row in read_table(data_dir, table))
@@ -109,19 +130,19 @@ def test_dimension_refresh(spark, data_dir, archives):
         sizes = [Counter(row[0] for row in rows) for rows in (setup.booths, setup.candidates)]
         for row in setup.areas:
             expected.append((election, *row, *(size[row[0]] for size in sizes), True))
-    assert_same_rows(feed_runs.dimension_refresh(spark, data_dir), expected)
+    assert_same_rows(rows_from(feed_runs.dimension_refresh), expected)
 
 
-def test_load_restart_recovery(spark, data_dir, archives):
+def test_load_restart_recovery(rows_from, archives):
     model, expected = StoreModel().load(archives), []
     for election, sync_no, _, _, archive_id in model.log:
         facts = model.sent[archive_id]
         totals = [sum(n or 0 for key, n in facts.items() if key[-1] == kind) for kind in (1, 2)]
         expected.append((election, sync_no, archive_id, len(facts), *totals))
-    assert_same_rows(feed_runs.load_restart_recovery(spark, data_dir), expected)
+    assert_same_rows(rows_from(feed_runs.load_restart_recovery), expected)
 
 
-def test_archive_expand(spark, data_dir, archives):
+def test_archive_expand(rows_from, archives):
     expected = []
     for row in archives:
         entries = [
@@ -129,10 +150,10 @@ def test_archive_expand(spark, data_dir, archives):
             for place, (name, data) in enumerate((files_in(row["zip_bytes"]) or {}).items(), 1)
         ]
         expected += [(row["archive_id"], *e) for e in entries or [(0, None, None, None, False)]]
-    assert_same_rows(archive_expand(spark, data_dir), expected)
+    assert_same_rows(rows_from(archive_expand), expected)
 
 
-def test_duplicate_archives(spark, data_dir, archives):
+def test_duplicate_archives(rows_from, archives):
     originals, expected = {}, []
     for row in sorted(archives, key=lambda row: (row["arrived_at"], row["archive_id"])):
         snapshot = (files_in(row["zip_bytes"]) or {}).get("publicResults.xml")
@@ -140,4 +161,4 @@ def test_duplicate_archives(spark, data_dir, archives):
         if snapshot is not None and first != row["archive_id"]:
             expected.append((row["archive_id"], row["election_id"], first, len(row["zip_bytes"])))
     assert expected
-    assert_same_rows(duplicate_archives(spark, data_dir), expected)
+    assert_same_rows(rows_from(duplicate_archives), expected)
