@@ -2,9 +2,10 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from countroom.sources.folders import OwnedFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scoped_folders: ContextVar[list[OwnedFolder]] = ContextVar("scoped_folders")
+_table_folders: WeakKeyDictionary[DataFrame, OwnedFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -20,9 +22,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     It lasts until the end of the enclosing `scratch_scope`, or else of the application.
     """
-    folder = OwnedFolder(spark, _shared_root(spark), f"countroom-{purpose}")
-    _scoped_folders.get([]).append(folder)
-    return folder.uri
+    return _new_folder(spark, purpose).uri
 
 
 @contextmanager
@@ -45,9 +45,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     read only the columns they need and size estimates do not compound in iterative jobs.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "table")
+    rows.write.parquet(f"{folder.uri}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that `materialize` returned and nothing will read again. Others are left."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.remove()
+
+
+def settle(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the scratch folders that it made on the way."""
+    outer = _scoped_folders.get([])
+    with scratch_scope():
+        table = materialize(build())
+        outer.append(_scoped_folders.get().pop())
+    return table
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -55,6 +73,12 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
+    folder = OwnedFolder(spark, _shared_root(spark), f"countroom-{purpose}")
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:

@@ -70,7 +70,7 @@ def write_files(rows: DataFrame, uri: str, content: str) -> DataFrame:
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for target, value in zip(batch.column(uri), batch.column(content)):
-                files, path = _locate(target.as_py())
+                files, path = locate(target.as_py())
                 files.create_dir(posixpath.dirname(path))
                 with files.open_output_stream(path, compression=None) as stream:
                     stream.write(value.as_py() or b"")
@@ -80,7 +80,7 @@ def write_files(rows: DataFrame, uri: str, content: str) -> DataFrame:
 
 
 def _read_file(uri: str) -> tuple[bytes | None]:
-    files, path = _locate(uri)
+    files, path = locate(uri)
     try:
         with files.open_input_file(path) as stream:
             return (stream.read(),)
@@ -88,7 +88,8 @@ def _read_file(uri: str) -> tuple[bytes | None]:
         return (None,)
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a URI in Hadoop's form, for use inside a task."""
     scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", uri).groups("")
     root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
     if root not in _connections:
