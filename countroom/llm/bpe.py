@@ -81,14 +81,21 @@ class Tokenizer:
         entries = (line.split() for line in path.read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
+    def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces of some texts, none of them null, and the bounds of each text's pieces."""
+        pieces, bounds = split_pieces(texts, self._classes)
+        return pieces.dictionary_encode(), bounds
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text, none of them null. Equal pieces are encoded once."""
-        pieces, piece_bounds = split_pieces(texts, self._classes)
-        pieces = pieces.dictionary_encode()
-        packed = list(map(self._packed_ids.__getitem__, pieces.dictionary.to_pylist()))
-        data, bounds = joined_bytes(pa.array(packed, pa.large_binary()).take(pieces.indices))
+        pieces, piece_bounds = self.split(texts)
+        data, bounds = joined_bytes(self._pack(pieces.dictionary).take(pieces.indices))
         return as_lists(np.frombuffer(data, "<i4"), bounds[piece_bounds] // 4)
 
+    def token_counts(self, pieces: pa.Array) -> np.ndarray:
+        """How many tokens each piece takes."""
+        return pc.binary_length(self._pack(pieces)).to_numpy() // 4
+
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null if the list is, or holds a null or unknown id."""
         flat = ids.flatten()
@@ -98,6 +105,10 @@ class Tokenizer:
         joined = pc.binary_join(as_lists(tokens, bounds_of(sizes)), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
+    def _pack(self, pieces: pa.Array) -> pa.Array:
+        packed = list(map(self._packed_ids.__getitem__, pieces.to_pylist()))
+        return pa.array(packed, pa.large_binary())
+
     def _pack_piece(self, piece: bytes) -> bytes:
         spelled = piece.decode("latin-1")
         tokens = [spelled] if spelled in self._ids else self._backtrack(spelled)

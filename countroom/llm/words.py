@@ -71,11 +71,7 @@ def letter_grams(vocabulary: pa.Array, orders: Iterable[int]) -> tuple[np.ndarra
     Words are put in lower case and between two spaces. A run of anything but letters and their
     marks counts as one space, and a space alone is no n-gram.
     """
-    letters = pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"[^\p{L}\p{M}]+", " ")
-    padded = " " + "  ".join(letters.to_pylist()) + " " if len(letters) else ""
-    points = np.frombuffer(padded.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    word = owners(bounds_of(pc.utf8_length(letters).to_numpy() + 2))
-
+    points, word = _letters(vocabulary)
     orders = set(orders)
     grams, sources = [], []
     rolling = np.ones(len(points) + 1, np.uint64)
@@ -87,3 +83,26 @@ def letter_grams(vocabulary: pa.Array, orders: Iterable[int]) -> tuple[np.ndarra
             grams.append(rolling[whole])
             sources.append(first[whole])
     return scramble(np.concatenate(grams)), np.concatenate(sources)
+
+
+def stems(vocabulary: pa.Array, lengths: range) -> tuple[np.ndarray, np.ndarray]:
+    """Like `letter_grams`, but only the beginnings of words. One may end in the closing space."""
+    points, word = _letters(vocabulary)
+    is_space = points == ord(" ")
+    starts = np.flatnonzero(is_space[:-1] & ~is_space[1:]) + 1
+    found, sources, rolling = [], [], np.ones(len(starts), np.uint64)
+    for length in range(1, lengths.stop):
+        rolling = rolling * GOLDEN + points[starts + length - 1]
+        if length in lengths:
+            found.append(rolling)
+            sources.append(word[starts])
+        goes_on = ~is_space[starts + length - 1]
+        starts, rolling = starts[goes_on], rolling[goes_on]
+    return scramble(np.concatenate(found)), np.concatenate(sources)
+
+
+def _letters(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    letters = pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"[^\p{L}\p{M}]+", " ")
+    padded = " " + "  ".join(letters.to_pylist()) + " " if len(letters) else ""
+    points = np.frombuffer(padded.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    return points, owners(bounds_of(pc.utf8_length(letters).to_numpy() + 2))
