@@ -83,12 +83,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     def gathered(wanted: str) -> Column:
         own = F.when(F.col("record.record_type") == wanted, F.col("record"))
-        return F.sort_array(F.array_distinct(F.collect_list(own)))
+        return F.sort_array(F.collect_list(own))
 
     companions = (
         records.where(kind.isin(*COMPANIONS))
         .select("record_id", whole.alias("record"))
-        .distinct()
+        .groupBy("record_id")
+        .agg(F.min("record").alias("record"))
         .join(_placements(records, outcomes), "record_id", "left")
         .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
         .agg(gathered("request").alias("requests"), gathered("metadata").alias("metadata"))
