@@ -46,7 +46,7 @@ def _load(options: argparse.Namespace) -> None:
         options.elections,
         options.mode,
         options.area_word,
-        wrappers=options.wrappers,
+        any_depth=options.any_depth,
     )
     syncs, rejected = store.read(tables.SYNCS).count(), store.read(tables.QUARANTINE).count()
     print(f"Syncs logged: {syncs}. Archives in quarantine: {rejected}.")
@@ -55,7 +55,7 @@ def _load(options: argparse.Namespace) -> None:
 def _watch(options: argparse.Namespace) -> None:
     """Keep loading archives as they land."""
     store = Store(build_session(), options.store, options.area_word)
-    job = start_loader(store, options.landing, options.mode, options.every, options.wrappers)
+    job = start_loader(store, options.landing, options.mode, options.every, options.any_depth)
     job.awaitTermination()
 
 
@@ -135,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
             "--area-word", choices=AREA_WORDS, help="load only such feeds, and name areas so"
         )
         loader.add_argument(
-            "--wrappers", nargs="+", default=(), help="elements between the root and the content"
+            "--any-depth", action="store_true", help="look for the content at any depth"
         )
 
     add("list", _list)

@@ -19,7 +19,7 @@ from countroom.operators.labels import by_candidate_id, with_party
 from countroom.operators.leaders import front_two
 from countroom.operators.places import carried_forward
 from countroom.operators.skew import salted_join
-from countroom.operators.timeline import gains_by, totals_at
+from countroom.operators.timeline import gains_by, totals_at, with_every_sync
 from countroom.scratch import materialize
 from countroom.sources.election_data import ElectionData
 
@@ -72,8 +72,7 @@ def seat_chances(
         .join(outcomes.select(*AREA, "final_votes", "leader_id"), AREA, "left")
         .join(carried_forward(party_shares, elections, AREA), [*AREA, "party"], "left")
     )
-    syncs = updates.select(SYNC).distinct()
-    moments = salted_join(by_candidate_id(candidates), syncs, ELECTION, CANDIDATE)
+    moments = with_every_sync(by_candidate_id(candidates), updates, CANDIDATE)
     counted = F.sum("primary_votes").over(Window.partitionBy(_CONTEST)) / F.col("roll")
     is_settled = F.col("final_votes") >= SETTLED_FRACTION * F.col("roll")
     field = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countroom.operators.components import connected_components
-from countroom.scratch import materialize
+from countroom.scratch import materialize, release
 
 
 def walk_chains(links: DataFrame) -> DataFrame:
@@ -43,7 +43,9 @@ def _double_while_advancing(walks: DataFrame) -> tuple[DataFrame, bool]:
         extended = walks.join(onward, "next").select(
             "node", F.col("length") + F.col("onward_length"), "onward_last", "onward_next"
         )
-        walks = materialize(walks.where(F.col("next").isNull()).union(extended))
+        earlier, walks = walks, materialize(walks.where(F.col("next").isNull()).union(extended))
+        if ahead_before is not None:
+            release(earlier)
         ahead_before = ahead
 
 

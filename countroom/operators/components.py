@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countroom.scratch import materialize
+from countroom.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,8 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for number in count():
         hubs = materialize(_choose_hubs(edges, number))
         passes.append(hubs)
-        edges = materialize(_contract(edges, hubs))
+        earlier, edges = edges, materialize(_contract(edges, hubs))
+        release(earlier)
         if edges.isEmpty():
+            release(edges)
             break
 
     labels = passes.pop()

@@ -26,10 +26,13 @@ CANDIDATE_PAGE_COLUMNS = ("surname", "givennames")
 # Candidate pages carry no ballot position, so they are matched by name.
 NAME_IN_AREA = [*AREA, "name_key"]
 
+# The order of the fetches of a page.
+_FETCH = ("fetched_at", "detail_id")
+
 
 def booth_pages(booth_details: DataFrame, *columns: str) -> DataFrame:
     """``detail_id`` and ``columns`` from each booth's last fetch. Older ones fill no gaps."""
-    return _last_fetches(booth_details, BOOTH, columns)
+    return _last_fetches(booth_details, BOOTH, columns).drop("fetched_at")
 
 
 def located_booths(booth_details: DataFrame) -> DataFrame:
@@ -41,12 +44,12 @@ def located_booths(booth_details: DataFrame) -> DataFrame:
 
 
 def with_booth_pages(booths: DataFrame, booth_details: DataFrame) -> DataFrame:
-    """The booths with their page columns filled. One without a page keeps what it has."""
-    return _overlay(booths, booth_pages(booth_details, *BOOTH_PAGE_COLUMNS), BOOTH)
+    """The booths with their page columns filled. One without a newer page keeps what it has."""
+    return _overlay(booths, _last_fetches(booth_details, BOOTH, BOOTH_PAGE_COLUMNS), BOOTH)
 
 
 def with_candidate_pages(candidates: DataFrame, candidate_details: DataFrame) -> DataFrame:
-    """The candidates with their full names filled. One without a page keeps what it has."""
+    """The candidates with their full names filled. One without a newer page keeps what it has."""
     pages = _last_fetches(with_name_key(candidate_details), NAME_IN_AREA, CANDIDATE_PAGE_COLUMNS)
     return _overlay(with_name_key(candidates), pages, NAME_IN_AREA).drop("name_key")
 
@@ -57,15 +60,16 @@ def with_name_key(rows: DataFrame, name: str = "ballot_name") -> DataFrame:
 
 
 def _last_fetches(details: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    page = F.max_by(F.struct("detail_id", *columns), F.struct("fetched_at", "detail_id"))
+    page = F.max_by(F.struct(*_FETCH, *columns), F.struct(*_FETCH))
     return details.groupBy(*key).agg(page.alias("page")).select(*key, "page.*")
 
 
 def _overlay(rows: DataFrame, pages: DataFrame, key: list[str]) -> DataFrame:
     filled = pages.drop(*key).columns
+    rows = rows.unionByName(pages.limit(0), allowMissingColumns=True)
     joined = rows.join(pages.select(*key, F.struct(*filled).alias("page")), key, "left")
     page = F.col("page")
-    held = {name: F.col(name) if name in rows.columns else None for name in filled}
+    is_newer = F.struct(*(f"page.{name}" for name in _FETCH)) > F.struct(*_FETCH)
     return joined.withColumns(
-        {name: F.when(page.isNotNull(), page[name]).otherwise(held[name]) for name in filled}
+        {name: F.when(is_newer, page[name]).otherwise(F.col(name)) for name in filled}
     ).drop("page")

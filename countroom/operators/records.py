@@ -1,6 +1,6 @@
 """Turn parsed snapshots into typed records, and those into rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 from countroom.functions.numbers import percentage, whole_number
 from countroom.functions.text import or_empty
 from countroom.keys import PRIMARY, TCP
-from countroom.sources.snapshots import children, parse_snapshots
+from countroom.sources.snapshots import PARTS, children, first_text, parse_snapshots
 
 
 def snapshot_records(
-    documents: DataFrame, with_votes: bool = True, wrappers: Sequence[str] = ()
+    documents: DataFrame, parts: Collection[str] = PARTS, any_depth: bool = False
 ) -> DataFrame:
-    """Parse ``xml_text`` and add one flat array of typed records per table, in document order.
+    """Parse ``xml_text`` and add one flat array of typed records per part, in document order.
 
-    The arrays are ``areas``, ``booths``, ``candidates``, ``parties`` and, with the votes,
-    ``counts``. An absent text attribute becomes '' and an unusable number null. A snapshot stays
-    one row, so it can be checked as a whole without a shuffle.
+    The parts are ``areas``, ``booths``, ``candidates``, ``parties`` and ``counts``; fewer of them
+    take less work. An absent text attribute becomes '' and an unusable number null. A snapshot
+    stays one row, so it can be checked as a whole without a shuffle.
     """
-    return parse_snapshots(documents, with_votes, wrappers).withColumns(_record_arrays(with_votes))
+    arrays = {part: _record_arrays()[part] for part in parts}
+    return parse_snapshots(documents, parts, any_depth).withColumns(arrays)
 
 
 def record_rows(snapshots: DataFrame, array: str, *carried: str) -> DataFrame:
@@ -51,14 +52,14 @@ def vote_rows(snapshots: DataFrame, *carried: str) -> DataFrame:
 
 
 @cache
-def _record_arrays(with_votes: bool) -> dict[str, Column]:
-    arrays = {
+def _record_arrays() -> dict[str, Column]:
+    return {
         "areas": F.transform("area_nodes", _area),
         "booths": _from_every_area(_booths),
         "candidates": _from_every_area(_candidates),
         "parties": F.transform("party_nodes", _party),
+        "counts": _from_every_area(_counts),
     }
-    return arrays | {"counts": _from_every_area(_counts)} if with_votes else arrays
 
 
 def _from_every_area(records_of: Callable[[Column, Column], Column]) -> Column:
@@ -123,8 +124,8 @@ def _counts(area: Column, area_id: Column) -> Column:
                 area_id.alias("area_id"),
                 booth_id.alias("booth_id"),
                 whole_number(count["_ballotOrderNumber"]).alias("candidate_id"),
-                whole_number(F.get(count["primaryVotes"], 0), "int").alias("primary"),
-                whole_number(F.get(count["n2cpVotes"], 0), "int").alias("tcp"),
+                whole_number(first_text(count, "primaryVotes"), "int").alias("primary"),
+                whole_number(first_text(count, "n2cpVotes"), "int").alias("tcp"),
                 count["n2cpVotes"].isNotNull().alias("has_tcp"),
             ),
         )

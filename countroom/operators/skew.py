@@ -1,5 +1,6 @@
 """Keep work spread over the cluster when one election or other key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from countroom.scratch import materialize
 
-SALTS = 16
+MIN_SALTS = 16
 ROWS_PER_TILE = 2_000
 
 
@@ -35,13 +36,24 @@ def salted_join(
     Adaptive execution alone does not split such a join when the next step groups by a finer key,
     because that step can reuse the join's partitioning and so inherits its skew. The salt, a
     hash of ``spread_by``, splits every key and leaves Spark free to split the pieces further.
+    Every salt costs a copy of the lookup, so their number grows as the root of that of the tasks.
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts = max(MIN_SALTS, 2 * math.isqrt(task_count(rows.sparkSession)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def sparse_left_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """A left `salted_join` on a key whose last part is often null. Such rows are not moved."""
+    has_key = F.col(on[-1]).isNotNull()
+    joined = salted_join(rows.where(has_key), lookup, on, spread_by, "left")
+    return joined.unionByName(rows.where(~has_key), allowMissingColumns=True)
+
+
 def expanding_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """An inner join whose cost lies in the many pairs it makes and not in the rows it reads.
 

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from countroom.functions.numbers import sums
 from countroom.keys import ELECTION, SYNC
-from countroom.operators.skew import salted_join
+from countroom.operators.skew import salted_join, task_count
 from countroom.operators.steps import vote_steps
 from countroom.operators.votes import type_totals
 
+# Syncs that differ only in this many low bits of their number travel together in one array.
+_BLOCK_BITS = 8
+
 
 def gains_by(updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """``primary_gain`` and ``tcp_gain`` per ``key`` and sync, for syncs that changed a count."""
@@ -28,14 +31,39 @@ def so_far(value: Column | str, key: Sequence[str]) -> Column:
     return F.zeroifnull(F.sum(value).over(history.rowsBetween(Window.unboundedPreceding, 0)))
 
 
+def with_every_sync(rows: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each of ``rows`` with every ``sync_no`` that its election has in ``updates``.
+
+    The result is far larger than either side. So syncs are joined as arrays, and are unpacked only
+    after the rows have been dealt out by ``key`` to a fixed number of tasks.
+    """
+    blocks = (
+        updates.select(SYNC)
+        .distinct()
+        .groupBy(*ELECTION, F.shiftright("sync_no", _BLOCK_BITS).alias("block"))
+        .agg(F.collect_list("sync_no").alias("sync_no"))
+    )
+    paired = salted_join(rows, blocks, ELECTION, spread_by=key)
+    dealt = paired.repartition(task_count(rows.sparkSession), *key, "block")
+    return dealt.withColumn("sync_no", F.explode("sync_no")).drop("block")
+
+
 def every_sync_since_first(updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each ``key`` in ``updates`` with every sync of its election, from its own first sync on."""
     firsts = updates.groupBy(*key).agg(F.min("sync_no").alias("first_sync"))
-    syncs = updates.select(SYNC).distinct()
-    paired = salted_join(firsts, syncs, ELECTION, spread_by=key)
+    paired = with_every_sync(firsts, updates, key)
     return paired.where(F.col("sync_no") >= F.col("first_sync")).select(*key, "sync_no")
 
 
+def with_phase(rows: DataFrame, clock: Column, phases: int, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``phase``: in which of so many equal spans of its election's numeric ``clock`` a row is."""
+    clock, first, last = clock.cast("double"), F.col("first_tick"), F.col("last_tick")
+    spans = rows.groupBy(ELECTION).agg(F.min(clock).alias("first_tick"), F.max(clock).alias("last_tick"))
+    elapsed = F.zeroifnull(F.try_divide(clock - first, last - first))
+    phase = F.least(F.floor(phases * elapsed), F.lit(phases - 1)).alias("phase")
+    return salted_join(rows, spans, ELECTION, spread_by).select(*rows.columns, phase)
+
+
 def totals_at(moments: DataFrame, gains: DataFrame, key: Sequence[str], **totals: str) -> DataFrame:
     """Running totals of ``gains`` at their own syncs and at the further ``moments``.
 

@@ -3,18 +3,33 @@
 The expressions apply to the output of `snapshot_records` and give the first fault, or null.
 """
 
-from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countroom.keys import RESULTS_MODE, SETUP_MODE
+from countroom.keys import ARCHIVE, RESULTS_MODE, SETUP_MODE
 from countroom.operators.records import snapshot_records
+from countroom.scratch import materialize
 from countroom.sources.archives import unpack_snapshots
-from countroom.sources.snapshots import with_computed_once
+from countroom.sources.snapshots import PARTS, with_computed_once
 from countroom.tables import DIMENSIONS
 
+# Why an archive may be rejected. Of several reasons, the first in this list is given.
+REASONS = (
+    "bad_zip",
+    "no_snapshot",
+    "bad_xml",
+    "bad_time",
+    "no_container",
+    "bad_number",
+    "duplicate_key",
+)
+
+# The parts of a snapshot that each mode stores, and those that it has to check.
+STORED_PARTS = {SETUP_MODE: [table.name for table in DIMENSIONS], RESULTS_MODE: ["counts"]}
+CHECKED_PARTS = STORED_PARTS | {RESULTS_MODE: ["areas", "booths", "counts"]}
+
 # Numbers in a feed have at most nine digits, so two of them fit side by side in a bigint.
 _NUMBER_LIMIT = 10**9
 
@@ -70,27 +85,75 @@ def without_fault(snapshots: DataFrame, fault: Column) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 
-def check_archives(archives: DataFrame, wrappers: Sequence[str] = ()) -> DataFrame:
+def check_archives(
+    archives: DataFrame, any_depth: bool = False, run_mode: str | None = None
+) -> DataFrame:
     """Unzip, parse and check each archive as its ``run_mode`` requires, in one pass.
 
-    Adds ``reason`` (null if accepted), ``updated`` and the record arrays. A row keeps only what
-    will be stored: its bytes if it is rejected, and otherwise the records of its own mode.
+    Adds ``reason`` (null if sound), ``updated`` and the record arrays. A row keeps only what may
+    be stored: its bytes if it is rejected, and otherwise the records of its own mode. If all the
+    archives have one mode, naming it spares the parsing of what only the other needs.
+
+    A large snapshot gives a row for each of its pieces, as in `unpack_snapshots`. Pass the result
+    to `whole_verdicts` before acting on it.
     """
-    snapshots = snapshot_records(unpack_snapshots(archives), wrappers=wrappers)
-    is_setup, is_results = F.col("run_mode") == SETUP_MODE, F.col("run_mode") == RESULTS_MODE
-    fault = F.when(is_setup, setup_fault()).when(is_results, results_fault())
-    reason = F.coalesce("zip_fault", fault.otherwise(header_fault()))
-    accepted = F.col("reason").isNull()
-    return with_computed_once(snapshots, "reason", reason).select(
+    faults = {SETUP_MODE: setup_fault(), RESULTS_MODE: results_fault()}
+    modes = [run_mode] if run_mode in faults else list(faults)
+    parts = CHECKED_PARTS.get(run_mode, PARTS)
+    pieces = snapshot_records(unpack_snapshots(archives, any_depth), parts)
+    # Only the last piece has the time and the parties, so the others cannot lack them.
+    excused = {"updated": F.col("arrived_at"), "parties": F.array()}
+    pieces = pieces.withColumns(
+        {
+            name: F.when(F.col("is_last"), F.col(name)).otherwise(excused[name])
+            for name in excused.keys() & {"updated", *parts}
+        }
+    )
+
+    is_mode, sound = F.col("run_mode").eqNullSafe, F.col("reason").isNull()
+    by_mode = (F.when(is_mode(mode), faults[mode]) for mode in modes)
+    reason = F.coalesce("zip_fault", *by_mode, header_fault())
+    return with_computed_once(pieces, "reason", reason).select(
         *(name for name in archives.columns if name != "zip_bytes"),
+        "counts_before",
+        "is_last",
+        "is_cut",
         "reason",
         "updated",
-        F.when(~accepted, F.col("zip_bytes")).alias("zip_bytes"),
-        *(F.when(accepted & is_setup, F.col(table.name)).alias(table.name) for table in DIMENSIONS),
-        F.when(accepted & is_results, F.col("counts")).alias("counts"),
+        F.when(~sound | F.col("is_cut"), F.col("zip_bytes")).alias("zip_bytes"),
+        F.when(F.col("is_cut") & is_mode(SETUP_MODE), _area_keys()).alias("area_keys"),
+        *(
+            F.when(sound & is_mode(mode), F.col(part)).alias(part)
+            for mode in modes
+            for part in STORED_PARTS[mode]
+        ),
     )
 
 
+def whole_verdicts(checked: DataFrame) -> DataFrame:
+    """Compute checked archives once, giving all pieces of a snapshot the ``reason`` of the whole."""
+    checked = materialize(checked)
+    pieces = checked.where("is_cut")
+    if pieces.isEmpty():
+        return checked
+    area_keys = pieces.select(*ARCHIVE, F.explode("area_keys").alias("key"))
+    repeated = area_keys.groupBy(*ARCHIVE, "key").count().where(F.col("count") > 1)
+    faults = pieces.select(*ARCHIVE, "reason").union(
+        repeated.select(*ARCHIVE, F.lit("duplicate_key"))
+    )
+    first = F.min_by("reason", F.array_position(F.lit(list(REASONS)), F.col("reason")))
+    verdicts = materialize(faults.groupBy(ARCHIVE).agg(first.alias("reason")))
+    whole = checked.where(~F.col("is_cut"))
+    return whole.unionByName(pieces.drop("reason").join(verdicts, ARCHIVE, "left"))
+
+
+def _area_keys() -> Column:
+    """What no two areas of a snapshot may have in common, as text."""
+    numbers = F.transform("areas.area_id", lambda number: number.cast("string"))
+    names = F.transform("areas.area_name", lambda name: F.concat(F.lit("name "), F.upper(name)))
+    return F.concat(numbers, names)
+
+
 def _lacks(values: str) -> Column:
     return F.exists(values, lambda value: value.isNull())
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from countroom.functions.numbers import sum_where
 from countroom.functions.times import at_time
-from countroom.keys import BOOTH, ELECTION, PRIMARY, RESULT, TCP
+from countroom.keys import AREA, BOOTH, ELECTION, PRIMARY, RESULT, TCP
 from countroom.operators.skew import salted_join
 
 # The time on polling day at which the count is looked at by default: three hours in.
@@ -34,11 +34,18 @@ def sending_order(updates: DataFrame) -> Column:
     twice as long. The pair is therefore packed whenever all rows allow it. On Parquet that
     check is answered from the row group statistics.
     """
+    return order_given(all_packable=updates.where(~is_packable()).count() == 0)
+
+
+def is_packable() -> Column:
+    """Whether `packed_order` can take a row's sync and position."""
+    return F.col("sync_no").between(0, 2**31 - 1) & F.col("row_pos").between(0, 2**32 - 1)
+
+
+def order_given(all_packable: bool) -> Column:
+    """`sending_order`, for a caller that has checked `is_packable` along with other work."""
     sync_no, row_pos = F.col("sync_no"), F.col("row_pos")
-    fits = sync_no.between(0, 2**31 - 1) & row_pos.between(0, 2**32 - 1)
-    if updates.where(~fits).count() == 0:
-        return packed_order(sync_no, row_pos)
-    return F.struct(sync_no, row_pos)
+    return packed_order(sync_no, row_pos) if all_packable else F.struct(sync_no, row_pos)
 
 
 def current_votes(updates: DataFrame) -> DataFrame:
@@ -49,16 +56,26 @@ def current_votes(updates: DataFrame) -> DataFrame:
 def votes_on_polling_day(
     updates: DataFrame, elections: DataFrame, cut_off: time = ELECTION_NIGHT
 ) -> DataFrame:
-    """``votes`` and ``sync_no`` of every result key as loaded by ``cut_off`` on polling day."""
-    deadlines = elections.select(*ELECTION, at_time(F.col("polling_day"), cut_off).alias("cut_off"))
+    """``votes`` and ``sync_no`` of every result key as loaded by ``cut_off`` on polling day.
+
+    Before anything is shuffled, the history shrinks to each key's last row before each day's
+    cut-off. Polling days are then joined by area, a partitioning that the last step reuses.
+    """
+    loaded_at, order = F.col("loaded_at"), sending_order(updates)
+    day = loaded_at.cast("date")
+    counts_from = F.date_add(day, (loaded_at > at_time(day, cut_off)).cast("int"))
+    daily = updates.groupBy(*RESULT, counts_from.alias("counts_from")).agg(
+        F.max_by("votes", order).alias("votes"),
+        F.max(order).alias("sent"),
+        F.max("sync_no").alias("sync_no"),
+    )
+    days = elections.select(*ELECTION, "polling_day")
+    area_days = salted_join(updates.select(AREA).distinct(), days, ELECTION, ["area_id"])
     return (
-        salted_join(updates, deadlines, ELECTION, spread_by=["area_id", "booth_id"])
-        .where(F.col("loaded_at") <= F.col("cut_off"))
+        daily.join(area_days, AREA)
+        .where(F.col("counts_from") <= F.col("polling_day"))
         .groupBy(RESULT)
-        .agg(
-            F.max_by("votes", sending_order(updates)).alias("votes"),
-            F.max("sync_no").alias("sync_no"),
-        )
+        .agg(F.max_by("votes", "sent").alias("votes"), F.max("sync_no").alias("sync_no"))
     )
 
 

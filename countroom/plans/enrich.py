@@ -1,8 +1,9 @@
 """Fill the booth and candidate columns that the feed lacks from fetched web pages.
 
-A merge adds and removes no rows, and rewrites only the elections that it has pages for. Pages that
-belong to no stored row are set aside in a table of their own. A setup replaces an election's rows,
-so merge again after one.
+A merge adds and removes no rows, and rewrites only the elections that it has pages for. The newest
+fetch of a page wins, in whatever order the merges run. Pages that belong to no stored row wait in
+a table of their own, and are tried again with their election's next merge. A setup replaces an
+election's rows, so merge again after one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ def booth_details_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark)
     store.commit(Change(BOOTHS, data.booths))
     merge_booth_details(store, data.booth_details)
-    return store.read(BOOTHS)
+    return store.read(BOOTHS).drop("fetched_at")
 
 
 def candidate_details_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +39,12 @@ def candidate_details_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark)
     store.commit(Change(CANDIDATES, data.candidates))
     merge_candidate_details(store, data.candidate_details)
-    return store.read(CANDIDATES).drop("gender", "sitting")
+    return store.read(CANDIDATES).drop("gender", "sitting", "fetched_at")
 
 
 def merge_booth_details(store: Store, details: DataFrame) -> None:
     """Update each stored booth from the last fetch of its page among ``details``."""
+    details = _with_waiting(details, store.read(UNMATCHED_BOOTH_DETAILS))
     booths = _in_elections_of(details, store.read(BOOTHS))
     unmatched = details.join(booths, BOOTH, "anti").distinct()
     store.commit(
@@ -53,6 +55,7 @@ def merge_booth_details(store: Store, details: DataFrame) -> None:
 
 def merge_candidate_details(store: Store, details: DataFrame) -> None:
     """Update each stored candidate from the last page in ``details`` with their ballot name."""
+    details = _with_waiting(details, store.read(UNMATCHED_CANDIDATE_DETAILS))
     candidates = _in_elections_of(details, store.read(CANDIDATES))
     unmatched = with_name_key(details).join(with_name_key(candidates), NAME_IN_AREA, "anti")
     store.commit(
@@ -61,5 +64,9 @@ def merge_candidate_details(store: Store, details: DataFrame) -> None:
     )
 
 
+def _with_waiting(details: DataFrame, waiting: DataFrame) -> DataFrame:
+    return details.select(waiting.columns).unionByName(_in_elections_of(details, waiting))
+
+
 def _in_elections_of(details: DataFrame, rows: DataFrame) -> DataFrame:
     return salted_join(rows, details.select(ELECTION).distinct(), ELECTION, AREA, "semi")

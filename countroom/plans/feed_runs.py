@@ -10,12 +10,13 @@ from countroom.keys import ARCHIVE, AREA, ELECTION, RESULT, RESULTS_MODE, SETUP_
 from countroom.operators.results import RESULT_COLUMNS, results_from
 from countroom.operators.skew import salted_join
 from countroom.operators.steps import vote_steps
-from countroom.operators.validation import check_archives
+from countroom.operators.validation import check_archives, whole_verdicts
 from countroom.operators.votes import type_totals
 from countroom.plans.load import due_archives, load_archives, number_syncs, plan_load, run_feed
-from countroom.scratch import materialize, scratch_folder
+from countroom.scratch import scratch_folder
 from countroom.sources.election_data import ElectionData
 from countroom.sources.landing import land_archives, with_zip_bytes
+from countroom.sources.snapshots import PARTS
 from countroom.store.parquet import Change, Store, scratch_store
 from countroom.store.views import view_names
 from countroom.tables import (
@@ -116,12 +117,13 @@ def load_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_archives(store: Store, archives: DataFrame) -> DataFrame:
-    """Check archives without loading any. Those that fail are quarantined, each only once."""
-    checked = check_archives(with_zip_bytes(archives))
-    quarantine = store.read(QUARANTINE)
-    verdicts = materialize(checked.select(quarantine.columns))
+    """Check archives without loading any. Those that fail are quarantined, each only once.
+
+    An archive whose file cannot be found gets no verdict.
+    """
+    verdicts = _verdicts(archives)
     rejected = verdicts.where(F.col("reason").isNotNull())
-    store.commit(Change(QUARANTINE, rejected.join(quarantine, ARCHIVE, "anti")))
+    store.commit(Change(QUARANTINE, rejected.join(store.read(QUARANTINE), ARCHIVE, "anti")))
     return verdicts.select("archive_id", "election_id", "reason")
 
 
@@ -130,9 +132,7 @@ def log_archives(store: Store, archives: DataFrame) -> None:
 
     The loader passes over logged archives, so this also serves to skip a backlog.
     """
-    checked = check_archives(with_zip_bytes(due_archives(store, archives)))
-    accepted = checked.where(F.col("reason").isNull())
-    arrivals = materialize(accepted.select(*ARCHIVE, "run_mode", "updated", "arrived_at"))
+    arrivals = _verdicts(due_archives(store, archives)).where(F.col("reason").isNull())
     with store.lock:
         store.commit(Change(SYNCS, number_syncs(arrivals, store.read(SYNCS))))
 
@@ -176,8 +176,16 @@ def sync_totals(store: Store) -> DataFrame:
     return log.join(totals, SYNC, "left").fillna(0, ["fact_keys", "primary_votes", "tcp_votes"])
 
 
+def _verdicts(archives: DataFrame) -> DataFrame:
+    """One row, without its records, for each archive that can be opened."""
+    checked = whole_verdicts(check_archives(with_zip_bytes(archives)).drop(*PARTS))
+    return checked.where(F.col("is_last") & ~F.col("is_missing"))
+
+
 def _land_and_run(spark: SparkSession, data_dir: str, prefix: str, **selection: str) -> Store:
     folder = scratch_folder(spark, "run")
-    landing = f"{folder}/landing"
-    land_archives(ElectionData(spark, data_dir).feed_archives, landing)
+    archives, landing = ElectionData(spark, data_dir).feed_archives, f"{folder}/landing"
+    for setting, value in selection.items():
+        archives = archives.where(F.col(setting) == value)
+    land_archives(archives, landing)
     return run_feed(spark, landing, f"{folder}/store", prefix=prefix, **selection)

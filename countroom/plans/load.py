@@ -4,30 +4,39 @@
 * A ``setup`` archive replaces its election's areas, booths, candidates and parties.
 * A ``results`` archive adds its counts to the history and upserts them into the results.
 * A rejected archive goes to the quarantine with its bytes and changes nothing else.
+* An archive whose file cannot be found stays due, and the next load tries it again.
 
 One load takes any number of archives of any number of elections. Each is unzipped and parsed
 once, and all tables change in one commit, so a load that fails can simply be started again.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countroom.keys import ARCHIVE, ELECTION, RESULTS_MODE, SETUP_MODE, SYNC
+from countroom.keys import ARCHIVE, AREA, ELECTION, RESULT, RESULTS_MODE, SETUP_MODE, SYNC
 from countroom.operators.labels import vote_types
 from countroom.operators.ordering import with_position
 from countroom.operators.records import record_rows, vote_rows
 from countroom.operators.results import results_from
 from countroom.operators.skew import salted_join
-from countroom.operators.validation import check_archives
+from countroom.operators.validation import check_archives, whole_verdicts
 from countroom.operators.votes import packed_order
 from countroom.scratch import materialize, scratch_scope
 from countroom.sources.landing import read_receipts, with_zip_bytes
 from countroom.store.parquet import Change, Store
 from countroom.store.views import publish_views
-from countroom.tables import DIMENSIONS, QUARANTINE, RESULTS, SYNCS, VOTE_TYPES, VOTE_UPDATES
+from countroom.tables import (
+    DIMENSIONS,
+    OVERTAKEN_UPDATES,
+    QUARANTINE,
+    RESULTS,
+    SYNCS,
+    VOTE_TYPES,
+    VOTE_UPDATES,
+)
 
 DEFAULT_PREFIX = "feed"
 
@@ -43,25 +52,25 @@ def run_feed(
     run_mode: str | None = None,
     area_word: str | None = None,
     prefix: str = DEFAULT_PREFIX,
-    wrappers: Sequence[str] = (),
+    any_depth: bool = False,
 ) -> Store:
     """Load what is new in a landing folder into a store, and publish the store's views.
 
     ``elections``, ``run_mode`` and ``area_word`` narrow the run to the archives that were landed
-    with those values; the others wait for a later run. ``wrappers`` names the elements, if any,
-    between a snapshot's root and its content.
+    with those values; the others wait for a later run. With ``any_depth``, a snapshot's time and
+    containers are read wherever they lie, and not only directly below its root.
     """
     store = Store(spark, store_root, area_word, prefix)
     receipts = read_receipts(spark, landing)
     if elections is not None:
         receipts = receipts.where(F.col("election_id").isin(list(elections)))
-    load_archives(store, receipts, run_mode, wrappers)
+    load_archives(store, receipts, run_mode, any_depth)
     publish_views(store)
     return store
 
 
 def load_archives(
-    store: Store, archives: DataFrame, run_mode: str | None = None, wrappers: Sequence[str] = ()
+    store: Store, archives: DataFrame, run_mode: str | None = None, any_depth: bool = False
 ) -> None:
     """Apply the archives, or those of one mode, that the store has not seen yet.
 
@@ -69,36 +78,50 @@ def load_archives(
     """
     with store.lock, scratch_scope():
         store.refresh()
-        store.commit(*plan_load(store, archives, run_mode, wrappers))
+        store.commit(*plan_load(store, archives, run_mode, any_depth))
 
 
 def plan_load(
-    store: Store, archives: DataFrame, run_mode: str | None = None, wrappers: Sequence[str] = ()
+    store: Store, archives: DataFrame, run_mode: str | None = None, any_depth: bool = False
 ) -> list[Change]:
     """Check the unseen archives and return the changes that would load them."""
-    due = with_zip_bytes(due_archives(store, archives, run_mode))
-    checked = materialize(check_archives(due, wrappers))
-    is_accepted = F.col("reason").isNull()
+    due = due_archives(store, archives, run_mode)
+    return plan_archives(store, due, store.read(SYNCS), run_mode, any_depth)
+
+
+def plan_archives(
+    store: Store,
+    archives: DataFrame,
+    log: DataFrame,
+    run_mode: str | None = None,
+    any_depth: bool = False,
+) -> list[Change]:
+    """The changes that load all of ``archives``, numbering their syncs on from those in ``log``."""
+    checked = whole_verdicts(check_archives(with_zip_bytes(archives), any_depth, run_mode))
+    is_accepted, is_missing = F.col("reason").isNull(), F.col("is_missing")
+    is_rejected = ~is_accepted & ~is_missing
     is_setup = is_accepted & (F.col("run_mode") == SETUP_MODE)
     is_results = is_accepted & (F.col("run_mode") == RESULTS_MODE)
-    rejected, accepted, setups, results = checked.select(
-        *map(F.count_if, (~is_accepted, is_accepted, is_setup, is_results))
+    verdicts = checked.where("is_last")
+    missing, rejected, accepted, setups, results = verdicts.select(
+        *map(F.count_if, (is_missing, is_rejected, is_accepted, is_setup, is_results))
     ).first()
     _LOG.info("%d archives accepted and %d rejected for %s", accepted, rejected, store.root)
+    if missing:
+        _LOG.warning("%d archives could not be found, and stay due for %s", missing, store.root)
 
     changes = missing_tables(store)
     if rejected:
-        changes.append(Change(QUARANTINE, checked.where(~is_accepted)))
+        changes.append(Change(QUARANTINE, verdicts.where(is_rejected)))
     if accepted:
-        log = store.read(SYNCS)
-        syncs = number_syncs(checked.where(is_accepted), log)
+        syncs = number_syncs(verdicts.where(is_accepted), log)
         syncs = materialize(_mark_newest_setups(syncs, log) if setups else syncs)
         changes.append(Change(SYNCS, syncs))
         if setups:
             newest = syncs.where("is_newest_setup")
             changes += replace_dimensions(checked.where(is_setup).join(newest, ARCHIVE, "semi"))
         if results:
-            changes += _add_votes(checked.where(is_results), syncs)
+            changes += _add_votes(store, checked.where(is_results), syncs, log)
     return changes
 
 
@@ -149,10 +172,36 @@ def _mark_newest_setups(syncs: DataFrame, log: DataFrame) -> DataFrame:
     return syncs.join(newest.withColumn("is_newest_setup", F.lit(True)), ARCHIVE, "left")
 
 
-def _add_votes(snapshots: DataFrame, syncs: DataFrame) -> list[Change]:
+def _add_votes(
+    store: Store, snapshots: DataFrame, syncs: DataFrame, log: DataFrame
+) -> list[Change]:
     # The counts compress so well that Spark might take them for the side to broadcast, which an
     # outer join rules out. Every snapshot has its sync.
-    numbered = snapshots.select(*ARCHIVE, "counts").join(syncs, ARCHIVE, "left")
-    updates = vote_rows(numbered, *SYNC, "arrival_no", *_ARRIVAL_ORDER)
+    numbered = snapshots.select(*ARCHIVE, "counts", "counts_before").join(syncs, ARCHIVE, "left")
+    updates = vote_rows(numbered, *SYNC, "arrival_no", *_ARRIVAL_ORDER, "counts_before")
+    updates = updates.withColumn("row_pos", F.col("row_pos") + 2 * F.col("counts_before"))
     order = packed_order(F.col("arrival_no"), F.col("row_pos"))
-    return [Change(VOTE_UPDATES, updates), Change(RESULTS, results_from(updates, order))]
+    upsert = Change(RESULTS, results_from(updates, order))
+    if not (store.has(VOTE_UPDATES) and _any_is_late(syncs, log)):
+        return [Change(VOTE_UPDATES, updates), upsert]
+
+    stored = store.read(RESULTS, within=materialize(updates.select(AREA).distinct()))
+    held_since = F.struct(F.col("last_sent.arrived_at").alias("loaded_at"), "last_sent.archive_id")
+    compared = materialize(
+        updates.join(stored.select(*RESULT, "last_sent"), RESULT, "left")
+        .withColumn("is_overtaken", F.struct(*_ARRIVAL_ORDER) < held_since)
+        .drop("last_sent")
+    )
+    return [
+        Change(VOTE_UPDATES, compared.where(~F.col("is_overtaken"))),
+        Change(OVERTAKEN_UPDATES, compared.where("is_overtaken")),
+        upsert,
+    ]
+
+
+def _any_is_late(syncs: DataFrame, log: DataFrame) -> bool:
+    """Whether one of the new syncs arrived before results that its election has already loaded."""
+    has_votes, arrival = F.col("run_mode") == RESULTS_MODE, F.struct(*_ARRIVAL_ORDER)
+    first_new = syncs.where(has_votes).groupBy(ELECTION).agg(F.min(arrival).alias("new"))
+    last_held = log.where(has_votes).groupBy(ELECTION).agg(F.max(arrival).alias("held"))
+    return not first_new.join(last_held, ELECTION).where(F.col("new") < F.col("held")).isEmpty()

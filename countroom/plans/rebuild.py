@@ -1,7 +1,5 @@
 """Load from snapshots that were kept, without the archives they came in. No sync is logged."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,8 @@ from countroom.keys import ELECTION, RESULT, RESULTS_MODE, SETUP_MODE, SYNC
 from countroom.operators.labels import label_results
 from countroom.operators.records import snapshot_records, vote_rows
 from countroom.operators.results import results_from
-from countroom.operators.validation import results_fault, setup_fault, without_fault
+from countroom.operators.validation import CHECKED_PARTS, results_fault, setup_fault, without_fault
+from countroom.operators.votes import sending_order
 from countroom.plans.load import missing_tables, replace_dimensions
 from countroom.scratch import materialize, scratch_folder
 from countroom.sources.election_data import ElectionData
@@ -38,7 +37,7 @@ def snapshot_replay(spark: SparkSession, data_dir: str, sync_no: int = 2) -> Dat
     return store.read(RESULTS).select(*RESULT, "votes")
 
 
-def rebuild_elections(store: Store, snapshots: DataFrame, wrappers: Sequence[str] = ()) -> None:
+def rebuild_elections(store: Store, snapshots: DataFrame, any_depth: bool = False) -> None:
     """Replace the dimensions and results of every election in ``snapshots``, in one commit.
 
     Each snapshot is judged for both modes. The last one that is fit for setup gives the
@@ -46,7 +45,7 @@ def rebuild_elections(store: Store, snapshots: DataFrame, wrappers: Sequence[str
     `SKIPPED_SNAPSHOTS`. Elections without snapshots stay as they are.
     """
     judged = materialize(
-        snapshot_records(snapshots, wrappers=wrappers).select(
+        snapshot_records(snapshots, any_depth=any_depth).select(
             *SYNC,
             "updated",
             "counts",
@@ -58,7 +57,9 @@ def rebuild_elections(store: Store, snapshots: DataFrame, wrappers: Sequence[str
     skipped = judged.unpivot(SYNC, [SETUP_MODE, RESULTS_MODE], "run_mode", "reason").dropna()
     setups = judged.where(F.col(SETUP_MODE).isNull())
     last_setups = setups.groupBy(ELECTION).agg(F.max("sync_no").alias("sync_no"))
-    results = results_from(_sent_rows(judged.where(F.col(RESULTS_MODE).isNull())))
+    # Positions within one document always fit, so only the sync numbers need to be looked at.
+    order = sending_order(judged.withColumn("row_pos", F.lit(0)))
+    results = results_from(_sent_rows(judged.where(F.col(RESULTS_MODE).isNull())), order)
     store.commit(
         *missing_tables(store),
         *replace_dimensions(setups.join(last_setups, SYNC, "semi")),
@@ -67,13 +68,14 @@ def rebuild_elections(store: Store, snapshots: DataFrame, wrappers: Sequence[str
     )
 
 
-def replay_sync(store: Store, folder: str, sync_no: int, wrappers: Sequence[str] = ()) -> None:
+def replay_sync(store: Store, folder: str, sync_no: int, any_depth: bool = False) -> None:
     """Upsert the counts of the XML files kept under ``sync_no``, passing over faulty ones.
 
     They take their place in history, so they do not overwrite counts of later syncs.
     """
     files = read_snapshot_files(store.spark, folder, sync_no)
-    sent = _sent_rows(without_fault(snapshot_records(files, wrappers=wrappers), results_fault()))
+    parsed = snapshot_records(files, CHECKED_PARTS[RESULTS_MODE], any_depth)
+    sent = _sent_rows(without_fault(parsed, results_fault()))
     store.commit(Change(RESULTS, results_from(sent, order=F.col("row_pos"))))
 
 

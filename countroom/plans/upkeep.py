@@ -1,19 +1,19 @@
 """Create a store, bring existing history into it, and keep that history small."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countroom.keys import ELECTION, RESULT
 from countroom.operators.results import RESULT_COLUMNS, results_from
 from countroom.operators.steps import vote_steps
+from countroom.operators.votes import is_packable, order_given
 from countroom.plans.load import missing_tables
 from countroom.scratch import scratch_folder
 from countroom.sources.election_data import ElectionData
+from countroom.store.buckets import bucketed_writer, of_election
 from countroom.store.parquet import Change, Store, scratch_store
 from countroom.tables import RESULTS, SYNCS, VOTE_TYPES
 
-ELECTION_BUCKETS = 32
-
 _PERIODS_SCHEMA = (
     "election_id bigint, area_id bigint, booth_id bigint, candidate_id bigint, vote_type int, "
     "from_sync bigint, until_sync bigint, votes int, times_sent bigint, election_bucket bigint"
@@ -33,10 +33,11 @@ def store_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the earlier syncs of the history, upsert the later ones, and read the table back."""
     updates = ElectionData(spark, data_dir).vote_updates
-    is_early = F.col("sync_no") <= (updates.agg(F.avg("sync_no")).first()[0] or 0)
+    middle, all_packable = updates.agg(F.avg("sync_no"), F.every(is_packable())).first()
+    is_early, order = F.col("sync_no") <= (middle or 0), order_given(all_packable)
     store = scratch_store(spark)
-    upsert_votes(store, updates.where(is_early))
-    upsert_votes(store, updates.where(~is_early))
+    upsert_votes(store, updates.where(is_early), order)
+    upsert_votes(store, updates.where(~is_early), order)
     return store.read(RESULTS).select(RESULT_COLUMNS)
 
 
@@ -52,9 +53,9 @@ def ensure_tables(store: Store) -> None:
     store.commit(*missing_tables(store))
 
 
-def upsert_votes(store: Store, updates: DataFrame) -> None:
+def upsert_votes(store: Store, updates: DataFrame, order: Column | None = None) -> None:
     """Insert the keys of ``updates`` that are new and overwrite the others. Nothing is deleted."""
-    store.commit(Change(RESULTS, results_from(updates)))
+    store.commit(Change(RESULTS, results_from(updates, order)))
 
 
 def count_stored_rows(store: Store, elections: DataFrame) -> DataFrame:
@@ -92,25 +93,10 @@ def count_periods(updates: DataFrame) -> DataFrame:
 
 
 def write_periods(periods: DataFrame, path: str) -> None:
-    """Write periods to a new folder so that one election can be read on its own.
-
-    Elections are dealt into bucket folders and sorted within the files. A folder per election
-    would leave most elections a file of a few kilobytes. Rebalancing gives the bucket of a
-    large election as many writers as it needs.
-    """
-    (
-        periods.withColumn("election_bucket", F.pmod("election_id", F.lit(ELECTION_BUCKETS)))
-        .hint("rebalance", "election_bucket")
-        .sortWithinPartitions("election_bucket", *ELECTION)
-        .write.partitionBy("election_bucket")
-        .parquet(path)
-    )
+    """Write periods to a new folder so that one election can be read on its own."""
+    bucketed_writer(periods).parquet(path)
 
 
 def read_periods(spark: SparkSession, path: str, election_id: int | None = None) -> DataFrame:
     """All written periods, or those of one election from its bucket alone."""
-    periods = spark.read.schema(_PERIODS_SCHEMA).parquet(path)
-    if election_id is not None:
-        in_bucket = F.col("election_bucket") == election_id % ELECTION_BUCKETS
-        periods = periods.where(in_bucket & (F.col("election_id") == election_id))
-    return periods.drop("election_bucket")
+    return of_election(spark.read.schema(_PERIODS_SCHEMA).parquet(path), election_id)

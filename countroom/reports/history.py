@@ -8,6 +8,7 @@ from countroom.functions.times import seconds_between
 from countroom.keys import AREA, BOOTH, CANDIDATE, ELECTION, PRIMARY, RESULT, SYNC, TCP
 from countroom.operators.leaders import front_two
 from countroom.operators.ordering import total_of, with_preceding
+from countroom.operators.skew import salted_join, sparse_left_join
 from countroom.operators.steps import vote_steps
 from countroom.operators.timeline import every_sync_since_first, gains_by, so_far, totals_at
 from countroom.operators.votes import of_type
@@ -119,7 +120,7 @@ def time_booth_reports(updates: DataFrame) -> DataFrame:
     moment = [*ELECTION, "primary_at"]
     moments = booths.dropna(subset="primary_at").groupBy(moment).count()
     moments = with_preceding(moments, ELECTION, ["primary_at"], earlier=total_of(F.col("count")))
-    return booths.join(moments, moment, "left").select(
+    return sparse_left_join(booths, moments, moment, BOOTH).select(
         *booths.columns,
         seconds_between(F.col("primary_at"), F.col("tcp_at")).alias("tcp_lag_seconds"),
         (F.col("earlier") + 1).alias("report_order"),
@@ -130,11 +131,10 @@ def find_stale_overwrites(updates: DataFrame, syncs: DataFrame) -> DataFrame:
     """Changes made by a sync whose feed time is before that of the sync it overwrote."""
     times = syncs.select(*SYNC, "updated")
     previous_times = times.toDF(*ELECTION, "previous_sync_no", "previous_updated")
+    changes = vote_steps(updates).where(~F.col("votes").eqNullSafe(F.col("previous_votes")))
+    timed = salted_join(changes, times, SYNC, BOOTH)
     return (
-        vote_steps(updates)
-        .where(~F.col("votes").eqNullSafe(F.col("previous_votes")))
-        .join(times, SYNC)
-        .join(previous_times, [*ELECTION, "previous_sync_no"])
+        salted_join(timed, previous_times, [*ELECTION, "previous_sync_no"], BOOTH)
         .where(F.col("updated") < F.col("previous_updated"))
         .select(
             *RESULT,

@@ -6,10 +6,10 @@ Only snapshots that a setup would accept take part, so their keys are whole and
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countroom.keys import AREA, ELECTION, SYNC
+from countroom.keys import AREA, ELECTION, SETUP_MODE, SYNC
 from countroom.operators.ordering import greatest_of, with_preceding
 from countroom.operators.records import record_rows, snapshot_records
-from countroom.operators.validation import setup_fault, without_fault
+from countroom.operators.validation import CHECKED_PARTS, setup_fault, without_fault
 from countroom.scratch import materialize
 from countroom.sources.election_data import ElectionData
 
@@ -81,7 +81,7 @@ def trace_declarations(snapshots: DataFrame) -> DataFrame:
 
 
 def _fit_for_setup(snapshots: DataFrame) -> DataFrame:
-    return without_fault(snapshot_records(snapshots, with_votes=False), setup_fault())
+    return without_fault(snapshot_records(snapshots, CHECKED_PARTS[SETUP_MODE]), setup_fault())
 
 
 def _as_text(records: str) -> Column:

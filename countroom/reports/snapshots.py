@@ -7,12 +7,12 @@ is null. Only a document that is not well-formed XML gives nothing.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countroom.functions.numbers import sums
+from countroom.functions.numbers import sums, whole_number
 from countroom.keys import ELECTION, PRIMARY, SYNC, TCP
 from countroom.operators.records import record_rows, snapshot_records, vote_rows
 from countroom.operators.votes import of_type
 from countroom.sources.election_data import ElectionData
-from countroom.sources.snapshots import children, parse_snapshots
+from countroom.sources.snapshots import children, first_text, parse_snapshots
 from countroom.sources.xml_paths import path_counts
 
 
@@ -23,7 +23,7 @@ def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generation time of every snapshot, as written and as a wall-clock time."""
-    parsed = parse_snapshots(ElectionData(spark, data_dir).feed_snapshots, with_votes=False)
+    parsed = parse_snapshots(ElectionData(spark, data_dir).feed_snapshots, parts=())
     return parsed.select(*SYNC, "generated_text", "updated")
 
 
@@ -49,8 +49,8 @@ def feed_parties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_vote_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary and the TCP count of every candidate at every booth in every snapshot."""
-    rows = vote_rows(snapshot_records(ElectionData(spark, data_dir).feed_snapshots), *SYNC)
-    return rows.select(
+    parsed = snapshot_records(ElectionData(spark, data_dir).feed_snapshots, ["counts"])
+    return vote_rows(parsed, *SYNC).select(
         *SYNC, "doc_pos", "vote_type", "area_id", "booth_id", "candidate_id", "votes"
     )
 
@@ -72,7 +72,7 @@ def feed_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_rows(snapshots: DataFrame, dimension: str) -> DataFrame:
     """One row per record of ``areas``, ``booths``, ``candidates`` or ``parties``."""
-    parsed = snapshot_records(snapshots, with_votes=False)
+    parsed = snapshot_records(snapshots, [dimension])
     return record_rows(parsed, dimension, *SYNC).drop("doc_pos")
 
 
@@ -81,7 +81,7 @@ def outline_snapshots(snapshots: DataFrame) -> DataFrame:
 
     def booth_outline(booth: Column) -> Column:
         counts = children(booth, "boothCandidate")
-        primaries = F.transform(counts, lambda count: F.get(count["primaryVotes"], 0))
+        primaries = F.transform(counts, lambda count: first_text(count, "primaryVotes"))
         return F.struct(booth["_id"].alias("id"), primaries.alias("primary_votes"))
 
     def area_outline(area: Column) -> Column:
@@ -102,6 +102,35 @@ def outline_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def summarize_areas(snapshots: DataFrame, any_depth: bool = False) -> DataFrame:
+    """Each area of each snapshot in document order, with how much it holds.
+
+    This is the quickest way to see whether a feed in an unfamiliar layout is read in full.
+    """
+    parsed = parse_snapshots(snapshots, any_depth=any_depth)
+    party_count = F.zeroifnull(F.array_size("party_nodes")).cast("bigint").alias("party_count")
+    areas = parsed.select(*SYNC, "updated", party_count, F.posexplode_outer("area_nodes"))
+    area = F.col("col")
+    booths = children(area, "booth")
+    counts = F.flatten(F.transform(booths, lambda booth: children(booth, "boothCandidate")))
+
+    def total(tag: str) -> Column:
+        votes = F.transform(counts, lambda count: whole_number(first_text(count, tag)))
+        return F.aggregate(F.array_compact(votes), F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+    return areas.where(F.col("pos").isNotNull()).select(
+        *SYNC,
+        (F.col("pos").cast("bigint") + 1).alias("area_pos"),
+        whole_number(area["_number"]).alias("area_id"),
+        "updated",
+        "party_count",
+        F.size(children(area, "candidate")).cast("bigint").alias("candidate_count"),
+        F.size(booths).cast("bigint").alias("booth_count"),
+        total("primaryVotes").alias("primary_votes"),
+        total("n2cpVotes").alias("tcp_votes"),
+    )
+
+
 def profile_paths(snapshots: DataFrame) -> DataFrame:
     """Count each path's occurrences, documents and elections, per area word."""
     path = ["area_word", "node_path"]

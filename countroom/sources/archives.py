@@ -6,19 +6,22 @@ import lzma
 import struct
 import zipfile
 import zlib
+from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from countroom.sources.blobs import with_blob
+from countroom.sources.blobs import with_blobs
+from countroom.sources.flattening import Piece, flatten
 
 # The name under which an archive holds its snapshot.
 SNAPSHOT_ENTRY = "publicResults.xml"
 
-# A snapshot is parsed from one Java string, which cannot be longer than this.
-MAX_SNAPSHOT_BYTES = 2**30 - 1
+# A larger snapshot is cut between areas into pieces of about this size, to be parsed one by one.
+PIECE_BYTES = 16 * 1024 * 1024
 
 # What `zipfile` and its codecs raise on damaged, encrypted or unsupported input.
 _UNREADABLE = (
@@ -36,6 +39,16 @@ _CHUNK_BYTES = 1024 * 1024
 _ENTRIES = pa.list_(
     pa.struct({"entry_name": pa.string(), "size_bytes": pa.int64(), "sha256": pa.string()})
 )
+_UNPACKED = pa.schema(
+    {
+        "xml_text": pa.binary(),
+        "counts_before": pa.int64(),
+        "is_last": pa.bool_(),
+        "is_cut": pa.bool_(),
+        "zip_fault": pa.string(),
+        "zip_bytes": pa.binary(),
+    }
+)
 
 
 def zip_entries(zip_bytes: Column) -> Column:
@@ -48,13 +61,18 @@ def zip_entries(zip_bytes: Column) -> Column:
     return list_entries(zip_bytes)
 
 
-def unpack_snapshots(archives: DataFrame) -> DataFrame:
+def unpack_snapshots(archives: DataFrame, any_depth: bool = False) -> DataFrame:
     """Append each archive's snapshot as ``xml_text``, or the ``zip_fault`` that prevents it.
 
-    A snapshot that is not UTF-8 has neither, and so counts as malformed XML later on.
+    A snapshot that is not UTF-8 has neither, and so counts as malformed XML later on. With
+    ``any_depth``, its content is brought up to the root from wherever it lies.
+
+    A large snapshot gives several rows, marked ``is_cut``, each with some of its areas and the
+    number of ``counts_before`` them. Only the row that ``is_last`` has the time, the parties, any
+    fault and the archive's bytes.
     """
-    added = pa.schema({"xml_text": pa.binary(), "zip_fault": pa.string()})
-    unpacked = with_blob(archives, "zip_bytes", _extract_snapshot, added)
+    extract = partial(_extract_snapshot, any_depth=any_depth, piece_bytes=PIECE_BYTES)
+    unpacked = with_blobs(archives, ["zip_bytes", "area_word"], extract, _UNPACKED)
     return unpacked.withColumn("xml_text", F.try_validate_utf8(F.col("xml_text").cast("string")))
 
 
@@ -71,27 +89,44 @@ def _describe_entries(data: bytes | None) -> list[tuple[str, int, str]] | None:
     return described
 
 
-def _extract_snapshot(data: bytes | None) -> tuple[bytes | None, str | None]:
-    snapshot = None
+def _extract_snapshot(
+    data: bytes | None, area_word: str, any_depth: bool, piece_bytes: int
+) -> Iterator[tuple]:
+    nothing = Piece(None, 0, True)
+    last, is_cut, fault = nothing, False, "no_snapshot"
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as archive:
             for entry in archive.infolist():
-                if entry.filename != SNAPSHOT_ENTRY or snapshot is not None:
-                    _read_through(archive, entry)
-                elif entry.file_size > MAX_SNAPSHOT_BYTES:
-                    return None, "too_large"
-                else:
-                    snapshot = archive.read(entry)
+                chunks = _expand(archive, entry, min(_CHUNK_BYTES, piece_bytes))
+                if entry.filename == SNAPSHOT_ENTRY and fault:
+                    fault = None
+                    if any_depth or entry.file_size > piece_bytes:
+                        pieces = flatten(chunks, area_word, any_depth, piece_bytes)
+                        while not (last := next(pieces)).is_last:
+                            is_cut = True
+                            yield *last, is_cut, None, None
+                    else:
+                        last = Piece(b"".join(chunks), 0, True)
+                for _ in chunks:
+                    pass  # An archive must be readable to its end, even where nothing is needed.
     except _UNREADABLE:
-        return None, "bad_zip"
-    return snapshot, "no_snapshot" if snapshot is None else None
+        last, fault = nothing, "bad_zip"
+    yield *last, is_cut, fault, data
 
 
 def _read_through(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> tuple[int, str]:
-    """Expand an entry piece by piece, which also checks it, and return its size and hash."""
-    size, digest = 0, hashlib.sha256()
+    digest = hashlib.sha256()
+    for chunk in _expand(archive, entry, _CHUNK_BYTES):
+        digest.update(chunk)
+    return entry.file_size, digest.hexdigest()
+
+
+def _expand(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, chunk_bytes: int) -> Iterator[bytes]:
+    """An entry's content bit by bit, checked in the end against its checksum and stated size."""
+    size = 0
     with archive.open(entry) as stream:
-        while chunk := stream.read(_CHUNK_BYTES):
+        while chunk := stream.read(chunk_bytes):
             size += len(chunk)
-            digest.update(chunk)
-    return size, digest.hexdigest()
+            yield chunk
+    if size != entry.file_size:
+        raise zipfile.BadZipFile(f"{entry.filename} does not have its stated size.")

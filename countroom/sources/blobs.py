@@ -6,7 +6,7 @@ process and hides empty ones. Here each task opens just the paths that its rows
 
 import posixpath
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,31 +23,40 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
-def with_blob(
-    rows: DataFrame, source: str, produce: Callable[..., tuple], added: pa.Schema
+def with_blobs(
+    rows: DataFrame,
+    sources: Sequence[str],
+    produce: Callable[..., Iterator[tuple]],
+    added: pa.Schema,
 ) -> DataFrame:
-    """Append the columns ``added``, which ``produce`` returns for each value of ``source``.
+    """One row for each tuple of the columns ``added`` that ``produce`` yields for ``sources``.
 
     The first of them holds bytes and may be far larger than its source, so output batches are
-    cut by size and not by row count.
+    cut by size and not by row count. They replace any columns of the same names.
     """
+    kept = rows.drop(*added.names).schema
 
     def extended(batch: pa.RecordBatch, produced: list[tuple]) -> pa.RecordBatch:
-        for field, values in zip(added, zip(*produced)):
+        origins, *columns = zip(*produced)
+        batch = batch.select(kept.names).take(list(origins))
+        for field, values in zip(added, columns):
             batch = batch.append_column(field, pa.array(values, field.type))
         return batch
 
     def extend_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             produced, size = [], 0
-            for end, value in enumerate(batch.column(source), start=1):
-                produced.append(produce(value.as_py()))
-                size += len(produced[-1][0] or b"")
-                if size >= BATCH_BYTES or end == batch.num_rows:
-                    yield extended(batch[end - len(produced) : end], produced)
-                    produced, size = [], 0
+            for origin, values in enumerate(zip(*map(batch.column, sources))):
+                for outcome in produce(*(value.as_py() for value in values)):
+                    produced.append((origin, *outcome))
+                    size += len(outcome[0] or b"")
+                    if size >= BATCH_BYTES:
+                        yield extended(batch, produced)
+                        produced, size = [], 0
+            if produced:
+                yield extended(batch, produced)
 
-    return rows.mapInArrow(extend_batches, StructType([*rows.schema, *from_arrow_schema(added)]))
+    return rows.mapInArrow(extend_batches, StructType([*kept, *from_arrow_schema(added)]))
 
 
 def read_files(rows: DataFrame, uri: str, content: str) -> DataFrame:
@@ -57,7 +66,7 @@ def read_files(rows: DataFrame, uri: str, content: str) -> DataFrame:
     """
     # The rows are tiny and their files are not, so Spark must not size these tasks by its input.
     named = rows.repartition(task_count(rows.sparkSession), uri).dropDuplicates([uri])
-    return with_blob(named, uri, _read_file, pa.schema({content: pa.binary()}))
+    return with_blobs(named, [uri], _read_file, pa.schema({content: pa.binary()}))
 
 
 def write_files(rows: DataFrame, uri: str, content: str) -> DataFrame:
@@ -79,13 +88,13 @@ def write_files(rows: DataFrame, uri: str, content: str) -> DataFrame:
     return rows.mapInArrow(write_batches, rows.drop(content).schema)
 
 
-def _read_file(uri: str) -> tuple[bytes | None]:
+def _read_file(uri: str) -> Iterator[tuple[bytes | None]]:
     files, path = locate(uri)
     try:
         with files.open_input_file(path) as stream:
-            return (stream.read(),)
+            yield (stream.read(),)
     except FileNotFoundError:
-        return (None,)
+        yield (None,)
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:

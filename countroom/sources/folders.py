@@ -24,6 +24,10 @@ class Folder:
         found = self._files.globStatus(self._child(pattern)) or []
         return sorted(entry.getPath().toString().removeprefix(f"{self.uri}/") for entry in found)
 
+    def size_of(self, name: str) -> int:
+        """The bytes in all files under a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

@@ -16,6 +16,9 @@ from countroom.sources.blobs import read_files, write_files
 from countroom.sources.folders import Folder
 from countroom.tables import RECEIPTS
 
+# A live loader takes about this much of a backlog of receipts at a time: some 20,000 archives.
+RECEIPT_BYTES = 512 * 1024
+
 
 def land_archives(archives: DataFrame, landing: str) -> None:
     """Save the ``zip_bytes`` of each archive that has no receipt yet as a file, and add one."""
@@ -34,14 +37,20 @@ def read_receipts(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_receipts(spark: SparkSession, landing: str) -> DataFrame:
     """The receipts as a stream, for loading archives as they land."""
-    return spark.readStream.schema(RECEIPTS.schema).parquet(f"{landing}/{RECEIPTS.name}")
+    reader = spark.readStream.schema(RECEIPTS.schema)
+    return reader.option("maxBytesPerTrigger", RECEIPT_BYTES).parquet(f"{landing}/{RECEIPTS.name}")
 
 
 def with_zip_bytes(archives: DataFrame) -> DataFrame:
-    """Open the files that receipts name. Rows that carry their bytes already are left alone."""
+    """Open the files that receipts name, unless the rows carry their bytes already.
+
+    ``is_missing`` marks a file that cannot be found. That may be a fault of the machine and not of
+    the archive, so such an archive should be neither loaded nor rejected.
+    """
     if "zip_bytes" in archives.columns:
-        return archives
-    return read_files(archives, "file_path", "zip_bytes")
+        return archives.withColumn("is_missing", F.lit(False))
+    opened = read_files(archives, "file_path", "zip_bytes")
+    return opened.withColumn("is_missing", F.col("zip_bytes").isNull())
 
 
 def read_downloads(

@@ -1,7 +1,7 @@
 """Parse XML snapshots in the JVM against the declared layout of the feed."""
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Collection
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,18 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from countroom.functions.times import generation_time
 from countroom.keys import AREA_WORDS
+from countroom.sources.flattening import flattened
+from countroom.sources.layout import ATTRIBUTES, CHILDREN, LEAVES, TIME, TOP_LEVEL
+
+# The parts of a snapshot that a reader may ask for, each with the containers that lead to it.
+_AREA_CONTAINERS = tuple(f"{word}s" for word in AREA_WORDS)
+PARTS = {
+    "parties": ("parties",),
+    "areas": _AREA_CONTAINERS,
+    "candidates": (*_AREA_CONTAINERS, "candidates"),
+    "booths": (*_AREA_CONTAINERS, "booths"),
+    "counts": (*_AREA_CONTAINERS, "booths", "boothCandidates"),
+}
 
 _OPTIONS = {
     "ignoreNamespace": "true",
@@ -20,81 +32,75 @@ _OPTIONS = {
 # and before it also a byte order mark, the declaration and a document type.
 _PROLOG = r"(?:[\s\uFEFF]++|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>\[]*+(?:\[.*?\])?\s*>)*+"
 _EPILOG = r"(?:[ \t\r\n]++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _OUTER_TAG_NAMES = rf"(?s)\A({_PROLOG}<[^\s/>]++)(.*</[^\s>]++(?=\s*>{_EPILOG}\z))?"
+_JUNK_AFTER_EMPTY_ROOT = rf"""(?s)\A{_PROLOG}<(?:[^"'/>]++|{_QUOTED})*+/>(?!{_EPILOG}\z)"""
+
+# Each match runs from the end of the last one, inside a tag, to the end of the next unknown name.
+# It steps over values, text and comments as wholes, so nothing in those can pass for a name.
+_KNOWN = "|".join(dict.fromkeys([*LEAVES, *ATTRIBUTES, *chain(*ATTRIBUTES.values()), *CHILDREN]))
+_TO_NEXT_TAG = r">[^<]*+(?:(?=<[!?])(?:<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>)[^<]*+)*+<(?![!?])/?+"
+_UP_TO_UNKNOWN_NAME = (
+    rf"(?s)(?:\A{_PROLOG}<|\G(?!\A))"
+    rf"(?:{_TO_NEXT_TAG}|=\s*+{_QUOTED}|[\s/]++|(?:(?!xmlns:)[^\s=/>:]++:)??(?:{_KNOWN})(?=[\s=/>]))*+"
+    r"""[^\s=/<>"']++"""
+)
+_MARK = ".unknown"
+_CHILD_ELEMENT = rf"(?s)<([^\s/>]+\{_MARK})(?:\s[^>]*+)?>.*?</\1>"
 
 
-def snapshot_schema(with_votes: bool = True, wrappers: Sequence[str] = ()) -> StructType:
-    """The paths that count below a snapshot's root, and again inside each of ``wrappers``.
+def snapshot_schema(parts: Collection[str] = PARTS) -> StructType:
+    """The paths below a snapshot's root that lead to its time and to ``parts``.
 
     Every leaf is text, so that absent, empty and non-numeric values can be told apart. Every
     element is an array, because a scalar field would silently keep the last of a repeat.
     """
-    votes = _element(
-        "boothCandidate", ["ballotOrderNumber"], _text("primaryVotes"), _text("n2cpVotes")
-    )
-    booth_content = [_element("boothCandidates", [], votes)] if with_votes else []
-    booth = _element("booth", ["id", "name", "typeCode"], *booth_content)
-    candidate = _element(
-        "candidate", ["ballotOrderNumber", "ballotName", "party", "gender", "sitting"]
-    )
-    area_attributes = [
-        "number",
-        "name",
-        "enrolment",
-        "percentRollCounted",
-        "declaredPartyCode",
-        "declaredBallotName",
-    ]
-    area_content = [_element("candidates", [], candidate), _element("booths", [], booth)]
-    areas = [_element(word, area_attributes, *area_content) for word in AREA_WORDS]
-    content = [
-        _text("generationDateTime"),
-        _element("parties", [], _element("party", ["code", "name"])),
-        *(_element(f"{area.name}s", [], area) for area in areas),
-    ]
-    nested = content
-    for tag in reversed(wrappers):
-        nested = [*content, _element(tag, [], *nested)]
-    return StructType([*nested, StructField(_OPTIONS["columnNameOfCorruptRecord"], StringType())])
+    skipped = set(chain(*PARTS.values())).difference(*(PARTS[part] for part in parts))
+
+    def fields(tags: Collection[str]) -> list[StructField]:
+        return [StructField(tag, ArrayType(content(tag))) for tag in tags if tag not in skipped]
+
+    def content(tag: str) -> StringType | StructType:
+        own = [StructField(f"_{name}", StringType()) for name in ATTRIBUTES.get(tag, ())]
+        return StringType() if tag in LEAVES else StructType(own + fields(CHILDREN.get(tag, ())))
+
+    return StructType(fields(TOP_LEVEL)).add(_OPTIONS["columnNameOfCorruptRecord"], StringType())
 
 
 def parse_snapshots(
-    documents: DataFrame, with_votes: bool = True, wrappers: Sequence[str] = ()
+    documents: DataFrame, parts: Collection[str] = PARTS, any_depth: bool = False
 ) -> DataFrame:
     """Replace ``xml_text`` by its content, reading areas under each row's ``area_word``.
 
-    Adds ``well_formed``, ``generated_text``, ``updated`` and the nested, still untyped arrays
-    ``party_nodes`` and ``area_nodes``. An array is null if its container is absent. Nothing is
-    salvaged from a malformed document. Leaving out the votes about halves the work.
+    Adds ``well_formed``, ``generated_text`` and ``updated`` and, as far as ``parts`` need them,
+    the nested, still untyped arrays ``party_nodes`` and ``area_nodes``. An array is null if its
+    container is absent. Nothing is salvaged from a malformed document.
 
-    For a feed that nests its content, ``wrappers`` is the path of elements that leads down from
-    the root. The time and each container are taken from the outermost level that has them.
+    The time and the containers are looked for directly below the root or, at the cost of one more
+    pass over the text, at ``any_depth``. Names are matched exactly, but for their namespace.
     """
-    schema = snapshot_schema(with_votes, wrappers)
-    tree = F.from_xml(_tie_root_to_end(F.col("xml_text")), schema, _OPTIONS)
+    xml_text = F.col("xml_text")
+    xml_text = flattened(xml_text, F.col("area_word")) if any_depth else _made_exact(xml_text)
+    tree = F.from_xml(xml_text, snapshot_schema(parts), _OPTIONS)
     parsed = with_computed_once(documents, "tree", tree).drop("xml_text")
 
     well_formed = F.col("tree").isNotNull() & F.col("tree._malformed").isNull()
     root = F.when(well_formed, F.col("tree"))
-    levels = list(accumulate(wrappers, lambda node, tag: F.get(node[tag], 0), initial=root))
-
-    def outermost(tag: str) -> Column:
-        return F.coalesce(*(level[tag] for level in levels))
-
-    generated_text = F.trim(F.get(outermost("generationDateTime"), 0))
-    areas_by_word = (
-        F.when(F.col("area_word") == word, _contents(outermost(f"{word}s"), word))
-        for word in AREA_WORDS
-    )
-    return parsed.withColumns(
-        {
-            "well_formed": well_formed,
-            "generated_text": generated_text,
-            "updated": generation_time(generated_text),
-            "party_nodes": _contents(outermost("parties"), "party"),
-            "area_nodes": F.coalesce(*areas_by_word),
-        }
-    ).drop("tree")
+    generated_text = F.trim(first_text(root, TIME))
+    content = {
+        "well_formed": well_formed,
+        "generated_text": generated_text,
+        "updated": generation_time(generated_text),
+    }
+    if "parties" in parts:
+        content["party_nodes"] = _contents(root["parties"], "party")
+    if set(parts) - {"parties"}:
+        by_word = (
+            F.when(F.col("area_word") == word, _contents(root[f"{word}s"], word))
+            for word in AREA_WORDS
+        )
+        content["area_nodes"] = F.coalesce(*by_word)
+    return parsed.withColumns(content).drop("tree")
 
 
 def children(node: Column, tag: str) -> Column:
@@ -102,6 +108,12 @@ def children(node: Column, tag: str) -> Column:
     return F.coalesce(_contents(node[f"{tag}s"], tag), F.array())
 
 
+def first_text(node: Column, tag: str) -> Column:
+    """The text of a node's first ``tag`` element, without the unknown elements inside it."""
+    text = F.get(node[tag], 0)
+    return F.when(text.contains("<"), F.regexp_replace(text, _CHILD_ELEMENT, "")).otherwise(text)
+
+
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters must not compute again.
 
@@ -111,23 +123,20 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _tie_root_to_end(xml_text: Column) -> Column:
-    """Give the first start tag and the final end tag a suffix, so that they must be a pair.
+def _made_exact(xml_text: Column) -> Column:
+    """The document, marked so that Spark's lenient parser can only read it in the right way.
+
+    Spark may match names without regard to case, and takes ``xmlns:name`` for ``name``. So every
+    name that the layout lacks gets a suffix, which keeps it from matching in any session.
 
-    Spark stops reading where the root closes. Without the suffix it would accept trailing junk,
-    or take the first of two documents that a broken download has run together.
+    Spark also stops reading where the root closes, and would accept trailing junk or the first of
+    two documents that a broken download has run together. So the first start tag and the final
+    end tag get another suffix, which forces them to be a pair.
     """
-    return F.regexp_replace(xml_text, _OUTER_TAG_NAMES, "$1.outer$2.outer")
+    marked = F.regexp_replace(xml_text, _UP_TO_UNKNOWN_NAME, f"$0{_MARK}")
+    tied = F.regexp_replace(marked, _OUTER_TAG_NAMES, "$1.outer$2.outer")
+    return F.when(~xml_text.rlike(_JUNK_AFTER_EMPTY_ROOT), tied)
 
 
 def _contents(containers: Column, tag: str) -> Column:
     return F.flatten(F.array_compact(containers[tag]))
-
-
-def _text(tag: str) -> StructField:
-    return StructField(tag, ArrayType(StringType()))
-
-
-def _element(tag: str, attributes: list[str], *content: StructField) -> StructField:
-    fields = [StructField(f"_{name}", StringType()) for name in attributes]
-    return StructField(tag, ArrayType(StructType([*fields, *content])))

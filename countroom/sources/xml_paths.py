@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from countroom.sources.flattening import strict_parser
+
 _COUNTS = pa.map_(pa.string(), pa.int64())
 
 
@@ -33,13 +35,9 @@ def _count_paths(xml_text: str | None) -> list[tuple[str, int]] | None:
         open_tags.append(tags)
         shapes[tags, tuple(attributes)] += 1
 
-    def refuse_entity(*_) -> None:
-        raise expat.ExpatError("The loader does not accept declared entities either.")
-
-    parser = expat.ParserCreate()
+    parser = strict_parser()
     parser.StartElementHandler = enter
     parser.EndElementHandler = lambda _: open_tags.pop()
-    parser.EntityDeclHandler = refuse_entity
     try:
         parser.Parse(xml_text or "", True)
     except expat.ExpatError:

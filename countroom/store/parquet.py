@@ -10,9 +10,13 @@ leaves nothing that a reader can see. Files are never changed or deleted. Thread
 """
 
 import json
+import math
+import operator
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cache, reduce
+from itertools import pairwise
 from threading import RLock
 from uuid import uuid4
 
@@ -30,8 +34,16 @@ from countroom.threads import side_by_side
 # This many folders of single commits are combined into one, this many of those into one, and so
 # on. A table thus keeps few folders, and a row is rewritten only a logarithmic number of times.
 FOLDERS_PER_TIER = 16
-# Up to this many election ids are pushed into a scan as a list.
-MAX_LISTED_ELECTIONS = 100
+# The elections that a reader asks for are pushed into the scan as at most this many ranges.
+ELECTION_RANGES = 100
+# An upserted table's largest folder is passed through unmerged if the others are at most this
+# share of its size, and have at most this many rows, whose keys are then broadcast.
+PATCH_SHARE = 0.25
+PATCH_ROWS = 1_000_000
+# Compaction aims at files of this size.
+FILE_BYTES = 32 * 1024 * 1024
+
+COMMITS = "_commits"
 
 
 @dataclass(frozen=True)
@@ -89,6 +101,7 @@ class Store:
         self.version = 0
         self.lock = RLock()
         self._folder = Folder(spark, root)
+        self._size_of = cache(self._folder.size_of)
         self.root = self._folder.uri
         self._contents: dict[str, _Files] = {}
         self._registered: set[Table] = set()
@@ -130,7 +143,7 @@ class Store:
 
         ``within`` holds some of the key columns and picks the rows to read before they are merged.
         """
-        files = self._contents.get(table.name) or _Files(table.schema)
+        files = self._files_of(table)
         return self._read_folders(table, list(files.rows), files.replaced, within)
 
     def register(self, *tables: Table) -> None:
@@ -174,6 +187,9 @@ class Store:
             if change.rows is not None:
                 tiers[folder] = max(map(tiers.pop, change.combined_folders), default=-1) + 1
                 rows = change.rows.to(StructType.fromDDL(table.schema))
+                if table.merge:
+                    # Sorted files let a reader skip the pages of elections that it does not need.
+                    rows = rows.sortWithinPartitions(*table.key[:2])
                 writes[name] = self.with_stored_names(rows)
             contents[table.name] = _Files(table.schema, tiers, replaced)
 
@@ -184,9 +200,40 @@ class Store:
         return contents
 
     def compact(self, *tables: Table) -> None:
-        """Rewrite each table as one folder of its current rows."""
+        """Rewrite each table as one folder of its current rows, in the order of its key.
+
+        A table never ends up in more files than it had.
+        """
+
+        def rewritten(table: Table) -> Change:
+            size = sum(self._sizes(table, list(self._files_of(table).rows)))
+            files = max(1, min(math.ceil(size / FILE_BYTES), self.file_count(table)))
+            rows = self.read(table)
+            order = table.key or rows.columns[:3]
+            rows = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+            return Change(table, rows, replaces_all=True)
+
         with self.lock:
-            self.commit(*(Change(table, self.read(table), replaces_all=True) for table in tables))
+            self.commit(*(rewritten(table) for table in tables if self._files_of(table).rows))
+
+    def file_count(self, table: Table) -> int:
+        """How many data files the table now has."""
+        name, folders = self.stored_name(table.name), self._files_of(table).rows
+        return sum(len(self._folder.find(f"{name}/{folder}/*.parquet")) for folder in folders)
+
+    def declare(self, *tables: Table) -> None:
+        """Leave an empty file among each table's folders, so that SQL can always open them."""
+        schemas = {}
+        for table in tables:
+            name = self.stored_name(table.name)
+            schemas |= {name: table.schema, f"{name}.replaced": "election_id bigint"}
+
+        def write(name: str) -> None:
+            nothing = self.spark.range(0).to(StructType.fromDDL(schemas[name]))
+            path = f"{self.root}/{name}/version=0/attempt=declaration"
+            self.with_stored_names(nothing).write.mode("ignore").parquet(path)
+
+        side_by_side(self.spark, write, schemas)
 
     def unused_folders(self) -> list[str]:
         """Folders left by failed jobs and compactions, which can go once nothing reads them."""
@@ -199,12 +246,41 @@ class Store:
         return [
             f"{self.root}/{folder}"
             for folder in self._folder.find("*/version=*/attempt=*")
-            if folder not in used and _version_of(folder) <= self.version
+            if folder not in used and 0 < _version_of(folder) <= self.version
         ]
 
+    def _files_of(self, table: Table) -> _Files:
+        return self._contents.get(table.name) or _Files(table.schema)
+
+    def _sizes(self, table: Table, folders: list[str]) -> list[int]:
+        return [self._size_of(f"{self.stored_name(table.name)}/{folder}") for folder in folders]
+
     def _read_folders(
         self, table: Table, folders: list[str], replaced: list[str], within: DataFrame | None = None
     ) -> DataFrame:
+        if not table.merge or len(folders) <= 1:
+            return self._added_rows(table, folders, replaced, within).drop("version")
+
+        key, names = list(table.key), StructType.fromDDL(table.schema).names
+
+        def merged(rows: DataFrame) -> DataFrame:
+            # A folder has each key once, so merging before the shuffle would only cost a sort.
+            return table.merge(rows.repartition(*key)).select(names)
+
+        sizes = self._sizes(table, folders)
+        if within is None and sum(sizes) <= (1 + PATCH_SHARE) * max(sizes):
+            largest = folders[sizes.index(max(sizes))]
+            patch = self._added_rows(table, [each for each in folders if each != largest], replaced)
+            if patch.count() <= PATCH_ROWS:
+                bulk, keys = self._added_rows(table, [largest], replaced), F.broadcast(patch[key])
+                untouched = bulk.join(keys, key, "anti").select(names)
+                return untouched.union(merged(bulk.join(keys, key, "semi").unionByName(patch)))
+        return merged(self._added_rows(table, folders, replaced, within))
+
+    def _added_rows(
+        self, table: Table, folders: list[str], replaced: list[str], within: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of some folders that are not retired, each with its commit's ``version``."""
         name, schema = self.stored_name(table.name), StructType.fromDDL(table.schema)
         if not folders:
             return self.spark.range(0).to(schema).limit(0)
@@ -216,9 +292,7 @@ class Store:
             rows = rows.where(F.col("version") >= F.zeroifnull("since")).drop("since")
         if within is not None:
             rows = _restricted(rows, within)
-        if table.merge and len(folders) > 1:
-            rows = table.merge(rows)
-        return rows.select(schema.names)
+        return rows.select(*schema.names, "version")
 
     def _scan(self, name: str, folders: list[str], schema: StructType) -> DataFrame:
         stored = [StructField(self.stored_name(each.name), each.dataType) for each in schema]
@@ -256,15 +330,26 @@ def scratch_store(
 
 
 def _restricted(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows with one of ``keys``. If those lie in few elections, the scan skips all others."""
-    elections = keys.select(ELECTION).distinct().head(MAX_LISTED_ELECTIONS + 1)
-    if len(elections) <= MAX_LISTED_ELECTIONS:
-        rows = rows.where(F.col("election_id").isin([row.election_id for row in elections]))
-    return rows.join(keys, keys.columns, "semi")
+    """The rows with one of ``keys``. The scan skips the widest gaps between their elections."""
+    election = F.col("election_id")
+    elections = keys.select(election).distinct()
+    listed = [row.election_id for row in elections.head(ELECTION_RANGES + 1)]
+    wanted = election.isin(listed)
+    if len(listed) > ELECTION_RANGES:
+        # Fine stretches of the ids, a bounded number, are joined up across the narrowest gaps.
+        low, high = elections.agg(F.min(election), F.max(election)).first()
+        stretch = F.shiftright(election, max((high - low).bit_length() - 14, 0))
+        spans = elections.groupBy(stretch).agg(F.min(election), F.max(election))
+        _, starts, ends = zip(*sorted(spans.collect()))
+        by_width = sorted(range(1, len(starts)), key=lambda at: ends[at - 1] - starts[at])
+        cuts = [0, *sorted(by_width[: ELECTION_RANGES - 1]), len(starts)]
+        ranges = [(starts[first], ends[after - 1]) for first, after in pairwise(cuts)]
+        wanted = reduce(operator.or_, (election.between(*each) for each in ranges))
+    return rows.where(wanted).join(keys, keys.columns, "semi")
 
 
 def _commit_file(version: int) -> str:
-    return f"_commits/{version:010d}.json"
+    return f"{COMMITS}/{version:010d}.json"
 
 
 def _version_of(folder: str) -> int:

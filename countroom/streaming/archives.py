@@ -1,7 +1,5 @@
 """Load archives as they land."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,7 +32,7 @@ def start_loader(
     landing: str,
     run_mode: str | None = None,
     every: str | None = None,
-    wrappers: Sequence[str] = (),
+    any_depth: bool = False,
 ) -> StreamingQuery:
     """Run the batch loader on each batch of new receipts, for one run mode or for all.
 
@@ -44,6 +42,6 @@ def start_loader(
         store,
         f"loader_{run_mode or 'all'}",
         stream_receipts(store.spark, landing),
-        lambda receipts: load_archives(store, receipts, run_mode, wrappers),
+        lambda receipts: load_archives(store, receipts, run_mode, any_depth),
         every,
     )

@@ -51,20 +51,18 @@ HELD_FILES = Table(
 )
 
 _BOOTH_PAGE = (
-    "detail_id bigint, in_area string, formal int, informal int, total int, exhaust int, "
-    "orig_name string, description string, address string, suburb string, "
+    "fetched_at timestamp_ntz, detail_id bigint, in_area string, formal int, informal int, "
+    "total int, exhaust int, orig_name string, description string, address string, suburb string, "
     "latitude decimal(15,8), longitude decimal(15,8)"
 )
-_CANDIDATE_PAGE = "detail_id bigint, surname string, givennames string"
+_CANDIDATE_PAGE = "fetched_at timestamp_ntz, detail_id bigint, surname string, givennames string"
 
 BOOTH_DETAILS = Table(
-    "booth_details",
-    f"election_id bigint, area_id bigint, booth_id bigint, fetched_at timestamp_ntz, {_BOOTH_PAGE}",
+    "booth_details", f"election_id bigint, area_id bigint, booth_id bigint, {_BOOTH_PAGE}"
 )
 CANDIDATE_DETAILS = Table(
     "candidate_details",
-    "election_id bigint, area_id bigint, ballot_name string, fetched_at timestamp_ntz, "
-    + _CANDIDATE_PAGE,
+    f"election_id bigint, area_id bigint, ballot_name string, {_CANDIDATE_PAGE}",
 )
 
 # What the loader writes. Columns that come from web pages stay null until those are merged in.
@@ -104,6 +102,9 @@ VOTE_UPDATES = Table(
     "election_id bigint, sync_no bigint, row_pos bigint, area_id bigint, booth_id bigint, "
     "candidate_id bigint, vote_type int, votes int, loaded_at timestamp_ntz",
 )
+# Counts of an archive that was loaded late, for keys that a newer archive had already sent. They
+# never held, so they are kept apart from the history, whose last row for a key is its result.
+OVERTAKEN_UPDATES = Table("overtaken_updates", VOTE_UPDATES.schema)
 RESULTS = Table(
     "results",
     "election_id bigint, area_id bigint, booth_id bigint, candidate_id bigint, vote_type int, "
@@ -112,4 +113,4 @@ RESULTS = Table(
     merge_results,
 )
 QUARANTINE = Table("quarantine", f"{FEED_ARCHIVES.schema}, reason string")
-LOADED = (*DIMENSIONS, VOTE_TYPES, SYNCS, VOTE_UPDATES, RESULTS, QUARANTINE)
+LOADED = (*DIMENSIONS, VOTE_TYPES, SYNCS, VOTE_UPDATES, OVERTAKEN_UPDATES, RESULTS, QUARANTINE)

@@ -30,16 +30,32 @@ def spark(tmp_path_factory):
     return session
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _tables("sf0.1")
 
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"), prefix="test")
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows) -> str:
+        capsys.readouterr()
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain

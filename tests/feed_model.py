@@ -25,6 +25,8 @@ def percentage(text: str | None) -> Decimal | None:
 def files_in(zip_bytes: bytes | None) -> dict[str, bytes] | None:
     try:
         with zipfile.ZipFile(io.BytesIO(zip_bytes)) as packed:
+            if any(len(packed.read(entry)) != entry.file_size for entry in packed.infolist()):
+                return None
             return {name: packed.read(name) for name in packed.namelist() if name[-1] != "/"}
     except (zipfile.BadZipFile, zlib.error):
         return None
@@ -40,6 +42,7 @@ class Snapshot:
             self.root, self.well_formed = ElementTree.Element("nothing"), False
         for element in self.root.iter():
             element.tag = element.tag.split("}")[-1]
+            element.text = "".join(filter(None, [element.text, *(each.tail for each in element)]))
         self.word = word
         self.area_elements = self.root.findall(f"{word}s/{word}")
         time_text = self.root.findtext("generationDateTime")

@@ -132,6 +132,24 @@ VARIANTS = {
     "offset": (at(" 2015-10-04T02:30:00.1234567-03:30 "), None, None),
     "half a hundredth": (changed("25.50", "0025.505"), None, None),
     "highest percentage": (changed("25.50", "999.990"), None, None),
+    "element in another case": (
+        changed(_HUNDRED, f"<PrimaryVotes>99</PrimaryVotes>{_HUNDRED}"),
+        None,
+        None,
+    ),
+    "attribute in another case": (changed('"Postal"', '"Postal" Name="other"'), None, None),
+    "prefix like an attribute": (changed('"Postal"', '"Postal" xmlns:name="urn:x"'), None, None),
+    "element like an attribute": (changed("<booths>", "<_name>x</_name><booths>"), None, None),
+    "element in a count": (changed(">100<", '>1<note a="1"><b/>7</note>2<note/><'), None, None),
+    "markup in a value": (changed('"Postal"', "\"a Name='x'> b=\" \n x = '\"'"), None, None),
+    "markup in text": (changed(">100<", "><![CDATA[<A b='1'>]]><"), None, "bad_number"),
+    "containers in another case": (
+        FIRST.replace("district", "District"),
+        "no_container",
+        "no_container",
+    ),
+    "junk after a bare root": ("<feed/>junk", "bad_xml", "bad_xml"),
+    "document after a bare root": (f'<feed a="/>" />{FIRST}', "bad_xml", "bad_xml"),
     "empty": ("", "bad_xml", "bad_xml"),
     "cut off": (FIRST[:900], "bad_xml", "bad_xml"),
     "root left open": (FIRST.removesuffix("</feed>"), "bad_xml", "bad_xml"),
@@ -196,6 +214,12 @@ _WITH_EXTRAS = zip_of(
     zipfile.ZIP_STORED,
 )
 
+
+def _with_false_size(data: bytes) -> bytes:
+    size_at = data.rindex(b"PK\x01\x02") + 24
+    return data[:size_at] + (2**31).to_bytes(4, "little") + data[size_at + 4 :]
+
+
 # Ways of packing the first snapshot, each with its fault.
 PACKINGS = {
     "extra entries": (_WITH_EXTRAS, None),
@@ -205,6 +229,7 @@ PACKINGS = {
     "cut off": (zipped(FIRST)[:-30], "bad_zip"),
     "damaged snapshot": (zipped(FIRST)[:100] + b"\xff" * 9 + zipped(FIRST)[109:], "bad_zip"),
     "damaged extra": (_WITH_EXTRAS.replace(b"hello", b"jello"), "bad_zip"),
+    "false size": (_with_false_size(zipped(FIRST)), "bad_zip"),
     "no entries": (zip_of({}), "no_snapshot"),
     "in a folder": (zip_of({"old/publicResults.xml": FIRST}), "no_snapshot"),
     "other case": (zip_of({"publicresults.xml": FIRST}), "no_snapshot"),

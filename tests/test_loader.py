@@ -12,16 +12,28 @@ from pyspark.sql import functions as F
 from countroom import tables
 from countroom.functions.parties import PartyColumns
 from countroom.operators.results import RESULT_COLUMNS
+from countroom.operators.votes import current_votes
 from countroom.plans.feed_runs import log_archives, screen_archives
 from countroom.plans.load import load_archives, plan_load, run_feed
 from countroom.plans.rebuild import SKIPPED_SNAPSHOTS, rebuild_elections
 from countroom.reports.history import sync_change_counts
 from countroom.reports.results import booth_summary
+from countroom.sources.archives import unpack_snapshots
 from countroom.sources.landing import land_archives, read_downloads, read_receipts
 from countroom.store.parquet import Store
 from countroom.store.views import publish_views, view_names
 from tests.feed_model import StoreModel
-from tests.feeds import FIRST, PACKINGS, SECOND, archive, booth, count, with_element, zipped
+from tests.feeds import (
+    FIRST,
+    PACKINGS,
+    SECOND,
+    archive,
+    booth,
+    count,
+    odd_archives,
+    with_element,
+    zipped,
+)
 from tests.support import assert_same_rows, rows_of
 
 
@@ -84,14 +96,14 @@ def test_rejected_archives_are_quarantined_once_and_change_nothing(spark, store)
     assert store.read(tables.SYNCS).count() == store.read(tables.AREAS).count() == 1
 
 
-@pytest.mark.parametrize(("wrappers", "booths"), [((), 0), (("event", "contest"), 4)])
-def test_nested_content_loads_only_once_its_wrappers_are_named(spark, store, wrappers, booths):
+@pytest.mark.parametrize(("any_depth", "booths"), [(False, 0), (True, 4)])
+def test_nested_content_loads_only_if_sought_at_any_depth(spark, store, any_depth, booths):
     nested = FIRST.replace("<parties>", "<event><parties>")
     nested = nested.replace("<districts>", "<contest><districts>")
     nested = nested.replace("</districts>", "</districts></contest></event>")
-    load_archives(store, frame(spark, archive(1, "setup", zipped(nested))), wrappers=wrappers)
+    load_archives(store, frame(spark, archive(1, "setup", zipped(nested))), any_depth=any_depth)
     assert store.read(tables.BOOTHS).count() == booths
-    assert rows_of(store.read(tables.QUARANTINE), "reason") == [("no_container",)] * (not wrappers)
+    assert rows_of(store.read(tables.QUARANTINE), "reason") == [("no_container",)] * (not any_depth)
 
 
 def test_logging_again_adds_nothing(spark, store):
@@ -165,14 +177,28 @@ def test_a_download_lands_once_per_mode_and_anew_when_it_changes(spark, tmp_path
     assert receipts_after_landing("results") == 5
 
 
-def test_a_receipt_whose_file_is_gone_is_quarantined(spark, store, tmp_path):
+def test_a_briefly_missing_file_loads_on_the_next_run(spark, store, tmp_path, caplog):
     archives = frame(spark, *(archive(number, "test", zipped(FIRST)) for number in (1, 2)))
     land_archives(archives, str(tmp_path))
     receipts = read_receipts(spark, str(tmp_path))
     lost = receipts.withColumn("file_path", F.replace("file_path", F.lit("2.zip"), F.lit("x.zip")))
     load_archives(store, lost.union(lost))
     assert rows_of(store.read(tables.SYNCS), "archive_id") == [(1,)]
-    assert rows_of(store.read(tables.QUARANTINE), "archive_id", "reason") == [(2, "bad_zip")]
+    assert store.read(tables.QUARANTINE).isEmpty()
+    assert "1 archives could not be found" in caplog.text
+    load_archives(store, receipts)
+    assert rows_of(store.read(tables.SYNCS), "archive_id") == [(1,), (2,)]
+
+
+def test_snapshots_cut_into_pieces_load_as_whole_ones_do(spark, store, tmp_path, monkeypatch):
+    archives = frame(spark, *(each | {"election_id": each["archive_id"]} for each in odd_archives()))
+    load_archives(store, archives)
+    monkeypatch.setattr("countroom.sources.archives.PIECE_BYTES", 64)
+    assert unpack_snapshots(archives).count() > 2 * archives.count()
+    cut = Store(spark, str(tmp_path / "cut"))
+    load_archives(cut, archives)
+    for table in tables.LOADED:
+        assert_same_rows(cut.read(table), store.read(table))
 
 
 def test_a_rebuild_replaces_its_elections_and_reports_what_it_skipped(spark, store):
@@ -211,3 +237,5 @@ def test_any_batching_gives_the_results_of_loading_in_order(spark, tmp_path_fact
     expected = StoreModel().load(batches[False] + batches[True]).result_rows()
     stored = store.read(tables.RESULTS).select(*RESULT_COLUMNS, "last_sent.archive_id")
     assert_same_rows(stored, expected)
+    from_history = current_votes(store.read(tables.VOTE_UPDATES))
+    assert_same_rows(from_history, stored.select(from_history.columns))

@@ -12,16 +12,6 @@ from countroom.sources.election_data import ElectionData
 from tests.support import assert_same_rows
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows) -> str:
-        capsys.readouterr()
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture(scope="module")
 def at_scale(spark):
     """A session that plans as if no table were small enough to broadcast."""
@@ -52,6 +42,24 @@ def test_the_main_report_reads_and_reduces_the_history_once(at_scale, sample_dir
     assert "partial_max_by" in plan and "SortAggregate" not in plan
 
 
+@pytest.mark.parametrize("query", [results.results_as_of, history.count_progress])
+def test_no_raw_history_is_shuffled(at_scale, sample_dir, plan_of, query):
+    stages = plan_of(query(at_scale, sample_dir)).split("Exchange ")
+    scanning = [stage for stage in stages if "vote_updates.parquet" in stage]
+    assert scanning and all("HashAggregate" in stage.splitlines()[1] for stage in scanning)
+
+
+def test_areas_are_dealt_out_before_they_are_paired_with_syncs(at_scale, sample_dir, plan_of):
+    plan = plan_of(history.count_progress(at_scale, sample_dir))
+    last_shuffle = re.search(r"Exchange .*", plan.partition("Generate explode(sync_no")[2])[0]
+    assert "area_id" in last_shuffle and "REPARTITION_BY_NUM" in last_shuffle
+
+
+def test_the_area_list_is_parsed_without_booths_or_candidates(spark, sample_dir, plan_of):
+    plan = plan_of(snapshots.feed_areas(spark, sample_dir))
+    assert "StructField(district" in plan and not re.search(r"StructField\((booth|candidate)", plan)
+
+
 def test_a_filter_on_the_vote_type_reaches_the_scan(at_scale, sample_dir, plan_of):
     assert "EqualTo(vote_type,1)" in plan_of(last_digit_audit(at_scale, sample_dir))
 

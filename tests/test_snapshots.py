@@ -12,7 +12,7 @@ from countroom.reports import snapshots as reports
 from countroom.reports.snapshot_changes import area_declarations, snapshot_dimension_changes
 from countroom.tables import FEED_SNAPSHOTS
 from tests.feed_model import Snapshot, StoreModel
-from tests.feeds import VARIANTS, odd_snapshots
+from tests.feeds import FIRST, VARIANTS, odd_snapshots
 from tests.support import assert_same_rows, read_table, write_table
 
 
@@ -42,6 +42,33 @@ def test_each_variant_has_its_known_fault(spark):
     assert_same_rows(faults, [(name, *known) for name, (_, *known) in VARIANTS.items()])
 
 
+def test_records_depend_neither_on_the_session_nor_on_the_way_of_reading(spark):
+    def records(session, **options):
+        documents = session.createDataFrame(
+            [(name, "district", xml) for name, (xml, _, _) in VARIANTS.items()],
+            "name string, area_word string, xml_text string",
+        )
+        return snapshot_records(documents, **options).drop("area_nodes", "party_nodes").collect()
+
+    exacting, expected = spark.newSession(), records(spark)
+    exacting.conf.set("spark.sql.caseSensitive", "true")
+    assert_same_rows(records(exacting), expected)
+    assert_same_rows(records(spark, any_depth=True), expected)
+
+
+def test_content_is_found_at_any_depth_and_in_several_places(spark):
+    inner = '<x><districts><district number="7"/></districts></x>'
+    buried = (
+        FIRST.replace("<generationDateTime>", "<a>" * 300 + "<generationDateTime>")
+        .replace("</parties>", "</parties>" + "</a>" * 300 + "<b><parties><party/></parties>")
+        .replace("</district>", f"{inner}</district></districts><district/></b><districts>", 1)
+    )
+    documents = spark.createDataFrame([(1, 1, "district", buried)], FEED_SNAPSHOTS.schema)
+    found = reports.summarize_areas(documents, any_depth=True).where("hour(updated) = 19")
+    expected = [(1, 1, 6, 3, 2, 255, 205), (2, 7, 6, 0, 0, 0, 0), (3, 2, 6, 4, 2, 145, 142)]
+    assert_same_rows(found.drop("election_id", "sync_no", "updated"), expected)
+
+
 @pytest.mark.parametrize("dimension", ["areas", "booths", "candidates", "parties"])
 def test_dimension_reports(spark, data_dir, snapshots, dimension):
     expected = [(*key, *row) for key, snapshot in snapshots for row in getattr(snapshot, dimension)]

@@ -1,5 +1,6 @@
 """Commits, compaction, page merges and the shared scratch folder."""
 
+import re
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -13,7 +14,14 @@ from pyspark.sql import functions as F
 from countroom import tables
 from countroom.plans import enrich
 from countroom.plans.upkeep import ensure_tables, upsert_votes
-from countroom.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
+from countroom.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    release,
+    scratch_folder,
+    scratch_scope,
+    settle,
+)
 from countroom.sources.election_data import ElectionData
 from countroom.store import parquet
 from countroom.store.parquet import Change, ConcurrentCommitError, Store
@@ -122,6 +130,68 @@ def test_page_merges_repeat_safely_and_set_strays_aside(
     assert rows_of(store.read(table), "detail_id") == [(7,)]
 
 
+def test_page_merges_give_the_same_tables_in_either_order(spark, tmp_path):
+    hall = {"election_id": 1, "area_id": 1, "booth_id": 1}
+
+    def fetch(year, detail_id):
+        page = hall | {"fetched_at": datetime(year, 1, 1), "detail_id": detail_id, "total": year}
+        stray = page | {"booth_id": year, "detail_id": -detail_id}
+        return spark.createDataFrame([page, stray], tables.BOOTH_DETAILS.schema)
+
+    for step in (1, -1):
+        store = Store(spark, str(tmp_path / str(step)))
+        store.commit(Change(tables.BOOTHS, spark.createDataFrame([hall], tables.BOOTHS.schema)))
+        for pages in [fetch(2020, 9), fetch(2021, 3)][::step]:
+            enrich.merge_booth_details(store, pages)
+        assert rows_of(store.read(tables.BOOTHS), "detail_id", "total") == [(3, 2021)]
+        assert rows_of(store.read(enrich.UNMATCHED_BOOTH_DETAILS), "detail_id") == [(-9,), (-3,)]
+
+
+def test_a_small_upsert_leaves_the_other_rows_unsorted_and_unshuffled(spark, store, plan_of):
+    bulk = spark.range(50_000).select("id", F.sha1(F.col("id").cast("string")))
+    store.commit(Change(NOTES, bulk.toDF("election_id", "note")))
+    store.commit(notes(spark, (7, None), (-1, "new")))
+    rows = store.read(NOTES)
+    untouched = re.search(r"(?s)Union\n.*?\n   \+- ", plan_of(rows))[0]
+    assert "LeftAnti" in untouched and not re.search("Sort|Aggregate| Exchange", untouched)
+    assert rows.count() == 50_001
+    assert rows_of(rows.where("election_id IN (-1, 7)")) == [(-1, "new"), (7, None)]
+
+
+def test_reading_hundreds_of_elections_still_prunes_the_scan(spark, store, plan_of):
+    store.commit(notes(spark, *((number, "note") for number in range(5_000))))
+    wanted = [(number,) for number in (*range(0, 600, 3), *range(4_000, 4_100))]
+    rows = store.read(NOTES, within=spark.createDataFrame(wanted, "election_id bigint"))
+    assert re.search(r"PushedFilters: \[.*Or\(", plan_of(rows))
+    assert rows_of(rows, "election_id") == wanted
+
+
+def test_compaction_keeps_the_rows_and_later_commits_still_apply(spark, store):
+    for number in range(3):
+        store.commit(notes(spark, (1, f"note {number}"), (10 + number, "own")))
+    before = rows_of(store.read(NOTES))
+    for _ in range(2):
+        store.compact(NOTES)
+        assert rows_of(store.read(NOTES)) == before and store.file_count(NOTES) == 1
+    store.commit(notes(spark, (1, "later")))
+    assert rows_of(store.read(NOTES)) == [(1, "later"), *before[1:]]
+
+
+def test_settling_frees_the_steps_and_releasing_frees_only_scratch_tables(spark, sample_dir):
+    def is_there(files):
+        return all(Path(urlparse(uri).path).exists() for uri in files)
+
+    def build():
+        steps.extend((step := materialize(spark.range(3))).inputFiles())
+        return step
+
+    steps, given = [], ElectionData(spark, sample_dir).syncs
+    table = settle(build)
+    assert table.count() == 3 and not is_there(steps)
+    release(table, given)
+    assert not is_there(table.inputFiles()) and is_there(given.inputFiles())
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
