@@ -7,7 +7,7 @@ from countroom.store.database import Database
 from countroom.store.parquet import Store
 from countroom.tables import AREAS, BOOTHS, CANDIDATES, RESULTS, VOTE_TYPES
 
-_SOURCES = (RESULTS, VOTE_TYPES, CANDIDATES, AREAS, BOOTHS)
+SOURCES = (RESULTS, VOTE_TYPES, CANDIDATES, AREAS, BOOTHS)
 
 _DETAIL = """
 SELECT r.`election_id`, r.`{area_id}`, a.`{area_name}`, r.`booth_id`, b.`booth_name`,
@@ -21,15 +21,23 @@ JOIN `{booths}` b ON b.`election_id` = r.`election_id` AND b.`{area_id}` = r.`{a
                  AND b.`booth_id` = r.`booth_id`
 """
 
+# Some databases cannot group or compare text of any length. So names are joined after the totals
+# are taken, and a party code too long to have a column of its own counts as no party.
 _PER_BOOTH = """
-SELECT `election_id`, `{area_id}`, `{area_name}`, `booth_id`, `booth_name`, {sums}
+SELECT s.`election_id`, s.`{area_id}`, a.`{area_name}`, s.`booth_id`, b.`booth_name`, {totals}
 FROM (
-    SELECT `election_id`, `{area_id}`, CAST(`{area_name}` AS {text}) AS `{area_name}`,
-           `booth_id`, CAST(`booth_name` AS {text}) AS `booth_name`, `vote_type`, `votes`,
-           COALESCE(UPPER(CAST(`party` AS {text})), '') AS `party_code`
-    FROM `{detail}`
-) labelled
-GROUP BY `election_id`, `{area_id}`, `{area_name}`, `booth_id`, `booth_name`
+    SELECT `election_id`, `{area_id}`, `booth_id`, {sums}
+    FROM (
+        SELECT `election_id`, `{area_id}`, `booth_id`, `vote_type`, `votes`,
+               CASE WHEN LENGTH(`party`) <= {code_length} THEN UPPER(CAST(`party` AS {text}))
+                    ELSE '' END AS `party_code`
+        FROM `{detail}`
+    ) labelled
+    GROUP BY `election_id`, `{area_id}`, `booth_id`
+) s
+JOIN `{areas}` a ON a.`election_id` = s.`election_id` AND a.`{area_id}` = s.`{area_id}`
+JOIN `{booths}` b ON b.`election_id` = s.`election_id` AND b.`{area_id}` = s.`{area_id}`
+                 AND b.`booth_id` = s.`booth_id`
 """
 
 
@@ -53,8 +61,8 @@ def publish_views(store: Store, parties: PartyColumns = MAIN_PARTIES) -> ReportV
     they show later loads without being published again. Loads that another application made
     appear after `Store.refresh`.
     """
-    store.register(*_SOURCES)
-    for name, query in _definitions(store, parties, "STRING").items():
+    store.register(*SOURCES)
+    for name, query in definitions(store, parties, "STRING").items():
         store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")
     return view_names(store)
 
@@ -63,16 +71,22 @@ def publish_database_views(
     store: Store, database: Database, parties: PartyColumns = MAIN_PARTIES
 ) -> ReportViews:
     """Define both views over the store's published tables, replacing older definitions."""
-    database.replace_views(_definitions(store, parties, database.dialect.groupable_text_type))
+    database.replace_views(definitions(store, parties, database.dialect.short_text_type))
     return view_names(store)
 
 
-def _definitions(store: Store, parties: PartyColumns, text_type: str) -> dict[str, str]:
+def definitions(store: Store, parties: PartyColumns, text_type: str) -> dict[str, str]:
+    """The query of each view, over the store's public table names and the view before it."""
     views = view_names(store)
-    names = {table.name: store.public_name(table) for table in _SOURCES}
+    names = {table.name: store.public_name(table) for table in SOURCES}
     names |= {column: store.stored_name(column) for column in ("area_id", "area_name")}
-    sums = ", ".join(parties.sums())
-    return {
-        views.detail: _DETAIL.format(**names),
-        views.per_booth: _PER_BOOTH.format(**names, detail=views.detail, sums=sums, text=text_type),
-    }
+    sums = parties.sums()
+    per_booth = _PER_BOOTH.format(
+        **names,
+        detail=views.detail,
+        sums=", ".join(sums),
+        totals=", ".join(f"s.{each.split()[-1]}" for each in sums),
+        code_length=max(map(len, (*parties.primary, *parties.tcp))),
+        text=text_type,
+    )
+    return {views.detail: _DETAIL.format(**names), views.per_booth: per_booth}
