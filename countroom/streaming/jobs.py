@@ -1,17 +1,22 @@
 """What the live jobs have in common: their output tables, their start, and replays of history."""
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from countroom.scratch import scratch_folder, scratch_scope
+from countroom.functions.times import seconds_between
+from countroom.operators.timeline import with_phase
+from countroom.scratch import materialize, scratch_folder, scratch_scope
 from countroom.store.parquet import Change, Store
 from countroom.tables import Table
 
 DELIVERIES = 3
+# In a replay, one row in this many misses its delivery and comes with the next.
+LATE_EVERY = 8
+# A backlog is worked off in micro-batches of about this many bytes of files.
+BATCH_BYTES = 1024**3
 
 
 def upsert_table(name: str, schema: str, key: Sequence[str]) -> Table:
@@ -61,15 +66,17 @@ def start_upserts(
 
 
 def deliveries(history: DataFrame, clock: str) -> list[DataFrame]:
-    """Cut a table into `DELIVERIES` equal spans of its time column ``clock``, oldest first."""
-    time = F.col(clock)
-    first, last = history.agg(F.min(time), F.max(time)).first()
-    if first is None:
-        return [history] * DELIVERIES
-    moments = (first + (last - first) * number / DELIVERIES for number in range(1, DELIVERIES))
-    is_before = [time < F.lit(moment.isoformat()).cast("timestamp_ntz") for moment in moments]
-    bounds = pairwise([F.lit(False), *is_before, F.lit(True)])
-    return [history.where(~before_start & before_end) for before_start, before_end in bounds]
+    """Cut each election's rows into `DELIVERIES` equal spans of the time ``clock``, oldest first.
+
+    Every election is thus under way in every delivery. As in a live feed, some rows come late.
+    """
+    identity = [name for name, kind in history.dtypes if kind != "binary"]
+    seconds = seconds_between(F.lit("2000-01-01").cast("timestamp_ntz"), F.col(clock))
+    is_late = F.pmod(F.xxhash64(*identity), F.lit(LATE_EVERY)) == 0
+    delivery = F.least(F.col("phase") + is_late.cast("int"), F.lit(DELIVERIES - 1))
+    rows = with_phase(history, seconds, DELIVERIES, identity).withColumn("phase", delivery)
+    rows = materialize(rows)
+    return [rows.where(F.col("phase") == number).drop("phase") for number in range(DELIVERIES)]
 
 
 def replay(start: Callable[..., StreamingQuery], clock: str, *history: DataFrame) -> None:
@@ -81,7 +88,8 @@ def replay(start: Callable[..., StreamingQuery], clock: str, *history: DataFrame
     spark = history[0].sparkSession
     inboxes = [scratch_folder(spark, "inbox") for _ in history]
     streams = [
-        spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(history, inboxes)
+        spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(inbox)
+        for rows, inbox in zip(history, inboxes)
     ]
     for parts in zip(*(deliveries(rows, clock) for rows in history)):
         for rows, inbox in zip(parts, inboxes):

@@ -5,7 +5,10 @@ from datetime import datetime, timedelta
 import pytest
 
 from countroom import tables
+from countroom.keys import RESULT
+from countroom.sources.election_data import ElectionData
 from countroom.streaming import counts, monitors
+from countroom.streaming.jobs import deliveries
 from tests.support import rows_of
 
 NIGHT = datetime(2020, 10, 31, 18)
@@ -115,3 +118,12 @@ def test_several_polling_jobs_can_share_a_store(store, votes):
             job.stop()
     for table in (counts.LEADERBOARD, counts.DROP_ALERTS, monitors.LOAD_VOLUME):
         assert not store.read(table).isEmpty()
+
+
+def test_a_replay_spreads_keys_over_its_deliveries_and_sends_some_rows_late(spark, sample_dir):
+    history = ElectionData(spark, sample_dir).vote_updates
+    parts = [part.toPandas() for part in deliveries(history, "loaded_at")]
+    assert sum(map(len, parts)) == history.count()
+    first, second, third = (part.groupby(RESULT).sync_no for part in parts)
+    assert first.max().index.isin(third.max().index).mean() > 0.5
+    assert (first.max() - second.min() > 0).any()
