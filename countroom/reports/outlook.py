@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countroom.functions.numbers import ratio, sum_where, sums
-from countroom.keys import AREA, CANDIDATE, ELECTION
+from countroom.functions.text import or_empty
+from countroom.keys import AREA, BOOTH, CANDIDATE, ELECTION
+from countroom.operators.details import booth_pages
 from countroom.operators.labels import with_party
-from countroom.operators.leaders import front_two, is_leader, tcp_totals
+from countroom.operators.leaders import area_leads, is_leader, tcp_totals
 from countroom.operators.votes import ELECTION_NIGHT, totals_by, votes_on_polling_day
 from countroom.sources.election_data import ElectionData
 
@@ -16,7 +18,7 @@ from countroom.sources.election_data import ElectionData
 def seats_in_doubt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas whose lead the votes not yet counted could still overturn, and what that would take."""
     data = ElectionData(spark, data_dir)
-    return find_open_seats(data.results, data.areas)
+    return find_open_seats(data.results, data.areas, data.booths, data.booth_details)
 
 
 def late_count_shift(
@@ -40,18 +42,36 @@ def seat_vote_disproportionality(spark: SparkSession, data_dir: str) -> DataFram
     return measure_disproportionality(data.results, data.candidates)
 
 
-def find_open_seats(results: DataFrame, areas: DataFrame) -> DataFrame:
-    """Leads that are no larger than the part of the roll that the TCP count has not reached.
+def find_open_seats(
+    results: DataFrame, areas: DataFrame, booths: DataFrame, booth_details: DataFrame
+) -> DataFrame:
+    """Leads that are no larger than the part of the roll whose ballots could still count.
+
+    Ballots are settled if they are informal, or belong to a booth with a TCP count, where they
+    went to a finalist or exhausted. A booth is outstanding if it has no TCP count, or fewer votes
+    than its page says. An area without such a booth is not in doubt, however many did not vote.
 
-    ``needed_share`` is how much of that remainder the runner-up needs to draw level. Areas
-    without a leader or a usable enrolment cannot be assessed and are left out.
+    ``needed_share`` is how much of the remainder the runner-up needs to draw level. Areas without
+    a leader or a usable enrolment cannot be assessed and are left out.
     """
-    counted = F.sum("tcp_votes").over(Window.partitionBy(AREA)).alias("tcp_counted")
-    leads = front_two(tcp_totals(results), AREA, counted)
-    uncounted, lead = F.col("enrolment") - F.col("tcp_counted"), F.col("lead_votes")
+    primary, tcp = F.zeroifnull("primary_votes"), F.zeroifnull("tcp_votes")
+    formal, informal = F.greatest(primary, tcp), F.greatest("informal", F.lit(0))
+    progress = (
+        booths.select(BOOTH)
+        .join(totals_by(results, BOOTH), BOOTH, "full")
+        .join(booth_pages(booth_details, "formal", "informal"), BOOTH, "left")
+        .groupBy(AREA)
+        .agg(
+            (sum_where(tcp > 0, formal) + sum_where(primary > 0, informal)).alias("settled"),
+            F.count_if((tcp <= 0) | (F.col("formal") > formal)).alias("outstanding_booths"),
+        )
+    )
+    uncounted, lead = F.col("enrolment") - F.col("settled"), F.col("lead_votes")
     return (
-        leads.join(areas, AREA)
-        .where((uncounted > 0) & (lead <= uncounted))
+        area_leads(results)
+        .join(areas, AREA)
+        .join(progress, AREA)
+        .where((F.col("outstanding_booths") > 0) & (uncounted > 0) & (lead <= uncounted))
         .select(
             *AREA,
             "leader_id",
@@ -59,6 +79,8 @@ def find_open_seats(results: DataFrame, areas: DataFrame) -> DataFrame:
             lead,
             uncounted.alias("uncounted_voters"),
             ratio(uncounted + lead, 2 * uncounted).alias("needed_share"),
+            "outstanding_booths",
+            (or_empty("declared_name") != "").alias("is_declared"),
         )
     )
 
