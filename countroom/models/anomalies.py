@@ -1,9 +1,9 @@
 """Learn from past corrections which newly reported counts look wrong.
 
-A report is a positive count that a sync changed. It turned out wrong if the key's last report
-differs from it materially and is more in line with the rest of the area. That leaves out booths
-that merely count more ballots, recounts for another final pair, and sound counts that a later
-typing error replaced. The model sees nothing that was not known when the report came.
+A report is a count that a sync changed, also to zero or null. Whether it was wrong is judged from
+the later counts of its key alone: a rise was wrong if it was taken back, and a fall if it was made
+good. That leaves out booths that merely count more ballots, and recounts for another final pair.
+The model learns from earlier elections, and sees nothing that was not known when a report came.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from countroom.functions.numbers import sums
 from countroom.functions.parties import MAIN_PARTIES
-from countroom.keys import AREA, BOOTH, CANDIDATE, RESULT, SYNC, TCP
-from countroom.models.fitting import fit_probability, is_held_out, logistic
+from countroom.keys import AREA, BOOTH, CANDIDATE, ELECTION, RESULT, SYNC, TCP
+from countroom.models.fitting import FOLDS, fit_probability, logistic
 from countroom.operators.labels import with_booth_type, with_party
 from countroom.operators.ordering import with_position
+from countroom.operators.skew import salted_join
 from countroom.operators.steps import vote_steps
 from countroom.scratch import materialize
 from countroom.sources.election_data import ElectionData
@@ -33,15 +34,27 @@ def count_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     and is null if no later sync has confirmed or replaced it.
     """
     data = ElectionData(spark, data_dir)
-    return score_reports(data.vote_updates, data.booths, data.candidates)
+    return score_reports(data.vote_updates, data.booths, data.candidates, data.elections)
 
 
-def score_reports(updates: DataFrame, booths: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Fit the chance of a correction on areas that are not ``held_out``, and score all reports."""
+def latest_elections(elections: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each election with votes, and whether it is ``held_out``: in the latest fifth, or undated."""
+    counted = updates.select(ELECTION).distinct().join(elections, ELECTION, "left")
+    counted = materialize(counted.select(*ELECTION, F.unix_date("polling_day").alias("day")))
+    last_taught = counted.agg(F.percentile("day", 1 - 1 / FOLDS)).scalar()
+    is_later = F.coalesce(F.col("day") > last_taught, F.lit(True))
+    return counted.select(*ELECTION, is_later.alias("held_out"))
+
+
+def score_reports(
+    updates: DataFrame, booths: DataFrame, candidates: DataFrame, elections: DataFrame
+) -> DataFrame:
+    """Fit the chance of a correction on elections that are not ``held_out``, and score them all."""
     reports = with_booth_type(with_party(_with_fates(_reports(updates)), candidates), booths)
-    reports = materialize(reports.withColumn("held_out", is_held_out()))
+    reports = materialize(salted_join(reports, latest_elections(elections, updates), ELECTION, BOOTH))
 
-    votes, booth_votes = F.col("votes"), F.col("booth_votes")
+    votes, booth_votes = F.col("count"), F.col("booth_votes")
+    is_fall = votes < F.col("previous_count")
     surprise = F.col("surprise")
     jump = F.abs(surprise - F.col("previous_surprise"))
     mismatch = F.abs(F.log(booth_votes) - F.log("other_type_votes"))
@@ -51,7 +64,12 @@ def score_reports(updates: DataFrame, booths: DataFrame, candidates: DataFrame)
         F.greatest(-surprise, F.lit(0.0)),
         F.sqrt(F.abs(surprise)),
         F.sqrt(jump),
-        F.col("previous_votes").isNull(),
+        F.col("previous_surprise").isNull(),
+        is_fall,
+        is_fall & is_tcp,
+        votes == 0,
+        F.col("votes").isNull(),
+        F.col("votes").isNull() & (booth_votes > 0),
         F.col("is_return"),
         F.sqrt(mismatch),
         mismatch.isNull(),
@@ -76,54 +94,64 @@ def score_reports(updates: DataFrame, booths: DataFrame, candidates: DataFrame)
 def _reports(updates: DataFrame) -> DataFrame:
     """Each report with its booth's totals and its ``surprise``, as of the sync that sent it.
 
-    The surprise is the log odds of the candidate's share here less those elsewhere in the area.
+    ``count`` is the votes with null as 0. The surprise is the log odds of the candidate's share
+    here less those elsewhere in the area, and 0 if there are no votes on either side to compare.
     """
-    votes = F.col("votes")
-    sent = materialize(vote_steps(updates).select(*RESULT, "sync_no", votes).where(votes > 0))
+    votes, previous = F.col("count"), F.col("previous_count")
+    sent = vote_steps(updates).select(
+        *RESULT,
+        "sync_no",
+        "votes",
+        "previous_votes",
+        F.greatest("votes", F.lit(0)).alias("count"),
+        F.greatest("previous_votes", F.lit(0)).alias("previous_count"),
+        (F.col("sends_left") > 1).alias("is_followed"),
+    )
+    sent = materialize(sent.where((votes > 0) | (previous > 0)))
 
     booth_votes = F.sum(votes).over(Window.partitionBy(*BOOTH, "sync_no", "vote_type"))
     both_types = F.sum(votes).over(Window.partitionBy(*BOOTH, "sync_no"))
-    history = Window.partitionBy(RESULT).orderBy("sync_no")
-    # All these windows lie within one booth, so they can share one shuffle.
+    # Both windows lie within one booth, so they can share one shuffle.
     reports = (
         sent.repartition(*BOOTH)
-        .withColumns(
-            {
-                "booth_votes": booth_votes,
-                "other_type_votes": both_types - booth_votes,
-                "previous_votes": F.lag(votes).over(history),
-                "is_followed": F.lead("sync_no").over(history).isNotNull(),
-            }
-        )
-        .where(~votes.eqNullSafe(F.col("previous_votes")))
+        .withColumns({"booth_votes": booth_votes, "other_type_votes": both_types - booth_votes})
+        .where(votes != previous)
     )
 
     in_area = [*CANDIDATE, "vote_type", "sync_no"]
     area_votes = F.sum(votes).over(Window.partitionBy(*AREA, "vote_type", "sync_no"))
     totals = (
         sent.groupBy(in_area)
-        .agg(*sums("votes"))
+        .agg(*sums("count"))
         .select(*in_area, votes.alias("candidate_votes"), area_votes.alias("area_votes"))
     )
     elsewhere = F.col("area_votes") - F.col("booth_votes")
     odds_here = _log_odds(votes, F.col("booth_votes"))
     odds_elsewhere = _log_odds(F.col("candidate_votes") - votes, elsewhere)
-    surprise = F.when(elsewhere > 0, odds_here - odds_elsewhere).otherwise(0.0)
+    surprise = F.when((elsewhere > 0) & (votes > 0), odds_here - odds_elsewhere).otherwise(0.0)
     return reports.join(totals, in_area).withColumn("surprise", surprise)
 
 
 def _with_fates(reports: DataFrame) -> DataFrame:
-    """Compare each report with the key's earlier reports, and with its last for ``corrected``."""
-    votes, surprise = F.col("votes"), F.col("surprise")
+    """Compare each report with the key's earlier reports, and with later ones for ``corrected``."""
+    votes, surprise = F.col("count"), F.col("surprise")
     history = Window.partitionBy(RESULT).orderBy("sync_no")
-    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last_votes, last_surprise = F.last(votes).over(whole), F.last(surprise).over(whole)
-    corrected = (
-        (F.abs(last_votes - votes) >= MATERIAL_VOTES)
-        & (F.abs(F.log(last_votes / votes)) >= MATERIAL_LOG_RATIO)
-        & (F.abs(last_surprise - surprise) >= MATERIAL_LOG_RATIO)
-        & (F.abs(last_surprise) < F.abs(surprise))
+    backwards = Window.partitionBy(RESULT).orderBy(F.desc("sync_no"))
+    afterwards = backwards.rowsBetween(Window.unboundedPreceding, -1)
+
+    def is_undone_by(later: Column) -> Column:
+        return (
+            (F.abs(later - votes) >= MATERIAL_VOTES)
+            & (F.abs(F.log1p(later) - F.log1p(votes)) >= MATERIAL_LOG_RATIO)
+            & ((later < votes) == (F.col("previous_count") < votes))
+        )
+
+    # The last count must agree with the next, or a later mistake would pass for a correction.
+    last, following = (
+        pick(F.when(votes > 0, votes), ignorenulls=True).over(afterwards)
+        for pick in (F.first, F.last)
     )
+    corrected = F.coalesce(is_undone_by(following) & is_undone_by(last), F.lit(False))
     return reports.withColumns(
         {
             "corrected": F.when(F.col("is_followed"), corrected),

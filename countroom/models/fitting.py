@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 FOLDS = 5
 
 _ROBUST_PASSES = 2
+# A logistic fit that has not converged after this many passes raises an error.
+MAX_PASSES = 1000
 
 
 def is_held_out() -> Column:
@@ -47,7 +49,7 @@ def fit_probability(
     """A logistic estimate of the chance that ``label`` is true, or None without training rows."""
     if training.isEmpty():
         return None
-    estimator = LogisticRegression(regParam=1e-3, weightCol="weight", maxIter=30, tol=1e-4)
+    estimator = LogisticRegression(regParam=1e-3, weightCol="weight", maxIter=MAX_PASSES, tol=1e-4)
     return logistic(_fit(estimator, training, features, label, F.lit(1.0)))
 
 
@@ -72,5 +74,7 @@ def _fit(
             weight.alias("weight"),
         )
     )
+    if isinstance(estimator, LogisticRegression) and model.summary.totalIterations >= MAX_PASSES:
+        raise RuntimeError(f"The fit did not converge in {MAX_PASSES} passes.")
     terms = (value * float(slope) for value, slope in zip(inputs, model.coefficients))
     return sum(terms, F.lit(model.intercept))

@@ -20,7 +20,8 @@ _SHARES = list(PARTY_GROUPS.values())
 # Four shares fix the fifth, so the histogram has at most (20 + 1) ** 4 cells.
 _HISTOGRAM_STEPS = 20
 _STARTS = 10
-_MAX_PASSES = 100
+# Every pass lowers the error, so only rounding could keep k-means going for this long.
+_MAX_PASSES = 10_000
 _SETTLED_SHIFT = 0.001
 
 
@@ -57,9 +58,9 @@ def _settle(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
         if unused and distance > 1e-16:
             moved[min(unused)] = profile
         elif np.abs(moved - centres).max() <= _SETTLED_SHIFT:
-            break
+            return centres
         centres = moved
-    return centres
+    raise RuntimeError(f"The clusters did not settle in {_MAX_PASSES} passes.")
 
 
 def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -102,8 +103,8 @@ def _weighted_k_means(
             members = nearest == number
             centres[number] = np.average(points[members], axis=0, weights=weights[members])
         if np.array_equal(before, centres):
-            break
-    return float(weights @ distances(centres).min(axis=1)), centres
+            return float(weights @ distances(centres).min(axis=1)), centres
+    raise RuntimeError(f"The starting centres did not settle in {_MAX_PASSES} passes.")
 
 
 def _mean_profile() -> Column:

@@ -6,13 +6,15 @@ from datetime import date
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from countroom.models import transitions
-from countroom.models.anomalies import count_anomaly_scores, score_reports
+from countroom.models.anomalies import count_anomaly_scores, latest_elections, score_reports
+from countroom.models.distribution import distribute_preferences, preference_distribution
 from countroom.models.final_count import final_count_forecast
-from countroom.models.fitting import is_held_out
+from countroom.models.fitting import fit_probability, is_held_out
 from countroom.models.identities import candidate_identity_resolution, resolve_people
 from countroom.models.preference_flows import fit_preference_flows, preference_flow_fit
 from countroom.models.profiles import booth_profile_clusters, cluster_booths
@@ -20,11 +22,13 @@ from countroom.models.seats import seat_total_forecast
 from countroom.models.tcp_share import predict_tcp_shares, tcp_share_model
 from countroom.models.winners import early_winner_model
 from countroom.operators.leaders import leading_parties
+from countroom.plain_sql import statement
 from countroom.reports.candidates import candidacies
+from countroom.reports.standings import area_margins
 from countroom.sources.election_data import ElectionData
 from countroom.streaming.counts import BOOTH_REPORT
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 AREA = ["election_id", "area_id"]
 GROUPS = ["ALP", "LNP", "GRN", "ONP", "OTH"]
@@ -107,15 +111,65 @@ def test_anomaly_scores_put_later_corrections_first(spark, large_sample_dir):
     assert wrong[most_suspect].sum() >= 0.5 * wrong.sum() > 25
 
 
+def test_reports_are_judged_by_later_counts_and_later_elections_are_held_out(spark, sample_dir):
+    data = ElectionData(spark, sample_dir)
+    counts = [0, 400, 40, 0, 40, None, 40, 90, 90]
+    sent = [(1, sync_no, 0, 1, 1, 1, 1, votes, None) for sync_no, votes in enumerate(counts)]
+    updates = spark.createDataFrame(sent, data.vote_updates.schema)
+    scored = score_reports(updates, data.booths, data.candidates, data.elections)
+    wrong = [True, False, True, False, True, False, False]
+    assert rows_of(scored, "sync_no", "corrected") == list(enumerate(wrong, start=1))
+
+    folds = latest_elections(data.elections, data.vote_updates).join(data.elections, "election_id")
+    days = folds.dropna(subset="polling_day").toPandas().groupby("held_out").polling_day
+    assert days.max()[False] < days.min()[True]
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, monkeypatch):
+    monkeypatch.setattr("countroom.models.fitting.MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="converge"):
+        fit_probability(spark.range(50), [F.col("id")], F.col("id") > 30)
+
+
+def test_distributed_preferences_beat_the_primary_shares(spark, large_sample_dir):
+    rows = preference_distribution(spark, large_sample_dir).toPandas()
+    for _, area in rows.sort_values("candidate_id", ascending=False).groupby(AREA):
+        rounds = pd.DataFrame(area.round_votes.tolist(), index=area.excluded_round)
+        assert rounds[0].tolist() == area.primary_votes.tolist()
+        assert not (rounds.diff(axis=1) < 0).any(axis=None) and rounds.sum().is_monotonic_decreasing
+        assert rounds.idxmin().tolist()[:-1] == list(range(1, len(area) - 1))
+
+    finals = rows[rows.held_out & rows.excluded_round.isna()]
+    finals = finals.assign(final_votes=finals.round_votes.str[-1])
+    pairs = area_margins(spark, large_sample_dir).toPandas()
+    for place in ("leader_id", "runner_up_id"):
+        pairs = pairs.merge(finals.rename(columns={"candidate_id": place}), on=[*AREA, place])
+
+    def error(votes):
+        share = pairs[f"{votes}_x"] / (pairs[f"{votes}_x"] + pairs[f"{votes}_y"])
+        return (share - pairs.leader_share).abs().mean()
+
+    assert len(pairs) >= 100 and error("final_votes") <= 0.7 * error("primary_votes")
+
+
+def test_held_out_tcp_counts_do_not_move_the_distribution(spark, sample_dir):
+    data = ElectionData(spark, sample_dir)
+    blinded = data.results.where(~is_held_out() | (F.col("vote_type") == 1))
+    expected = distribute_preferences(data.results, data.candidates)
+    assert_same_rows(distribute_preferences(blinded, data.candidates), expected)
+
+
 def test_anomaly_scores_find_planted_typing_errors(spark, sample_dir):
     # The errors are made up for the test: an extra zero in some held-out counts, never corrected.
     data = ElectionData(spark, sample_dir)
     chosen = F.pmod(F.hash(*AREA, "booth_id", "candidate_id", "vote_type"), F.lit(50)) == 0
-    planted = is_held_out() & chosen & (F.col("votes") >= 30)
+    later = latest_elections(data.elections, data.vote_updates).where("held_out")
+    is_later = F.col("election_id").isin([row.election_id for row in later.collect()])
+    planted = is_later & chosen & (F.col("votes") >= 30)
     mistyped = F.when(planted, 10 * F.col("votes")).otherwise(F.col("votes"))
     updates = data.vote_updates.withColumn("votes", mistyped)
-    scored = score_reports(updates, data.booths, data.candidates).where("held_out")
-    rows = scored.withColumn("planted", chosen & (F.col("votes") >= 300)).toPandas()
+    scored = score_reports(updates, data.booths, data.candidates, data.elections).where("held_out")
+    rows = scored.withColumn("planted", chosen & (F.zeroifnull("votes") >= 300)).toPandas()
     most_suspect = rows.score >= rows.score.quantile(0.95)
     assert rows.planted.sum() > 20 and most_suspect[rows.planted].mean() >= 0.8
 
@@ -203,6 +257,34 @@ def test_preference_flows_with_exact_absent_tied_and_excessive_groups(spark):
     assert_least_error(fits, summary(spark, rows))
 
 
+def plain_transitions(election, before, now):
+    x, matrix = before / before.sum(axis=1, keepdims=True), np.eye(5) * 0.5 + 0.1
+    for _ in range(20):
+        p = x @ matrix
+        for i, j in np.ndindex(5, 5):
+            matrix[i, j] *= sum(x[b, i] * now[b, j] / p[b, j] for b in range(len(x)) if p[b, j])
+        matrix = np.array([row / (row.sum() or 1) for row in matrix])
+    return [(election, GROUPS[i], GROUPS[j], value) for (i, j), value in np.ndenumerate(matrix)]
+
+
+def test_transitions_on_the_sample_tables_match_the_plain_formula(spark, sample_dir):
+    def by_group(votes):
+        return f"list({votes} ORDER BY list_position({GROUPS}, party_group))"
+
+    places = f"""
+        SELECT election_id, {by_group("previous_votes")} AS earlier, {by_group("votes")} AS later
+        FROM ({statement("matched_places")}) GROUP BY election_id, area_id, place_name
+    """
+    sql = f"SELECT election_id, list(earlier), list(later) FROM ({places}) GROUP BY 1"
+    expected = [
+        cell
+        for election, before, now in run_sql(sample_dir, f"{sql} HAVING count(*) >= 10")[1]
+        for cell in plain_transitions(election, np.array(before), np.array(now))
+    ]
+    assert expected
+    assert_same_rows(transitions.voter_transitions(spark, sample_dir), expected)
+
+
 def test_transitions_match_the_plain_formula_whether_or_not_split(spark, monkeypatch):
     draw = np.random.default_rng(6)
     places = {2: 40, 4: 12, 6: 9}
@@ -213,15 +295,8 @@ def test_transitions_match_the_plain_formula_whether_or_not_split(spark, monkeyp
         for booth in range(size):
             rows += [summary_row(election - 1, booth, before[booth])]
             rows += [summary_row(election, booth, now[booth])]
-        x, matrix = before / before.sum(axis=1, keepdims=True), np.eye(5) * 0.5 + 0.1
-        for _ in range(20):
-            p = x @ matrix
-            for i, j in np.ndindex(5, 5):
-                matrix[i, j] *= sum(x[b, i] * now[b, j] / p[b, j] for b in range(size) if p[b, j])
-            matrix = np.array([row / (row.sum() or 1) for row in matrix])
         if size >= 10:
-            cells = np.ndenumerate(matrix)
-            expected += [(election, GROUPS[i], GROUPS[j], value) for (i, j), value in cells]
+            expected += plain_transitions(election, before, now)
 
     links = [(election, election - 1) for election in places]
     elections = spark.createDataFrame(links, "election_id long, previous_election_id long")
