@@ -21,7 +21,7 @@ _LEAST_WEIGHT = 256
 def open_cells(
     crowds: DataFrame, groups: DataFrame, texts: DataFrame, likeness: Likeness
 ) -> DataFrame:
-    """Rows ``(cell, doc_id)`` for the members of ``crowds`` that ``groups`` may yet have to join."""
+    """Rows ``(cell, doc_id)`` for the members of ``crowds`` that may yet link two ``groups``."""
     members = lookup_join(crowds, groups, "doc_id", "left")
     members = members.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     # The trees show much the same crowd again and again, so regions that share their smallest

@@ -135,7 +135,7 @@ def _proposals(neighbours: DataFrame) -> DataFrame:
 
 
 def _confirmed_links(cells: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links ``(a, b)`` that connect exactly the near copies within each cell, on their full sets."""
+    """Links ``(a, b)`` that connect the near copies within each cell, judged on full sets."""
 
     def confirm(batch: pa.RecordBatch, cell_bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         sets = [likeness.sets(some) for some in pieces(batch["text"])]

@@ -27,6 +27,7 @@ QUERY_EVERY = 20
 
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 _LISTS = "query_id bigint, vec_ids array<bigint>, scores array<double>"
+_TRUTH = "vec_id bigint, leaves array<int>, trial bigint, score double"
 _LEAST_SAMPLE_PER_LEAF = 16
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]  # query ids, row ids and scores
@@ -80,7 +81,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, search: Search = Sea
     index = materialize(rows.withColumn("leaves", leaves_of("embedding")))
     trials = _sample(queries, query_count, search.trial_queries, width)
     budget = _leaf_budget(forest, index, *trials, search)
-    probes = materialize(queries.withColumn("leaves", _probed(shared, forest, index, budget, search)))
+    visited = _probed(shared, forest, index, budget, search)
+    probes = materialize(queries.withColumn("leaves", visited))
     return _merged(_reranked(_tiles(index, probes, search.tile_rows), width, search.k), search.k)
 
 
@@ -127,10 +129,10 @@ def _leaf_budget(
         for batch in filter(len, batches):
             rows = batch["vec_id"].to_numpy(), _vectors(batch["embedding"], trials.shape[1])
             trial, row, score = _shortlist(ids, trials, *rows, search.k)
-            found = batch.select(["vec_id", "leaves"]).take(row)
-            yield found.append_column("trial", pa.array(trial)).append_column("score", pa.array(score))
+            found = {name: batch[name].take(row) for name in ("vec_id", "leaves")}
+            yield pa.record_batch(found | {"trial": trial, "score": score})
 
-    scored = index.mapInArrow(brute_force, "vec_id long, leaves array<int>, trial long, score double")
+    scored = index.mapInArrow(brute_force, _TRUTH)
     rank = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score"), "vec_id"))
     truth = scored.withColumn("rank", rank).where(F.col("rank") <= search.k).toArrow()
     if not truth.num_rows:
@@ -146,7 +148,7 @@ def _probed(
 ) -> Column:
     """A query's first ``budget`` leaves, and more until they are sure to hold k other rows."""
     counted = index.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
-    sizes = np.bincount(counted["leaf"].to_numpy(), counted["count"].to_numpy(), forest.medians.size)
+    sizes = np.bincount(*(each.to_numpy() for each in counted.columns), forest.medians.size)
     _, per_tree, coordinates = forest.directions.shape
 
     def leaves_for(query: np.ndarray) -> Iterator[int]:
@@ -166,9 +168,9 @@ def _probed(
 
 
 def _tiles(index: DataFrame, probes: DataFrame, tile_rows: int) -> DataFrame:
-    """Rows and queries by ``leaf`` and ``tile``, so that all of a leaf's pairs meet exactly once."""
+    """Rows and queries by ``leaf`` and ``tile``, so that each pair of a leaf meets once."""
     is_query, rows, queries = F.col("is_query"), F.col("row_blocks"), F.col("query_blocks")
-    both = index.withColumn("is_query", F.lit(False)).union(probes.withColumn("is_query", F.lit(True)))
+    both = index.withColumn("is_query", F.lit(False)).union(probes.select("*", F.lit(True)))
     placed = both.withColumn("leaf", F.explode("leaves"))
     blocks = placed.groupBy("leaf").agg(
         F.ceil(F.count_if(~is_query) / tile_rows).alias("row_blocks"),
@@ -189,7 +191,8 @@ def _reranked(tiles: DataFrame, width: int, k: int) -> DataFrame:
         is_query, found = batch["is_query"].to_numpy(zero_copy_only=False), []
         for low, high in pairwise(bounds):
             asking, asked = (low + np.flatnonzero(is_query[low:high] == side) for side in (1, 0))
-            query, row, score = _shortlist(ids[asking], vectors[asking], ids[asked], vectors[asked], k)
+            sides = ids[asking], vectors[asking], ids[asked], vectors[asked]
+            query, row, score = _shortlist(*sides, k)
             found.append((ids[asking[query]], ids[asked[row]], score))
         query_id, vec_id, score = _best(found, k)
         runs = run_bounds(query_id)
@@ -204,7 +207,7 @@ def _merged(lists: DataFrame, k: int) -> DataFrame:
 
     def ranked(query_id: np.ndarray, vec_id: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
         rank = (_places(query_id) + 1).astype(np.int32)
-        return pa.record_batch({"query_id": query_id, "rank": rank, "vec_id": vec_id, "score": score})
+        return pa.record_batch(dict(query_id=query_id, rank=rank, vec_id=vec_id, score=score))
 
     def merge_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []

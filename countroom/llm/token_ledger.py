@@ -43,8 +43,8 @@ def count_tokens(docs: DataFrame, tokenizers: Mapping[str, Tokenizer]) -> DataFr
         sizes = np.column_stack([each.token_counts(pieces.dictionary) for each in shared.value])
         return rows_as_lists(per_segment(sizes.take(pieces.indices.to_numpy(), axis=0), bounds))
 
-    counts = F.map_from_arrays(F.lit(list(tokenizers)), over_texts(count_all, "text", "array<long>"))
-    each = F.explode_outer(counts).alias("tokenizer", "n_tokens")
+    names, counts = F.lit(list(tokenizers)), over_texts(count_all, "text", "array<bigint>")
+    each = F.explode_outer(F.map_from_arrays(names, counts)).alias("tokenizer", "n_tokens")
     return docs.select("doc_id", "source", "lang", each)
 
 
@@ -73,11 +73,12 @@ class TokenLedger:
         inserted. Null is a group like any other, a null count is 0, and other columns are ignored.
         A batch may be empty. One that takes away more than a group has raises ``ValueError``.
         """
-        n_tokens, previous = (F.coalesce(name, F.lit(0)) for name in ("n_tokens", "previous_tokens"))
-        changes = [(inserted, 1, n_tokens), (deleted, -1, -n_tokens), (revised, 0, n_tokens - previous)]
+        tokens, previous = F.zeroifnull("n_tokens"), F.zeroifnull("previous_tokens")
+        effects = (inserted, 1, tokens), (deleted, -1, -tokens), (revised, 0, tokens - previous)
+        signed = [_signed(rows, *effect) for rows, *effect in effects if rows is not None]
         delta = None
         while batch_id not in (commit["batch_id"] for commit in self._refresh()):
-            delta = delta or self._write([_signed(*each) for each in changes if each[0] is not None])
+            delta = delta or self._write(signed)
             totals = self._write([self._totals_after(self._commits), self._read(delta)])
             _check(self._read(totals), batch_id)
             entry = json.dumps({"batch_id": batch_id, "delta": delta, "totals": totals})

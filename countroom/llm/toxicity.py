@@ -113,7 +113,7 @@ def fit_toxicity(
         examples = sample.select("example", "toxic").toArrow().sort_by("example")
         is_toxic = examples["toxic"].to_numpy()
         entries = sample.select("example", "toxic", F.inline("found"))
-        chosen = _telling_stems(entries, int(is_toxic.sum()), int((~is_toxic).sum()), prior, training)
+        chosen = _telling_stems(entries, is_toxic, prior, training)
         matrix = entries.join(F.broadcast(chosen), "stem").toArrow()
 
     names, column = np.unique(matrix["stem"].to_numpy(), return_inverse=True)
@@ -184,15 +184,17 @@ def _sample(docs: DataFrame, size: int, toxic: bool) -> DataFrame:
 
 
 def _telling_stems(
-    entries: DataFrame, positives: int, unlabelled: int, prior: float, training: Training
+    entries: DataFrame, is_toxic: np.ndarray, prior: float, training: Training
 ) -> DataFrame:
-    """The stems that toxic texts use most out of proportion to the unlabelled ones."""
+    """The stems that toxic texts use most out of proportion, and more than all other texts do."""
     toxic, density = F.col("toxic"), F.col("density")
-    in_toxic = F.sum(F.when(toxic, density)) / max(positives, 1)
-    in_all = (F.sum(F.when(~toxic, density).otherwise(0)) + 1) / max(unlabelled, 1)
+    unlabelled, positives = np.bincount(is_toxic, minlength=2).clip(min=1).tolist()
+    in_toxic = F.sum(F.when(toxic, density)) / positives
+    in_all = (F.sum(F.when(~toxic, density).otherwise(0)) + 1) / unlabelled
     return (
         entries.groupBy("stem")
-        .agg(F.count_if(toxic).alias("support"), in_toxic.alias("use"), (in_toxic / in_all).alias("lift"))
+        .agg(F.count_if(toxic), in_toxic, in_toxic / in_all)
+        .toDF("stem", "support", "use", "lift")
         .where((F.col("support") >= training.min_support) & (prior * F.col("lift") > 0.5))
         .sort(F.desc(F.col("use") * F.log("lift")), "stem")
         .limit(training.features)

@@ -76,7 +76,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     Records of other types, or with a null ``record_id``, are left out.
     """
     kind, whole = F.col("record_type"), F.struct("*")
-    records = materialize(records.where(kind.isin(*OUTCOMES, *COMPANIONS)).dropna(subset="record_id"))
+    takes_part = kind.isin(*OUTCOMES, *COMPANIONS) & F.col("record_id").isNotNull()
+    records = materialize(records.where(takes_part))
     outcomes = records.where(kind.isin(*OUTCOMES)).select(
         F.col("record_id").alias("capture_id"), whole.alias("response")
     )
@@ -104,7 +105,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     referring = captures.withColumn("target", F.coalesce("response.refers_to", "capture_id"))
     wanted = captures.select(F.col("response.refers_to").alias("capture_id")).dropna().distinct()
     originals = lookup_join(captures, wanted, "capture_id", "semi").dropDuplicates(["capture_id"])
-    originals = originals.select(F.col("capture_id").alias("target"), F.struct("*").alias("original"))
+    originals = originals.select("capture_id", F.struct("*")).toDF("target", "original")
     entries = F.length(F.to_json("original")) / 32
     resolved = lookup_join(referring, originals, "target", "left", entries, spread_by="capture_id")
     is_revisit = F.col("response.refers_to").isNotNull()
@@ -134,7 +135,8 @@ def _placements(records: DataFrame, outcomes: DataFrame) -> DataFrame:
     placed = [reached.limit(0)]
     while not (steps := materialize(steps.join(reached, "record_id", "anti"))).isEmpty():
         offers = steps.join(reached.toDF("via", "capture_id"), "via")
-        reached = materialize(offers.groupBy("record_id").agg(F.min("capture_id").alias("capture_id")))
+        chosen = offers.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
+        reached = materialize(chosen)
         if reached.isEmpty():
             break
         placed.append(reached)
@@ -164,20 +166,19 @@ def _transaction(date: str) -> list[Column]:
         "WARC-Refers-To": F.col("refers_to"),
         "WARC-Refers-To-Target-URI": F.when(revisits, F.col("stored.url")),
     }
+    asking = head("request", _record_id("request"), "application/http; msgtype=request")
+    describing = head("metadata", _record_id("metadata"), "application/warc-fields")
     return [
-        record(head("request", _record_id("request"), "application/http; msgtype=request") | tie, request),
+        record(asking | tie, request),
         record(outcome, F.concat(reply.cast("binary"), body)),
-        record(
-            head("metadata", _record_id("metadata"), "application/warc-fields") | tie,
-            F.concat_ws("", F.lit("page-id: "), "page_id", F.lit(CRLF)),
-        ),
+        record(describing | tie, F.concat_ws("", F.lit("page-id: "), "page_id", F.lit(CRLF))),
     ]
 
 
 def _record_id(role: str, page_id: str = "page_id", url: str = "url") -> Column:
     """A name-based UUID, so that a revisit can name its response without a lookup."""
     name = F.sha1(F.concat_ws(" ", F.lit(role), page_id, url, "digest"))
-    parts = (name.substr(start, size) for start, size in ((1, 8), (9, 4), (14, 3), (18, 3), (21, 12)))
+    parts = (name.substr(*each) for each in ((1, 8), (9, 4), (14, 3), (18, 3), (21, 12)))
     return F.format_string("<urn:uuid:%s-%s-5%s-8%s-%s>", *parts)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from countroom.llm.corpus import SCHEMAS
 
 # Names that the operators use for columns of their own.
-CLASHING = ["spans", "overlap", "score", "label", "size", "cell", "salt", "row_key", "new_text", "a.b"]
+CLASHING = "spans overlap score label size cell salt row_key new_text a.b".split()
 
 ODD_TEXTS = [None, "", " \t\n", "?!", "x", "\x00é\U0001f600　中", "long words go on " * 40_000]
 

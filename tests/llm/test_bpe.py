@@ -20,8 +20,9 @@ from tests.support import assert_same_rows
 
 
 def merging_encoder(tokenizer):
-    ranks = tokenizer.ranks
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")

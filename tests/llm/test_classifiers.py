@@ -21,13 +21,15 @@ from tests.support import rows_of
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "threshold"), [(toxicity_scores, "toxic", 0.5), (quality_scores, "quality", 0.3)]
+    ("query", "label", "threshold"),
+    [(toxicity_scores, "toxic", 0.5), (quality_scores, "quality", 0.3)],
 )
 def test_both_classes_are_recognised_in_held_out_documents(
     spark, large_sample_dir, empty_dir, query, label, threshold
 ):
     scores = query(spark, large_sample_dir).toPandas()
-    assert scores.score.between(0, 1).all() and (scores.predicted == (scores.score >= threshold)).all()
+    assert scores.score.between(0, 1).all()
+    assert (scores.predicted == (scores.score >= threshold)).all()
     rows = scores[scores.held_out].merge(read_table(spark, large_sample_dir, "labels").toPandas())
     is_right = rows.predicted == rows[label]
     assert is_right.mean() >= 0.98 and is_right.groupby(rows[label]).mean().min() >= 0.9
@@ -36,7 +38,7 @@ def test_both_classes_are_recognised_in_held_out_documents(
 
 def test_labels_of_the_held_out_fold_are_never_learned(spark):
     unseen = [zlib.crc32(str(number).encode()) % 5 == 0 for number in range(30)]
-    rows = [(number, label) for number in [*range(30), None] for label in (None, 0, number and 1, 7)]
+    rows = [(each, label) for each in [*range(30), None] for label in (None, 0, each and 1, 7)]
     labels = spark.createDataFrame(rows, "doc_id long, toxic int")
     assert by_id(documents(spark, [""] * 30), held_out()) == unseen
     expected = [(number, min(number, 1)) for number in range(30) if not unseen[number]]

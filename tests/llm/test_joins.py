@@ -11,7 +11,7 @@ from tests.support import assert_same_rows
 def test_a_lookup_too_large_to_broadcast(spark, monkeypatch, how, spread_by):
     keys = [1] * 40 + [2, 3, None] * 9
     rows = with_clashes(spark.createDataFrame(list(enumerate(keys)), "id long, key long"))
-    lookup = spark.createDataFrame([(1, "hot"), (2, "warm"), (4, "unused")], "key long, note string")
+    lookup = spark.createDataFrame([(1, "hot"), (2, "warm"), (4, "idle")], "key long, note string")
     expected = joins.lookup_join(rows, lookup, "key", how)
     monkeypatch.setattr(joins, "BROADCAST_ENTRIES", 2)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)

@@ -28,13 +28,15 @@ def test_filters_miss_no_member_and_know_how_often_they_err():
     strangers = shares(draw.integers(-(2**63), 2**63, 200_000))
     assert strangers == pytest.approx(filters.false_positive_rates, abs=0.002)
     assert strangers[-1] > 0.02
-    assert filters.identify(pa.array([prose(1, 9_000, "".join(map(chr, range(0x4E00, 0x9000))))]))[0]["score"].as_py() < 0.005
+    unknown_script = prose(1, 9_000, "".join(map(chr, range(0x4E00, 0x9000))))
+    assert filters.identify(pa.array([unknown_script]))[0]["score"].as_py() < 0.005
 
 
 def test_quoted_text_ties_and_odd_texts(spark):
     latin, greek = (prose(1, 300, letters) for letters in ("abcde", "αβγδε"))
     examples = [(f"{latin} αβγ", "la"), (greek, "el"), (greek, "grc"), (None, "xx"), ("fgh", None)]
-    filters = fit_filters(with_clashes(spark.createDataFrame(examples * 2, "text string, lang string")))
+    examples = spark.createDataFrame(examples * 2, "text string, lang string")
+    filters = fit_filters(with_clashes(examples))
     assert filters.languages == ["el", "grc", "la"]
 
     texts = [latin.upper(), "ΑΒΓ", f"{latin} {greek * 500}", "— 42 —", *ODD_TEXTS]

@@ -50,8 +50,8 @@ def test_crowds_chains_and_odd_texts_match_brute_force(spark, monkeypatch):
     boilerplate = [f"{prose(3, 30)} {prose(seed, 8)}" for seed in range(100, 200)]
     words = prose(4, 45).split()
     on_the_threshold = [" ".join(words[:34]), " ".join(words[:44]), " ".join(words[11:])]
-    texts = [*ODD_TEXTS * 2, *cloud, *chain, *boilerplate, *on_the_threshold, *["A b", "a\nB"] * 150]
-    texts += ["é b", "É b", "a b c"]
+    texts = [*ODD_TEXTS * 2, *cloud, *chain, *boilerplate, *on_the_threshold]
+    texts += [*["A b", "a\nB"] * 150, "é b", "É b", "a b c"]
     draw.shuffle(texts)
     assert_same_rows(find_near_duplicates(documents(spark, texts)), brute_force(texts))
 

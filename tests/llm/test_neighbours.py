@@ -36,7 +36,8 @@ def assert_recall(found, vectors, query_ids, k):
 
 def test_recall_with_deep_trees_unequal_lengths_and_a_common_vector(spark):
     draw = np.random.default_rng(1)
-    points = draw.normal(size=(30, 16))[draw.integers(30, size=3_000)] + draw.normal(size=(3_000, 16))
+    points = draw.normal(size=(30, 16))[draw.integers(30, size=3_000)]
+    points += draw.normal(size=points.shape)
     points *= draw.uniform(0.5, 2, (3_000, 1))
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
@@ -58,8 +59,8 @@ def test_the_queue_gives_every_leaf_once_and_a_points_own_first():
 def test_few_rows_all_come_back_and_unusable_ones_take_no_part(spark):
     vectors = {4: [1.0, 0.0], -2: [1.0, 5.0], 7: [1.0, 0.0], 9: [-3.0, 1.0]}
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
-    rows = [*vectors.items(), *enumerate(odd, 20), (None, [1.0, 1.0]), (4, [1.0, 0.0]), (9, [-4.0, 0.0])]
-    rows = table(spark, rows)
+    rows = [*vectors.items(), *enumerate(odd, 20), (None, [1.0, 1.0])]
+    rows = table(spark, [*rows, (4, [1.0, 0.0]), (9, [-4.0, 0.0])])
     assert_same_rows(nearest_neighbours(rows, rows), brute_force(vectors, vectors, 20))
     alone = rows.where("vec_id = 7")
     assert nearest_neighbours(alone, alone).collect() == []

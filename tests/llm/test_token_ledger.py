@@ -30,8 +30,8 @@ def test_inserts_revisions_and_deletes_each_apply_once(spark, ledger, tmp_path):
     first = counts(spark, ("web", 10, 0), ("web", 10, 0), ("books", 7, 0), (None, None, 0))
     assert ledger.commit("first", inserted=first)
     assert ledger.commit("nothing") and ledger.commit("no rows", inserted=counts(spark))
-    revised, deleted = counts(spark, ("web", 4, 10), (None, 3, None)), counts(spark, ("books", 7, 0))
-    assert ledger.commit("second", deleted=deleted, revised=revised)
+    revised = counts(spark, ("web", 4, 10), (None, 3, None))
+    assert ledger.commit("second", deleted=counts(spark, ("books", 7, 0)), revised=revised)
 
     reopened = TokenLedger(spark, str(tmp_path))
     assert not reopened.commit("first", inserted=first)

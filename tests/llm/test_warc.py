@@ -84,7 +84,8 @@ def test_damage_is_reported_after_the_records_before_it(spark, tmp_path):
     sound, second = hand_made("response", "a"), hand_made("response", "b", block=b"x" * 99)
     cut_member = gzip.compress(sound) + gzip.compress(second)[:40]
     records = records_in(spark, tmp_path, sound + second[:-20], sound + b"junk", cut_member, b"")
-    assert rows_of(records, "record_no", "record_type") == [(0, "response")] * 3 + [(1, DAMAGED)] * 3
+    each_file = [(0, "response"), (1, DAMAGED)]
+    assert rows_of(records, "record_no", "record_type") == sorted(each_file * 3)
 
 
 def test_the_query_matches_its_sql(spark, sample_dir, empty_dir, tmp_path):
