@@ -5,12 +5,13 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, takewhile
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from countroom.operators.skew import task_count
 from countroom.sources.blobs import BATCH_BYTES, locate
@@ -19,16 +20,24 @@ FILE_BYTES = 1024**3
 DAMAGED = "damaged"
 CRLF = "\r\n"
 
-_COMPRESSION_LEVEL = 3
-_CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)")
-_HOLDS_HTTP = re.compile(rb"(?im)^content-type:[ \t]*application/http")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+
+# The header fields that are read, in lower case, by the columns that they fill.
+_FIELDS = {
+    "record_type": b"warc-type",
+    "record_id": b"warc-record-id",
+    "refers_to": b"warc-refers-to",
+    "target_uri": b"warc-target-uri",
+    "date": b"warc-date",
+}
 _RAW = pa.schema(
     {
         "path": pa.string(),
         "record_no": pa.int64(),
-        "header": pa.binary(),
-        "http_head": pa.binary(),
+        **dict.fromkeys(_FIELDS, pa.string()),
+        "concurrent_to": pa.list_(pa.string()),
+        "http_head": pa.string(),
+        "fields": pa.string(),
         "payload": pa.binary(),
     }
 )
@@ -52,7 +61,7 @@ def write_records(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
 
     def write_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = (value.as_buffer() for batch in batches for value in batch["record"])
-        members = (gzip.compress(value, _COMPRESSION_LEVEL, mtime=0) for value in values)
+        members = (gzip.compress(value, zlib.Z_BEST_SPEED, mtime=0) for value in values)
         for first in members:
             uri, size, count = f"{folder}/{uuid4().hex}.warc.gz", 0, 0
             files, path = locate(uri)
@@ -77,78 +86,70 @@ def read_records(files: DataFrame) -> DataFrame:
     corrupt, the records before that point are followed by one row of the type `DAMAGED`.
     """
     paths = files.select("path").dropna().distinct().repartition(task_count(files.sparkSession))
-    raw = paths.mapInArrow(
-        _split_archives, "path string, record_no long, header binary, http_head binary, payload binary"
-    )
-
-    def as_text(name: str) -> Column:
-        return F.make_valid_utf8(F.col(name).cast("string"))
-
-    def every(name: str) -> Column:
-        return F.regexp_extract_all("header", F.lit(rf"(?i)\n{name}:[ \t]*+([^\r\n]*[^\s])"), 1)
-
-    def first(name: str) -> Column:
-        return F.get(every(name), 0)
-
-    place = F.concat_ws("#", "path", "record_no")
-    holds_fields = F.lower(first("Content-Type")).startswith("application/warc-fields")
-    return raw.withColumn("header", F.regexp_replace(as_text("header"), r"\r?\n[ \t]+", " ")).select(
-        "path",
-        "record_no",
-        F.when(F.isnull("header"), DAMAGED).otherwise(first("WARC-Type")).alias("record_type"),
-        F.coalesce(first("WARC-Record-ID"), place).alias("record_id"),
-        every("WARC-Concurrent-To").alias("concurrent_to"),
-        first("WARC-Refers-To").alias("refers_to"),
-        first("WARC-Target-URI").alias("target_uri"),
-        first("WARC-Date").try_cast("timestamp").alias("date"),
-        as_text("http_head").alias("http_head"),
-        F.when(holds_fields, as_text("payload")).alias("fields"),
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("payload_digest"),
-        "payload",
+    return paths.mapInArrow(_split_archives, from_arrow_schema(_RAW)).withColumns(
+        {
+            "record_id": F.coalesce("record_id", F.concat_ws("#", "path", "record_no")),
+            "date": F.col("date").try_cast("timestamp"),
+            "payload_bytes": F.octet_length("payload").cast("long"),
+            "payload_digest": F.sha1("payload"),
+        }
     )
 
 
 def _split_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-        for number, parts in enumerate(_records_of(uri)):
-            rows.append((uri, number, *parts))
-            size += sum(map(len, filter(None, parts)))
+        for number, row in enumerate(_records_of(uri)):
+            rows.append(row | {"path": uri, "record_no": number})
+            size += sum(map(len, row.values()))
             if size >= BATCH_BYTES:
-                yield pa.record_batch(list(zip(*rows)), _RAW)
+                yield pa.RecordBatch.from_pylist(rows, _RAW)
                 rows, size = [], 0
-    if rows:
-        yield pa.record_batch(list(zip(*rows)), _RAW)
+    yield pa.RecordBatch.from_pylist(rows, _RAW)
 
 
-def _records_of(uri: str) -> Iterator[tuple[bytes | None, bytes | None, bytes | None]]:
+def _records_of(uri: str) -> Iterator[dict]:
     files, path = locate(uri)
     with io.BufferedReader(files.open_input_file(path), 1 << 20) as stored:
         stream = gzip.GzipFile(fileobj=stored) if stored.peek(2)[:2] == b"\x1f\x8b" else stored
         try:
             while header := _next_header(stream):
-                length = _CONTENT_LENGTH.search(header)
-                if not (header.startswith(b"WARC/") and length):
+                length, *_ = header.get(b"content-length", [b""])
+                if not length.isdigit():
                     raise EOFError
-                block = _exactly(stream, int(length[1]))
-                if _HOLDS_HTTP.search(header):
-                    head, payload, *_ = *_BLANK_LINE.split(block, maxsplit=1), b""
-                    yield header, head, payload
-                else:
-                    yield header, None, block
+                yield _row(header, _exactly(stream, int(length)))
         except (EOFError, gzip.BadGzipFile, zlib.error):
-            yield None, None, None
-
-
-def _next_header(stream: io.BufferedIOBase) -> bytes:
-    lines = []
-    while line := stream.readline():
-        if line.strip():
-            lines.append(line)
-        elif lines:
-            break
-    return b"".join(lines)
+            yield {"record_type": DAMAGED}
+
+
+def _next_header(stream: io.BufferedIOBase) -> dict[bytes, list[bytes]]:
+    """The values of each field by its name in lower case; nothing at the end of the file."""
+    lines = iter(stream.readline, b"")
+    version = next(filter(bytes.strip, lines), None)
+    if version is None:
+        return {}
+    if not version.startswith(b"WARC/"):
+        raise EOFError
+    header = {b"version": (values := [version])}
+    for line in takewhile(bytes.strip, lines):
+        if line[0] in b" \t":
+            values[-1] = (values[-1] + line).strip()
+        else:
+            name, _, value = line.partition(b":")
+            (values := header.setdefault(name.lower(), [])).append(value.strip())
+    return header
+
+
+def _row(header: dict[bytes, list[bytes]], block: bytes) -> dict:
+    texts = {column: header[name][0] for column, name in _FIELDS.items() if name in header}
+    content_type = header.get(b"content-type", [b""])[0].lower()
+    if content_type.startswith(b"application/http"):
+        texts["http_head"], block, *_ = *_BLANK_LINE.split(block, maxsplit=1), b""
+    elif content_type.startswith(b"application/warc-fields"):
+        texts["fields"] = block
+    ties = [each.decode(errors="replace") for each in header.get(b"warc-concurrent-to", [])]
+    row = {column: text.decode(errors="replace") for column, text in texts.items()}
+    return row | {"concurrent_to": ties, "payload": block}
 
 
 def _exactly(stream: io.BufferedIOBase, size: int) -> bytes:
