@@ -7,15 +7,20 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from countroom import tables
 from countroom.catalog import all_queries
 from countroom.keys import AREA_WORDS, RESULTS_MODE, SETUP_MODE
+from countroom.plans.corrections import WITHDRAWN_SYNCS, retry_archives, withdraw_syncs
 from countroom.plans.load import DEFAULT_PREFIX, run_feed
 from countroom.plans.publish import publish_store
+from countroom.plans.site_export import area_documents, export_documents
 from countroom.session import build_session
-from countroom.sources.landing import land_archives, read_downloads
+from countroom.sources.election_data import ElectionData
+from countroom.sources.landing import land_archives, read_downloads, read_receipts
 from countroom.store.database import Database
+from countroom.store.lasting_views import publish_election_views, publish_lasting_views
 from countroom.store.parquet import Store
 from countroom.store.views import publish_database_views, publish_views
 from countroom.streaming.archives import start_loader
@@ -59,6 +64,23 @@ def _watch(options: argparse.Namespace) -> None:
     job.awaitTermination()
 
 
+def _retry(options: argparse.Namespace) -> None:
+    """Judge rejected or ignored archives again under another mode or area word."""
+    store = _existing_store(options.store)
+    given = {"run_mode": options.mode, "area_word": options.area_word}
+    settings = {name: F.lit(value) for name, value in given.items() if value}
+    receipts = read_receipts(store.spark, options.landing).withColumns(settings)
+    chosen = receipts.where(F.col("archive_id").isin(options.archives))
+    retry_archives(store, chosen, options.any_depth)
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    """Take syncs of one election out of a store, and restore the counts that they overwrote."""
+    store = _existing_store(options.store)
+    syncs = [(options.election, sync_no, options.reason) for sync_no in options.syncs]
+    withdraw_syncs(store, store.spark.createDataFrame(syncs, WITHDRAWN_SYNCS.schema))
+
+
 def _list(_: argparse.Namespace) -> None:
     """Name the queries and say what each returns."""
     for name, query in sorted(all_queries().items()):
@@ -89,6 +111,24 @@ def _publish(options: argparse.Namespace) -> None:
         publish_database_views(store, database)
 
 
+def _views(options: argparse.Namespace) -> None:
+    """Define a store's two reports as lasting views in Spark's catalog."""
+    store = _existing_store(options.store, options.prefix)
+    print(*publish_lasting_views(store), sep="\n")
+    if options.elections:
+        elections = ElectionData(store.spark, options.store).elections
+        for views in publish_election_views(store, elections, options.elections).values():
+            print(*views, sep="\n")
+
+
+def _export(options: argparse.Namespace) -> None:
+    """Write each area's results as a JSON document."""
+    data = ElectionData(_existing_store(options.store).spark, options.store)
+    # Stored booths hold whatever their web pages have added, so they serve as the pages too.
+    documents = area_documents(data.results, data.areas, data.booths, data.candidates, data.booths)
+    export_documents(documents, options.site)
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite a store's tables into few files, and list the folders it no longer needs."""
     store = _existing_store(options.store)
@@ -134,10 +174,21 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument(
             "--area-word", choices=AREA_WORDS, help="load only such feeds, and name areas so"
         )
+
+    retry = add("retry", _retry, "landing", "store")
+    retry.add_argument("--archives", type=int, nargs="+", required=True)
+    retry.add_argument("--mode", choices=_MODES)
+    retry.add_argument("--area-word", choices=AREA_WORDS)
+    for loader in (load, watch, retry):
         loader.add_argument(
             "--any-depth", action="store_true", help="look for the content at any depth"
         )
 
+    withdraw = add("withdraw", _withdraw, "store")
+    withdraw.add_argument("--election", type=int, required=True)
+    withdraw.add_argument("--syncs", type=int, nargs="+", required=True)
+    withdraw.add_argument("--reason", required=True)
+
     add("list", _list)
     query, sql = add("query", _query), add("sql", _sql, "store", "statement")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
@@ -149,8 +200,11 @@ def _parser() -> argparse.ArgumentParser:
     publish = add("publish", _publish, "store")
     publish.add_argument("urls", nargs="+", metavar="jdbc-url")
     publish.add_argument("--properties", type=Path, help="a JSON file with user and password")
-    for named in (sql, publish):
+    views = add("views", _views, "store")
+    views.add_argument("--elections", type=int, nargs="+", help="give these views of their own")
+    for named in (sql, publish, views):
         named.add_argument("--prefix", default=DEFAULT_PREFIX, help="how table names begin")
 
+    add("export", _export, "store", "site")
     add("compact", _compact, "store")
     return parser

@@ -51,7 +51,8 @@ def score_reports(
 ) -> DataFrame:
     """Fit the chance of a correction on elections that are not ``held_out``, and score them all."""
     reports = with_booth_type(with_party(_with_fates(_reports(updates)), candidates), booths)
-    reports = materialize(salted_join(reports, latest_elections(elections, updates), ELECTION, BOOTH))
+    folds = latest_elections(elections, updates)
+    reports = materialize(salted_join(reports, folds, ELECTION, BOOTH))
 
     votes, booth_votes = F.col("count"), F.col("booth_votes")
     is_fall = votes < F.col("previous_count")

@@ -56,9 +56,11 @@ def every_sync_since_first(updates: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def with_phase(rows: DataFrame, clock: Column, phases: int, spread_by: Sequence[str]) -> DataFrame:
-    """Add ``phase``: in which of so many equal spans of its election's numeric ``clock`` a row is."""
+    """Add ``phase``: which of so many equal spans of its election's ``clock`` a row lies in."""
     clock, first, last = clock.cast("double"), F.col("first_tick"), F.col("last_tick")
-    spans = rows.groupBy(ELECTION).agg(F.min(clock).alias("first_tick"), F.max(clock).alias("last_tick"))
+    spans = rows.groupBy(ELECTION).agg(
+        F.min(clock).alias("first_tick"), F.max(clock).alias("last_tick")
+    )
     elapsed = F.zeroifnull(F.try_divide(clock - first, last - first))
     phase = F.least(F.floor(phases * elapsed), F.lit(phases - 1)).alias("phase")
     return salted_join(rows, spans, ELECTION, spread_by).select(*rows.columns, phase)

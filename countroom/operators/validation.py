@@ -131,7 +131,7 @@ def check_archives(
 
 
 def whole_verdicts(checked: DataFrame) -> DataFrame:
-    """Compute checked archives once, giving all pieces of a snapshot the ``reason`` of the whole."""
+    """Compute checked archives once, giving each piece the ``reason`` of its whole snapshot."""
     checked = materialize(checked)
     pieces = checked.where("is_cut")
     if pieces.isEmpty():

@@ -25,7 +25,9 @@ from countroom.sources.landing import with_zip_bytes
 from countroom.store.parquet import Change, Store, scratch_store
 from countroom.tables import OVERTAKEN_UPDATES, QUARANTINE, RESULTS, SYNCS, VOTE_UPDATES, Table
 
-WITHDRAWN_SYNCS = Table("withdrawn_syncs", "election_id bigint, sync_no bigint, reason string", SYNC)
+WITHDRAWN_SYNCS = Table(
+    "withdrawn_syncs", "election_id bigint, sync_no bigint, reason string", SYNC
+)
 
 
 def quarantine_retry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +99,7 @@ def retry_archives(store: Store, corrected: DataFrame, any_depth: bool = False)
 
 
 def archive_standing(store: Store, archives: DataFrame) -> DataFrame:
-    """Add to each archive why it is rejected, and which of the store's content now comes from it."""
+    """Add to each archive why it is rejected, and what in the store now comes from it."""
     supplied = (
         store.read(RESULTS)
         .groupBy(*ELECTION, "last_sent.archive_id")
@@ -148,12 +150,14 @@ def withdraw_syncs(store: Store, withdrawals: DataFrame) -> None:
         sent = history.unionByName(overtaken)
         touched = salted_join(sent, new, SYNC, BOOTH, "semi").select(RESULT).distinct()
         touched, sources = materialize(touched), store.read(SYNCS).select(*SYNC, "archive_id")
-        rest = salted_join(salted_join(sent, new, SYNC, BOOTH, "anti"), sources, SYNC, BOOTH, "left")
+        rest = salted_join(sent, new, SYNC, BOOTH, "anti")
+        rest = salted_join(rest, sources, SYNC, BOOTH, "left")
 
         arrival = F.when(F.col("archive_id").isNotNull(), F.struct("loaded_at", "archive_id"))
         order = F.struct(arrival, "sync_no", "row_pos")
         restored = results_from(rest.join(touched, RESULT, "semi"), order)
-        tables = {VOTE_UPDATES: rest, RESULTS: results.join(touched, RESULT, "anti").union(restored)}
+        untouched = results.join(touched, RESULT, "anti")
+        tables = {VOTE_UPDATES: rest, RESULTS: untouched.unionByName(restored)}
         if store.has(OVERTAKEN_UPDATES):
             newest_so_far = F.max(arrival).over(Window.partitionBy(RESULT).orderBy("sync_no"))
             rest = materialize(rest.withColumn("held", arrival.eqNullSafe(newest_so_far)))

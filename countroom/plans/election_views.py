@@ -51,7 +51,8 @@ def read_views(spark: SparkSession, common: ReportViews, own: dict[int, ReportVi
     """Each election's rows and votes in either report, from its ``own`` view if it has one."""
 
     def totals(rows: DataFrame, report: str, *key: str) -> DataFrame:
-        by_type = type_totals() if report == REPORTS.detail else map(F.sum, ("fp_votes", "tcp_votes"))
+        of_booths = F.sum("fp_votes"), F.sum("tcp_votes")
+        by_type = type_totals() if report == REPORTS.detail else of_booths
         summed = rows.groupBy(*key).agg(F.count("*"), *by_type).toDF(*key, *_FIGURES)
         return summed.withColumn("report", F.lit(report))
 

@@ -103,8 +103,8 @@ class _Content:
             for key, value in attributes.items()
             if not key.startswith("xmlns:")
         }
-        kept = (f" {key}={quoteattr(named[key])}" for key in ATTRIBUTES.get(tag, ()) if key in named)
-        markup.append(f"<{tag}{''.join(kept)}>")
+        known = filter(named.__contains__, ATTRIBUTES.get(tag, ()))
+        markup.append(f"<{tag}" + "".join(f" {key}={quoteattr(named[key])}" for key in known) + ">")
         self._open.append((tag, markup))
 
     def read_text(self, text: str) -> None:

@@ -40,9 +40,10 @@ _JUNK_AFTER_EMPTY_ROOT = rf"""(?s)\A{_PROLOG}<(?:[^"'/>]++|{_QUOTED})*+/>(?!{_EP
 # It steps over values, text and comments as wholes, so nothing in those can pass for a name.
 _KNOWN = "|".join(dict.fromkeys([*LEAVES, *ATTRIBUTES, *chain(*ATTRIBUTES.values()), *CHILDREN]))
 _TO_NEXT_TAG = r">[^<]*+(?:(?=<[!?])(?:<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>)[^<]*+)*+<(?![!?])/?+"
+_PREFIX = r"(?!xmlns:)[^\s=/>:]++:"
 _UP_TO_UNKNOWN_NAME = (
     rf"(?s)(?:\A{_PROLOG}<|\G(?!\A))"
-    rf"(?:{_TO_NEXT_TAG}|=\s*+{_QUOTED}|[\s/]++|(?:(?!xmlns:)[^\s=/>:]++:)??(?:{_KNOWN})(?=[\s=/>]))*+"
+    rf"(?:{_TO_NEXT_TAG}|=\s*+{_QUOTED}|[\s/]++|(?:{_PREFIX})??(?:{_KNOWN})(?=[\s=/>]))*+"
     r"""[^\s=/<>"']++"""
 )
 _MARK = ".unknown"

@@ -64,7 +64,8 @@ def _committed_rows(store: Store, table: Table) -> str:
     """`Store.read` as SQL text."""
 
     def listed(kind: str, suffix: str) -> str:
-        folders = f"SELECT get_json_object(entry, '$.tables.{table.name}.{kind}') FROM newest_commit"
+        path = f"$.tables.{table.name}.{kind}"
+        folders = f"SELECT get_json_object(entry, '{path}') FROM newest_commit"
         return f"""
             SELECT * FROM parquet.`{store.root}/{store.stored_name(table.name)}{suffix}`
             WHERE contains(({folders}), concat('version=', version, '/attempt=', attempt))

@@ -87,10 +87,8 @@ def replay(start: Callable[..., StreamingQuery], clock: str, *history: DataFrame
     """
     spark = history[0].sparkSession
     inboxes = [scratch_folder(spark, "inbox") for _ in history]
-    streams = [
-        spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(inbox)
-        for rows, inbox in zip(history, inboxes)
-    ]
+    reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    streams = [reader.schema(rows.schema).parquet(inbox) for rows, inbox in zip(history, inboxes)]
     for parts in zip(*(deliveries(rows, clock) for rows in history)):
         for rows, inbox in zip(parts, inboxes):
             rows.write.mode("append").parquet(inbox)

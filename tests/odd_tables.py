@@ -87,7 +87,7 @@ def write_odd_tables(folder: Path, seed: int, sync_numbers=(1, 2, 3, 5, 7, 8, 25
         tables.AREAS,
         some(0.9, **in_areas),
         area_name=(None, "", ' "North" ', "Süd" * 200),
-        enrolment=(None, 0, -1, 5000, 5000),
+        enrolment=(None, 0, -1, 5000, 2**31 - 1),
         counted=(None, Decimal("101.50")),
         declared_party=PARTIES,
         declared_name=PEOPLE,

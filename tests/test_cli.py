@@ -3,7 +3,10 @@
 import pytest
 
 from countroom.cli import main
+from countroom.plans.site_export import read_documents
 from countroom.store.database import embedded_database
+from countroom.store.parquet import Store
+from countroom.tables import QUARANTINE
 from tests.feeds import FIRST, zipped
 from tests.support import rows_of
 
@@ -31,6 +34,26 @@ def test_from_downloads_to_reports(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("state_districts: 2 rows changed") == 2
 
 
+def test_retry_export_views_and_withdrawal(spark, tmp_path):
+    landing, store, site = (str(tmp_path / name) for name in ("landing", "store", "site"))
+    (tmp_path / "1.zip").write_bytes(zipped(FIRST))
+    for mode, word in (("setup", "ward"), ("results", "district")):
+        settings = ["--election", "7", "--mode", mode, "--area-word", word]
+        main(["land", f"{tmp_path}/1.zip", landing, *settings])
+    main(["load", landing, store])
+    rejected = Store(spark, store).read(QUARANTINE).first().archive_id
+    main(["retry", landing, store, "--archives", str(rejected), "--area-word", "district"])
+
+    main(["export", store, site])
+    totals = rows_of(read_documents(spark, site), "candidates.primary_votes")
+    assert totals == [((50, 10, 15, 70),), ((120, 105, 30),)]
+
+    main(["views", store, "--prefix", "night"])
+    assert spark.table("vw_night_results").count() == 20
+    main(["withdraw", store, "--election", "7", "--syncs", "1", "--reason", "test feed"])
+    assert spark.table("vw_night_results").count() == 0
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

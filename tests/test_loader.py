@@ -191,7 +191,8 @@ def test_a_briefly_missing_file_loads_on_the_next_run(spark, store, tmp_path, ca
 
 
 def test_snapshots_cut_into_pieces_load_as_whole_ones_do(spark, store, tmp_path, monkeypatch):
-    archives = frame(spark, *(each | {"election_id": each["archive_id"]} for each in odd_archives()))
+    apart = (each | {"election_id": each["archive_id"]} for each in odd_archives())
+    archives = frame(spark, *apart)
     load_archives(store, archives)
     monkeypatch.setattr("countroom.sources.archives.PIECE_BYTES", 64)
     assert unpack_snapshots(archives).count() > 2 * archives.count()

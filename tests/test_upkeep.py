@@ -84,9 +84,9 @@ def test_compaction_changes_no_row_and_leaves_fewer_files(rows_from, sample_dir)
     results = [row for row in rows if row.table_name == "results"]
     assert results[0].files_before >= 8
     totals = "election_id, count(*), sum(n), count(*) - count(votes)"
-    _, expected = run_sql(sample_dir, f"SELECT {totals} FROM ({statement('current_votes')}) GROUP BY 1")
+    sql = f"SELECT {totals} FROM ({statement('current_votes')}) GROUP BY 1"
     found = [(row.election_id, row.rows_after, row.vote_sum, row.null_votes) for row in results]
-    assert_same_rows(found, expected)
+    assert_same_rows(found, run_sql(sample_dir, sql)[1])
 
 
 def test_lasting_views_total_the_same_as_the_reports(rows_from, sample_dir):
@@ -119,7 +119,8 @@ def test_differences_between_tables_count_repeats_and_nulls(spark):
 def test_a_late_retry_overwrites_nothing_newer_until_that_is_withdrawn(spark, store):
     mislabelled = archive(1, "results", zipped(FIRST), word="ward")
     ignored, broken = archive(3, "Setup", zipped(FIRST)), archive(4, "Results", b"")
-    load_archives(store, frame(spark, mislabelled, archive(2, "results", zipped(SECOND)), ignored, broken))
+    newer = archive(2, "results", zipped(SECOND))
+    load_archives(store, frame(spark, mislabelled, newer, ignored, broken))
     corrected = frame(
         spark,
         mislabelled | {"area_word": "district"},
