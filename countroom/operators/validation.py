@@ -94,8 +94,8 @@ def check_archives(
     be stored: its bytes if it is rejected, and otherwise the records of its own mode. If all the
     archives have one mode, naming it spares the parsing of what only the other needs.
 
-    A large snapshot gives a row for each of its pieces, as in `unpack_snapshots`. Pass the result
-    to `whole_verdicts` before acting on it.
+    A large snapshot gives a row for each of its pieces, as in `unpack_snapshots`. If any row
+    ``is_cut``, pass the result to `whole_verdicts` before acting on it.
     """
     faults = {SETUP_MODE: setup_fault(), RESULTS_MODE: results_fault()}
     modes = [run_mode] if run_mode in faults else list(faults)
@@ -131,11 +131,8 @@ def check_archives(
 
 
 def whole_verdicts(checked: DataFrame) -> DataFrame:
-    """Compute checked archives once, giving each piece the ``reason`` of its whole snapshot."""
-    checked = materialize(checked)
+    """Give each piece the ``reason`` of its whole snapshot. ``checked`` is read several times."""
     pieces = checked.where("is_cut")
-    if pieces.isEmpty():
-        return checked
     area_keys = pieces.select(*ARCHIVE, F.explode("area_keys").alias("key"))
     repeated = area_keys.groupBy(*ARCHIVE, "key").count().where(F.col("count") > 1)
     faults = pieces.select(*ARCHIVE, "reason").union(

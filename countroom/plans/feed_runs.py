@@ -13,7 +13,7 @@ from countroom.operators.steps import vote_steps
 from countroom.operators.validation import check_archives, whole_verdicts
 from countroom.operators.votes import type_totals
 from countroom.plans.load import due_archives, load_archives, number_syncs, plan_load, run_feed
-from countroom.scratch import scratch_folder
+from countroom.scratch import materialize, scratch_folder
 from countroom.sources.election_data import ElectionData
 from countroom.sources.landing import land_archives, with_zip_bytes
 from countroom.sources.snapshots import PARTS
@@ -178,7 +178,9 @@ def sync_totals(store: Store) -> DataFrame:
 
 def _verdicts(archives: DataFrame) -> DataFrame:
     """One row, without its records, for each archive that can be opened."""
-    checked = whole_verdicts(check_archives(with_zip_bytes(archives)).drop(*PARTS))
+    checked = materialize(check_archives(with_zip_bytes(archives)).drop(*PARTS))
+    if not checked.where("is_cut").isEmpty():
+        checked = whole_verdicts(checked)
     return checked.where(F.col("is_last") & ~F.col("is_missing"))
 
 

@@ -97,20 +97,23 @@ def plan_archives(
     any_depth: bool = False,
 ) -> list[Change]:
     """The changes that load all of ``archives``, numbering their syncs on from those in ``log``."""
-    checked = whole_verdicts(check_archives(with_zip_bytes(archives), any_depth, run_mode))
+    checked = materialize(check_archives(with_zip_bytes(archives), any_depth, run_mode))
     is_accepted, is_missing = F.col("reason").isNull(), F.col("is_missing")
     is_rejected = ~is_accepted & ~is_missing
     is_setup = is_accepted & (F.col("run_mode") == SETUP_MODE)
     is_results = is_accepted & (F.col("run_mode") == RESULTS_MODE)
-    verdicts = checked.where("is_last")
-    missing, rejected, accepted, setups, results = verdicts.select(
-        *map(F.count_if, (is_missing, is_rejected, is_accepted, is_setup, is_results))
-    ).first()
+    kinds = F.col("is_cut"), is_missing, is_rejected, is_accepted, is_setup, is_results
+    counters = [F.count_if(F.col("is_last") & kind) for kind in kinds]
+    cut, *counts = checked.select(counters).first()
+    if cut:
+        checked = whole_verdicts(checked)
+        cut, *counts = checked.select(counters).first()
+    missing, rejected, accepted, setups, results = counts
     _LOG.info("%d archives accepted and %d rejected for %s", accepted, rejected, store.root)
     if missing:
         _LOG.warning("%d archives could not be found, and stay due for %s", missing, store.root)
 
-    changes = missing_tables(store)
+    changes, verdicts = missing_tables(store), checked.where("is_last")
     if rejected:
         changes.append(Change(QUARANTINE, verdicts.where(is_rejected)))
     if accepted:

@@ -1,0 +1,58 @@
+"""One pass over a snapshot's text, after which Spark's lenient parser can only read it rightly.
+
+Spark may match names without regard to case, and takes ``xmlns:name`` for ``name``. So every name
+that the layout lacks gets a suffix, which keeps it from matching in any session.
+
+Spark also stops reading where the root closes, and would accept trailing junk or the first of two
+documents that a broken download has run together. So the first start tag and the final end tag
+get their own name as a further suffix, which forces them to be a pair.
+"""
+
+from itertools import chain
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from countroom.sources.layout import ATTRIBUTES, CHILDREN, LEAVES
+
+_MARK = ".unknown"
+
+# What XML allows outside the root element: white space, comments and processing instructions,
+# and before it also a byte order mark, the declaration and a document type.
+_PROLOG = r"(?:[\s\x{FEFF}]++|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>\[]*+(?:\[.*?\])?\s*>)*+"
+_EPILOG = r"(?:[ \t\r\n]++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+\z"
+
+_NAME = r"""[^\s=/<>"']++"""
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_PREFIX = r"(?:(?!xmlns:)[^\s=/>:]++:)??"
+_KNOWN = "|".join(dict.fromkeys([*ATTRIBUTES, *chain(*ATTRIBUTES.values()), *CHILDREN, *LEAVES]))
+
+# Steps that start and end inside a tag. Values, text and comments are stepped over as wholes, so
+# nothing in them can pass for a name. The first step is only a short cut over the commonest markup.
+_STEPS = (
+    rf'>\s*+<{_PREFIX}boothCandidate ballotOrderNumber="\d*+">'
+    rf"\s*+<{_PREFIX}primaryVotes>\d*+</{_PREFIX}primaryVotes>"
+    rf"(?:\s*+<{_PREFIX}n2cpVotes>\d*+</{_PREFIX}n2cpVotes>)?+\s*+</{_PREFIX}boothCandidate(?=>)",
+    r">[^<]*+(?:(?=<[!?])(?:<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>)[^<]*+)*+<(?![!?])/?+",
+    rf"=\s*+{_QUOTED}",
+    r"[\s/]++",
+    rf"{_PREFIX}(?:{_KNOWN})(?=[\s=/>])(?!\s*+>{_EPILOG})",
+)
+_ROOT_NAME = rf"\A{_PROLOG}<({_NAME})"
+_FINAL_NAME = rf"(?<=</)({_NAME})(?=\s*+>{_EPILOG})"
+_UP_TO_NEXT_MARK = rf"(?s){_ROOT_NAME}|\G(?!\A)(?:{'|'.join(_STEPS)})*+(?:{_FINAL_NAME}|{_NAME})"
+
+_JUNK_AFTER_EMPTY_ROOT = rf"""(?s)\A{_PROLOG}<(?:[^"'/>]++|{_QUOTED})*+/>(?!{_EPILOG})"""
+_CHILD_ELEMENT = rf"(?s)<([^\s/>]+\{_MARK})(?:\s[^>]*+)?>.*?</\1>"
+
+
+def marked(xml_text: Column) -> Column:
+    """The document with its suffixes; null if anything follows a root that is one empty tag."""
+    suffixed = F.regexp_replace(xml_text, _UP_TO_NEXT_MARK, f"$0{_MARK}$1$2")
+    return F.when(~xml_text.rlike(_JUNK_AFTER_EMPTY_ROOT), suffixed)
+
+
+def own_text(content: Column) -> Column:
+    """What Spark read inside a leaf of a `marked` document, less the unknown elements there."""
+    stripped = F.regexp_replace(content, _CHILD_ELEMENT, "")
+    return F.when(content.contains("<"), stripped).otherwise(content)

@@ -11,6 +11,7 @@ from countroom.functions.times import generation_time
 from countroom.keys import AREA_WORDS
 from countroom.sources.flattening import flattened
 from countroom.sources.layout import ATTRIBUTES, CHILDREN, LEAVES, TIME, TOP_LEVEL
+from countroom.sources.marking import marked, own_text
 
 # The parts of a snapshot that a reader may ask for, each with the containers that lead to it.
 _AREA_CONTAINERS = tuple(f"{word}s" for word in AREA_WORDS)
@@ -28,27 +29,6 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "_malformed",
 }
 
-# What XML allows outside the root element: white space, comments and processing instructions,
-# and before it also a byte order mark, the declaration and a document type.
-_PROLOG = r"(?:[\s\uFEFF]++|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>\[]*+(?:\[.*?\])?\s*>)*+"
-_EPILOG = r"(?:[ \t\r\n]++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
-_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_OUTER_TAG_NAMES = rf"(?s)\A({_PROLOG}<[^\s/>]++)(.*</[^\s>]++(?=\s*>{_EPILOG}\z))?"
-_JUNK_AFTER_EMPTY_ROOT = rf"""(?s)\A{_PROLOG}<(?:[^"'/>]++|{_QUOTED})*+/>(?!{_EPILOG}\z)"""
-
-# Each match runs from the end of the last one, inside a tag, to the end of the next unknown name.
-# It steps over values, text and comments as wholes, so nothing in those can pass for a name.
-_KNOWN = "|".join(dict.fromkeys([*LEAVES, *ATTRIBUTES, *chain(*ATTRIBUTES.values()), *CHILDREN]))
-_TO_NEXT_TAG = r">[^<]*+(?:(?=<[!?])(?:<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>)[^<]*+)*+<(?![!?])/?+"
-_PREFIX = r"(?!xmlns:)[^\s=/>:]++:"
-_UP_TO_UNKNOWN_NAME = (
-    rf"(?s)(?:\A{_PROLOG}<|\G(?!\A))"
-    rf"(?:{_TO_NEXT_TAG}|=\s*+{_QUOTED}|[\s/]++|(?:{_PREFIX})??(?:{_KNOWN})(?=[\s=/>]))*+"
-    r"""[^\s=/<>"']++"""
-)
-_MARK = ".unknown"
-_CHILD_ELEMENT = rf"(?s)<([^\s/>]+\{_MARK})(?:\s[^>]*+)?>.*?</\1>"
-
 
 def snapshot_schema(parts: Collection[str] = PARTS) -> StructType:
     """The paths below a snapshot's root that lead to its time and to ``parts``.
@@ -81,7 +61,7 @@ def parse_snapshots(
     pass over the text, at ``any_depth``. Names are matched exactly, but for their namespace.
     """
     xml_text = F.col("xml_text")
-    xml_text = flattened(xml_text, F.col("area_word")) if any_depth else _made_exact(xml_text)
+    xml_text = flattened(xml_text, F.col("area_word")) if any_depth else marked(xml_text)
     tree = F.from_xml(xml_text, snapshot_schema(parts), _OPTIONS)
     parsed = with_computed_once(documents, "tree", tree).drop("xml_text")
 
@@ -111,8 +91,7 @@ def children(node: Column, tag: str) -> Column:
 
 def first_text(node: Column, tag: str) -> Column:
     """The text of a node's first ``tag`` element, without the unknown elements inside it."""
-    text = F.get(node[tag], 0)
-    return F.when(text.contains("<"), F.regexp_replace(text, _CHILD_ELEMENT, "")).otherwise(text)
+    return own_text(F.get(node[tag], 0))
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -124,20 +103,5 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _made_exact(xml_text: Column) -> Column:
-    """The document, marked so that Spark's lenient parser can only read it in the right way.
-
-    Spark may match names without regard to case, and takes ``xmlns:name`` for ``name``. So every
-    name that the layout lacks gets a suffix, which keeps it from matching in any session.
-
-    Spark also stops reading where the root closes, and would accept trailing junk or the first of
-    two documents that a broken download has run together. So the first start tag and the final
-    end tag get another suffix, which forces them to be a pair.
-    """
-    marked = F.regexp_replace(xml_text, _UP_TO_UNKNOWN_NAME, f"$0{_MARK}")
-    tied = F.regexp_replace(marked, _OUTER_TAG_NAMES, "$1.outer$2.outer")
-    return F.when(~xml_text.rlike(_JUNK_AFTER_EMPTY_ROOT), tied)
-
-
 def _contents(containers: Column, tag: str) -> Column:
     return F.flatten(F.array_compact(containers[tag]))

@@ -9,35 +9,40 @@ from countroom.tables import AREAS, BOOTHS, CANDIDATES, RESULTS, VOTE_TYPES
 
 SOURCES = (RESULTS, VOTE_TYPES, CANDIDATES, AREAS, BOOTHS)
 
-_DETAIL = """
-SELECT r.`election_id`, r.`{area_id}`, a.`{area_name}`, r.`booth_id`, b.`booth_name`,
-       c.`ballot_position`, c.`ballot_name`, c.`party`, r.`vote_type`, t.`type`, r.`votes`
+_COUNTS = """
 FROM `{results}` r
 JOIN `{vote_types}` t ON t.`vote_type` = r.`vote_type`
 JOIN `{candidates}` c ON c.`election_id` = r.`election_id` AND c.`{area_id}` = r.`{area_id}`
                      AND c.`ballot_position` = r.`candidate_id`
+"""
+
+_PLACES = """
 JOIN `{areas}` a ON a.`election_id` = r.`election_id` AND a.`{area_id}` = r.`{area_id}`
 JOIN `{booths}` b ON b.`election_id` = r.`election_id` AND b.`{area_id}` = r.`{area_id}`
                  AND b.`booth_id` = r.`booth_id`
 """
 
+_DETAIL = """
+SELECT r.`election_id`, r.`{area_id}`, a.`{area_name}`, r.`booth_id`, b.`booth_name`,
+       c.`ballot_position`, c.`ballot_name`, c.`party`, r.`vote_type`, t.`type`, r.`votes`
+{counts} {places}
+"""
+
 # Some databases cannot group or compare text of any length. So names are joined after the totals
 # are taken, and a party code too long to have a column of its own counts as no party.
 _PER_BOOTH = """
-SELECT s.`election_id`, s.`{area_id}`, a.`{area_name}`, s.`booth_id`, b.`booth_name`, {totals}
+SELECT r.`election_id`, r.`{area_id}`, a.`{area_name}`, r.`booth_id`, b.`booth_name`, {totals}
 FROM (
     SELECT `election_id`, `{area_id}`, `booth_id`, {sums}
     FROM (
-        SELECT `election_id`, `{area_id}`, `booth_id`, `vote_type`, `votes`,
-               CASE WHEN LENGTH(`party`) <= {code_length} THEN UPPER(CAST(`party` AS {text}))
+        SELECT r.`election_id`, r.`{area_id}`, r.`booth_id`, r.`vote_type`, r.`votes`,
+               CASE WHEN LENGTH(c.`party`) <= {code_length} THEN UPPER(CAST(c.`party` AS {text}))
                     ELSE '' END AS `party_code`
-        FROM `{detail}`
+        {counts}
     ) labelled
     GROUP BY `election_id`, `{area_id}`, `booth_id`
-) s
-JOIN `{areas}` a ON a.`election_id` = s.`election_id` AND a.`{area_id}` = s.`{area_id}`
-JOIN `{booths}` b ON b.`election_id` = s.`election_id` AND b.`{area_id}` = s.`{area_id}`
-                 AND b.`booth_id` = s.`booth_id`
+) r
+{places}
 """
 
 
@@ -76,16 +81,16 @@ def publish_database_views(
 
 
 def definitions(store: Store, parties: PartyColumns, text_type: str) -> dict[str, str]:
-    """The query of each view, over the store's public table names and the view before it."""
+    """The query of each view, over the store's public table names."""
     views = view_names(store)
     names = {table.name: store.public_name(table) for table in SOURCES}
     names |= {column: store.stored_name(column) for column in ("area_id", "area_name")}
+    names |= {"counts": _COUNTS.format(**names), "places": _PLACES.format(**names)}
     sums = parties.sums()
     per_booth = _PER_BOOTH.format(
         **names,
-        detail=views.detail,
         sums=", ".join(sums),
-        totals=", ".join(f"s.{each.split()[-1]}" for each in sums),
+        totals=", ".join(f"r.{each.split()[-1]}" for each in sums),
         code_length=max(map(len, (*parties.primary, *parties.tcp))),
         text=text_type,
     )

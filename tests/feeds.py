@@ -148,6 +148,8 @@ VARIANTS = {
         "no_container",
         "no_container",
     ),
+    "root with a known name": (FIRST.replace("feed", "booths"), None, None),
+    "junk after such a root": (FIRST.replace("feed", "id") + "x", "bad_xml", "bad_xml"),
     "junk after a bare root": ("<feed/>junk", "bad_xml", "bad_xml"),
     "document after a bare root": (f'<feed a="/>" />{FIRST}', "bad_xml", "bad_xml"),
     "empty": ("", "bad_xml", "bad_xml"),
