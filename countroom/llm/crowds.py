@@ -5,6 +5,9 @@ nothing more. In the others, only pairs from different components can add a link
 into cells of bounded size, so that each such pair meets in some cell and is never listed.
 """
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +15,14 @@ from countroom.llm.arrays import as_lists
 from countroom.llm.joins import lookup_join
 from countroom.llm.shingles import Likeness
 from countroom.llm.tasks import over_texts
+from countroom.operators.skew import task_count
 from countroom.scratch import materialize
 
+# A block holds about this many shingles at most, a short text counting as `_LEAST_WEIGHT`. While
+# there are tasks to spare, blocks are made smaller, down to `_SMALLEST_BLOCK` members.
 BLOCK_SHINGLES = 256 * 1024
 _LEAST_WEIGHT = 256
+_SMALLEST_BLOCK = 100
 
 
 def open_cells(
@@ -53,7 +60,7 @@ def _with_enough_shared(members: DataFrame, texts: DataFrame, likeness: Likeness
     This takes linear time, and dissolves the crowds that only boilerplate holds together.
     """
 
-    def shingle_sets(some):
+    def shingle_sets(some: pa.Array) -> pa.Array:
         hashes, bounds = likeness.sets(some)
         return as_lists(hashes.view("int64"), bounds)
 
@@ -91,15 +98,22 @@ def _tiled(members: DataFrame) -> DataFrame:
 
     Outsiders are the members that are not in the crowd's heaviest component.
     """
-    weight = F.col("weight")
+    most_for_tasks = F.lit(2 * math.isqrt(task_count(members.sparkSession)))
+
+    def blocks(weight: Column, count: Column) -> Column:
+        for_tasks = F.least(F.ceil(count / _SMALLEST_BLOCK), most_for_tasks)
+        return F.greatest(F.ceil(weight / BLOCK_SHINGLES), for_tasks)
+
+    heaviest = F.max(F.struct("weight", "count", "component_id"))
+    inside = heaviest["weight"], heaviest["count"]
     plan = (
         members.groupBy("crowd", "component_id")
-        .agg(_weight())
+        .agg(_weight(), F.count("*").alias("count"))
         .groupBy("crowd")
         .agg(
-            F.max(F.struct("weight", "component_id"))["component_id"].alias("heaviest"),
-            F.ceil((F.sum(weight) - F.max(weight)) / BLOCK_SHINGLES).alias("outer"),
-            F.ceil(F.max(weight) / BLOCK_SHINGLES).alias("inner"),
+            heaviest["component_id"].alias("heaviest"),
+            blocks(F.sum("weight") - inside[0], F.sum("count") - inside[1]).alias("outer"),
+            blocks(*inside).alias("inner"),
         )
         .where(F.col("outer") > 0)
     )
