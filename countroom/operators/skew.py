@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from countroom.scratch import materialize
 
 MIN_SALTS = 16
+ROWS_PER_SALT = 100_000
+MAX_HOT_KEYS = 100_000
 ROWS_PER_TILE = 2_000
 
 
@@ -45,12 +47,39 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def measured_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Like `salted_join`, for a lookup too large to copy: only hot keys are salted, by their size.
+
+    ``rows`` is read more than once. The rows per salt grow with the table, so that no more than
+    `MAX_HOT_KEYS` keys can be hot, and their list is safe to broadcast.
+    """
+    on, salt = list(on), "_salt"
+    while salt in map(str.lower, rows.columns):
+        salt += "_"
+    share = max(ROWS_PER_SALT, rows.count() // MAX_HOT_KEYS)
+    sizes = rows.groupBy(on).agg(F.ceil(F.count("*") / share).alias(salt))
+    hot = materialize(sizes.where(F.col(salt) > 1))
+    if hot.isEmpty():
+        return rows.join(lookup, on, how)
+    rows, lookup = (side.join(F.broadcast(hot), on, "left") for side in (rows, lookup))
+    salts = F.coalesce(salt, F.lit(1))
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), salts))
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*on, salt], how).drop(salt)
+
+
 def sparse_left_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
-    """A left `salted_join` on a key whose last part is often null. Such rows are not moved."""
+    """A left `measured_join` on a key whose last part is often null. Such rows are not moved."""
     has_key = F.col(on[-1]).isNotNull()
-    joined = salted_join(rows.where(has_key), lookup, on, spread_by, "left")
+    joined = measured_join(rows.where(has_key), lookup, on, spread_by, "left")
     return joined.unionByName(rows.where(~has_key), allowMissingColumns=True)
 
 

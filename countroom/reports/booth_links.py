@@ -7,7 +7,7 @@ from countroom.functions.text import folded_name
 from countroom.keys import AREA, BOOTH, ELECTION
 from countroom.operators.edit_distance import closest_names
 from countroom.operators.places import carried_forward
-from countroom.operators.skew import salted_join
+from countroom.operators.skew import measured_join, salted_join
 from countroom.scratch import materialize
 from countroom.sources.election_data import ElectionData
 
@@ -43,7 +43,7 @@ def match_booth_names(booths: DataFrame, elections: DataFrame, max_distance: int
         .agg(F.min("lowest").alias("anywhere"), F.min("distance").alias("edit_distance"))
     )
     at_home = (
-        named.join(matches, name)
+        measured_join(named, matches, name, BOOTH)
         .drop("booth_id")
         .join(earlier.withColumnRenamed("name", "match"), [*AREA, "match"])
         .groupBy(*AREA, "name")
@@ -51,7 +51,7 @@ def match_booth_names(booths: DataFrame, elections: DataFrame, max_distance: int
     )
     choice = F.coalesce("at_home", "anywhere")
     return (
-        named.join(anywhere, name)
+        measured_join(named, anywhere, name, BOOTH)
         .join(at_home, [*AREA, "name"], "left")
         .select(
             *BOOTH,

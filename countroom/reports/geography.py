@@ -10,7 +10,7 @@ from countroom.keys import BOOTH, ELECTION
 from countroom.operators.details import located_booths
 from countroom.operators.places import carried_forward
 from countroom.operators.proximity import chain_clusters, nearest_candidates
-from countroom.operators.skew import salted_join, sparse_left_join
+from countroom.operators.skew import measured_join, sparse_left_join
 from countroom.scratch import materialize
 from countroom.sources.election_data import ElectionData
 
@@ -129,7 +129,7 @@ def group_into_venues(booth_details: DataFrame, radius: float = 50) -> DataFrame
         F.count("*").alias("venue_booths"),
         F.count_distinct("election_id").alias("venue_elections"),
     )
-    return salted_join(clustered, venues, ["cluster"], BOOTH).drop("cluster", "detail_id")
+    return measured_join(clustered, venues, ["cluster"], BOOTH).drop("cluster", "detail_id")
 
 
 def _first(rows: DataFrame, group: list[str], order: list[str], count: int) -> DataFrame:

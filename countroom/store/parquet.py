@@ -272,9 +272,13 @@ class Store:
             largest = folders[sizes.index(max(sizes))]
             patch = self._added_rows(table, [each for each in folders if each != largest], replaced)
             if patch.count() <= PATCH_ROWS:
-                bulk, keys = self._added_rows(table, [largest], replaced), F.broadcast(patch[key])
-                untouched = bulk.join(keys, key, "anti").select(names)
-                return untouched.union(merged(bulk.join(keys, key, "semi").unionByName(patch)))
+                bulk = self._added_rows(table, [largest], replaced)
+                keys = F.broadcast(patch.select(F.struct(*key).alias("patched_key")))
+                untouched, touched = (
+                    bulk.join(keys, F.struct(*key) == F.col("patched_key"), how)
+                    for how in ("anti", "semi")
+                )
+                return untouched.select(names).union(merged(touched.unionByName(patch)))
         return merged(self._added_rows(table, folders, replaced, within))
 
     def _added_rows(
@@ -345,6 +349,8 @@ def _restricted(rows: DataFrame, keys: DataFrame) -> DataFrame:
         cuts = [0, *sorted(by_width[: ELECTION_RANGES - 1]), len(starts)]
         ranges = [(starts[first], ends[after - 1]) for first, after in pairwise(cuts)]
         wanted = reduce(operator.or_, (election.between(*each) for each in ranges))
+    if keys.columns == ELECTION:
+        return salted_join(rows.where(wanted), keys, ELECTION, rows.columns[:3], "semi")
     return rows.where(wanted).join(keys, keys.columns, "semi")
 
 

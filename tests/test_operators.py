@@ -185,3 +185,12 @@ def test_two_dense_clusters_are_not_compared_pair_by_pair(spark, monkeypatch):
         for number, point in enumerate(here)
     ]
     assert_same_rows(pairs.groupBy("probe_no").agg(F.min_by("site_no", "metres")), expected)
+
+
+def test_hot_and_null_keys_join_as_they_would_unsalted(spark, monkeypatch):
+    monkeypatch.setattr("countroom.operators.skew.ROWS_PER_SALT", 5)
+    keys = [1] * 40 + [2, 3, None] * 9
+    rows = spark.createDataFrame([(key, at) for at, key in enumerate(keys)], "key long, id long")
+    lookup = spark.createDataFrame([(1, "hot"), (2, "warm"), (None, "no")], "key long, note string")
+    joined = skew.sparse_left_join(rows, lookup, ["key"], ["id"])
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
