@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countroom.llm.corpus import spare_name
+from countroom.operators.skew import measured_join
 from countroom.scratch import materialize
 
 BROADCAST_ENTRIES = 500_000
-ROWS_PER_SALT = 100_000
 
 
 def lookup_join(
@@ -33,19 +32,6 @@ def lookup_join(
     elif spread_by is None:
         joined = rows.join(lookup, key, how)
     else:
-        joined = _salted_join(rows, lookup, key, how, spread_by)
+        joined = measured_join(rows, lookup, [key], [spread_by], how)
     names = dict.fromkeys([*rows.columns, *joined.columns])
     return joined.select(*(f"`{name.replace('`', '``')}`" for name in names))
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, by: str) -> DataFrame:
-    salt = spare_name(rows, "salt")
-    # The share of a salt grows with the table, so that there are never too many hot keys.
-    share = max(ROWS_PER_SALT, rows.count() // max(BROADCAST_ENTRIES, 1))
-    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / share).alias(salt))
-    hot = F.broadcast(materialize(sizes.where(F.col(salt) > 1)))
-    salts = F.coalesce(salt, F.lit(1))
-    rows = rows.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(by), salts))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    lookup = lookup.join(hot, key, "left").withColumn(salt, every_salt)
-    return rows.join(lookup, [key, salt], how).drop(salt)

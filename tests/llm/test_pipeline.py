@@ -1,21 +1,28 @@
 """Each stage's decisions take effect, and clean documents pass through all of them."""
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from countroom.llm.corpus import SCHEMAS
 from tests.llm.support import ODD_TEXTS, prose, with_clashes
 
 
-def test_planted_cases_are_caught_and_clean_documents_kept(spark, tokenizer, tmp_path):
+@pytest.mark.parametrize("as_if_huge", [False, True])
+def test_planted_cases_are_caught_and_clean_documents_kept(
+    spark, tokenizer, tmp_path, monkeypatch, as_if_huge
+):
+    if as_if_huge:
+        monkeypatch.setattr("countroom.llm.joins.BROADCAST_ENTRIES", 0)
+        monkeypatch.setattr("countroom.operators.skew.ROWS_PER_SALT", 1)
     clean = {number: prose(number, 80) for number in range(30)} | {30: prose(30, 60_000)}
     item = prose(99, 20)
-    # The address is made up for the test.
+    # The address and the password are made up for the test.
     planted = {
         40: clean[3],
         41: f"{clean[4]} once more",
         42: f"{prose(42, 50)} {item}",
-        43: f"{prose(43, 50)} ann@example.org",
+        43: f"{prose(43, 50)} ann@example.org password=hunter22",
         44: prose(44, 50, "αβγδε"),
         **dict(enumerate(ODD_TEXTS[:4], start=50)),
     }
@@ -32,7 +39,8 @@ def test_planted_cases_are_caught_and_clean_documents_kept(spark, tokenizer, tmp
     assert set(docs.columns) - set(result.columns) == {"text"}
     ids, tokens = zip(*result.select("doc_id", "token_ids").collect())
     texts = tokenizer.decode(pa.array(tokens)).cast(pa.string()).to_pylist()
-    expected = clean | {43: f"{prose(43, 50)} [EMAIL]", None: prose(60, 9)}
+    redacted = f"{prose(43, 50)} [EMAIL] password=[IDENTIFIER]"
+    expected = clean | {43: redacted, None: prose(60, 9)}
     assert len(ids) == len(expected) and dict(zip(ids, texts)) == expected
 
 
