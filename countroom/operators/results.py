@@ -30,17 +30,18 @@ def results_from(updates: DataFrame, order: Column | None = None) -> DataFrame:
     order = sending_order(updates) if order is None else order
     from_archives = "archive_id" in updates.columns
 
-    def sent(pick: Callable[[str, Column], Column]) -> Column:
-        archive_id = pick("archive_id", order) if from_archives else F.lit(None)
+    def sent(pick: Callable[[str, Column], Column], sync_no: Column) -> Column:
+        archive_id = F.lit(None)
+        if from_archives:
+            archive_id, sync_no = pick("archive_id", order), pick("sync_no", order)
         arrived_at = F.when(archive_id.isNotNull(), pick("loaded_at", order))
-        place = pick("sync_no", order), pick("row_pos", order)
-        return F.struct(arrived_at, archive_id, *place).cast(SENT_TYPE)
+        return F.struct(arrived_at, archive_id, sync_no, pick("row_pos", order)).cast(SENT_TYPE)
 
     return updates.groupBy(RESULT).agg(
         F.max_by("votes", order).alias("votes"),
         F.min_by("loaded_at", order).alias("last_update"),
-        sent(F.min_by).alias("first_sent"),
-        sent(F.max_by).alias("last_sent"),
+        sent(F.min_by, F.min("sync_no")).alias("first_sent"),
+        sent(F.max_by, F.max("sync_no")).alias("last_sent"),
     )
 
 

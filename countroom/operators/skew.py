@@ -26,6 +26,12 @@ def spread(scan: DataFrame, key: Sequence[str]) -> DataFrame:
     return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def fits_broadcast(narrow: DataFrame) -> bool:
+    """Whether a table of a few numbers a row is, by its count, within the session's limit."""
+    limit = narrow.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return limit > 0 and narrow.count() * 8 * (len(narrow.columns) + 1) <= limit
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

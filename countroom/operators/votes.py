@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from countroom.functions.numbers import sum_where
 from countroom.functions.times import at_time
 from countroom.keys import AREA, BOOTH, ELECTION, PRIMARY, RESULT, TCP
-from countroom.operators.skew import salted_join
+from countroom.operators.skew import fits_broadcast, salted_join
 
 # The time on polling day at which the count is looked at by default: three hours in.
 ELECTION_NIGHT = time(21)
@@ -58,25 +58,22 @@ def votes_on_polling_day(
 ) -> DataFrame:
     """``votes`` and ``sync_no`` of every result key as loaded by ``cut_off`` on polling day.
 
-    Before anything is shuffled, the history shrinks to each key's last row before each day's
-    cut-off. Polling days are then joined by area, a partitioning that the last step reuses.
+    If the polling days can be broadcast, later rows are dropped as they are read. Otherwise the
+    history shrinks, before anything is shuffled, to each key's last row before each day's cut-off.
+    The days are then joined by area, a partitioning that the last step reuses.
     """
-    loaded_at, order = F.col("loaded_at"), sending_order(updates)
+    loaded_at, days = F.col("loaded_at"), elections.select(*ELECTION, "polling_day")
     day = loaded_at.cast("date")
     counts_from = F.date_add(day, (loaded_at > at_time(day, cut_off)).cast("int"))
-    daily = updates.groupBy(*RESULT, counts_from.alias("counts_from")).agg(
-        F.max_by("votes", order).alias("votes"),
-        F.max(order).alias("sent"),
-        F.max("sync_no").alias("sync_no"),
-    )
-    days = elections.select(*ELECTION, "polling_day")
-    area_days = salted_join(updates.select(AREA).distinct(), days, ELECTION, ["area_id"])
-    return (
-        daily.join(area_days, AREA)
-        .where(F.col("counts_from") <= F.col("polling_day"))
-        .groupBy(RESULT)
-        .agg(F.max_by("votes", "sent").alias("votes"), F.max("sync_no").alias("sync_no"))
-    )
+    rows = updates.withColumns({"counts_from": counts_from, "sent": sending_order(updates)})
+    last = F.max_by("votes", "sent").alias("votes"), F.max("sync_no").alias("sync_no")
+    if fits_broadcast(days):
+        dated = rows.join(F.broadcast(days), ELECTION)
+    else:
+        daily = rows.groupBy(*RESULT, "counts_from").agg(*last, F.max("sent").alias("sent"))
+        area_days = salted_join(updates.select(AREA).distinct(), days, ELECTION, ["area_id"])
+        dated = daily.join(area_days, AREA)
+    return dated.where(F.col("counts_from") <= F.col("polling_day")).groupBy(RESULT).agg(*last)
 
 
 def of_type(rows: DataFrame, *vote_types: int) -> DataFrame:

@@ -9,6 +9,7 @@ from countroom.plans.upkeep import count_periods, read_periods, write_periods
 from countroom.reports import history, listings, parties, results, snapshot_changes, snapshots
 from countroom.reports.audits import last_digit_audit
 from countroom.sources.election_data import ElectionData
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows
 
 
@@ -49,6 +50,11 @@ def test_no_raw_history_is_shuffled(at_scale, sample_dir, plan_of, query):
     assert scanning and all("HashAggregate" in stage.splitlines()[1] for stage in scanning)
 
 
+def test_the_count_on_the_night_is_the_same_without_a_broadcast(spark, at_scale, tmp_path):
+    data_dir = write_odd_tables(tmp_path, seed=5)
+    assert_same_rows(*(results.results_as_of(session, data_dir) for session in (at_scale, spark)))
+
+
 def test_areas_are_dealt_out_before_they_are_paired_with_syncs(at_scale, sample_dir, plan_of):
     plan = plan_of(history.count_progress(at_scale, sample_dir))
     last_shuffle = re.search(r"Exchange .*", plan.partition("Generate explode(sync_no")[2])[0]
