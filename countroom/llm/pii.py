@@ -1,17 +1,19 @@
 """Find and redact personal data by bootstrapping (Agichtein and Gravano, 2000).
 
 Every string that could be an identifier is an *instance*, and the words around each of its
-mentions are *patterns*. The seeds are the instances with a known format, and those that a text
-labels outright, as in ``password: ...``. On the graph between instances and patterns, a pattern
-is as confident as the share of its instances that are known to be personal, and an instance as
-confident as its best pattern. Each round lets confident patterns admit new instances, which in
-turn lend confidence to other patterns.
+mentions are *patterns*. The seeds are the instances with a known format, the access keys that
+name their issuer, and those that a text labels outright, as in ``password: ...``. On the graph
+between instances and patterns, a pattern is as confident as the share of its instances that are
+known to be personal, and an instance as confident as its best pattern. Each round lets confident
+patterns admit new instances, which in turn lend confidence to other patterns.
 
 All of it is DataFrame operations: no Python runs on the executors. The graph holds hashes, so no
 identifier is written to intermediate tables.
 """
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +36,23 @@ DISCOVERED = "identifier"
 # Words that, before a colon or an equals sign, say that what follows is private.
 SEED_LABELS = ("password", "passwd", "secret", "token", "api_key", "ssn", "passport", "iban")
 
-# An instance is seven or more digits in groups, or a token of six or more characters with a digit
-# or an at sign.
+# The published forms of access keys, by prefix: those of AWS, GitHub, Google, Slack and Stripe.
+SEED_KEYS = {
+    "AKIA": r"[A-Z0-9]{16}\b",
+    "ASIA": r"[A-Z0-9]{16}\b",
+    "ghp_": "[A-Za-z0-9]{36,}+",
+    "AIza": "[A-Za-z0-9_-]{35}",
+    "xox": "[abprs]-[A-Za-z0-9-]{10,}+",
+    "sk_live_": "[A-Za-z0-9]{24,}+",
+}
+_KEY = f"(?<![A-Za-z0-9])(?:{'|'.join(map(''.join, SEED_KEYS.items()))})"
+
+# An instance is seven or more digits in groups, a token of six or more characters with a digit
+# or an at sign, or an access key.
 _TOKEN = "[A-Za-z0-9._%+@/-]"
 _INSTANCE = (
     rf"(?<!{_TOKEN})(?:[+(]?[0-9](?:[ ().-]{{0,2}}[0-9]){{6,}}+(?:{_TOKEN}*[A-Za-z0-9])?"
-    rf"|(?=[A-Za-z._%+/-]*+[0-9@]){_TOKEN}{{5,}}[A-Za-z0-9])"
+    rf"|(?=[A-Za-z._%+/-]*+[0-9@]){_TOKEN}{{5,}}[A-Za-z0-9]|{_KEY})"
 )
 _LABEL = r"""(\w+)["']? *[:=] *["']?\z"""
 _CONTEXT_CHARACTERS = 48
@@ -68,7 +81,7 @@ def find_personal_data(
 
     First come those of `FORMATS`, by kind and then by start, and then the `DISCOVERED` ones. Spans
     of different kinds may overlap. A string that has a known format but fails its test counts
-    against its patterns and is never discovered.
+    against its patterns and is never discovered, unless it is a seed by its label or as a key.
 
     Null and empty texts have no spans. Every row gives one row, with or without a ``doc_id``.
     Copies of a text get the same spans and add no evidence, as the graph has each edge once.
@@ -126,8 +139,8 @@ def _row_key() -> Column:
 def _discovered_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     mentions = materialize(_mentions(docs, bootstrap.seed_labels))
     edges = mentions.select("instance", "verdict", F.explode("patterns").alias("pattern"))
-    labelled = mentions.where(F.col("labelled") & F.col("verdict").isNull()).select("instance")
-    admitted = _admitted(materialize(edges.distinct()), labelled, bootstrap).select("instance")
+    seeds = mentions.where("is_seed").select("instance")
+    admitted = _admitted(materialize(edges.distinct()), seeds, bootstrap).select("instance")
     span = F.struct("start", "end", F.lit(DISCOVERED).alias("kind"))
     return (
         lookup_join(mentions, admitted, "instance", "semi", spread_by="row_key")
@@ -138,7 +151,9 @@ def _discovered_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
 
 def _mentions(docs: DataFrame, seed_labels: tuple[str, ...]) -> DataFrame:
     mention = F.inline_outer(matches(_text(), _INSTANCE))
-    found = docs.where(may_hold_identifier(_text())).select(_row_key().alias("row_key"), mention)
+    signs = [may_hold_identifier(_text()), *map(_text().contains, SEED_KEYS)]
+    searched = docs.where(reduce(operator.or_, signs))
+    found = searched.select(_row_key().alias("row_key"), mention)
     before = F.lower(F.right("before", F.lit(_CONTEXT_CHARACTERS)))
     after = F.lower(F.left("after", F.lit(_CONTEXT_CHARACTERS)))
 
@@ -156,24 +171,25 @@ def _mentions(docs: DataFrame, seed_labels: tuple[str, ...]) -> DataFrame:
         F.concat(words(before, rf"{_WORD}{_BETWEEN}+{_WORD}{_BETWEEN}*\z"), slot),
         F.concat(slot, words(after, rf"\A{_BETWEEN}*{_WORD}{_BETWEEN}+{_WORD}")),
     )
+    is_labelled = F.regexp_extract(before, _LABEL, 1).isin(*seed_labels)
     return found.dropna(subset="value").select(
         "row_key",
         "start",
         "end",
         F.xxhash64(F.lower("value")).alias("instance"),
         format_verdict(F.col("value")).alias("verdict"),
-        F.regexp_extract(before, _LABEL, 1).isin(*seed_labels).alias("labelled"),
+        (is_labelled | F.col("value").rlike(_KEY)).alias("is_seed"),
         F.transform(F.array_compact(patterns), lambda each: F.xxhash64(each)).alias("patterns"),
     )
 
 
-def _admitted(edges: DataFrame, labelled: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """The instances of no known format that are seeds or vouched for, with their ``confidence``."""
+def _admitted(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The ``seeds`` and the instances that patterns vouch for, with their ``confidence``."""
     undecided = edges.where(F.col("verdict").isNull())
-    admitted = materialize(labelled.distinct().withColumn("confidence", F.lit(1.0)))
+    admitted = materialize(seeds.distinct().withColumn("confidence", F.lit(1.0)))
     count = admitted.count()
     for _ in range(bootstrap.rounds):
-        belief = F.coalesce(F.col("verdict").cast("double"), "confidence", F.lit(0.0))
+        belief = F.coalesce("confidence", F.col("verdict").cast("double"), F.lit(0.0))
         # One imaginary miss keeps a pattern with few instances from looking certain.
         trusted = (
             lookup_join(edges, admitted, "instance", "left", spread_by="pattern")
