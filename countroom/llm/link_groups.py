@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from countroom.llm.joins import lookup_join
 from countroom.operators.components import connected_components
-from countroom.scratch import materialize
+from countroom.scratch import materialize, settle
 
 LINKS_PER_TASK = 1_000_000
 
@@ -17,18 +17,34 @@ LINKS_PER_TASK = 1_000_000
 def link_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For every ``doc_id`` in the links ``(a, b)``, the smallest it reaches as ``component_id``.
 
-    The links are counted first. Up to ``links_per_task`` of them are joined up in memory by one
-    task, and more than that by distributed contraction, with the same outcome.
+    Each task first joins up its own links in memory, about ``links_per_task`` at a time. What is
+    left are the bridges between local groups that have a member in common, and only those go
+    through distributed contraction.
     """
-    links = materialize(links.select("a", "b"))
-    if links.count() <= links_per_task:
-        groups = links.coalesce(1).mapInArrow(_join_up, "doc_id bigint, component_id bigint")
-    else:
-        members = materialize(connected_components(links))
-        smallest = members.groupBy("component").agg(F.min("node").alias("component_id"))
-        named = lookup_join(members, smallest, "component", spread_by="node")
-        groups = named.select(F.col("node").alias("doc_id"), "component_id")
-    return materialize(groups)
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= links_per_task:
+                yield _local_groups(pa.concat_batches(held))
+                held = []
+        if held:
+            yield _local_groups(pa.concat_batches(held))
+
+    def groups() -> DataFrame:
+        # Rebalancing brings the links of one id together, and splits those of a crowded one.
+        dealt = links.select("a", "b").hint("rebalance", "a")
+        local = materialize(dealt.mapInArrow(join_up, "doc_id bigint, leader bigint"))
+        members = local.groupBy("doc_id").agg(F.min("leader").alias("node"))
+        elsewhere = local.join(members, "doc_id").where(F.col("leader") != F.col("node"))
+        bridges = materialize(elsewhere.select("node", "leader").distinct().toDF("a", "b"))
+        if bridges.isEmpty():
+            return members.toDF("doc_id", "component_id")
+        named = lookup_join(members, _smallest_reached(bridges), "node", "left", spread_by="doc_id")
+        return named.select("doc_id", F.coalesce("smallest", "node").alias("component_id"))
+
+    return settle(groups)
 
 
 def lowest_reachable(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
@@ -42,9 +58,14 @@ def lowest_reachable(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     return label
 
 
-def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if ends:
-        ids, nodes = np.unique(np.hstack(ends).ravel(), return_inverse=True)
-        lowest = lowest_reachable(*nodes.reshape(2, -1), len(ids))
-        yield pa.record_batch({"doc_id": ids, "component_id": ids[lowest]})
+def _local_groups(links: pa.RecordBatch) -> pa.RecordBatch:
+    ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
+    ids, nodes = np.unique(ends, return_inverse=True)
+    lowest = lowest_reachable(*np.split(nodes, 2), len(ids))
+    return pa.record_batch({"doc_id": ids, "leader": ids[lowest]})
+
+
+def _smallest_reached(bridges: DataFrame) -> DataFrame:
+    nodes = materialize(connected_components(bridges))
+    smallest = nodes.groupBy("component").agg(F.min("node").alias("smallest"))
+    return lookup_join(nodes, smallest, "component", spread_by="node").drop("component")
