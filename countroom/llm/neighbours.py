@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product, with a forest of random-projection trees.
 
 The forest is grown on a bounded sample, and then every row is filed under one leaf of each tree.
-A query takes leaves from a priority queue that spans all trees. Rows and queries meet by leaf, in
-tiles of bounded size, where candidates are ranked by their exact scores. How many leaves a query
-takes is set by measuring recall against brute force on some of the queries.
+A query takes leaves from a priority queue that spans all trees. Rows and queries meet by branch, in
+tiles of bounded size, where the rows of a query's leaves are ranked by their exact scores. How many
+leaves a query takes is set by measuring recall against brute force on some of the queries.
 """
 
 import math
@@ -13,15 +13,26 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countroom.llm.arrays import as_lists, as_matrix, owners, rows_as_lists, run_bounds
+from countroom.llm.arrays import (
+    as_lists,
+    as_matrix,
+    as_struct,
+    bounds_of,
+    owners,
+    rows_as_lists,
+    run_bounds,
+)
 from countroom.llm.corpus import draw, read_table
-from countroom.llm.projection_forest import ProjectionForest
+from countroom.llm.joins import lookup_join
+from countroom.llm.projection_forest import GROVE_TREES, ProjectionForest, shared_leaves
+from countroom.llm.shortlist import Shortlist
 from countroom.llm.tasks import map_groups, share
-from countroom.scratch import materialize
+from countroom.scratch import materialize, release, settle
 
 QUERY_EVERY = 20
 
@@ -38,7 +49,7 @@ class Search:
     """The settings of a search for the ``k`` nearest rows.
 
     The forest is grown on rows with at most ``sample_values`` components in all, which also bounds
-    its size. Leaves aim at ``leaf_rows`` rows, and larger ones are cut into tiles of about
+    its size. Leaves aim at ``leaf_rows`` rows, and large branches are cut into tiles of about
     ``tile_rows``. The leaf budget is the least that reaches ``recall`` on ``trial_queries``.
     """
 
@@ -46,7 +57,7 @@ class Search:
     recall: float = 0.97
     trees: int = 8
     leaf_rows: int = 512
-    tile_rows: int = 2048
+    tile_rows: int = 10_000
     sample_values: int = 2**22
     trial_queries: int = 256
 
@@ -60,14 +71,15 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, search: Search = Sea
     non-finite component, or has another length than most. Of rows that share an id, the one with
     the greatest vector counts. Without rows or queries the result is empty.
     """
-    spark, rows, queries = rows.sparkSession, _usable(rows), _usable(queries)
-    widths = rows.groupBy(F.size("embedding").alias("width")).count()
+    spark, usable = rows.sparkSession, materialize(_usable(rows))
+    widths = usable.groupBy(F.size("embedding").alias("width")).count()
     width, _ = widths.sort(F.desc("count"), "width").first() or (0, 0)
-    queries = materialize(_one_per_id(queries, width))
+    queries = settle(lambda: _one_per_id(_usable(queries), width))
     if (query_count := queries.count()) == 0:
         return spark.createDataFrame([], _RESULT)
 
-    rows = materialize(_without_surplus_copies(_one_per_id(rows, width), search.k))
+    # Ties go to the smaller id, so only the first k + 1 copies of a vector can be in an answer.
+    rows = _first_of_each(_one_per_id(usable, width), "embedding", F.asc("vec_id"), search.k + 1)
     count = rows.count()
     _, sample = _sample(rows, count, max(1, search.sample_values // width), width)
     leaves = min(count / search.leaf_rows, len(sample) / _LEAST_SAMPLE_PER_LEAF)
@@ -79,11 +91,13 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, search: Search = Sea
         return rows_as_lists(shared.value.leaves(_vectors(embeddings, width)))
 
     index = materialize(rows.withColumn("leaves", leaves_of("embedding")))
+    release(usable, rows)
     trials = _sample(queries, query_count, search.trial_queries, width)
     budget = _leaf_budget(forest, index, *trials, search)
     visited = _probed(shared, forest, index, budget, search)
     probes = materialize(queries.withColumn("leaves", visited))
-    return _merged(_reranked(_tiles(index, probes, search.tile_rows), width, search.k), search.k)
+    tiles = _tiles(shared, index, probes, search.tile_rows)
+    return _merged(_reranked(tiles, width, search.k), search.k)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,13 +114,21 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _one_per_id(rows: DataFrame, width: int) -> DataFrame:
     fitting = rows.where(F.size("embedding") == width)
-    return fitting.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    return _first_of_each(fitting, "vec_id", F.desc("embedding"), 1)
 
 
-def _without_surplus_copies(rows: DataFrame, k: int) -> DataFrame:
-    """Ties go to the smaller id, so only the first k + 1 copies of a vector can be in an answer."""
-    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    return rows.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+def _first_of_each(rows: DataFrame, key: str, order: Column, most: int) -> DataFrame:
+    """The first ``most`` rows of each ``key``. Only those of keys that may have more are moved."""
+    hashed = rows.withColumn("hash", F.xxhash64(key))
+    crowded = materialize(hashed.groupBy("hash").count().where(F.col("count") > most))
+    if crowded.isEmpty():
+        return rows
+    few, many = (
+        lookup_join(hashed, crowded, "hash", how, spread_by="vec_id") for how in ("anti", "semi")
+    )
+    place = F.row_number().over(Window.partitionBy("hash", key).orderBy(order))
+    first = many.withColumn("place", place).where(F.col("place") <= most)
+    return materialize(few.union(first.drop("place")).drop("hash"))
 
 
 def _sample(rows: DataFrame, count: int, most: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +150,9 @@ def _leaf_budget(
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             rows = batch["vec_id"].to_numpy(), _vectors(batch["embedding"], trials.shape[1])
-            trial, row, score = _shortlist(ids, trials, *rows, search.k)
+            best = Shortlist(ids, trials, *rows, search.k)
+            best.offer([(np.arange(len(trials)), np.arange(len(batch)))])
+            trial, row, score = best.scored()
             found = {name: batch[name].take(row) for name in ("vec_id", "leaves")}
             yield pa.record_batch(found | {"trial": trial, "score": score})
 
@@ -167,12 +191,19 @@ def _probed(
     return probe("embedding")
 
 
-def _tiles(index: DataFrame, probes: DataFrame, tile_rows: int) -> DataFrame:
-    """Rows and queries by ``leaf`` and ``tile``, so that each pair of a leaf meets once."""
+def _tiles(shared: Broadcast, index: DataFrame, probes: DataFrame, tile_rows: int) -> DataFrame:
+    """Rows and queries by ``branch`` and ``tile``, so that each pair of a branch meets once."""
+
+    @F.arrow_udf("array<struct<branch: bigint, mask: bigint>>")
+    def branches_of(leaves: pa.Array) -> pa.Array:
+        lists = leaves.flatten().to_numpy(), bounds_of(leaves.value_lengths().to_numpy())
+        branch, mask, bounds = shared.value.branches(*lists)
+        return as_lists(as_struct(branch=branch, mask=mask), bounds)
+
     is_query, rows, queries = F.col("is_query"), F.col("row_blocks"), F.col("query_blocks")
     both = index.withColumn("is_query", F.lit(False)).union(probes.select("*", F.lit(True)))
-    placed = both.withColumn("leaf", F.explode("leaves"))
-    blocks = placed.groupBy("leaf").agg(
+    placed = both.select("*", F.inline_outer(branches_of("leaves")))
+    blocks = placed.groupBy("branch").agg(
         F.ceil(F.count_if(~is_query) / tile_rows).alias("row_blocks"),
         F.ceil(F.count_if(is_query) / tile_rows).alias("query_blocks"),
     )
@@ -180,26 +211,20 @@ def _tiles(index: DataFrame, probes: DataFrame, tile_rows: int) -> DataFrame:
     along_rows = F.sequence(own * rows, (own + 1) * rows - 1)
     along_queries = F.sequence(own, own + (queries - 1) * rows, rows)
     tile = F.explode(F.when(is_query, along_rows).otherwise(along_queries)).alias("tile")
-    # There is one row of blocks for each leaf of the forest at most.
-    planned = placed.join(F.broadcast(blocks.where(rows * queries > 0)), "leaf")
-    return planned.select("leaf", tile, "is_query", "vec_id", "embedding")
+    # There is one row of blocks for each branch of the forest at most.
+    planned = placed.join(F.broadcast(blocks.where(rows * queries > 0)), "branch")
+    return planned.select("branch", tile, "mask", "is_query", "vec_id", "embedding")
 
 
 def _reranked(tiles: DataFrame, width: int, k: int) -> DataFrame:
     def rerank(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-        ids, vectors = batch["vec_id"].to_numpy(), _vectors(batch["embedding"], width)
-        is_query, found = batch["is_query"].to_numpy(zero_copy_only=False), []
-        for low, high in pairwise(bounds):
-            asking, asked = (low + np.flatnonzero(is_query[low:high] == side) for side in (1, 0))
-            sides = ids[asking], vectors[asking], ids[asked], vectors[asked]
-            query, row, score = _shortlist(*sides, k)
-            found.append((ids[asking[query]], ids[asked[row]], score))
+        found = [_search_tile(batch[low:high], width, k) for low, high in pairwise(bounds)]
         query_id, vec_id, score = _best(found, k)
         runs = run_bounds(query_id)
         columns = [query_id[runs[:-1]], as_lists(vec_id, runs), as_lists(score, runs)]
         yield pa.record_batch(columns, ["query_id", "vec_ids", "scores"])
 
-    return map_groups(tiles, ["leaf", "tile"], rerank, _LISTS)
+    return map_groups(tiles, ["branch", "tile"], rerank, _LISTS)
 
 
 def _merged(lists: DataFrame, k: int) -> DataFrame:
@@ -224,22 +249,19 @@ def _merged(lists: DataFrame, k: int) -> DataFrame:
     return in_order.mapInArrow(merge_lists, _RESULT)
 
 
-def _shortlist(query_ids, queries: np.ndarray, row_ids, rows: np.ndarray, k: int) -> Hits:
-    """Positions and exact scores of all pairs that may be among a query's best k.
+def _search_tile(tile: pa.RecordBatch, width: int, k: int) -> Hits:
+    """The rows that may be among each query's best k, of those that share a leaf with it."""
 
-    A matrix product rounds differently from place to place, so it only preselects. The scores are
-    then summed in a fixed order, which makes equal vectors tie wherever they lie.
-    """
-    rough = queries @ rows.T
-    rough[query_ids[:, None] == row_ids] = -np.inf
-    cut = max(len(rows) - k, 0)
-    slack = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(rows, axis=1).max()
-    least = np.partition(rough, cut, axis=1)[:, cut] - slack
-    query, row = np.nonzero((rough >= least[:, None]) & (rough > -np.inf))
-    score = np.zeros(len(query))
-    for of_queries, of_rows in zip(queries.T.copy(), rows.T.copy()):
-        score += of_queries[query] * of_rows[row]
-    return query, row, score
+    def side(is_query: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        own = tile.filter(pc.equal(tile["is_query"], is_query))
+        return own["vec_id"].to_numpy(), _vectors(own["embedding"], width), own["mask"].to_numpy()
+
+    (query_ids, queries, visits), (row_ids, rows, homes) = side(True), side(False)
+    best = Shortlist(query_ids, queries, row_ids, rows, k)
+    for tree in range(GROVE_TREES):
+        best.offer(shared_leaves(visits, homes, tree))
+    query, row, score = best.scored()
+    return query_ids[query], row_ids[row], score
 
 
 def _best(found: list[Hits], k: int) -> Hits:

@@ -3,6 +3,10 @@
 Each node splits its points at the median of their projections on a random direction. Points get
 one more coordinate that puts them all on a sphere, where the largest inner product with a query
 is also the smallest distance from it (Bachrach and others, 2014).
+
+The trees stand in groves. Those of one grove share their upper splits, which cut the points into
+*branches*, and differ below them. All leaves that a grove has for a point thus lie in one branch,
+so a search that works branch by branch moves the point once per grove and not once per tree.
 """
 
 import heapq
@@ -11,6 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from countroom.llm.arrays import owners, per_segment, run_bounds
+
+# A branch has this many trees of this depth, which gives each of its leaves one bit of 64.
+GROVE_TREES = 4
+BRANCH_DEPTH = 4
+
 
 @dataclass(frozen=True)
 class ProjectionForest:
@@ -32,17 +42,17 @@ class ProjectionForest:
             np.zeros((*shape, sample.shape[1] + 1), np.float32),
             np.zeros(shape, np.float32),
         )
-        points = forest._on_sphere(sample)
+        points, trunk_nodes = forest._on_sphere(sample), 1 << depth >> BRANCH_DEPTH
         for tree in range(trees):
             held = {1: points}
             for node in range(1, 1 << depth):
                 own = held.pop(node)
                 left = np.ones(len(own), bool)
                 if len(own) > 1:
-                    # A line through two points follows the data; the noise is for equal points.
-                    first, second = own[random.choice(len(own), 2, replace=False)]
-                    direction = first - second + 1e-6 * random.standard_normal(len(first))
-                    forest.directions[tree, node] = direction / np.linalg.norm(direction)
+                    if tree % GROVE_TREES and node < trunk_nodes:
+                        forest.directions[tree, node] = forest.directions[tree - 1, node]
+                    else:
+                        forest.directions[tree, node] = _random_direction(own, random)
                     projections = own @ forest.directions[tree, node]
                     forest.medians[tree, node] = np.median(projections)
                     left = projections <= forest.medians[tree, node]
@@ -78,7 +88,34 @@ class ProjectionForest:
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield (tree - 1) * width + node
 
+    def branches(self, leaves: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Regroup lists of leaves: their branches, a mask of the leaves in each, and new bounds."""
+        width, owner = self.medians.shape[1], owners(bounds)
+        tree, own = np.divmod(leaves.astype(np.int64), width)
+        in_grove, in_branch = np.divmod(own, 1 << BRANCH_DEPTH)
+        branch = tree // GROVE_TREES * width + in_grove
+        bit = 1 << ((tree % GROVE_TREES << BRANCH_DEPTH) + in_branch)
+        order = np.lexsort((branch, owner))
+        runs = run_bounds(owner, branch[order])
+        masks = per_segment(bit[order], runs, np.bitwise_or)
+        return branch[order[runs[:-1]]], masks, np.searchsorted(runs, bounds)
+
     def _on_sphere(self, vectors: np.ndarray) -> np.ndarray:
         inside = vectors / np.maximum(np.linalg.norm(vectors, axis=1), self.radius)[:, None]
         height = np.sqrt(np.maximum(1 - np.square(inside).sum(axis=1), 0))
         return np.column_stack([inside, height]).astype(np.float32)
+
+
+def shared_leaves(first: np.ndarray, second: np.ndarray, tree: int) -> Iterator[tuple]:
+    """Where two arrays of a branch's masks have each leaf of ``tree`` that occurs in both."""
+    in_both = np.bitwise_or.reduce(first) & np.bitwise_or.reduce(second)
+    bits = 1 << np.arange(tree << BRANCH_DEPTH, (tree + 1) << BRANCH_DEPTH)
+    for bit in bits[bits & in_both != 0]:
+        yield np.flatnonzero(first & bit), np.flatnonzero(second & bit)
+
+
+def _random_direction(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """A line through two points follows the data; the noise is for equal points."""
+    first, second = points[random.choice(len(points), 2, replace=False)]
+    direction = first - second + 1e-6 * random.standard_normal(len(first))
+    return direction / np.linalg.norm(direction)

@@ -56,6 +56,18 @@ def test_the_queue_gives_every_leaf_once_and_a_points_own_first():
     assert sorted(visits) == list(range(48)) and visits[:3] == list(leaves[0])
 
 
+def test_two_points_share_a_leaf_exactly_if_their_masks_meet_in_a_branch():
+    points = np.random.default_rng(3).normal(size=(1_024, 8))
+    forest = ProjectionForest.grow(points, trees=8, depth=6)
+    leaves = forest.leaves(points)
+    branch, mask, bounds = forest.branches(leaves.ravel(), np.arange(len(points) + 1) * 8)
+    assert set(np.diff(bounds)) == {2}
+
+    branch, mask = branch.reshape(-1, 2), mask.reshape(-1, 2)
+    meet = (branch[:, None] == branch) & (mask[:, None] & mask != 0)
+    assert np.array_equal(meet.any(axis=2), (leaves[:, None] == leaves).any(axis=2))
+
+
 def test_few_rows_all_come_back_and_unusable_ones_take_no_part(spark):
     vectors = {4: [1.0, 0.0], -2: [1.0, 5.0], 7: [1.0, 0.0], 9: [-3.0, 1.0]}
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
