@@ -33,8 +33,10 @@ def link_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataF
             yield _local_groups(pa.concat_batches(held))
 
     def groups() -> DataFrame:
+        # A repeated task may join a group by other links, so a shuffle must not mix its attempts.
+        fixed = materialize(links.select("a", "b"))
         # Rebalancing brings the links of one id together, and splits those of a crowded one.
-        dealt = links.select("a", "b").hint("rebalance", "a")
+        dealt = fixed.hint("rebalance", "a")
         local = materialize(dealt.mapInArrow(join_up, "doc_id bigint, leader bigint"))
         members = local.groupBy("doc_id").agg(F.min("leader").alias("node"))
         elsewhere = local.join(members, "doc_id").where(F.col("leader") != F.col("node"))
