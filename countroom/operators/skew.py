@@ -28,7 +28,7 @@ def spread(scan: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def fits_broadcast(narrow: DataFrame) -> bool:
     """Whether a table of a few numbers a row is, by its count, within the session's limit."""
-    limit = narrow.sparkSession._jconf.autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(narrow.sparkSession)
     return limit > 0 and narrow.count() * 8 * (len(narrow.columns) + 1) <= limit
 
 
@@ -45,8 +45,13 @@ def salted_join(
     because that step can reuse the join's partitioning and so inherits its skew. The salt, a
     hash of ``spread_by``, splits every key and leaves Spark free to split the pieces further.
     Every salt costs a copy of the lookup, so their number grows as the root of that of the tasks.
+
+    A lookup that Spark will broadcast is not salted: nothing is shuffled then, and the copies,
+    which Spark's estimate leaves out, would only take the broadcast past its limit.
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
+    if _estimated_bytes(lookup) <= _broadcast_limit(rows.sparkSession):
+        return rows.join(lookup, list(on), how)
     salts = max(MIN_SALTS, 2 * math.isqrt(task_count(rows.sparkSession)))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
@@ -111,6 +116,14 @@ def expanding_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFram
     return left.join(right.hint("merge"), keys).drop("_across", "_down")
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
     """Turn tile counts into tile numbers: one along a side's ``own`` axis, all along the other."""
     own_tiles, other_tiles = (F.coalesce(axis, F.lit(1)) for axis in (own, other))

@@ -58,6 +58,16 @@ def test_salting_does_not_change_a_join(spark, how):
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
+def test_copies_of_a_lookup_are_never_planned_as_a_broadcast(spark, plan_of):
+    rows = spark.range(10**9).select("id", (F.col("id") % 7).alias("key"))
+    small, large = (
+        plan_of(skew.salted_join(rows, spark.range(size).toDF("key"), ["key"], ["id"], "left"))
+        for size in (10**5, 10**7)
+    )
+    assert "Broadcast" in small and "_salt" not in small
+    assert "Broadcast" not in large and "_salt" in large
+
+
 def test_an_expanding_join_spreads_a_hot_key_and_keeps_every_pair(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TILE", 20)
     left, right = (
