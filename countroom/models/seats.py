@@ -1,13 +1,14 @@
 """Forecast after every sync how many seats each party will end with.
 
 A model of who wins an area is learned from how earlier states of the count turned out. A party's
-seat total is the sum of its chances over the areas. Only the moments of that sum are aggregated,
-so an election of any size needs no more than a grouped sum.
+seat total is the sum of its chances over the areas. An area is scored only when its count changes, and
+the moments of that sum are running totals of what the changes did to them. So no step pairs an
+election's areas with its syncs.
 """
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countroom.functions.numbers import clamp, ratio, sums
@@ -29,6 +30,9 @@ SEAT_CORRELATION = 0.05
 SETTLED_FRACTION = 0.6
 
 _CONTEST = [*AREA, "sync_no"]
+_PARTY = [*ELECTION, "party"]
+# In fixed point, what one sync adds and a later one takes away cancels without a remainder.
+_EXACT = "decimal(14,12)"
 
 
 def seat_total_forecast(spark: SparkSession, data_dir: str, coverage: float = 0.9) -> DataFrame:
@@ -40,7 +44,7 @@ def seat_total_forecast(spark: SparkSession, data_dir: str, coverage: float = 0.
     chances = seat_chances(
         data.vote_updates, data.areas, data.booths, data.candidates, data.elections
     )
-    return sum_seat_chances(chances, data.areas, coverage)
+    return sum_seat_chances(chances, data.vote_updates, data.areas, coverage)
 
 
 def seat_chances(
@@ -50,9 +54,10 @@ def seat_chances(
     candidates: DataFrame,
     elections: DataFrame,
 ) -> DataFrame:
-    """Every party's ``probability`` of winning each area, after each sync of its election.
+    """Every party's ``probability`` of winning each area, after each sync that changed its count.
 
-    The party's vote at the previous election carries the forecast until counting gets under way.
+    Rows with a null ``sync_no`` give the chances before the count. The party's vote at the
+    previous election carries the forecast until counting gets under way.
     """
     gains = materialize(gains_by(updates, CANDIDATE))
     finals = gains.groupBy(CANDIDATE).agg(
@@ -72,7 +77,9 @@ def seat_chances(
         .join(outcomes.select(*AREA, "final_votes", "leader_id"), AREA, "left")
         .join(carried_forward(party_shares, elections, AREA), [*AREA, "party"], "left")
     )
-    moments = with_every_sync(by_candidate_id(candidates), updates, CANDIDATE)
+    standing = by_candidate_id(candidates)
+    changes = standing.join(gains.select(_CONTEST).distinct(), AREA)
+    moments = changes.unionByName(standing, allowMissingColumns=True)
     counted = F.sum("primary_votes").over(Window.partitionBy(_CONTEST)) / F.col("roll")
     is_settled = F.col("final_votes") >= SETTLED_FRACTION * F.col("roll")
     field = (
@@ -101,22 +108,35 @@ def seat_chances(
     return chances.groupBy(*_CONTEST, "party", "held_out").agg(*sums("probability"))
 
 
-def sum_seat_chances(chances: DataFrame, areas: DataFrame, coverage: float = 0.9) -> DataFrame:
-    """Treat each party's seat total as logistic, with the mean and variance of its chances.
+def sum_seat_chances(
+    chances: DataFrame, updates: DataFrame, areas: DataFrame, coverage: float = 0.9
+) -> DataFrame:
+    """Each party's seat total after every sync in ``updates``, from the `seat_chances` then held.
 
-    The total lies from ``low_seats`` to ``high_seats`` with probability ``coverage`` or more.
+    The total is treated as logistic, with the mean and variance of the chances. It lies from
+    ``low_seats`` to ``high_seats`` with probability ``coverage`` or more.
     """
     chance = clamp(F.col("probability"), 0.0, 1.0)
     doubt = chance * (1 - chance)
-    variance = (1 - SEAT_CORRELATION) * F.sum(doubt) + SEAT_CORRELATION * F.sum(F.sqrt(doubt)) ** 2
-    totals = chances.groupBy(*SYNC, "party", "held_out").agg(
-        F.count("*").alias("contested_seats"),
-        F.sum(chance).alias("expected_seats"),
-        (F.sqrt(3 * variance) / math.pi + 1e-9).alias("scale"),
-    )
+    terms = {"seats": F.lit(1), "chance": chance, "doubt": doubt, "spread": F.sqrt(doubt)}
+    history = Window.partitionBy(*AREA, "party").orderBy("sync_no")
+
+    def step(name: str) -> Column:
+        term = terms[name].cast(_EXACT)
+        return (term - F.zeroifnull(F.lag(term).over(history))).alias(name)
+
+    key = [*_PARTY, "held_out"]
+    steps = chances.select(*key, "sync_no", *map(step, terms))
+    steps = materialize(steps.groupBy(*key, "sync_no").agg(*sums(*terms)))
+    moments = with_every_sync(steps.select(key).distinct(), updates, key)
+    totals = totals_at(moments, steps, key, **{name: name for name in terms})
+    totals = totals.dropna(subset="sync_no")
     houses = areas.groupBy(ELECTION).agg(F.count("*").alias("total_seats"))
 
-    expected, scale, contested = map(F.col, ("expected_seats", "scale", "contested_seats"))
+    contested = F.col("seats").cast("long")
+    expected, apart, together = (F.col(n).cast("double") for n in ("chance", "doubt", "spread"))
+    variance = (1 - SEAT_CORRELATION) * apart + SEAT_CORRELATION * together**2
+    scale = F.sqrt(3 * variance) / math.pi + 1e-9
     reach = scale * math.log((1 + coverage) / (1 - coverage))
     needed = F.floor(F.col("total_seats") / 2) + 1
     majority = F.when(contested >= needed, logistic((expected - needed + 0.5) / scale))
@@ -125,8 +145,8 @@ def sum_seat_chances(chances: DataFrame, areas: DataFrame, coverage: float = 0.9
         "party",
         "held_out",
         "total_seats",
-        contested,
-        expected,
+        contested.alias("contested_seats"),
+        expected.alias("expected_seats"),
         F.greatest(F.floor(expected - reach + 0.5), F.lit(0)).alias("low_seats"),
         F.least(F.floor(expected + reach + 0.5), contested).alias("high_seats"),
         majority.otherwise(0.0).alias("majority_probability"),

@@ -18,7 +18,7 @@ from countroom.models.fitting import fit_probability, is_held_out
 from countroom.models.identities import candidate_identity_resolution, resolve_people
 from countroom.models.preference_flows import fit_preference_flows, preference_flow_fit
 from countroom.models.profiles import booth_profile_clusters, cluster_booths
-from countroom.models.seats import seat_total_forecast
+from countroom.models.seats import seat_chances, seat_total_forecast, sum_seat_chances
 from countroom.models.tcp_share import predict_tcp_shares, tcp_share_model
 from countroom.models.winners import early_winner_model
 from countroom.operators.leaders import leading_parties
@@ -99,6 +99,31 @@ def test_seat_forecast_covers_the_outcome_and_sharpens(spark, large_sample_dir):
     assert ((rows.majority_probability - has_majority) ** 2).mean() < 0.5 * has_majority.var()
 
 
+def test_an_area_is_scored_before_the_count_and_then_only_when_it_changes(spark, sample_dir):
+    data = ElectionData(spark, sample_dir)
+    key = data.candidates.join(data.areas, ["election_id", "area_id"]).first()
+    sent = [
+        (key.election_id, sync_no, 0, key.area_id, 1, key.ballot_position, 1, votes, None)
+        for sync_no, votes in enumerate([0, 4, 4, 4, 9, 9], start=1)
+    ]
+    updates = spark.createDataFrame(sent, data.vote_updates.schema)
+    chances = seat_chances(updates, data.areas, data.booths, data.candidates, data.elections)
+    assert rows_of(chances.select("sync_no").distinct()) == [(None,), (2,), (5,)]
+
+
+def test_a_chance_counts_at_every_sync_until_the_next_replaces_it(spark):
+    held = [(1, None, 0.5), (2, None, 0.3), (1, 2, 0.1), (1, 4, 1.0), (2, 4, 1.0)]
+    chances = spark.createDataFrame(held, "area_id long, sync_no long, probability double")
+    election = {"election_id": F.lit(1)}
+    chances = chances.withColumns(election | {"party": F.lit("ALP"), "held_out": F.lit(False)})
+    syncs = spark.range(1, 6).toDF("sync_no").withColumns(election)
+    areas = spark.range(1, 3).toDF("area_id").withColumns(election)
+    rows = sum_seat_chances(chances, syncs, areas).sort("sync_no").collect()
+    assert [row.expected_seats for row in rows] == [0.8, 0.4, 0.4, 2.0, 2.0]
+    assert {row.contested_seats for row in rows} == {2}
+    assert (rows[-1].low_seats, rows[-1].high_seats, rows[-1].majority_probability) == (2, 2, 1.0)
+
+
 def test_anomaly_scores_put_later_corrections_first(spark, large_sample_dir):
     rows = count_anomaly_scores(spark, large_sample_dir).toPandas()
     by_rank = rows.sort_values("recheck_rank").groupby(["election_id", "sync_no"])
