@@ -43,7 +43,7 @@ _FINAL_NAME = rf"(?<=</)({_NAME})(?=\s*+>{_EPILOG})"
 _UP_TO_NEXT_MARK = rf"(?s){_ROOT_NAME}|\G(?!\A)(?:{'|'.join(_STEPS)})*+(?:{_FINAL_NAME}|{_NAME})"
 
 _JUNK_AFTER_EMPTY_ROOT = rf"""(?s)\A{_PROLOG}<(?:[^"'/>]++|{_QUOTED})*+/>(?!{_EPILOG})"""
-_CHILD_ELEMENT = rf"(?s)<([^\s/>]+\{_MARK})(?:\s[^>]*+)?>.*?</\1>"
+_CHILD_ELEMENT = rf"(?s)<([^\s/>]+\{_MARK}|{_PREFIX}(?:{_KNOWN}))(?:\s[^>]*+)?>.*?</\1>"
 
 
 def marked(xml_text: Column) -> Column:
@@ -53,6 +53,6 @@ def marked(xml_text: Column) -> Column:
 
 
 def own_text(content: Column) -> Column:
-    """What Spark read inside a leaf of a `marked` document, less the unknown elements there."""
+    """What Spark read inside a leaf of a `marked` document, less the elements there."""
     stripped = F.regexp_replace(content, _CHILD_ELEMENT, "")
     return F.when(content.contains("<"), stripped).otherwise(content)

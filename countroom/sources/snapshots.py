@@ -90,7 +90,7 @@ def children(node: Column, tag: str) -> Column:
 
 
 def first_text(node: Column, tag: str) -> Column:
-    """The text of a node's first ``tag`` element, without the unknown elements inside it."""
+    """The text of a node's first ``tag`` element, without the elements inside it."""
     return own_text(F.get(node[tag], 0))
 
 

@@ -141,6 +141,7 @@ VARIANTS = {
     "prefix like an attribute": (changed('"Postal"', '"Postal" xmlns:name="urn:x"'), None, None),
     "element like an attribute": (changed("<booths>", "<_name>x</_name><booths>"), None, None),
     "element in a count": (changed(">100<", '>1<note a="1"><b/>7</note>2<note/><'), None, None),
+    "known name in a count": (changed(">100<", '>1<booth id="1"/>2<party>7</party><'), None, None),
     "markup in a value": (changed('"Postal"', "\"a Name='x'> b=\" \n x = '\"'"), None, None),
     "markup in text": (changed(">100<", "><![CDATA[<A b='1'>]]><"), None, "bad_number"),
     "containers in another case": (
