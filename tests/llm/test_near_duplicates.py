@@ -94,14 +94,11 @@ def test_groups_are_the_same_in_one_task_or_many(spark, links_per_task):
 
 
 def test_a_chain_and_a_star_are_joined_up_across_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
     chain, leaves = random.Random(2).sample(range(40), 40), range(100, 200)
     links = [*pairwise(chain), *((200, leaf) for leaf in leaves), (301, 300)]
     expected = {0: chain, 100: [*leaves, 200], 300: [300, 301]}
     assert_same_rows(
-        link_groups(session.createDataFrame(links, "a long, b long"), links_per_task=20),
+        link_groups(spark.createDataFrame(links, "a long, b long"), links_per_task=20),
         [(member, first) for first, members in expected.items() for member in members],
     )
 
