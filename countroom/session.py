@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression doubles the time it takes to plan a load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep the generated classes of one load for the next, which runs the same plans.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, so compiling need not go through a class loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Split a skewed join even where the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Vote history compresses to about two bytes a row, so even a small file is worth splitting.
