@@ -1,8 +1,8 @@
 """Forecast after every sync how many seats each party will end with.
 
 A model of who wins an area is learned from how earlier states of the count turned out. A party's
-seat total is the sum of its chances over the areas. An area is scored only when its count changes, and
-the moments of that sum are running totals of what the changes did to them. So no step pairs an
+seat total is the sum of its chances over the areas. An area is scored only when its count changes,
+and the moments of that sum are running totals of what the changes did to them. So no step pairs an
 election's areas with its syncs.
 """
 
