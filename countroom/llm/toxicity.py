@@ -89,8 +89,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``text`` of two tables. ``prior`` is the toxic share of the second.
 
-    Null texts are left out and repeated ones count once. If either table is empty, or no stem
-    stands out, every text gets the score ``prior``.
+    Null texts are left out and repeated ones count once, as they must in ``prior``. If either
+    table is empty, or no stem stands out, every text gets the score ``prior``.
     """
     if not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1.")
@@ -166,21 +166,31 @@ def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned outside the held-out fold.
 
-    Clean labels serve only to estimate the share of toxic documents.
+    Clean labels serve only to estimate the share of toxic texts.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = training_labels(read_table(spark, data_dir, "labels"), "toxic")
-    prior = labels.agg((F.count_if(F.col("label") == 1) + 0.5) / (F.count("*") + 2)).first()[0]
     with scratch_scope():
+        prior = _toxic_share(docs, labels)
         toxic = lookup_join(docs, labels.where(F.col("label") == 1), "doc_id", "semi")
         model = fit_toxicity(toxic, docs.where(~held_out()), prior)
     scored = docs.select("doc_id", held_out(), toxicity_of("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def _toxic_share(docs: DataFrame, labels: DataFrame) -> float:
+    """The smoothed toxic share of the distinct labelled texts. If copies disagree, 1 wins."""
+    texts = docs.dropna(subset="text").select("doc_id", F.xxhash64("text").alias("text"))
+    labelled = lookup_join(texts, labels, "doc_id")
+    distinct = labelled.groupBy("text").agg(F.max("label").alias("label"))
+    return distinct.agg((F.count_if(F.col("label") == 1) + 0.5) / (F.count("*") + 2)).first()[0]
+
+
 def _sample(docs: DataFrame, size: int, toxic: bool) -> DataFrame:
-    texts = docs.select(F.col("text").cast("string"), F.lit(toxic).alias("toxic"))
-    return texts.where(draw("text") * docs.count() < size).dropna().distinct()
+    """About ``size`` distinct texts, however often any of them is repeated."""
+    texts = docs.select(F.col("text").cast("string"), F.lit(toxic).alias("toxic")).dropna()
+    distinct = texts.select(F.xxhash64("text")).distinct().count()
+    return texts.where(draw("text") * distinct < size).distinct()
 
 
 def _telling_stems(

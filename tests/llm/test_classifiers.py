@@ -36,6 +36,26 @@ def test_both_classes_are_recognised_in_held_out_documents(
     assert query(spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_copies_in_a_third_of_the_rows_change_no_toxicity(spark, large_sample_dir, tmp_path, label):
+    docs = read_table(spark, large_sample_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, large_sample_dir, "labels").select("doc_id", "toxic")
+    known = docs.join(labels.where(F.col("toxic") == label), "doc_id").where(~held_out())
+    text = known.where(F.length("text").between(200, 2_000)).sort("doc_id").first().text
+    ids = spark.range(-docs.count() // 2, 0)
+    labelled = ids.where(F.col("id") >= -labels.count() // 2)
+    docs.union(ids.select("id", F.lit(text))).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.union(labelled.select("id", F.lit(label))).write.parquet(f"{tmp_path}/labels.parquet")
+
+    scores = toxicity_scores(spark, str(tmp_path)).where("doc_id >= 0 AND held_out")
+    rows = scores.join(labels, "doc_id").toPandas()
+    is_right = rows.predicted == rows.toxic
+    found = rows.groupby("toxic").predicted.agg(["sum", "count"]).to_dict("index")
+    assert is_right.mean() >= 0.98 and is_right.groupby(rows.toxic).mean().min() >= 0.9, found
+    plain = toxicity_scores(spark, large_sample_dir).where("held_out")
+    assert by_id(scores, "predicted") == by_id(plain, "predicted")
+
+
 def test_labels_of_the_held_out_fold_are_never_learned(spark):
     unseen = [zlib.crc32(str(number).encode()) % 5 == 0 for number in range(30)]
     rows = [(each, label) for each in [*range(30), None] for label in (None, 0, each and 1, 7)]
