@@ -9,6 +9,7 @@ share of the text the language explains.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,26 +20,37 @@ from pyspark.sql import functions as F
 from countroom.llm.arrays import as_struct, per_segment, run_bounds
 from countroom.llm.corpus import draw, held_out, read_table
 from countroom.llm.tasks import over_texts, pieces, share
-from countroom.llm.words import NOT_ALPHABETIC, letter_grams, split_words
+from countroom.llm.words import NOT_ALPHABETIC, Words, letter_grams, split_words
 from countroom.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
-ORDERS = (1, 2, 3, 4, 5)
+# Any text in a language's script has its short n-grams, so only long ones expose a stranger.
+SHORT_ORDERS, LONG_ORDERS = (1, 2), (3, 4, 5)
+ORDERS = SHORT_ORDERS + LONG_ORDERS
 PROBES = 3
 SLOTS_PER_GRAM = 8
 MAX_LANGUAGES = 1024
 
+# The long n-grams of a word hit or miss together, so this many count as one observation.
+_LONG_GRAMS_PER_WORD = 12
+
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The Bloom filters of some languages. Bit ``i`` of every slot belongs to language ``i``."""
+    """The Bloom filters of some languages. Bit ``i`` of every slot belongs to language ``i``.
+
+    ``coverage`` is the share of long n-grams that each filter knows in new text of its language.
+    """
 
     languages: Sequence[str]
     slots: np.ndarray
     false_positive_rates: np.ndarray
+    coverage: np.ndarray
 
     @classmethod
-    def of(cls, grams: dict[str, np.ndarray]) -> "LanguageFilters":
+    def of(
+        cls, grams: dict[str, np.ndarray], coverage: dict[str, float] | None = None
+    ) -> "LanguageFilters":
         """Filters that hold the given n-gram hashes of each language."""
         size = 1 << (SLOTS_PER_GRAM * max(map(len, grams.values()), default=0)).bit_length()
         slots, rates = np.zeros((size, (len(grams) + 7) // 8), np.uint8), np.zeros(len(grams))
@@ -48,7 +60,8 @@ class LanguageFilters:
                 is_set[places] = True
             slots[is_set, bit // 8] |= 1 << bit % 8
             rates[bit] = is_set.mean() ** PROBES
-        return cls(list(grams), slots, rates)
+        covered = np.array([(coverage or {}).get(lang, 0.0) for lang in grams])
+        return cls(list(grams), slots, rates, covered)
 
     def masks(self, grams: np.ndarray) -> np.ndarray:
         """For each n-gram, the bits of the languages whose filter contains it."""
@@ -57,27 +70,63 @@ class LanguageFilters:
 
     def identify(self, texts: pa.Array) -> pa.Array:
         """Each text's best language, and the share of its n-grams that the language explains."""
+        best, shares = self._best(split_words(texts, NOT_ALPHABETIC))
+        return self._named(best, shares)
+
+    def recognise(self, texts: pa.Array) -> pa.Array:
+        """Like `identify`, but a text in none of the languages is `UNDETERMINED`.
+
+        That is one whose share of known long n-grams is below half of its best language's
+        ``coverage`` by more than a standard error, which gives short texts the benefit of the
+        doubt. Each word counts for the language that suits it best, so a text may mix them.
+        """
         words = split_words(texts, NOT_ALPHABETIC)
+        best, shares = self._best(words)
+        sizes, by_language = self._per_word(words, LONG_ORDERS)
+        rates = self.false_positive_rates
+        explained = ((hits - rate * sizes) / (1 - rate) for hits, rate in zip(by_language, rates))
+        totals = _per_text(sizes, words)
+        known = _per_text(reduce(np.maximum, explained, np.zeros(len(sizes))), words)
+        half = np.append(self.coverage, 0)[best] / 2
+        error = np.sqrt(half * (1 - half) * totals * _LONG_GRAMS_PER_WORD)
+        is_foreign = known + error < half * totals
+        best[is_foreign], shares[is_foreign] = len(self.languages), 0
+        return self._named(best, shares)
+
+    def _best(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        sizes, by_language = self._per_word(words, ORDERS)
+        totals = _per_text(sizes, words)
+        best, shares = np.full(len(totals), len(self.languages)), np.full(len(totals), -np.inf)
+        for bit, (hits, rate) in enumerate(zip(by_language, self.false_positive_rates)):
+            explained = (_per_text(hits, words) / np.maximum(totals, 1) - rate) / (1 - rate)
+            better = (explained > shares) & (totals > 0)
+            best[better], shares[better] = bit, explained[better]
+        return best, shares
+
+    def _per_word(
+        self, words: Words, orders: Sequence[int]
+    ) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+        """How many n-grams each distinct word has, and how many of them each filter contains."""
         has_letter = pc.match_substring_regex(words.vocabulary, r"\p{L}")
         lettered = np.flatnonzero(has_letter.to_numpy(zero_copy_only=False))
-        grams, word = letter_grams(words.vocabulary.take(lettered), ORDERS)
+        grams, word = letter_grams(words.vocabulary.take(lettered), orders)
         masks, word = self.masks(grams), lettered[word]
 
         def popcount(bits: np.ndarray | None) -> np.ndarray:
-            in_word = np.bincount(word, bits, len(words.vocabulary))
-            return per_segment(in_word.take(words.codes), words.bounds)
-
-        totals = popcount(None)
-        best, shares = np.full(len(texts), len(self.languages)), np.full(len(texts), -np.inf)
-        for bit, rate in enumerate(self.false_positive_rates):
-            hits = popcount(masks[:, bit // 8] >> bit % 8 & 1)
-            explained = (hits / np.maximum(totals, 1) - rate) / (1 - rate)
-            better = (explained > shares) & (totals > 0)
-            best[better], shares[better] = bit, explained[better]
+            return np.bincount(word, bits, len(words.vocabulary))
+
+        bits = range(len(self.languages))
+        return popcount(None), (popcount(masks[:, bit // 8] >> bit % 8 & 1) for bit in bits)
+
+    def _named(self, best: np.ndarray, shares: np.ndarray) -> pa.Array:
         names = pa.array([*self.languages, UNDETERMINED], pa.string())
         return as_struct(lang=names.take(best), score=shares.clip(0, 1))
 
 
+def _per_text(per_word: np.ndarray, words: Words) -> np.ndarray:
+    return per_segment(per_word.take(words.codes), words.bounds, dtype=float)
+
+
 def _probes(grams: np.ndarray, size: int) -> Iterator[np.ndarray]:
     grams = grams.view(np.int64)
     stride = grams >> 32 | 1
@@ -98,6 +147,9 @@ def fit_filters(
     bounds the size of the filters, and if it is at least ``min_rate_ratio`` times as frequent there
     as anywhere else, which keeps out quoted foreign text. Languages are ordered by their number of
     examples, then by name.
+
+    A language's coverage is found by holding out each use of a long n-gram in turn: it is the
+    share of uses whose n-gram would have reached ``min_rate`` without them.
     """
     examples = examples.select(
         F.col("lang").cast("string"), F.make_valid_utf8(F.col("text").cast("string")).alias("text")
@@ -108,21 +160,26 @@ def fit_filters(
 
     chosen = draw("text") * _by_language(dict(sizes)) < texts_per_language
     sample = examples.where(chosen).dropna().distinct()
-    counts = sample.mapInArrow(_count_grams, "lang string, gram bigint, n double")
+    counts = sample.mapInArrow(_count_grams, "lang string, gram bigint, is_long boolean, n double")
     with scratch_scope():
-        counts = materialize(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-        totals = dict(counts.groupBy("lang").sum("n").collect())
+        counts = materialize(counts.groupBy("lang", "gram", "is_long").agg(F.sum("n").alias("n")))
+        long_uses = F.when(F.col("is_long"), F.col("n")).otherwise(0)
+        sums = counts.groupBy("lang").agg(F.sum("n"), F.sum(long_uses)).collect()
+        totals = {lang: total for lang, total, _ in sums}
+        others = F.col("n") - 1
+        is_known_anyway = (others > 0) & (others >= min_rate * _by_language(totals))
         rates = counts.withColumn("rate", F.col("n") / _by_language(totals))
         usual = (
             rates.where(F.col("rate") >= min_rate)
             .withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
             .where(F.col("rate") >= min_rate_ratio * F.col("highest"))
-            .select("lang", "gram")
+            .select("lang", "gram", F.when(is_known_anyway, long_uses).otherwise(0).alias("known"))
             .toArrow()
         )
-    learned = [lang for lang, _ in sizes if lang in totals]
+    learned = {lang: usual.filter(pc.field("lang") == lang) for lang, _ in sizes if lang in totals}
     return LanguageFilters.of(
-        {lang: usual.filter(pc.field("lang") == lang)["gram"].to_numpy() for lang in learned}
+        {lang: own["gram"].to_numpy() for lang, own in learned.items()},
+        {lang: learned[lang]["known"].to_numpy().sum() / max(uses, 1) for lang, _, uses in sums},
     )
 
 
@@ -137,16 +194,19 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang in batch["lang"].unique():
             for texts in pieces(batch["text"].filter(pc.equal(batch["lang"], lang))):
                 words = split_words(texts, NOT_ALPHABETIC)
-                grams, word = letter_grams(words.vocabulary, ORDERS)
-                order = np.argsort(grams)
-                runs = run_bounds(grams[order])
-                yield pa.record_batch(
-                    {
-                        "lang": pa.repeat(lang, len(runs) - 1),
-                        "gram": grams[order[runs[:-1]]].view(np.int64),
-                        "n": per_segment(np.bincount(words.codes)[word[order]], runs, dtype=float),
-                    }
-                )
+                uses = np.bincount(words.codes)
+                for orders in (SHORT_ORDERS, LONG_ORDERS):
+                    grams, word = letter_grams(words.vocabulary, orders)
+                    order = np.argsort(grams)
+                    runs = run_bounds(grams[order])
+                    yield pa.record_batch(
+                        {
+                            "lang": pa.repeat(lang, len(runs) - 1),
+                            "gram": grams[order[runs[:-1]]].view(np.int64),
+                            "is_long": pa.repeat(orders == LONG_ORDERS, len(runs) - 1),
+                            "n": per_segment(uses[word[order]], runs, dtype=float),
+                        }
+                    )
 
 
 def language_of(text: Column | str, filters: LanguageFilters) -> Column:
@@ -169,10 +229,20 @@ def keep_languages(
     languages: Sequence[str] | None = None,
     min_score: float = 0.2,
 ) -> DataFrame:
-    """The rows, unchanged, whose ``text`` is in one of ``languages``: by default any learned."""
-    found = language_of("text", filters)
-    wanted = filters.languages if languages is None else languages
-    return docs.where(found["lang"].isin(*wanted) & (found["score"] >= min_score))
+    """The rows, unchanged, whose ``text`` is in one of ``languages``: by default any learned.
+
+    The language must explain ``min_score`` of the text. Gibberish and unlearned languages go even
+    in a known script, as `LanguageFilters.recognise` describes.
+    """
+    shared = share(filters)
+    wanted = list(filters.languages if languages is None else languages)
+
+    def is_wanted_language(texts: pa.Array) -> pa.Array:
+        lang, score = shared.value.recognise(texts).flatten()
+        is_wanted = pc.is_in(lang, pa.array(wanted, pa.string()))
+        return pc.and_(is_wanted, pc.greater_equal(score, min_score))
+
+    return docs.where(over_texts(is_wanted_language, "text", "boolean"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

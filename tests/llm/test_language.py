@@ -1,5 +1,9 @@
 """Language identification on held-out documents and on made-up alphabets."""
 
+import base64
+import random
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -49,6 +53,38 @@ def test_quoted_text_ties_and_odd_texts(spark):
     assert_same_rows(keep_languages(docs, filters, ["la"]), docs.where("doc_id = 0"))
 
 
+def test_strangers_in_a_known_script_go_and_short_or_mixed_texts_stay(spark, sample_dir):
+    known = read_table(spark, sample_dir, "documents")
+    filters = fit_filters(known)
+    # The gibberish and the Finnish, Italian and Dutch sentences are made up for the test.
+    noise = random.Random(1).randbytes(600)
+    strangers = [
+        prose(1, 100, string.ascii_lowercase),
+        base64.b64encode(noise).decode(),
+        noise.hex(),
+        "Aamulla menimme torille ostamaan tuoreita vihanneksia ja kalaa, mutta sade yllätti "
+        "meidät kotimatkalla ja jouduimme odottamaan kahvilassa",
+        "Stamattina siamo andati al mercato per comprare verdura fresca e pesce, ma la pioggia ci "
+        "ha sorpresi sulla strada di casa e abbiamo aspettato in un bar",
+        "Vanochtend gingen we naar de markt om verse groenten en vis te kopen, maar de regen "
+        "verraste ons op weg naar huis en we moesten in een kroeg wachten",
+    ]
+    assert by_id(keep_languages(documents(spark, strangers), filters), "doc_id") == []
+
+    long = known.where("length(text) > 1000").sort("doc_id").toPandas()
+    words = [text.split() for text in long.groupby("lang").text.first()]
+    clean = [" ".join(own[:count]) for own in words for count in (1, 2, 5, 10)]
+    clean.append(" ".join(word for own in words for word in own[:100]))
+    assert by_id(keep_languages(documents(spark, clean), filters), "text") == clean
+
+
+def test_new_text_stays_in_a_language_whose_long_grams_seldom_recur(spark):
+    signs = "".join(map(chr, range(0x4E00, 0x4E80)))
+    examples = spark.createDataFrame([(prose(1, 5_000, signs), "xx")], "text string, lang string")
+    docs = documents(spark, [prose(2, 5, signs), prose(3, 500, signs)])
+    assert_same_rows(keep_languages(docs, fit_filters(examples)), docs)
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     docs = documents(spark, ["some words"])
     assert by_id(docs, language_of("text", fit_filters(docs))) == [("und", 0.0)]
