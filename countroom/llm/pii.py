@@ -12,6 +12,7 @@ identifier is written to intermediate tables.
 """
 
 import operator
+import re
 from dataclasses import dataclass
 from functools import reduce
 
@@ -48,13 +49,15 @@ SEED_KEYS = {
 _KEY = f"(?<![A-Za-z0-9])(?:{'|'.join(map(''.join, SEED_KEYS.items()))})"
 
 # An instance is seven or more digits in groups, a token of six or more characters with a digit
-# or an at sign, or an access key.
+# or an at sign, or an access key. So is any value after a seed label.
 _TOKEN = "[A-Za-z0-9._%+@/-]"
+_DIGITS = "[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,}+"
 _INSTANCE = (
-    rf"(?<!{_TOKEN})(?:[+(]?[0-9](?:[ ().-]{{0,2}}[0-9]){{6,}}+(?:{_TOKEN}*[A-Za-z0-9])?"
+    rf"(?<!{_TOKEN})(?:{_DIGITS}(?:{_TOKEN}*[A-Za-z0-9])?"
     rf"|(?=[A-Za-z._%+/-]*+[0-9@]){_TOKEN}{{5,}}[A-Za-z0-9]|{_KEY})"
 )
-_LABEL = r"""(\w+)["']? *[:=] *["']?\z"""
+# Between a label's colon or equals sign and its value lie blanks, and the rest of := or =>.
+_GAP = r"""(?:[=>](?=[ \t"']))?+[ \t]*+"""
 _CONTEXT_CHARACTERS = 48
 _WORD, _BETWEEN = r"[\p{L}\p{N}]+", r"[^\p{L}\p{N}\n]"
 
@@ -139,7 +142,7 @@ def _row_key() -> Column:
 def _discovered_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     mentions = materialize(_mentions(docs, bootstrap.seed_labels))
     edges = mentions.select("instance", "verdict", F.explode("patterns").alias("pattern"))
-    seeds = mentions.where("is_seed").select("instance")
+    seeds = mentions.select(F.explode("seeds").alias("instance"))
     admitted = _admitted(materialize(edges.distinct()), seeds, bootstrap).select("instance")
     span = F.struct("start", "end", F.lit(DISCOVERED).alias("kind"))
     return (
@@ -149,11 +152,42 @@ def _discovered_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     )
 
 
-def _mentions(docs: DataFrame, seed_labels: tuple[str, ...]) -> DataFrame:
-    mention = F.inline_outer(matches(_text(), _INSTANCE))
-    signs = [may_hold_identifier(_text()), *map(_text().contains, SEED_KEYS)]
+def _label_sign(seed_labels: tuple[str, ...]) -> str:
+    """A pattern for a colon or an equals sign that follows one of the labels."""
+    labels = "|".join(map(re.escape, seed_labels)) or "(?!)"
+    return rf"""[:=](?<=(?<!\w)(?i:{labels})["']?[ \t]{{0,{_CONTEXT_CHARACTERS}}}[:=])"""
+
+
+def _labelled_value(sign: str) -> str:
+    """A pattern from a label's ``sign`` to the end of its value, whatever characters that has.
+
+    A quoted value ends before its closing quote. Any other ends before a blank, the punctuation
+    that closes a clause, or the sign of a further label; digits in groups stay together.
+    """
+    quoted = "|".join(rf"{quote}(?:[^{quote}\\\n]|\\.)++(?={quote})" for quote in "\"'")
+    bare = rf"""["']?+(?:{_DIGITS}|[^\s"'])(?:(?![.,;](?!\S)|{sign}[ \t"'])\S)*+"""
+    return f"{sign}{_GAP}(?:{quoted}|{bare})"
+
+
+def _instances(docs: DataFrame, seed_labels: tuple[str, ...]) -> DataFrame:
+    """Every mention as in `matches`, with its ``row_key`` and whether it ``is_labelled``."""
+    sign = _label_sign(seed_labels)
+    mention = F.inline_outer(matches(_text(), f"{_labelled_value(sign)}|{_INSTANCE}"))
+    signs = [may_hold_identifier(_text()), *map(_text().contains, SEED_KEYS), _text().rlike(sign)]
     searched = docs.where(reduce(operator.or_, signs))
-    found = searched.select(_row_key().alias("row_key"), mention)
+    lead = F.regexp_extract("value", rf"""\A[:=]{_GAP}["']?""", 0)
+    return searched.select(_row_key().alias("row_key"), mention).withColumns(
+        {
+            "start": F.col("start") + F.length(lead),
+            "value": F.substr("value", F.length(lead) + 1),
+            "before": F.concat("before", lead),
+            "is_labelled": lead != "",
+        }
+    )
+
+
+def _mentions(docs: DataFrame, seed_labels: tuple[str, ...]) -> DataFrame:
+    found = _instances(docs, seed_labels)
     before = F.lower(F.right("before", F.lit(_CONTEXT_CHARACTERS)))
     after = F.lower(F.left("after", F.lit(_CONTEXT_CHARACTERS)))
 
@@ -171,14 +205,19 @@ def _mentions(docs: DataFrame, seed_labels: tuple[str, ...]) -> DataFrame:
         F.concat(words(before, rf"{_WORD}{_BETWEEN}+{_WORD}{_BETWEEN}*\z"), slot),
         F.concat(slot, words(after, rf"\A{_BETWEEN}*{_WORD}{_BETWEEN}+{_WORD}")),
     )
-    is_labelled = F.regexp_extract(before, _LABEL, 1).isin(*seed_labels)
-    return found.dropna(subset="value").select(
+    value, is_labelled = F.col("value"), F.col("is_labelled")
+    # Without its label, a value is seen only as far as it has the shape of an instance.
+    unlabelled_form = F.regexp_substr(value, F.lit(rf"\A{_INSTANCE}"))
+    seeds = F.array(
+        F.when(is_labelled | value.rlike(_KEY), value), F.when(is_labelled, unlabelled_form)
+    )
+    return found.dropna(subset="end").select(
         "row_key",
         "start",
         "end",
-        F.xxhash64(F.lower("value")).alias("instance"),
-        format_verdict(F.col("value")).alias("verdict"),
-        (is_labelled | F.col("value").rlike(_KEY)).alias("is_seed"),
+        F.xxhash64(F.lower(value)).alias("instance"),
+        format_verdict(value).alias("verdict"),
+        F.transform(F.array_compact(seeds), lambda each: F.xxhash64(F.lower(each))).alias("seeds"),
         F.transform(F.array_compact(patterns), lambda each: F.xxhash64(each)).alias("patterns"),
     )
 
