@@ -1,6 +1,7 @@
 """Name every group of linked ids by its smallest member."""
 
 from collections.abc import Iterator
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from countroom.llm.joins import lookup_join
 from countroom.operators.components import connected_components
-from countroom.scratch import materialize
+from countroom.scratch import materialize, settle
 
 LINKS_PER_TASK = 1_000_000
 
@@ -17,18 +18,26 @@ LINKS_PER_TASK = 1_000_000
 def link_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For every ``doc_id`` in the links ``(a, b)``, the smallest it reaches as ``component_id``.
 
-    The links are counted first. Up to ``links_per_task`` of them are joined up in memory by one
-    task, and more than that by distributed contraction, with the same outcome.
+    Each task joins up its own links in memory, about ``links_per_task`` at a time. What is left
+    are the bridges between local groups that have a member in common. Up to ``links_per_task`` of
+    those are joined up by one task, and more by distributed contraction, with the same outcome.
     """
-    links = materialize(links.select("a", "b"))
-    if links.count() <= links_per_task:
-        groups = links.coalesce(1).mapInArrow(_join_up, "doc_id bigint, component_id bigint")
-    else:
-        members = materialize(connected_components(links))
-        smallest = members.groupBy("component").agg(F.min("node").alias("component_id"))
-        named = lookup_join(members, smallest, "component", spread_by="node")
-        groups = named.select(F.col("node").alias("doc_id"), "component_id")
-    return materialize(groups)
+
+    def groups() -> DataFrame:
+        # A repeated task may join a group by other links, so a shuffle must not mix its attempts.
+        local = materialize(_join_up(materialize(links.select("a", "b")), links_per_task))
+        leaders = local.groupBy("doc_id").agg(F.collect_set("component_id").alias("leaders"))
+        members = materialize(leaders.withColumn("node", F.array_min("leaders")))
+        ends = members.select("node", F.explode("leaders")).toDF("a", "b")
+        bridges = materialize(ends.where(F.col("a") != F.col("b")))
+        if not (count := bridges.count()):
+            return members.select("doc_id", F.col("node").alias("component_id"))
+        joined = _join_up(bridges.coalesce(1)) if count <= links_per_task else _contract(bridges)
+        smallest = joined.toDF("node", "smallest")
+        named = lookup_join(members.drop("leaders"), smallest, "node", "left", spread_by="doc_id")
+        return named.select("doc_id", F.coalesce("smallest", "node").alias("component_id"))
+
+    return settle(groups)
 
 
 def lowest_reachable(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
@@ -42,9 +51,30 @@ def lowest_reachable(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     return label
 
 
-def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if ends:
-        ids, nodes = np.unique(np.hstack(ends).ravel(), return_inverse=True)
-        lowest = lowest_reachable(*nodes.reshape(2, -1), len(ids))
-        yield pa.record_batch({"doc_id": ids, "component_id": ids[lowest]})
+def _join_up(links: DataFrame, at_a_time: float = inf) -> DataFrame:
+    """The groups that the links of each task make, taken about ``at_a_time`` together."""
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
+            if sum(ends.shape[1] for ends in held) >= at_a_time:
+                yield _local_groups(np.hstack(held))
+                held = []
+        if held:
+            yield _local_groups(np.hstack(held))
+
+    return links.mapInArrow(join_up, "doc_id bigint, component_id bigint")
+
+
+def _local_groups(ends: np.ndarray) -> pa.RecordBatch:
+    ids, nodes = np.unique(ends.ravel(), return_inverse=True)
+    lowest = lowest_reachable(*nodes.reshape(2, -1), len(ids))
+    return pa.record_batch({"doc_id": ids, "component_id": ids[lowest]})
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    members = materialize(connected_components(links))
+    smallest = members.groupBy("component").agg(F.min("node").alias("component_id"))
+    named = lookup_join(members, smallest, "component", spread_by="node")
+    return named.select(F.col("node").alias("doc_id"), "component_id")

@@ -103,6 +103,22 @@ def test_a_chain_and_a_star_are_joined_up_across_tasks(spark):
     )
 
 
+@pytest.mark.parametrize("links_per_task", [1, 1_000])
+def test_only_bridges_between_tasks_come_together(spark, monkeypatch, links_per_task):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    chain = session.range(0, 400, numPartitions=4).selectExpr("id AS a", "id + 1 AS b")
+    gathered, coalesce = [], type(chain).coalesce
+
+    def counted(rows, tasks):
+        gathered.append(rows.count())
+        return coalesce(rows, tasks)
+
+    monkeypatch.setattr(type(chain), "coalesce", counted)
+    assert rows_of(link_groups(chain, links_per_task)) == [(member, 0) for member in range(401)]
+    assert gathered == ([3] if links_per_task >= 3 else [])
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     expected = run_sql(sample_dir, plain_sql(near_duplicate_groups))[1]
     assert_same_rows(near_duplicate_groups(spark, sample_dir), expected)
