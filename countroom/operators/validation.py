@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from countroom.keys import ARCHIVE, RESULTS_MODE, SETUP_MODE
 from countroom.operators.records import snapshot_records
+from countroom.operators.skew import task_count
 from countroom.scratch import materialize
 from countroom.sources.archives import unpack_snapshots
 from countroom.sources.snapshots import PARTS, with_computed_once
@@ -94,13 +95,42 @@ def check_archives(
     be stored: its bytes if it is rejected, and otherwise the records of its own mode. If all the
     archives have one mode, naming it spares the parsing of what only the other needs.
 
-    A large snapshot gives a row for each of its pieces, as in `unpack_snapshots`. If any row
-    ``is_cut``, pass the result to `whole_verdicts` before acting on it.
+    A large snapshot is only marked ``is_cut`` and keeps its bytes. If any row is, pass the result
+    to `whole_verdicts` before acting on it.
     """
+    return _check(unpack_snapshots(archives, any_depth, defer_large=True), run_mode)
+
+
+def whole_verdicts(
+    checked: DataFrame, any_depth: bool = False, run_mode: str | None = None
+) -> DataFrame:
+    """Finish what `check_archives` began with the same options. ``checked`` is read several times.
+
+    Each large snapshot is cut into pieces, which are dealt out to be parsed in parallel. It gives
+    a row for each piece, all with the ``reason`` of the whole snapshot.
+    """
+    tasks = task_count(checked.sparkSession)
+    large = checked.where("is_cut AND is_last").drop("reason", "updated", "area_keys", *PARTS)
+    unpacked = unpack_snapshots(large.repartition(tasks, *ARCHIVE), any_depth)
+    # Pieces without counts differ only in their text.
+    dealt = unpacked.repartition(tasks, *ARCHIVE, "counts_before", F.xxhash64("xml_text"))
+    pieces = materialize(_check(dealt, run_mode).select(checked.columns))
+    area_keys = pieces.select(*ARCHIVE, F.explode("area_keys").alias("key"))
+    repeated = area_keys.groupBy(*ARCHIVE, "key").count().where(F.col("count") > 1)
+    faults = pieces.select(*ARCHIVE, "reason").union(
+        repeated.select(*ARCHIVE, F.lit("duplicate_key"))
+    )
+    first = F.min_by("reason", F.array_position(F.lit(list(REASONS)), F.col("reason")))
+    verdicts = materialize(faults.groupBy(ARCHIVE).agg(first.alias("reason")))
+    whole = checked.where(~F.col("is_cut"))
+    return whole.unionByName(pieces.drop("reason").join(verdicts, ARCHIVE, "left"))
+
+
+def _check(unpacked: DataFrame, run_mode: str | None) -> DataFrame:
     faults = {SETUP_MODE: setup_fault(), RESULTS_MODE: results_fault()}
     modes = [run_mode] if run_mode in faults else list(faults)
     parts = CHECKED_PARTS.get(run_mode, PARTS)
-    pieces = snapshot_records(unpack_snapshots(archives, any_depth), parts)
+    pieces = snapshot_records(unpacked, parts)
     # Only the last piece has the time and the parties, so the others cannot lack them.
     excused = {"updated": F.col("arrived_at"), "parties": F.array()}
     pieces = pieces.withColumns(
@@ -114,10 +144,7 @@ def check_archives(
     by_mode = (F.when(is_mode(mode), faults[mode]) for mode in modes)
     reason = F.coalesce("zip_fault", *by_mode, header_fault())
     return with_computed_once(pieces, "reason", reason).select(
-        *(name for name in archives.columns if name != "zip_bytes"),
-        "counts_before",
-        "is_last",
-        "is_cut",
+        *unpacked.drop("xml_text", "zip_fault", "zip_bytes").columns,
         "reason",
         "updated",
         F.when(~sound | F.col("is_cut"), F.col("zip_bytes")).alias("zip_bytes"),
@@ -130,20 +157,6 @@ def check_archives(
     )
 
 
-def whole_verdicts(checked: DataFrame) -> DataFrame:
-    """Give each piece the ``reason`` of its whole snapshot. ``checked`` is read several times."""
-    pieces = checked.where("is_cut")
-    area_keys = pieces.select(*ARCHIVE, F.explode("area_keys").alias("key"))
-    repeated = area_keys.groupBy(*ARCHIVE, "key").count().where(F.col("count") > 1)
-    faults = pieces.select(*ARCHIVE, "reason").union(
-        repeated.select(*ARCHIVE, F.lit("duplicate_key"))
-    )
-    first = F.min_by("reason", F.array_position(F.lit(list(REASONS)), F.col("reason")))
-    verdicts = materialize(faults.groupBy(ARCHIVE).agg(first.alias("reason")))
-    whole = checked.where(~F.col("is_cut"))
-    return whole.unionByName(pieces.drop("reason").join(verdicts, ARCHIVE, "left"))
-
-
 def _area_keys() -> Column:
     """What no two areas of a snapshot may have in common, as text."""
     numbers = F.transform("areas.area_id", lambda number: number.cast("string"))

@@ -106,7 +106,7 @@ def plan_archives(
     counters = [F.count_if(F.col("is_last") & kind) for kind in kinds]
     cut, *counts = checked.select(counters).first()
     if cut:
-        checked = whole_verdicts(checked)
+        checked = whole_verdicts(checked, any_depth, run_mode)
         cut, *counts = checked.select(counters).first()
     missing, rejected, accepted, setups, results = counts
     _LOG.info("%d archives accepted and %d rejected for %s", accepted, rejected, store.root)

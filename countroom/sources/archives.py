@@ -20,7 +20,7 @@ from countroom.sources.flattening import Piece, flatten
 # The name under which an archive holds its snapshot.
 SNAPSHOT_ENTRY = "publicResults.xml"
 
-# A larger snapshot is cut between areas into pieces of about this size, to be parsed one by one.
+# A larger snapshot is cut between areas into pieces of about this size, to be parsed in parallel.
 PIECE_BYTES = 16 * 1024 * 1024
 
 # What `zipfile` and its codecs raise on damaged, encrypted or unsupported input.
@@ -61,7 +61,9 @@ def zip_entries(zip_bytes: Column) -> Column:
     return list_entries(zip_bytes)
 
 
-def unpack_snapshots(archives: DataFrame, any_depth: bool = False) -> DataFrame:
+def unpack_snapshots(
+    archives: DataFrame, any_depth: bool = False, defer_large: bool = False
+) -> DataFrame:
     """Append each archive's snapshot as ``xml_text``, or the ``zip_fault`` that prevents it.
 
     A snapshot that is not UTF-8 has neither, and so counts as malformed XML later on. With
@@ -69,9 +71,12 @@ def unpack_snapshots(archives: DataFrame, any_depth: bool = False) -> DataFrame:
 
     A large snapshot gives several rows, marked ``is_cut``, each with some of its areas and the
     number of ``counts_before`` them. Only the row that ``is_last`` has the time, the parties, any
-    fault and the archive's bytes.
+    fault and the archive's bytes. With ``defer_large`` it stays zipped and gives just that row,
+    without any text.
     """
-    extract = partial(_extract_snapshot, any_depth=any_depth, piece_bytes=PIECE_BYTES)
+    extract = partial(
+        _extract_snapshot, any_depth=any_depth, piece_bytes=PIECE_BYTES, defer_large=defer_large
+    )
     unpacked = with_blobs(archives, ["zip_bytes", "area_word"], extract, _UNPACKED)
     return unpacked.withColumn("xml_text", F.try_validate_utf8(F.col("xml_text").cast("string")))
 
@@ -90,7 +95,7 @@ def _describe_entries(data: bytes | None) -> list[tuple[str, int, str]] | None:
 
 
 def _extract_snapshot(
-    data: bytes | None, area_word: str, any_depth: bool, piece_bytes: int
+    data: bytes | None, area_word: str, any_depth: bool, piece_bytes: int, defer_large: bool
 ) -> Iterator[tuple]:
     nothing = Piece(None, 0, True)
     last, is_cut, fault = nothing, False, "no_snapshot"
@@ -100,6 +105,9 @@ def _extract_snapshot(
                 chunks = _expand(archive, entry, min(_CHUNK_BYTES, piece_bytes))
                 if entry.filename == SNAPSHOT_ENTRY and fault:
                     fault = None
+                    if defer_large and entry.file_size > piece_bytes:
+                        is_cut = True
+                        break
                     if any_depth or entry.file_size > piece_bytes:
                         pieces = flatten(chunks, area_word, any_depth, piece_bytes)
                         while not (last := next(pieces)).is_last:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from countroom import tables
 from countroom.functions.parties import PartyColumns
+from countroom.operators.records import snapshot_records
 from countroom.operators.results import RESULT_COLUMNS
 from countroom.operators.votes import current_votes
 from countroom.plans.feed_runs import log_archives, screen_archives
@@ -202,6 +203,25 @@ def test_snapshots_cut_into_pieces_load_as_whole_ones_do(spark, store, tmp_path,
         assert_same_rows(cut.read(table), store.read(table))
 
 
+def test_the_pieces_of_one_snapshot_are_parsed_by_several_tasks(store, monkeypatch):
+    tasks = set()
+
+    def watched(pieces, parts):
+        texts = pieces.select(F.spark_partition_id(), "xml_text").collect()
+        tasks.update(task for task, text in texts if text)
+        return snapshot_records(pieces, parts)
+
+    monkeypatch.setattr("countroom.sources.archives.PIECE_BYTES", 64)
+    monkeypatch.setattr("countroom.operators.validation.snapshot_records", watched)
+    hall = booth(1, "Hall", "PB", count(1, 5, None))
+    areas = "".join(f'<district number="{n}"><booths>{hall}</booths></district>' for n in range(30))
+    time = "<generationDateTime>2020-10-31T19:00:00</generationDateTime>"
+    snapshot = f"<feed>{time}<districts>{areas}</districts></feed>"
+    load(store, archive(1, "results", zipped(snapshot)))
+    assert len(tasks) > 1
+    assert store.read(tables.RESULTS).where("votes = 5").count() == 30
+
+
 def test_a_rebuild_replaces_its_elections_and_reports_what_it_skipped(spark, store):
     def rebuild(*snapshots):
         rows = [(election, sync_no, "district", xml) for election, sync_no, xml in snapshots]
