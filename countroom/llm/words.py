@@ -20,7 +20,7 @@ _LOWER_CASE = bytes(range(256)).lower()
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts, laid end to end, with A to Z in lower case."""
+    """The words of some texts, laid end to end."""
 
     vocabulary: pa.Array  # the distinct words
     codes: np.ndarray  # every word's place in the vocabulary
@@ -47,8 +47,11 @@ def byte_mask(data: bytes, members: bytes) -> np.ndarray:
     return np.frombuffer(data.translate(bytes(code in members for code in range(256))), bool)
 
 
-def split_words(texts: pa.Array, separators: bytes) -> Words:
-    """The longest runs of characters that are not ``separators``, in each of ``texts``."""
+def split_words(texts: pa.Array, separators: bytes, fold_case: bool = True) -> Words:
+    """The longest runs of characters that are not ``separators``, in each of ``texts``.
+
+    With ``fold_case``, A to Z are put in lower case.
+    """
     data, text_bounds = joined_bytes(texts)
     outside = byte_mask(data, separators)
     breaks = np.ones(len(data) + 1, bool)
@@ -58,7 +61,8 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     is_word = ~outside[edges[:-1]]
     starts, ends = edges[:-1][is_word], edges[1:][is_word]
 
-    buffers = bounds_of(ends - starts), data.translate(_LOWER_CASE, separators)
+    letters = data.translate(_LOWER_CASE if fold_case else None, separators)
+    buffers = bounds_of(ends - starts), letters
     every_word = pa.LargeStringArray.from_buffers(len(starts), *map(pa.py_buffer, buffers))
     encoded = every_word.dictionary_encode()
     bounds = np.searchsorted(starts, text_bounds)
