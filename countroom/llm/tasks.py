@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from countroom.llm.arrays import run_bounds
 from countroom.operators.skew import task_count
@@ -32,7 +33,9 @@ def share(model: object) -> Broadcast:
     return SparkSession.active().sparkContext.broadcast(_ByValue(model))
 
 
-def over_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
+def over_texts(
+    compute: Callable[[pa.Array], pa.Array], text: Column | str, returns: DataType | str
+) -> Column:
     """The column of ``compute``'s values, one per text.
 
     ``compute`` gets whole texts, about `PIECE_BYTES` at a time. Null arrives as the empty text,
