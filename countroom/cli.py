@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from countroom.plans.site_export import area_documents, export_documents
 from countroom.session import build_session
 from countroom.sources.election_data import ElectionData
 from countroom.sources.landing import land_archives, read_downloads, read_receipts
+from countroom.store.catalog import drop_stale_tables, outlives_application
 from countroom.store.database import Database
 from countroom.store.lasting_views import publish_election_views, publish_lasting_views
 from countroom.store.parquet import Store
@@ -55,6 +57,8 @@ def _load(options: argparse.Namespace) -> None:
     )
     syncs, rejected = store.read(tables.SYNCS).count(), store.read(tables.QUARANTINE).count()
     print(f"Syncs logged: {syncs}. Archives in quarantine: {rejected}.")
+    if not store.is_blank(tables.PENDING_RECEIPTS):
+        print(f"Archives not found yet: {store.read(tables.PENDING_RECEIPTS).count()}.")
 
 
 def _watch(options: argparse.Namespace) -> None:
@@ -114,6 +118,8 @@ def _publish(options: argparse.Namespace) -> None:
 def _views(options: argparse.Namespace) -> None:
     """Define a store's two reports as lasting views in Spark's catalog."""
     store = _existing_store(options.store, options.prefix)
+    if not outlives_application(store.spark):
+        print("Warning: without a metastore, the views end with this command.", file=sys.stderr)
     print(*publish_lasting_views(store), sep="\n")
     if options.elections:
         elections = ElectionData(store.spark, options.store).elections
@@ -133,6 +139,8 @@ def _compact(options: argparse.Namespace) -> None:
     """Rewrite a store's tables into few files, and list the folders it no longer needs."""
     store = _existing_store(options.store)
     store.compact(*filter(store.has, tables.LOADED))
+    if outlives_application(store.spark):
+        drop_stale_tables(store.spark)
     print(*store.unused_folders(), sep="\n")
 
 

@@ -9,20 +9,27 @@ from pyspark.sql import functions as F
 from countroom.functions.numbers import percentage, whole_number
 from countroom.functions.text import or_empty
 from countroom.keys import PRIMARY, TCP
-from countroom.sources.snapshots import PARTS, children, first_text, parse_snapshots
+from countroom.sources.snapshots import PARTS, children, first_text, parse_pieces, parse_snapshots
 
 
 def snapshot_records(
-    documents: DataFrame, parts: Collection[str] = PARTS, any_depth: bool = False
+    documents: DataFrame,
+    parts: Collection[str] = PARTS,
+    any_depth: bool = False,
+    in_pieces: bool = False,
 ) -> DataFrame:
     """Parse ``xml_text`` and add one flat array of typed records per part, in document order.
 
     The parts are ``areas``, ``booths``, ``candidates``, ``parties`` and ``counts``; fewer of them
     take less work. An absent text attribute becomes '' and an unusable number null. A snapshot
-    stays one row, so it can be checked as a whole without a shuffle.
+    is one row, so that it can be checked as a whole, unless large ones may stay ``in_pieces``.
     """
-    arrays = {part: _record_arrays()[part] for part in parts}
-    return parse_snapshots(documents, parts, any_depth).withColumns(arrays)
+    return _with_records(parse_snapshots(documents, parts, any_depth, in_pieces), parts)
+
+
+def piece_records(pieces: DataFrame, parts: Collection[str] = PARTS) -> DataFrame:
+    """`snapshot_records` for the pieces that a `snapshot_reader` gave, each on its own."""
+    return _with_records(parse_pieces(pieces, parts), parts)
 
 
 def record_rows(snapshots: DataFrame, array: str, *carried: str) -> DataFrame:
@@ -37,12 +44,15 @@ def record_rows(snapshots: DataFrame, array: str, *carried: str) -> DataFrame:
 def vote_rows(snapshots: DataFrame, *carried: str) -> DataFrame:
     """Two rows per candidate at a booth, one of each vote type; an absent TCP count is null.
 
-    ``doc_pos`` numbers the pairs and ``row_pos`` the rows, both in document order.
+    ``doc_pos`` numbers the pairs and ``row_pos`` the rows, both in document order. The piece of a
+    snapshot goes on from its ``counts_before``.
     """
+    if "counts_before" not in snapshots.columns:
+        snapshots = snapshots.withColumn("counts_before", F.lit(0))
     by_type = F.stack(F.lit(2), F.lit(PRIMARY), "primary", F.lit(TCP), "tcp")
-    rows = record_rows(snapshots, "counts", *carried).select(
+    rows = record_rows(snapshots, "counts", *carried, "counts_before").select(
         *carried,
-        "doc_pos",
+        (F.col("counts_before") + F.col("doc_pos")).alias("doc_pos"),
         "area_id",
         "booth_id",
         "candidate_id",
@@ -51,6 +61,10 @@ def vote_rows(snapshots: DataFrame, *carried: str) -> DataFrame:
     return rows.withColumn("row_pos", 2 * (F.col("doc_pos") - 1) + F.col("vote_type") - PRIMARY)
 
 
+def _with_records(parsed: DataFrame, parts: Collection[str]) -> DataFrame:
+    return parsed.withColumns({part: _record_arrays()[part] for part in parts})
+
+
 @cache
 def _record_arrays() -> dict[str, Column]:
     return {

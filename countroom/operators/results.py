@@ -16,6 +16,24 @@ from countroom.operators.votes import sending_order
 # Sorts by arrival. History that was imported has no archive, and so precedes every archive.
 SENT_TYPE = "struct<arrived_at timestamp_ntz, archive_id bigint, sync_no bigint, row_pos bigint>"
 
+# A key's last count that came from no archive. Imported counts need not be in the history, so one
+# is kept when an archive overwrites it, in case that archive is withdrawn.
+IMPORT_TYPE = "struct<sync_no bigint, row_pos bigint, votes int>"
+LAST_IMPORT = """
+    if(last_sent.archive_id IS NULL,
+       named_struct('sync_no', last_sent.sync_no, 'row_pos', last_sent.row_pos, 'votes', votes),
+       overwritten_import)
+"""
+
+# How rows of one key are upserted into each other: the last count wins, even if it is null.
+RESULT_MERGE = {
+    "votes": "max_by(votes, last_sent)",
+    "last_update": "min_by(last_update, first_sent)",
+    "first_sent": "min(first_sent)",
+    "last_sent": "max(last_sent)",
+    "overwritten_import": f"if(count(last_sent.archive_id) > 0, max({LAST_IMPORT}), NULL)",
+}
+
 # What readers of the results table see.
 RESULT_COLUMNS = [*RESULT, "votes", "last_update"]
 
@@ -43,13 +61,3 @@ def results_from(updates: DataFrame, order: Column | None = None) -> DataFrame:
         sent(F.min_by, F.min("sync_no")).alias("first_sent"),
         sent(F.max_by, F.max("sync_no")).alias("last_sent"),
     )
-
-
-def merge_results(rows: DataFrame) -> DataFrame:
-    """Upsert rows of the results table into each other: the last count wins, even if null."""
-    return rows.groupBy(RESULT).agg(
-        F.max_by("votes", "last_sent").alias("votes"),
-        F.min_by("last_update", "first_sent").alias("last_update"),
-        F.min("first_sent").alias("first_sent"),
-        F.max("last_sent").alias("last_sent"),
-    )

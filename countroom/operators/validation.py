@@ -3,15 +3,16 @@
 The expressions apply to the output of `snapshot_records` and give the first fault, or null.
 """
 
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countroom.keys import ARCHIVE, RESULTS_MODE, SETUP_MODE
-from countroom.operators.records import snapshot_records
+from countroom.operators.records import piece_records
 from countroom.operators.skew import task_count
-from countroom.scratch import materialize
+from countroom.scratch import materialize, materialize_counting
 from countroom.sources.archives import unpack_snapshots
 from countroom.sources.snapshots import PARTS, with_computed_once
 from countroom.tables import DIMENSIONS
@@ -86,6 +87,40 @@ def without_fault(snapshots: DataFrame, fault: Column) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 
+def judge_pieces(pieces: DataFrame, parts: Collection[str], fault: Column) -> DataFrame:
+    """The `piece_records` with the ``reason`` that ``fault`` finds in each piece on its own."""
+    parsed = piece_records(pieces, parts)
+    # Only the last piece has the time and the parties, so the others cannot lack them.
+    excused = {"updated": F.lit("1970-01-01").cast("timestamp_ntz"), "parties": F.array()}
+    completed = {
+        name: F.when(F.col("is_last"), F.col(name)).otherwise(excused[name])
+        for name in excused.keys() & {"updated", *parts}
+    }
+    return with_computed_once(parsed.withColumns(completed), "reason", fault)
+
+
+def judge_archives(
+    archives: DataFrame,
+    any_depth: bool = False,
+    run_mode: str | None = None,
+    keep_records: bool = True,
+    **kinds: Column,
+) -> tuple[DataFrame, dict[str, int]]:
+    """Check all archives once; return the stored rows, and how many archives are of each kind.
+
+    The rows are those of `check_archives`. A large snapshot gives one for each of its pieces,
+    all with the ``reason`` of the whole snapshot.
+    """
+    counted = {kind: F.col("is_last") & condition for kind, condition in kinds.items()}
+    checked = check_archives(archives, any_depth, run_mode).drop(*([] if keep_records else PARTS))
+    checked, found = materialize_counting(checked, cut=F.col("is_cut"), **counted)
+    if found.pop("cut"):
+        checked = _with_large_snapshots(checked, any_depth, run_mode)
+        counts = checked.agg(F.count("*"), *map(F.count_if, counted.values())).first()
+        found = dict(zip(kinds, counts[1:]))
+    return checked, found
+
+
 def check_archives(
     archives: DataFrame, any_depth: bool = False, run_mode: str | None = None
 ) -> DataFrame:
@@ -95,25 +130,17 @@ def check_archives(
     be stored: its bytes if it is rejected, and otherwise the records of its own mode. If all the
     archives have one mode, naming it spares the parsing of what only the other needs.
 
-    A large snapshot is only marked ``is_cut`` and keeps its bytes. If any row is, pass the result
-    to `whole_verdicts` before acting on it.
+    A large snapshot is only marked ``is_cut`` and keeps its bytes, for `judge_archives` to finish.
     """
     return _check(unpack_snapshots(archives, any_depth, defer_large=True), run_mode)
 
 
-def whole_verdicts(
-    checked: DataFrame, any_depth: bool = False, run_mode: str | None = None
-) -> DataFrame:
-    """Finish what `check_archives` began with the same options. ``checked`` is read several times.
-
-    Each large snapshot is cut into pieces, which are dealt out to be parsed in parallel. It gives
-    a row for each piece, all with the ``reason`` of the whole snapshot.
-    """
+def _with_large_snapshots(checked: DataFrame, any_depth: bool, run_mode: str | None) -> DataFrame:
+    """Cut each large snapshot into pieces, and deal them out to be parsed in parallel."""
     tasks = task_count(checked.sparkSession)
-    large = checked.where("is_cut AND is_last").drop("reason", "updated", "area_keys", *PARTS)
+    large = checked.where("is_cut").drop("reason", "updated", "area_keys", *PARTS)
     unpacked = unpack_snapshots(large.repartition(tasks, *ARCHIVE), any_depth)
-    # Pieces without counts differ only in their text.
-    dealt = unpacked.repartition(tasks, *ARCHIVE, "counts_before", F.xxhash64("xml_text"))
+    dealt = unpacked.repartition(tasks, *ARCHIVE, "piece_no")
     pieces = materialize(_check(dealt, run_mode).select(checked.columns))
     area_keys = pieces.select(*ARCHIVE, F.explode("area_keys").alias("key"))
     repeated = area_keys.groupBy(*ARCHIVE, "key").count().where(F.col("count") > 1)
@@ -129,21 +156,10 @@ def whole_verdicts(
 def _check(unpacked: DataFrame, run_mode: str | None) -> DataFrame:
     faults = {SETUP_MODE: setup_fault(), RESULTS_MODE: results_fault()}
     modes = [run_mode] if run_mode in faults else list(faults)
-    parts = CHECKED_PARTS.get(run_mode, PARTS)
-    pieces = snapshot_records(unpacked, parts)
-    # Only the last piece has the time and the parties, so the others cannot lack them.
-    excused = {"updated": F.col("arrived_at"), "parties": F.array()}
-    pieces = pieces.withColumns(
-        {
-            name: F.when(F.col("is_last"), F.col(name)).otherwise(excused[name])
-            for name in excused.keys() & {"updated", *parts}
-        }
-    )
-
     is_mode, sound = F.col("run_mode").eqNullSafe, F.col("reason").isNull()
     by_mode = (F.when(is_mode(mode), faults[mode]) for mode in modes)
     reason = F.coalesce("zip_fault", *by_mode, header_fault())
-    return with_computed_once(pieces, "reason", reason).select(
+    return judge_pieces(unpacked, CHECKED_PARTS.get(run_mode, PARTS), reason).select(
         *unpacked.drop("xml_text", "zip_fault", "zip_bytes").columns,
         "reason",
         "updated",

@@ -1,6 +1,6 @@
 """Put a store right afterwards: retry archives with other settings, or withdraw faulty syncs."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countroom.keys import (
@@ -15,8 +15,9 @@ from countroom.keys import (
     SYNC,
     TCP,
 )
-from countroom.operators.results import results_from
+from countroom.operators.results import LAST_IMPORT, SENT_TYPE, results_from
 from countroom.operators.skew import salted_join
+from countroom.operators.sync_heads import heads_of
 from countroom.plans.load import load_archives, plan_archives
 from countroom.reports.sync_log import assess_syncs
 from countroom.scratch import materialize, scratch_scope
@@ -89,7 +90,7 @@ def retry_archives(store: Store, corrected: DataFrame, any_depth: bool = False)
             for table in (SYNCS, QUARANTINE)
         }
         changes = []
-        for change in plan_archives(store, due, others[SYNCS], any_depth=any_depth):
+        for change in plan_archives(store, due, heads_of(others[SYNCS]), any_depth=any_depth):
             if change.table not in others:
                 changes.append(change)
             elif change.rows is not None:
@@ -135,6 +136,10 @@ def withdraw_syncs(store: Store, withdrawals: DataFrame) -> None:
 
     The log keeps them and their numbers, and `WITHDRAWN_SYNCS` records each with its ``reason``.
     Only their elections are rewritten. Syncs that are already withdrawn are passed over.
+
+    A count that was imported without its history, as by a rebuild, comes back when the archives
+    that overwrote it are withdrawn. What came before such a count is unknown, so withdrawing its
+    own sync raises ``ValueError`` and changes nothing.
     """
     with store.lock, scratch_scope():
         store.refresh()
@@ -143,19 +148,18 @@ def withdraw_syncs(store: Store, withdrawals: DataFrame) -> None:
         if new.isEmpty():
             return
 
-        history, overtaken, results = (
+        log, history, overtaken, results = (
             _in_elections_of(new, store, table)
-            for table in (VOTE_UPDATES, OVERTAKEN_UPDATES, RESULTS)
+            for table in (SYNCS, VOTE_UPDATES, OVERTAKEN_UPDATES, RESULTS)
         )
-        sent = history.unionByName(overtaken)
-        touched = salted_join(sent, new, SYNC, BOOTH, "semi").select(RESULT).distinct()
-        touched, sources = materialize(touched), store.read(SYNCS).select(*SYNC, "archive_id")
-        rest = salted_join(sent, new, SYNC, BOOTH, "anti")
-        rest = salted_join(rest, sources, SYNC, BOOTH, "left")
+        syncs = materialize(log.select(*SYNC, "archive_id").join(new, SYNC, "full"))
+        sent = salted_join(history.unionByName(overtaken), syncs, SYNC, BOOTH, "left")
+        touched, rest = materialize(_touched_keys(sent)), sent.where(F.col("reason").isNull())
 
         arrival = F.when(F.col("archive_id").isNotNull(), F.struct("loaded_at", "archive_id"))
         order = F.struct(arrival, "sync_no", "row_pos")
-        restored = results_from(rest.join(touched, RESULT, "semi"), order)
+        resent = results_from(rest.join(touched, RESULT, "semi"), order).to(RESULTS.struct)
+        restored = RESULTS.merged(resent.union(_imports_beneath(results, touched, syncs)))
         untouched = results.join(touched, RESULT, "anti")
         tables = {VOTE_UPDATES: rest, RESULTS: untouched.unionByName(restored)}
         if store.has(OVERTAKEN_UPDATES):
@@ -167,5 +171,39 @@ def withdraw_syncs(store: Store, withdrawals: DataFrame) -> None:
         store.commit(Change(WITHDRAWN_SYNCS, new), *rewritten)
 
 
+def _touched_keys(sent: DataFrame) -> DataFrame:
+    """The keys of withdrawn syncs, each with its first and last imported row in the history."""
+    imported_at = F.when(F.col("archive_id").isNull(), F.struct("sync_no", "row_pos"))
+    return (
+        sent.groupBy(RESULT)
+        .agg(F.count("reason"), F.min(imported_at), F.max(imported_at))
+        .toDF(*RESULT, "withdrawn_rows", "first_known", "last_known")
+        .where(F.col("withdrawn_rows") > 0)
+    )
+
+
+def _imports_beneath(results: DataFrame, touched: DataFrame, syncs: DataFrame) -> DataFrame:
+    """The imported counts of the ``touched`` keys that the history lacks, as rows of results."""
+
+    def is_at(sent: str, known: str) -> Column:
+        return F.struct(f"{sent}.sync_no", f"{sent}.row_pos").eqNullSafe(F.col(known))
+
+    imported = results.withColumn("imported", F.expr(LAST_IMPORT)).dropna(subset="imported")
+    imported = imported.select("*", "imported.sync_no").join(touched, RESULT, "left")
+    has_first, has_last = is_at("first_sent", "first_known"), is_at("imported", "last_known")
+    gone = syncs.where(F.col("archive_id").isNull() & F.col("reason").isNotNull())
+    if lost := salted_join(imported.where(~(has_first & has_last)), gone, SYNC, BOOTH).first():
+        raise ValueError(
+            f"Sync {lost.sync_no} of election {lost.election_id} cannot be withdrawn, "
+            "because the counts before it were imported without their history."
+        )
+
+    sent = F.struct(F.lit(None), F.lit(None), "sync_no", "imported.row_pos").cast(SENT_TYPE)
+    first_sent = F.when(has_first, sent).otherwise(F.col("first_sent"))
+    beneath = {"votes": F.col("imported.votes"), "first_sent": first_sent, "last_sent": sent}
+    unrecorded = imported.where(F.col("withdrawn_rows").isNotNull() & ~has_last)
+    return unrecorded.withColumns(beneath).select(RESULTS.struct.names)
+
+
 def _in_elections_of(rows: DataFrame, store: Store, table: Table) -> DataFrame:
-    return store.read(table, within=rows.select(ELECTION).distinct())
+    return store.read(table, within=rows.select(ELECTION))

@@ -10,13 +10,19 @@ from countroom.keys import ARCHIVE, AREA, ELECTION, RESULT, RESULTS_MODE, SETUP_
 from countroom.operators.results import RESULT_COLUMNS, results_from
 from countroom.operators.skew import salted_join
 from countroom.operators.steps import vote_steps
-from countroom.operators.validation import check_archives, whole_verdicts
+from countroom.operators.validation import judge_archives
 from countroom.operators.votes import type_totals
-from countroom.plans.load import due_archives, load_archives, number_syncs, plan_load, run_feed
-from countroom.scratch import materialize, scratch_folder
+from countroom.plans.load import (
+    due_archives,
+    load_archives,
+    number_syncs,
+    plan_load,
+    run_feed,
+    sync_heads,
+)
+from countroom.scratch import scratch_folder
 from countroom.sources.election_data import ElectionData
 from countroom.sources.landing import land_archives, with_zip_bytes
-from countroom.sources.snapshots import PARTS
 from countroom.store.parquet import Change, Store, scratch_store
 from countroom.store.views import view_names
 from countroom.tables import (
@@ -116,25 +122,25 @@ def load_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync_totals(Store(spark, root))
 
 
-def screen_archives(store: Store, archives: DataFrame) -> DataFrame:
+def screen_archives(store: Store, archives: DataFrame, any_depth: bool = False) -> DataFrame:
     """Check archives without loading any. Those that fail are quarantined, each only once.
 
     An archive whose file cannot be found gets no verdict.
     """
-    verdicts = _verdicts(archives)
+    verdicts = _verdicts(archives, any_depth)
     rejected = verdicts.where(F.col("reason").isNotNull())
     store.commit(Change(QUARANTINE, rejected.join(store.read(QUARANTINE), ARCHIVE, "anti")))
     return verdicts.select("archive_id", "election_id", "reason")
 
 
-def log_archives(store: Store, archives: DataFrame) -> None:
+def log_archives(store: Store, archives: DataFrame, any_depth: bool = False) -> None:
     """Give each new and acceptable archive its sync, but load none of its content.
 
     The loader passes over logged archives, so this also serves to skip a backlog.
     """
-    arrivals = _verdicts(due_archives(store, archives)).where(F.col("reason").isNull())
+    arrivals = _verdicts(due_archives(store, archives), any_depth).where(F.col("reason").isNull())
     with store.lock:
-        store.commit(Change(SYNCS, number_syncs(arrivals, store.read(SYNCS))))
+        store.commit(Change(SYNCS, number_syncs(arrivals, sync_heads(store, arrivals))))
 
 
 def list_dimensions(store: Store) -> DataFrame:
@@ -176,11 +182,9 @@ def sync_totals(store: Store) -> DataFrame:
     return log.join(totals, SYNC, "left").fillna(0, ["fact_keys", "primary_votes", "tcp_votes"])
 
 
-def _verdicts(archives: DataFrame) -> DataFrame:
+def _verdicts(archives: DataFrame, any_depth: bool) -> DataFrame:
     """One row, without its records, for each archive that can be opened."""
-    checked = materialize(check_archives(with_zip_bytes(archives)).drop(*PARTS))
-    if not checked.where("is_cut").isEmpty():
-        checked = whole_verdicts(checked)
+    checked, _ = judge_archives(with_zip_bytes(archives), any_depth, keep_records=False)
     return checked.where(F.col("is_last") & ~F.col("is_missing"))
 
 

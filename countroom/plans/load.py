@@ -4,16 +4,17 @@
 * A ``setup`` archive replaces its election's areas, booths, candidates and parties.
 * A ``results`` archive adds its counts to the history and upserts them into the results.
 * A rejected archive goes to the quarantine with its bytes and changes nothing else.
-* An archive whose file cannot be found stays due, and the next load tries it again.
+* An archive whose file cannot be found stays due, and its receipt waits in `PENDING_RECEIPTS`.
 
 One load takes any number of archives of any number of elections. Each is unzipped and parsed
 once, and all tables change in one commit, so a load that fails can simply be started again.
+Syncs are numbered on from `SYNC_HEADS`, so a load reads nothing about other elections than its own.
 """
 
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countroom.keys import ARCHIVE, AREA, ELECTION, RESULT, RESULTS_MODE, SETUP_MODE, SYNC
@@ -22,17 +23,22 @@ from countroom.operators.ordering import with_position
 from countroom.operators.records import record_rows, vote_rows
 from countroom.operators.results import results_from
 from countroom.operators.skew import salted_join
-from countroom.operators.validation import check_archives, whole_verdicts
+from countroom.operators.sync_heads import ARRIVAL_ORDER, heads_of
+from countroom.operators.validation import judge_archives
 from countroom.operators.votes import packed_order
-from countroom.scratch import materialize, scratch_scope
+from countroom.scratch import materialize, materialize_counting, scratch_scope
 from countroom.sources.landing import read_receipts, with_zip_bytes
+from countroom.store.catalog import outlives_application
+from countroom.store.lasting_views import publish_lasting_views
 from countroom.store.parquet import Change, Store
 from countroom.store.views import publish_views
 from countroom.tables import (
     DIMENSIONS,
     OVERTAKEN_UPDATES,
+    PENDING_RECEIPTS,
     QUARANTINE,
     RESULTS,
+    SYNC_HEADS,
     SYNCS,
     VOTE_TYPES,
     VOTE_UPDATES,
@@ -40,7 +46,6 @@ from countroom.tables import (
 
 DEFAULT_PREFIX = "feed"
 
-_ARRIVAL_ORDER = ["loaded_at", "archive_id"]
 _LOG = logging.getLogger(__name__)
 
 
@@ -59,6 +64,8 @@ def run_feed(
     ``elections``, ``run_mode`` and ``area_word`` narrow the run to the archives that were landed
     with those values; the others wait for a later run. With ``any_depth``, a snapshot's time and
     containers are read wherever they lie, and not only directly below its root.
+
+    The views are the session's own and, if the catalog is kept in a metastore, lasting ones too.
     """
     store = Store(spark, store_root, area_word, prefix)
     receipts = read_receipts(spark, landing)
@@ -66,6 +73,8 @@ def run_feed(
         receipts = receipts.where(F.col("election_id").isin(list(elections)))
     load_archives(store, receipts, run_mode, any_depth)
     publish_views(store)
+    if outlives_application(spark):
+        publish_lasting_views(store)
     return store
 
 
@@ -86,77 +95,89 @@ def plan_load(
 ) -> list[Change]:
     """Check the unseen archives and return the changes that would load them."""
     due = due_archives(store, archives, run_mode)
-    return plan_archives(store, due, store.read(SYNCS), run_mode, any_depth)
+    return plan_archives(store, due, sync_heads(store, archives), run_mode, any_depth)
 
 
 def plan_archives(
     store: Store,
     archives: DataFrame,
-    log: DataFrame,
+    heads: DataFrame,
     run_mode: str | None = None,
     any_depth: bool = False,
 ) -> list[Change]:
-    """The changes that load all of ``archives``, numbering their syncs on from those in ``log``."""
-    checked = materialize(check_archives(with_zip_bytes(archives), any_depth, run_mode))
+    """The changes that load all of ``archives``, numbering their syncs on from ``heads``."""
     is_accepted, is_missing = F.col("reason").isNull(), F.col("is_missing")
-    is_rejected = ~is_accepted & ~is_missing
-    is_setup = is_accepted & (F.col("run_mode") == SETUP_MODE)
-    is_results = is_accepted & (F.col("run_mode") == RESULTS_MODE)
-    kinds = F.col("is_cut"), is_missing, is_rejected, is_accepted, is_setup, is_results
-    counters = [F.count_if(F.col("is_last") & kind) for kind in kinds]
-    cut, *counts = checked.select(counters).first()
-    if cut:
-        checked = whole_verdicts(checked, any_depth, run_mode)
-        cut, *counts = checked.select(counters).first()
-    missing, rejected, accepted, setups, results = counts
-    _LOG.info("%d archives accepted and %d rejected for %s", accepted, rejected, store.root)
-    if missing:
-        _LOG.warning("%d archives could not be found, and stay due for %s", missing, store.root)
+    kinds = {
+        "missing": is_missing,
+        "rejected": ~is_accepted & ~is_missing,
+        "accepted": is_accepted,
+        **{mode: is_accepted & _is_mode(mode) for mode in (SETUP_MODE, RESULTS_MODE)},
+    }
+    checked, found = judge_archives(with_zip_bytes(archives), any_depth, run_mode, **kinds)
+    _LOG.info("%(accepted)d archives accepted and %(rejected)d rejected", found)
+    if found["missing"]:
+        _LOG.warning("%d archives could not be found for %s", found["missing"], store.root)
 
     changes, verdicts = missing_tables(store), checked.where("is_last")
-    if rejected:
-        changes.append(Change(QUARANTINE, verdicts.where(is_rejected)))
-    if accepted:
-        syncs = number_syncs(verdicts.where(is_accepted), log)
-        syncs = materialize(_mark_newest_setups(syncs, log) if setups else syncs)
+    if found["missing"] or not store.is_blank(PENDING_RECEIPTS):
+        changes += _requeue(store, verdicts)
+    if found["rejected"]:
+        changes.append(Change(QUARANTINE, verdicts.where(kinds["rejected"])))
+    if found["accepted"]:
+        syncs = number_syncs(verdicts.where(is_accepted), heads)
+        is_late = _is_mode(RESULTS_MODE) & (F.struct(*ARRIVAL_ORDER) < F.col("last_results"))
+        syncs, arrived = materialize_counting(syncs, late=is_late)
         changes.append(Change(SYNCS, syncs))
-        if setups:
-            newest = syncs.where("is_newest_setup")
-            changes += replace_dimensions(checked.where(is_setup).join(newest, ARCHIVE, "semi"))
-        if results:
-            changes += _add_votes(store, checked.where(is_results), syncs, log)
+        if found[SETUP_MODE]:
+            setups, newest = checked.where(kinds[SETUP_MODE]), materialize(_newest_setups(syncs))
+            changes += replace_dimensions(setups.join(newest, ARCHIVE, "semi"))
+        if found[RESULTS_MODE]:
+            changes += _add_votes(store, checked.where(kinds[RESULTS_MODE]), syncs, arrived["late"])
     return changes
 
 
 def due_archives(store: Store, archives: DataFrame, run_mode: str | None = None) -> DataFrame:
     """The archives for this store and mode that are neither logged nor quarantined."""
     if run_mode is not None:
-        archives = archives.where(F.col("run_mode") == run_mode)
+        archives = archives.where(_is_mode(run_mode))
     if store.area_word is not None:
         archives = archives.where(F.col("area_word") == store.area_word)
-    for seen in filter(store.has, (SYNCS, QUARANTINE)):
-        archives = archives.join(store.read(seen), ARCHIVE, "anti")
+    offered = archives.select(ARCHIVE)
+    for seen in (SYNCS, QUARANTINE):
+        if not store.is_blank(seen):
+            archives = archives.join(store.read(seen, within=offered), ARCHIVE, "anti")
     return archives
 
 
+def sync_heads(store: Store, archives: DataFrame) -> DataFrame:
+    """The rows of `SYNC_HEADS` for the elections of ``archives``.
+
+    A store that was written without that table gets it with its next sync; until then they are
+    worked out from the log.
+    """
+    elections = archives.select(ELECTION)
+    if store.has(SYNC_HEADS) or store.is_blank(SYNCS):
+        return store.read(SYNC_HEADS, within=elections)
+    return heads_of(store.read(SYNCS, within=elections))
+
+
 def missing_tables(store: Store) -> list[Change]:
     """The changes that create the sync log, the results and the vote types where they lack."""
     starting_rows = {SYNCS: None, RESULTS: None, VOTE_TYPES: vote_types(store.spark)}
     return [Change(table, rows) for table, rows in starting_rows.items() if not store.has(table)]
 
 
-def number_syncs(accepted: DataFrame, log: DataFrame) -> DataFrame:
+def number_syncs(accepted: DataFrame, heads: DataFrame) -> DataFrame:
     """Log rows for accepted archives, numbered by arrival after their election's last sync.
 
-    ``arrival_no`` is an archive's place among those of its election in this load.
+    Each comes with its election's head, and with its place in this load as ``arrival_no``.
     """
     arrivals = accepted.select(
         *ARCHIVE, "run_mode", "updated", F.col("arrived_at").alias("loaded_at")
     )
-    arrivals = with_position(arrivals, ELECTION, _ARRIVAL_ORDER, "arrival_no")
-    logged = log.groupBy(ELECTION).agg(F.max("sync_no").alias("sync_no"))
-    continued = salted_join(arrivals, logged, ELECTION, ["archive_id"], "left")
-    return continued.withColumn("sync_no", F.zeroifnull("sync_no") + F.col("arrival_no"))
+    arrivals = with_position(arrivals, ELECTION, ARRIVAL_ORDER, "arrival_no")
+    continued = salted_join(arrivals, heads, ELECTION, ["archive_id"], "left")
+    return continued.withColumn("sync_no", F.zeroifnull("last_sync_no") + F.col("arrival_no"))
 
 
 def replace_dimensions(setups: DataFrame) -> list[Change]:
@@ -167,32 +188,50 @@ def replace_dimensions(setups: DataFrame) -> list[Change]:
     ]
 
 
-def _mark_newest_setups(syncs: DataFrame, log: DataFrame) -> DataFrame:
-    """Flag each election's last setup to arrive, unless an even newer one is already logged."""
-    setups = log.unionByName(syncs.select(log.columns)).where(F.col("run_mode") == SETUP_MODE)
-    last_arrival = F.max_by("archive_id", F.struct(*_ARRIVAL_ORDER))
-    newest = setups.groupBy(ELECTION).agg(last_arrival.alias("archive_id"))
-    return syncs.join(newest.withColumn("is_newest_setup", F.lit(True)), ARCHIVE, "left")
+def _is_mode(run_mode: str) -> Column:
+    return F.col("run_mode") == run_mode
 
 
-def _add_votes(
-    store: Store, snapshots: DataFrame, syncs: DataFrame, log: DataFrame
-) -> list[Change]:
+def _requeue(store: Store, verdicts: DataFrame) -> list[Change]:
+    """Queue the receipts of missing files, and take out those that this or any load has judged."""
+    queued = store.read(PENDING_RECEIPTS)
+    missing = verdicts.where("is_missing").select(queued.columns)
+    still_due = due_archives(store, queued.join(verdicts.where("NOT is_missing"), ARCHIVE, "anti"))
+    added = missing.join(queued, ARCHIVE, "anti").withColumn("is_new", F.lit(True))
+    waiting, found = materialize_counting(
+        added.unionByName(still_due.withColumn("is_new", F.lit(False))),
+        new=F.col("is_new"),
+        old=~F.col("is_new"),
+    )
+    if not found["new"] and found["old"] == queued.count():
+        return []
+    return [Change(PENDING_RECEIPTS, waiting if any(found.values()) else None, replaces_all=True)]
+
+
+def _newest_setups(syncs: DataFrame) -> DataFrame:
+    """Each election's last setup to arrive, unless an even newer one is already logged."""
+    arrival = F.struct(*ARRIVAL_ORDER)
+    is_newer = F.col("last_setup").isNull() | (arrival > F.col("last_setup"))
+    setups = syncs.where(_is_mode(SETUP_MODE) & is_newer)
+    return setups.groupBy(ELECTION).agg(F.max_by("archive_id", arrival).alias("archive_id"))
+
+
+def _add_votes(store: Store, snapshots: DataFrame, syncs: DataFrame, late: int) -> list[Change]:
+    """``late`` of the syncs arrived before results that their election has already loaded."""
     # The counts compress so well that Spark might take them for the side to broadcast, which an
     # outer join rules out. Every snapshot has its sync.
     numbered = snapshots.select(*ARCHIVE, "counts", "counts_before").join(syncs, ARCHIVE, "left")
-    updates = vote_rows(numbered, *SYNC, "arrival_no", *_ARRIVAL_ORDER, "counts_before")
-    updates = updates.withColumn("row_pos", F.col("row_pos") + 2 * F.col("counts_before"))
+    updates = vote_rows(numbered, *SYNC, "arrival_no", *ARRIVAL_ORDER)
     order = packed_order(F.col("arrival_no"), F.col("row_pos"))
     upsert = Change(RESULTS, results_from(updates, order))
-    if not (store.has(VOTE_UPDATES) and _any_is_late(syncs, log)):
+    if not (late and store.has(VOTE_UPDATES)):
         return [Change(VOTE_UPDATES, updates), upsert]
 
     stored = store.read(RESULTS, within=materialize(updates.select(AREA).distinct()))
     held_since = F.struct(F.col("last_sent.arrived_at").alias("loaded_at"), "last_sent.archive_id")
     compared = materialize(
         updates.join(stored.select(*RESULT, "last_sent"), RESULT, "left")
-        .withColumn("is_overtaken", F.struct(*_ARRIVAL_ORDER) < held_since)
+        .withColumn("is_overtaken", F.struct(*ARRIVAL_ORDER) < held_since)
         .drop("last_sent")
     )
     return [
@@ -200,11 +239,3 @@ def _add_votes(
         Change(OVERTAKEN_UPDATES, compared.where("is_overtaken")),
         upsert,
     ]
-
-
-def _any_is_late(syncs: DataFrame, log: DataFrame) -> bool:
-    """Whether one of the new syncs arrived before results that its election has already loaded."""
-    has_votes, arrival = F.col("run_mode") == RESULTS_MODE, F.struct(*_ARRIVAL_ORDER)
-    first_new = syncs.where(has_votes).groupBy(ELECTION).agg(F.min(arrival).alias("new"))
-    last_held = log.where(has_votes).groupBy(ELECTION).agg(F.max(arrival).alias("held"))
-    return not first_new.join(last_held, ELECTION).where(F.col("new") < F.col("held")).isEmpty()

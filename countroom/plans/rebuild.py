@@ -7,10 +7,10 @@ from countroom.keys import ELECTION, RESULT, RESULTS_MODE, SETUP_MODE, SYNC
 from countroom.operators.labels import label_results
 from countroom.operators.records import snapshot_records, vote_rows
 from countroom.operators.results import results_from
-from countroom.operators.validation import CHECKED_PARTS, results_fault, setup_fault, without_fault
+from countroom.operators.validation import CHECKED_PARTS, judge_pieces, results_fault, setup_fault
 from countroom.operators.votes import sending_order
 from countroom.plans.load import missing_tables, replace_dimensions
-from countroom.scratch import materialize, scratch_folder
+from countroom.scratch import materialize, scratch_folder, scratch_scope
 from countroom.sources.election_data import ElectionData
 from countroom.sources.snapshot_files import read_snapshot_files, write_snapshot_files
 from countroom.store.parquet import Change, Store, scratch_store
@@ -71,12 +71,17 @@ def rebuild_elections(store: Store, snapshots: DataFrame, any_depth: bool = Fals
 def replay_sync(store: Store, folder: str, sync_no: int, any_depth: bool = False) -> None:
     """Upsert the counts of the XML files kept under ``sync_no``, passing over faulty ones.
 
-    They take their place in history, so they do not overwrite counts of later syncs.
+    They take their place in history, so they do not overwrite counts of later syncs. A large file
+    is parsed piece by piece, and a fault in any piece rules out the whole of it.
     """
-    files = read_snapshot_files(store.spark, folder, sync_no)
-    parsed = snapshot_records(files, CHECKED_PARTS[RESULTS_MODE], any_depth)
-    sent = _sent_rows(without_fault(parsed, results_fault()))
-    store.commit(Change(RESULTS, results_from(sent, order=F.col("row_pos"))))
+    pieces = read_snapshot_files(store.spark, folder, sync_no, any_depth)
+    judged = judge_pieces(pieces, CHECKED_PARTS[RESULTS_MODE], results_fault())
+    with scratch_scope():
+        kept = ["counts", "counts_before", "is_last", "updated", "reason"]
+        judged = materialize(judged.select(*SYNC, *kept))
+        sound = judged.drop("updated").join(judged.dropna(subset="reason"), SYNC, "anti")
+        timed = sound.join(judged.where("is_last").select(*SYNC, "updated"), SYNC, "left")
+        store.commit(Change(RESULTS, results_from(_sent_rows(timed), order=F.col("row_pos"))))
 
 
 def _sent_rows(snapshots: DataFrame) -> DataFrame:

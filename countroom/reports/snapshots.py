@@ -49,10 +49,7 @@ def feed_parties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_vote_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary and the TCP count of every candidate at every booth in every snapshot."""
-    parsed = snapshot_records(ElectionData(spark, data_dir).feed_snapshots, ["counts"])
-    return vote_rows(parsed, *SYNC).select(
-        *SYNC, "doc_pos", "vote_type", "area_id", "booth_id", "candidate_id", "votes"
-    )
+    return vote_facts(ElectionData(spark, data_dir).feed_snapshots)
 
 
 def primary_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +67,21 @@ def feed_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_paths(ElectionData(spark, data_dir).feed_snapshots)
 
 
-def dimension_rows(snapshots: DataFrame, dimension: str) -> DataFrame:
+def vote_facts(snapshots: DataFrame, any_depth: bool = False) -> DataFrame:
+    """Both counts of every candidate at every booth, numbered by ``doc_pos`` in their snapshot."""
+    parsed = snapshot_records(snapshots, ["counts"], any_depth, in_pieces=True)
+    return vote_rows(parsed, *SYNC).select(
+        *SYNC, "doc_pos", "vote_type", "area_id", "booth_id", "candidate_id", "votes"
+    )
+
+
+def dimension_rows(snapshots: DataFrame, dimension: str, any_depth: bool = False) -> DataFrame:
     """One row per record of ``areas``, ``booths``, ``candidates`` or ``parties``."""
-    parsed = snapshot_records(snapshots, [dimension])
+    parsed = snapshot_records(snapshots, [dimension], any_depth, in_pieces=True)
     return record_rows(parsed, dimension, *SYNC).drop("doc_pos")
 
 
-def outline_snapshots(snapshots: DataFrame) -> DataFrame:
+def outline_snapshots(snapshots: DataFrame, any_depth: bool = False) -> DataFrame:
     """Nested lists of untouched text in document order; both are null if the XML is malformed."""
 
     def booth_outline(booth: Column) -> Column:
@@ -94,7 +99,7 @@ def outline_snapshots(snapshots: DataFrame) -> DataFrame:
     def listed(values: Column) -> Column:
         return F.when(F.col("well_formed"), F.coalesce(values, F.array()))
 
-    return parse_snapshots(snapshots).select(
+    return parse_snapshots(snapshots, any_depth=any_depth).select(
         *SYNC,
         "well_formed",
         listed(F.col("party_nodes._code")).alias("party_codes"),

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from countroom.sources.folders import OwnedFolder
 
@@ -52,6 +53,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def materialize_counting(rows: DataFrame, **kinds: Column) -> tuple[DataFrame, dict[str, int]]:
+    """`materialize`, and how many rows are of each kind, counted by the job that writes them."""
+    observation = Observation()
+    counters = (F.count_if(condition).alias(kind) for kind, condition in kinds.items())
+    return materialize(rows.observe(observation, *counters)), observation.get
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables that `materialize` returned and nothing will read again. Others are left."""
     for table in tables:

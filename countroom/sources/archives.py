@@ -7,7 +7,9 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,14 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from countroom.sources.blobs import with_blobs
-from countroom.sources.flattening import Piece, flatten
+from countroom.sources.flattening import PIECE, Piece, Reader, is_large, snapshot_reader
 
 # The name under which an archive holds its snapshot.
 SNAPSHOT_ENTRY = "publicResults.xml"
 
-# A larger snapshot is cut between areas into pieces of about this size, to be parsed in parallel.
-PIECE_BYTES = 16 * 1024 * 1024
-
 # What `zipfile` and its codecs raise on damaged, encrypted or unsupported input.
 _UNREADABLE = (
     zipfile.BadZipFile,
@@ -40,14 +39,7 @@ _ENTRIES = pa.list_(
     pa.struct({"entry_name": pa.string(), "size_bytes": pa.int64(), "sha256": pa.string()})
 )
 _UNPACKED = pa.schema(
-    {
-        "xml_text": pa.binary(),
-        "counts_before": pa.int64(),
-        "is_last": pa.bool_(),
-        "is_cut": pa.bool_(),
-        "zip_fault": pa.string(),
-        "zip_bytes": pa.binary(),
-    }
+    [*PIECE, ("is_cut", pa.bool_()), ("zip_fault", pa.string()), ("zip_bytes", pa.binary())]
 )
 
 
@@ -66,19 +58,16 @@ def unpack_snapshots(
 ) -> DataFrame:
     """Append each archive's snapshot as ``xml_text``, or the ``zip_fault`` that prevents it.
 
-    A snapshot that is not UTF-8 has neither, and so counts as malformed XML later on. With
-    ``any_depth``, its content is brought up to the root from wherever it lies.
+    A snapshot that has been found to be malformed XML has neither. With ``any_depth``, its content
+    is brought up to the root from wherever it lies.
 
     A large snapshot gives several rows, marked ``is_cut``, each with some of its areas and the
     number of ``counts_before`` them. Only the row that ``is_last`` has the time, the parties, any
     fault and the archive's bytes. With ``defer_large`` it stays zipped and gives just that row,
     without any text.
     """
-    extract = partial(
-        _extract_snapshot, any_depth=any_depth, piece_bytes=PIECE_BYTES, defer_large=defer_large
-    )
-    unpacked = with_blobs(archives, ["zip_bytes", "area_word"], extract, _UNPACKED)
-    return unpacked.withColumn("xml_text", F.try_validate_utf8(F.col("xml_text").cast("string")))
+    extract = partial(_extract_snapshot, read=snapshot_reader(any_depth), defer_large=defer_large)
+    return with_blobs(archives, ["zip_bytes", "area_word"], extract, _UNPACKED)
 
 
 def _describe_entries(data: bytes | None) -> list[tuple[str, int, str]] | None:
@@ -86,55 +75,44 @@ def _describe_entries(data: bytes | None) -> list[tuple[str, int, str]] | None:
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as archive:
             for entry in archive.infolist():
-                size, sha256 = _read_through(archive, entry)
+                with _opened(archive, entry) as stream:
+                    digest = hashlib.sha256()
+                    while chunk := stream.read(_CHUNK_BYTES):
+                        digest.update(chunk)
                 if not entry.filename.endswith("/"):
-                    described.append((entry.filename, size, sha256))
+                    described.append((entry.filename, entry.file_size, digest.hexdigest()))
     except _UNREADABLE:
         return None
     return described
 
 
 def _extract_snapshot(
-    data: bytes | None, area_word: str, any_depth: bool, piece_bytes: int, defer_large: bool
+    data: bytes | None, area_word: str, read: Reader, defer_large: bool
 ) -> Iterator[tuple]:
-    nothing = Piece(None, 0, True)
-    last, is_cut, fault = nothing, False, "no_snapshot"
+    last, is_cut, fault = Piece(None), False, "no_snapshot"
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as archive:
             for entry in archive.infolist():
-                chunks = _expand(archive, entry, min(_CHUNK_BYTES, piece_bytes))
-                if entry.filename == SNAPSHOT_ENTRY and fault:
-                    fault = None
-                    if defer_large and entry.file_size > piece_bytes:
-                        is_cut = True
-                        break
-                    if any_depth or entry.file_size > piece_bytes:
-                        pieces = flatten(chunks, area_word, any_depth, piece_bytes)
-                        while not (last := next(pieces)).is_last:
-                            is_cut = True
+                is_snapshot = entry.filename == SNAPSHOT_ENTRY and fault is not None
+                if is_snapshot:
+                    fault, is_cut = None, is_large(entry.file_size)
+                if is_cut and defer_large:
+                    break
+                with _opened(archive, entry) as stream:
+                    for last in read(stream, entry.file_size, area_word) if is_snapshot else ():
+                        if not last.is_last:
                             yield *last, is_cut, None, None
-                    else:
-                        last = Piece(b"".join(chunks), 0, True)
-                for _ in chunks:
-                    pass  # An archive must be readable to its end, even where nothing is needed.
     except _UNREADABLE:
-        last, fault = nothing, "bad_zip"
+        last, fault = Piece(None), "bad_zip"
     yield *last, is_cut, fault, data
 
 
-def _read_through(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> tuple[int, str]:
-    digest = hashlib.sha256()
-    for chunk in _expand(archive, entry, _CHUNK_BYTES):
-        digest.update(chunk)
-    return entry.file_size, digest.hexdigest()
-
-
-def _expand(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, chunk_bytes: int) -> Iterator[bytes]:
-    """An entry's content bit by bit, checked in the end against its checksum and stated size."""
-    size = 0
+@contextmanager
+def _opened(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[BinaryIO]:
+    """An entry as a stream. Any rest is read afterwards, to check its checksum and stated size."""
     with archive.open(entry) as stream:
-        while chunk := stream.read(chunk_bytes):
-            size += len(chunk)
-            yield chunk
-    if size != entry.file_size:
-        raise zipfile.BadZipFile(f"{entry.filename} does not have its stated size.")
+        yield stream
+        while stream.read(_CHUNK_BYTES):
+            pass
+        if stream.tell() != entry.file_size:
+            raise zipfile.BadZipFile(f"{entry.filename} does not have its stated size.")

@@ -1,13 +1,19 @@
-"""Rewrite snapshots that Spark's XML parser cannot take as they are.
+"""What a snapshot's XML means, whatever its size and wherever it comes from.
 
-That parser needs a whole document in one string, and a fixed path to everything. A snapshot that
-is very large, or nests its content freely, is therefore streamed through once here and written
-out again in the plain layout, in pieces that end between areas.
+* It is well-formed XML 1.0 in UTF-8, or nothing of it counts.
+* Entities that it declares itself are expanded. One that needs an outside file is malformed.
+* Names match exactly, but for their namespace prefix. Unknown elements are passed over.
+* The value of a count or a time is the element's own text, without any elements inside it.
+
+One strict, streaming parser applies these rules, and writes what counts out again in the plain
+layout for Spark to parse. A large snapshot comes out in pieces that end between areas. A small one
+that `is_plain` already is spared the rewriting.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import BinaryIO, NamedTuple
 from xml.parsers import expat
 from xml.sax.saxutils import escape, quoteattr
 
@@ -16,21 +22,59 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from countroom.sources.layout import ATTRIBUTES, CHILDREN, LEAVES, TIME, TOP_LEVEL
+from countroom.sources.plain_xml import is_plain
+
+# A larger snapshot is cut between areas into pieces of about this size, to be parsed in parallel.
+PIECE_BYTES = 16 * 1024 * 1024
+
+_CHUNK_BYTES = 1024 * 1024
 
 
 class Piece(NamedTuple):
-    """A document with some of a snapshot's areas. The last also has its time and its parties."""
+    """A document with some of a snapshot's areas. The last also has its time and its parties.
+
+    If the snapshot turns out to be malformed, the last piece has no text.
+    """
+
+    xml_text: bytes | None
+    piece_no: int = 0
+    counts_before: int = 0
+    is_last: bool = True
+
+
+PIECE = pa.schema(zip(Piece._fields, (pa.string(), pa.int32(), pa.int64(), pa.bool_())))
+
+# Takes a stream, its size in bytes and the area word.
+Reader = Callable[[BinaryIO, int, str], Iterator[Piece]]
+
+
+def is_large(size: Column | int) -> Column | bool:
+    """Whether a snapshot of so many bytes is cut into pieces."""
+    return size > PIECE_BYTES
+
+
+def snapshot_reader(any_depth: bool = False) -> Reader:
+    """A function for tasks that turns a snapshot into pieces, holding only one at a time.
+
+    With ``any_depth``, the time and the containers are brought up from wherever they lie.
+    """
+
+    def read(stream: BinaryIO, size: int, area_word: str) -> Iterator[Piece]:
+        if is_large(size):
+            chunks = iter(partial(stream.read, min(_CHUNK_BYTES, PIECE_BYTES)), b"")
+            return flatten(chunks, area_word, any_depth, PIECE_BYTES)
+        whole = stream.read()
+        is_ready = not any_depth and is_plain(whole)
+        return iter([Piece(whole)]) if is_ready else flatten([whole], area_word, any_depth)
 
-    xml: bytes | None
-    counts_before: int
-    is_last: bool
+    return read
 
 
 def flatten(
     chunks: Iterable[bytes], area_word: str, any_depth: bool, piece_size: float = math.inf
 ) -> Iterator[Piece]:
-    """Pieces of about ``piece_size`` characters. If the XML is malformed, the last has none."""
-    content = _Content(area_word, any_depth)
+    """The snapshot in the plain layout, in pieces of about ``piece_size`` characters."""
+    content, piece_no = _Content(area_word, any_depth), 0
     parser = strict_parser()
     parser.StartElementHandler, parser.EndElementHandler = content.enter, content.leave
     parser.CharacterDataHandler = content.read_text
@@ -38,36 +82,37 @@ def flatten(
         for chunk in chunks:
             parser.Parse(chunk)
             if content.finished_size >= piece_size:
-                yield content.take(is_last=False)
+                yield content.take(piece_no, is_last=False)
+                piece_no += 1
         parser.Parse(b"", True)
     except expat.ExpatError:
-        yield Piece(None, 0, True)
+        yield Piece(None, piece_no)
     else:
-        yield content.take(is_last=True)
+        yield content.take(piece_no, is_last=True)
 
 
 def flattened(xml_text: Column, area_word: Column) -> Column:
     """A snapshot with its time and containers, found at any depth, directly below the root."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("string")
     def flatten_documents(documents: pa.Array, words: pa.Array) -> pa.Array:
         whole = (
-            next(flatten([(document.as_py() or "").encode()], word.as_py(), any_depth=True))
+            next(flatten([document.as_py() or b""], word.as_py(), any_depth=True))
             for document, word in zip(documents, words)
         )
-        return pa.array([piece.xml for piece in whole], pa.binary())
+        return pa.array([piece.xml_text for piece in whole], pa.string())
 
-    return flatten_documents(xml_text, area_word).cast("string")
+    return flatten_documents(xml_text.cast("binary"), area_word)
 
 
 def strict_parser() -> "expat.XMLParserType":
-    """A streaming parser for UTF-8 that, like Spark's, takes no declared entities."""
+    """A streaming parser for UTF-8 that opens no other file, and skips no entity for lack of it."""
 
     def refuse_entity(*_) -> None:
-        raise expat.ExpatError("A snapshot may not declare entities.")
+        raise expat.ExpatError("A snapshot may not depend on another file.")
 
     parser = expat.ParserCreate("utf-8")
-    parser.EntityDeclHandler = refuse_entity
+    parser.ExternalEntityRefHandler = parser.SkippedEntityHandler = refuse_entity
     return parser
 
 
@@ -122,12 +167,13 @@ class _Content:
                 self._finished = len(self._areas)
                 self.finished_size += sum(map(len, markup))
 
-    def take(self, is_last: bool) -> Piece:
+    def take(self, piece_no: int, is_last: bool) -> Piece:
         areas = "".join(map("".join, self._areas[: self._finished]))
         del self._areas[: self._finished]
         header = "".join(map("".join, self._header)) if is_last else ""
         container = f"<{self._area}s>{areas}</{self._area}s>" if self._has_container else ""
-        piece = Piece(f"<feed>{header}{container}</feed>".encode(), self._counts_taken, is_last)
+        xml_text = f"<feed>{header}{container}</feed>".encode()
+        piece = Piece(xml_text, piece_no, self._counts_taken, is_last)
         self._counts_taken += areas.count("</boothCandidate>")
         self._finished = self.finished_size = 0
         return piece

@@ -3,31 +3,64 @@
     <folder>/files/<election_id>/<sync_no>/publicResults.xml
     <folder>/index/*.parquet
 
-The index names the files and their area words, so a reader never has to list the folders.
+The index names the files, their sizes and their area words, so a reader never lists the folders.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countroom.keys import SYNC
+from countroom.operators.skew import task_count
 from countroom.sources.archives import SNAPSHOT_ENTRY
-from countroom.sources.blobs import read_files, write_files
+from countroom.sources.blobs import locate, with_blobs, write_files
+from countroom.sources.flattening import PIECE, Piece, is_large, snapshot_reader
 from countroom.sources.folders import Folder
 
-_INDEX_SCHEMA = "election_id bigint, sync_no bigint, area_word string, file_path string"
+_INDEX_SCHEMA = (
+    "election_id bigint, sync_no bigint, area_word string, file_path string, size_bytes bigint"
+)
 
 
 def write_snapshot_files(snapshots: DataFrame, folder: str) -> None:
     """Save every snapshot as a file of its own, and add it to the index."""
     root = Folder(snapshots.sparkSession, folder).uri
-    path = F.concat_ws("/", F.lit(f"{root}/files"), *SYNC, F.lit(SNAPSHOT_ENTRY))
-    files = snapshots.withColumns({"file_path": path, "xml_text": F.col("xml_text").cast("binary")})
-    write_files(files, "file_path", "xml_text").write.mode("append").parquet(f"{root}/index")
+    columns = {
+        "file_path": F.concat_ws("/", F.lit(f"{root}/files"), *SYNC, F.lit(SNAPSHOT_ENTRY)),
+        "size_bytes": F.zeroifnull(F.octet_length("xml_text")).cast("bigint"),
+        "xml_text": F.col("xml_text").cast("binary"),
+    }
+    written = write_files(snapshots.withColumns(columns), "file_path", "xml_text")
+    written.write.mode("append").parquet(f"{root}/index")
+
+
+def read_snapshot_files(
+    spark: SparkSession, folder: str, sync_no: int, any_depth: bool = False
+) -> DataFrame:
+    """The snapshot that each election has kept under ``sync_no``, as a row for each `Piece`.
+
+    Tasks read the files as streams, so none has to fit in memory. The pieces of a large one are
+    dealt out to be parsed in parallel, while small ones stay where they were read. A file that
+    the index names but that cannot be found fails the job.
+    """
+    tasks, read = task_count(spark), snapshot_reader(any_depth)
 
+    def pieces_in(uri: str, area_word: str) -> Iterator[Piece]:
+        files, path = locate(uri)
+        with files.open_input_file(path) as stream:
+            yield from read(stream, stream.size(), area_word)
 
-def read_snapshot_files(spark: SparkSession, folder: str, sync_no: int) -> DataFrame:
-    """The snapshot that each election has kept under ``sync_no``, in the form it was saved from."""
     index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{folder}/index")
-    files = read_files(index.where(F.col("sync_no") == sync_no), "file_path", "content")
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    return files.select(*SYNC, "area_word", text.alias("xml_text"))
+    may_be_large = F.coalesce(is_large(F.col("size_bytes")), F.lit(True))
+    files = (
+        index.where(F.col("sync_no") == sync_no)
+        .repartition(tasks, "file_path")
+        .groupBy(*SYNC, "file_path")
+        .agg(F.max("area_word").alias("area_word"), F.bool_or(may_be_large).alias("is_large"))
+    )
+    small, large = (
+        with_blobs(files.where(size), ["file_path", "area_word"], pieces_in, PIECE)
+        for size in ("NOT is_large", "is_large")
+    )
+    return small.union(large.repartition(tasks, *SYNC, "piece_no")).drop("file_path", "is_large")

@@ -1,5 +1,6 @@
 """Parse XML snapshots in the JVM against the declared layout of the feed."""
 
+import io
 from collections.abc import Collection
 from itertools import chain
 
@@ -9,9 +10,12 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from countroom.functions.times import generation_time
 from countroom.keys import AREA_WORDS
-from countroom.sources.flattening import flattened
+from countroom.operators.skew import spread, task_count
+from countroom.scratch import materialize_counting
+from countroom.sources.blobs import with_blobs
+from countroom.sources.flattening import PIECE, Piece, flattened, is_large, snapshot_reader
 from countroom.sources.layout import ATTRIBUTES, CHILDREN, LEAVES, TIME, TOP_LEVEL
-from countroom.sources.marking import marked, own_text
+from countroom.sources.plain_xml import is_plain_text
 
 # The parts of a snapshot that a reader may ask for, each with the containers that lead to it.
 _AREA_CONTAINERS = tuple(f"{word}s" for word in AREA_WORDS)
@@ -49,20 +53,40 @@ def snapshot_schema(parts: Collection[str] = PARTS) -> StructType:
 
 
 def parse_snapshots(
-    documents: DataFrame, parts: Collection[str] = PARTS, any_depth: bool = False
+    documents: DataFrame,
+    parts: Collection[str] = PARTS,
+    any_depth: bool = False,
+    in_pieces: bool = False,
 ) -> DataFrame:
-    """Replace ``xml_text`` by its content, reading areas under each row's ``area_word``.
+    """Replace each snapshot's ``xml_text`` by its content, as `parse_pieces` describes it.
+
+    The time and the containers are looked for directly below the root or, at the cost of
+    rewriting every snapshot, at ``any_depth``.
+
+    A first scan sets aside the snapshots that are large or not plain. Those are rewritten, cut,
+    parsed by many tasks and put together again in document order. A reader that takes them apart
+    anyway can ask for them ``in_pieces``, with the columns of a `Piece`. All others are parsed
+    where they lie, in the JVM.
+    """
+    ready, awkward = _sorted_out(documents, any_depth)
+    if in_pieces:
+        ready = ready.withColumns({name: F.lit(v) for name, v in Piece._field_defaults.items()})
+        pieces = ready.unionByName(_cut(awkward, any_depth).drop("document")) if awkward else ready
+        return parse_pieces(pieces, parts)
+    parsed = parse_pieces(ready, parts)
+    if awkward:
+        parsed = parsed.unionByName(_rejoined(parse_pieces(_cut(awkward, any_depth), parts)))
+    return parsed
+
+
+def parse_pieces(documents: DataFrame, parts: Collection[str] = PARTS) -> DataFrame:
+    """Replace plain ``xml_text`` by its content, reading areas under each row's ``area_word``.
 
     Adds ``well_formed``, ``generated_text`` and ``updated`` and, as far as ``parts`` need them,
     the nested, still untyped arrays ``party_nodes`` and ``area_nodes``. An array is null if its
     container is absent. Nothing is salvaged from a malformed document.
-
-    The time and the containers are looked for directly below the root or, at the cost of one more
-    pass over the text, at ``any_depth``. Names are matched exactly, but for their namespace.
     """
-    xml_text = F.col("xml_text")
-    xml_text = flattened(xml_text, F.col("area_word")) if any_depth else marked(xml_text)
-    tree = F.from_xml(xml_text, snapshot_schema(parts), _OPTIONS)
+    tree = F.from_xml("xml_text", snapshot_schema(parts), _OPTIONS)
     parsed = with_computed_once(documents, "tree", tree).drop("xml_text")
 
     well_formed = F.col("tree").isNotNull() & F.col("tree._malformed").isNull()
@@ -90,8 +114,8 @@ def children(node: Column, tag: str) -> Column:
 
 
 def first_text(node: Column, tag: str) -> Column:
-    """The text of a node's first ``tag`` element, without the elements inside it."""
-    return own_text(F.get(node[tag], 0))
+    """The text of a node's first ``tag`` element."""
+    return F.get(node[tag], 0)
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -103,5 +127,45 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def _sorted_out(documents: DataFrame, any_depth: bool) -> tuple[DataFrame, DataFrame | None]:
+    """The snapshots that can be parsed in place, and any others, each with a ``document`` id."""
+    xml_text = F.col("xml_text")
+    is_awkward = is_large(F.octet_length(xml_text))
+    if not any_depth:
+        is_awkward |= ~is_plain_text(xml_text)
+    marked = with_computed_once(documents, "is_awkward", xml_text.isNotNull() & is_awkward)
+    awkward = marked.where("is_awkward").withColumn("document", F.monotonically_increasing_id())
+    awkward, found = materialize_counting(awkward.drop("is_awkward"), documents=F.lit(True))
+    if found["documents"]:
+        documents = marked.where("NOT is_awkward").drop("is_awkward")
+    if any_depth:
+        documents = documents.withColumn("xml_text", flattened(xml_text, F.col("area_word")))
+    return documents, awkward if found["documents"] else None
+
+
+def _cut(documents: DataFrame, any_depth: bool) -> DataFrame:
+    """The pieces of each snapshot, dealt out over all tasks. A malformed one has only its last."""
+    read = snapshot_reader(any_depth)
+
+    def pieces_of(data: bytes, area_word: str) -> list[Piece]:
+        pieces = list(read(io.BytesIO(data), len(data), area_word))
+        return pieces if pieces[-1].xml_text else pieces[-1:]
+
+    raw = spread(documents, ["document"]).withColumn("xml_text", F.col("xml_text").cast("binary"))
+    pieces = with_blobs(raw, ["xml_text", "area_word"], pieces_of, PIECE)
+    return pieces.repartition(task_count(documents.sparkSession), "document", "piece_no")
+
+
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """One row for each snapshot: that of its last piece, with the areas of all in their order."""
+    header = pieces.drop("document", "area_nodes", *Piece._fields).columns
+    content = [F.max_by(F.struct(*header), "piece_no").alias("header")]
+    if "area_nodes" in pieces.columns:
+        in_order = F.sort_array(F.collect_list(F.struct("piece_no", "area_nodes")))
+        content.append(F.flatten(in_order["area_nodes"]).alias("area_nodes"))
+    snapshots = pieces.groupBy("document").agg(*content)
+    return snapshots.select("header.*", "*").drop("document", "header")
+
+
 def _contents(containers: Column, tag: str) -> Column:
     return F.flatten(F.array_compact(containers[tag]))

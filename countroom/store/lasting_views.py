@@ -1,8 +1,10 @@
 """The two standing reports as views in Spark's catalog, which outlive the run that made them.
 
-The views name no data files. Each time one is queried it reads the store's newest commit and
-takes the folders listed there, so it shows later loads by any application, and never half of one.
-They last as long as the catalog does: with a metastore, beyond the application.
+The views read catalog tables, and name the partitions that one commit left current. Every writer
+that shares the catalog alters each view in one step after it commits, so a view shows later loads
+by any application, and never half of one. Results in a single folder, as after compaction, are
+scanned as they are. The views last as long as the catalog does: with a metastore, beyond the
+application.
 """
 
 from collections.abc import Collection
@@ -11,24 +13,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countroom.functions.parties import MAIN_PARTIES, PartyColumns
-from countroom.keys import AREA_WORDS, RESULT
-from countroom.store.parquet import COMMITS, Store
-from countroom.store.views import SOURCES, ReportViews, definitions, view_names
-from countroom.tables import RESULTS, Table
+from countroom.keys import AREA_WORDS
+from countroom.store.catalog import define_view, full_name
+from countroom.store.parquet import Store
+from countroom.store.views import ReportViews, definitions, view_names
 
 
 def publish_lasting_views(store: Store, parties: PartyColumns = MAIN_PARTIES) -> ReportViews:
     """Define both views in the current database, replacing older ones; return their full names."""
-    if store.version == 0:
-        raise ValueError(f"Nothing has been loaded into {store.root}.")
-    store.declare(*SOURCES)
-    newest = f"SELECT max_by(value, _metadata.file_name) FROM text.`{store.root}/{COMMITS}/*.json`"
-    steps = {"newest_commit": f"SELECT ({newest}) AS entry"}
-    steps |= {store.public_name(table): _committed_rows(store, table) for table in SOURCES}
-    preamble = ", ".join(f"`{step}` AS ({text})" for step, text in steps.items())
-    for name, query in definitions(store, parties, "STRING").items():
-        _replace_view(store, name, f"WITH {preamble} {query}")
-    return ReportViews(*(_full_name(store, name) for name in view_names(store)))
+    queries = definitions(store, parties, "STRING", prefixed=False)
+    store.keep_views({full_name(store.spark, name): query for name, query in queries.items()})
+    return _full_names(store)
 
 
 def publish_election_views(
@@ -51,41 +46,13 @@ def publish_election_views(
     for election_id, name, word in usable.select("election_id", prefix, "area_word").collect():
         own = published[election_id] = ReportViews(f"vw_{name}_results", f"vw_{name}_results_booth")
         renamed = {store.stored_name("area_id"): f"{word}_id", store.stored_name("area_name"): word}
-        for view, source in zip(own, (_full_name(store, each) for each in view_names(store))):
+        for view, source in zip(own, _full_names(store)):
             names = store.spark.table(source).drop("election_id").columns
             columns = ", ".join(f"`{each}` AS `{renamed.get(each, each)}`" for each in names)
             query = f"SELECT {columns} FROM {source} WHERE election_id = {election_id}"
-            _replace_view(store, view, query)
+            define_view(store.spark, full_name(store.spark, view), query, store.root)
     return published
 
 
-def _committed_rows(store: Store, table: Table) -> str:
-    """`Store.read` as SQL text."""
-
-    def listed(kind: str, suffix: str) -> str:
-        path = f"$.tables.{table.name}.{kind}"
-        folders = f"SELECT get_json_object(entry, '{path}') FROM newest_commit"
-        return f"""
-            SELECT * FROM parquet.`{store.root}/{store.stored_name(table.name)}{suffix}`
-            WHERE contains(({folders}), concat('version=', version, '/attempt=', attempt))
-        """
-
-    if "election_id" not in table.key:
-        return listed("rows", "")
-    rows = f"""
-        SELECT held.* FROM ({listed("rows", "")}) held
-        ANTI JOIN ({listed("replaced", ".replaced")}) retired
-        ON retired.election_id = held.election_id AND retired.version > held.version
-    """
-    key = ", ".join(map(store.stored_name, RESULT))
-    upserted = f"SELECT {key}, max_by(votes, last_sent) AS votes FROM ({rows}) GROUP BY {key}"
-    return upserted if table is RESULTS else rows
-
-
-def _replace_view(store: Store, name: str, query: str) -> None:
-    store.spark.sql(f"CREATE OR REPLACE VIEW {_full_name(store, name)} AS {query}")
-
-
-def _full_name(store: Store, name: str) -> str:
-    """With its database, a name cannot be taken for that of a temporary view."""
-    return f"`{store.spark.catalog.currentDatabase()}`.`{name}`"
+def _full_names(store: Store) -> ReportViews:
+    return ReportViews(*(full_name(store.spark, name) for name in view_names(store)))

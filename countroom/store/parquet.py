@@ -11,40 +11,32 @@ leaves nothing that a reader can see. Files are never changed or deleted. Thread
 
 import json
 import math
-import operator
 from bisect import bisect_left
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
-from functools import cache, reduce
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
 from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from countroom.keys import AREA_WORDS, ELECTION
-from countroom.operators.skew import salted_join
+from countroom.operators.skew import salted_join, task_count
 from countroom.scratch import scratch_folder
 from countroom.sources.folders import Folder
-from countroom.tables import Table
+from countroom.store.catalog import define_view, owns_view
+from countroom.store.stored_table import Files, StoredTable
+from countroom.tables import REPORTED, Table
 from countroom.threads import side_by_side
 
 # This many folders of single commits are combined into one, this many of those into one, and so
 # on. A table thus keeps few folders, and a row is rewritten only a logarithmic number of times.
 FOLDERS_PER_TIER = 16
-# The elections that a reader asks for are pushed into the scan as at most this many ranges.
-ELECTION_RANGES = 100
-# An upserted table's largest folder is passed through unmerged if the others are at most this
-# share of its size, and have at most this many rows, whose keys are then broadcast.
-PATCH_SHARE = 0.25
-PATCH_ROWS = 1_000_000
+# Up to this many elections that a reader asks for are pushed into the scan as a list.
+LISTED_ELECTIONS = 10_000
 # Compaction aims at files of this size.
 FILE_BYTES = 32 * 1024 * 1024
 
-COMMITS = "_commits"
-
 
 @dataclass(frozen=True)
 class Change:
@@ -52,7 +44,8 @@ class Change:
 
     The rows are appended, or upserted if the table has a ``merge``. They first displace all
     stored rows of the elections in ``replaces``, the whole table with ``replaces_all``, or the
-    ``combined_folders`` that they were read from.
+    ``combined_folders`` that they were read from. A table of upserts that starts anew gets so many
+    ``buckets``, or else one for each of the session's tasks.
     """
 
     table: Table
@@ -60,15 +53,7 @@ class Change:
     replaces: DataFrame | None = None
     replaces_all: bool = False
     combined_folders: Sequence[str] = ()
-
-
-@dataclass(frozen=True)
-class _Files:
-    """A table's folders of rows, oldest first and each with its tier, and of retired elections."""
-
-    schema: str
-    rows: dict[str, int] = field(default_factory=dict)
-    replaced: list[str] = field(default_factory=list)
+    buckets: int = 0
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -101,9 +86,9 @@ class Store:
         self.version = 0
         self.lock = RLock()
         self._folder = Folder(spark, root)
-        self._size_of = cache(self._folder.size_of)
         self.root = self._folder.uri
-        self._contents: dict[str, _Files] = {}
+        self._contents: dict[str, Files] = {}
+        self._views: dict[str, str] = {}
         self._registered: set[Table] = set()
         self.refresh()
 
@@ -117,7 +102,8 @@ class Store:
             if self.area_word not in (None, commit["area_word"]):
                 raise ValueError(f"The store at {self.root} does not hold {self.area_word}s only.")
             self.version, self.area_word = version, commit["area_word"]
-            self._contents = {name: _Files(**files) for name, files in commit["tables"].items()}
+            self._contents = {name: Files(**files) for name, files in commit["tables"].items()}
+            self._views = commit.get("views", {})
             self.register(*self._registered)
 
     def stored_name(self, name: str) -> str:
@@ -138,13 +124,18 @@ class Store:
         """Whether the table has been created."""
         return table.name in self._contents
 
+    def is_blank(self, table: Table) -> bool:
+        """Whether the table has no files at all, which is known without a Spark job."""
+        return not self._stored(table).files.rows
+
     def read(self, table: Table, within: DataFrame | None = None) -> DataFrame:
         """The table's current rows; none if it is missing. Later commits do not alter the result.
 
-        ``within`` holds some of the key columns and picks the rows to read before they are merged.
+        ``within`` holds ``election_id`` and perhaps further key columns, and picks the rows to
+        read. The scan then skips other elections.
         """
-        files = self._files_of(table)
-        return self._read_folders(table, list(files.rows), files.replaced, within)
+        rows = self._stored(table).read()
+        return rows if within is None or self.is_blank(table) else _restricted(rows, within)
 
     def register(self, *tables: Table) -> None:
         """Let this session's SQL find tables by `public_name`, now and after every commit."""
@@ -153,87 +144,83 @@ class Store:
             rows = self.with_stored_names(self.read(table))
             rows.createOrReplaceTempView(self.public_name(table))
 
+    def keep_views(self, views: dict[str, str]) -> None:
+        """Define views in the catalog, and have every later commit by any writer move them on.
+
+        Their queries call the tables of `REPORTED` by `stored_name`.
+        """
+        with self.lock:
+            self.refresh()
+            if not views.items() <= self._views.items():
+                self._record(self._contents, self._views | views)
+            sources = self._view_sources()
+            for name, query in views.items():
+                define_view(self.spark, name, f"{sources} {query}", self.root)
+
     def commit(self, *changes: Change) -> None:
-        """Apply all changes as one step."""
-        if not changes:
-            return
+        """Apply all changes as one step.
+
+        Lasting views are moved even if there are none, since the last writer may have died first.
+        """
         with self.lock:
-            contents = self.write_files(*changes)
-            commit = json.dumps({"area_word": self.area_word, "tables": contents}, default=asdict)
-            try:
-                self._folder.write_new_text(_commit_file(self.version + 1), commit)
-            except FileExistsError as error:
-                raise ConcurrentCommitError(f"{self.root} changed during the job.") from error
-            self.version, self._contents = self.version + 1, contents
+            added = (each for each in changes if not (each.replaces_all or each.combined_folders))
+            growing = (each.table for each in added if each.rows)
+            if cramped := list(filter(self._has_too_few_buckets, growing)):
+                self.commit(*(Change(each, self.read(each), replaces_all=True) for each in cramped))
+            if changes:
+                self._record(self.write_files(*changes), self._views)
 
             changed = {change.table for change in changes}
+            changed |= {table.summary[0] for table in changed if table.summary}
             self.register(*(changed & self._registered))
+            if not changed or changed.intersection(REPORTED):
+                self._move_views()
             if combinations := list(filter(None, map(self._combine_full_tier, changed))):
                 self.commit(*combinations)
 
-    def write_files(self, *changes: Change) -> dict[str, _Files]:
+    def write_files(self, *changes: Change) -> dict[str, Files]:
         """The first half of `commit`: write the tables side by side, still unseen by readers."""
         folder = f"version={self.version + 1}/attempt={uuid4().hex}"
-        contents, writes = dict(self._contents), {}
-        for change in changes:
-            table, name = change.table, self.stored_name(change.table.name)
+        contents, writes = dict(self._contents), []
+        for change in (*changes, *self._summaries_of(changes)):
+            table = change.table
             kept = None if change.replaces_all else contents.get(table.name)
             tiers, replaced = (dict(kept.rows), list(kept.replaced)) if kept else ({}, [])
             if folder in tiers:
-                raise ValueError(f"One commit cannot change {name} twice.")
+                raise ValueError(f"One commit cannot change {table.name} twice.")
+            anew = 0 if table.merge is None else change.buckets or task_count(self.spark)
+            files = Files(table.schema, tiers, replaced, kept.buckets if tiers else anew)
+            contents[table.name], stored = files, self._stored(table, files)
             if change.replaces is not None and tiers:
                 replaced.append(folder)
-                writes[f"{name}.replaced"] = change.replaces.select(ELECTION).distinct()
+                writes.append(partial(stored.retire, change.replaces))
             if change.rows is not None:
                 tiers[folder] = max(map(tiers.pop, change.combined_folders), default=-1) + 1
-                rows = change.rows.to(StructType.fromDDL(table.schema))
-                if table.merge:
-                    # Sorted files let a reader skip the pages of elections that it does not need.
-                    rows = rows.sortWithinPartitions(*table.key[:2])
-                writes[name] = self.with_stored_names(rows)
-            contents[table.name] = _Files(table.schema, tiers, replaced)
-
-        def write(name: str) -> None:
-            writes[name].write.parquet(f"{self.root}/{name}/{folder}")
-
-        side_by_side(self.spark, write, writes)
+                writes.append(partial(stored.write, change.rows))
+        side_by_side(self.spark, lambda write: write(folder), writes)
         return contents
 
     def compact(self, *tables: Table) -> None:
-        """Rewrite each table as one folder of its current rows, in the order of its key.
+        """Rewrite each table as one folder of its current rows, in files sorted by its key.
 
         A table never ends up in more files than it had.
         """
 
         def rewritten(table: Table) -> Change:
-            size = sum(self._sizes(table, list(self._files_of(table).rows)))
+            size = sum(map(self._folder.size_of, self._folders_of(table)))
             files = max(1, min(math.ceil(size / FILE_BYTES), self.file_count(table)))
-            rows = self.read(table)
-            order = table.key or rows.columns[:3]
-            rows = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
-            return Change(table, rows, replaces_all=True)
+            rows, order = self.read(table), table.key or table.struct.names[:3]
+            if table.merge is None:
+                rows = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+            buckets = min(files, task_count(self.spark))
+            return Change(table, rows, replaces_all=True, buckets=buckets)
 
         with self.lock:
-            self.commit(*(rewritten(table) for table in tables if self._files_of(table).rows))
+            self.commit(*(rewritten(table) for table in tables if not self.is_blank(table)))
 
     def file_count(self, table: Table) -> int:
         """How many data files the table now has."""
-        name, folders = self.stored_name(table.name), self._files_of(table).rows
-        return sum(len(self._folder.find(f"{name}/{folder}/*.parquet")) for folder in folders)
-
-    def declare(self, *tables: Table) -> None:
-        """Leave an empty file among each table's folders, so that SQL can always open them."""
-        schemas = {}
-        for table in tables:
-            name = self.stored_name(table.name)
-            schemas |= {name: table.schema, f"{name}.replaced": "election_id bigint"}
-
-        def write(name: str) -> None:
-            nothing = self.spark.range(0).to(StructType.fromDDL(schemas[name]))
-            path = f"{self.root}/{name}/version=0/attempt=declaration"
-            self.with_stored_names(nothing).write.mode("ignore").parquet(path)
-
-        side_by_side(self.spark, write, schemas)
+        return sum(len(self._folder.find(f"{each}/*.parquet")) for each in self._folders_of(table))
 
     def unused_folders(self) -> list[str]:
         """Folders left by failed jobs and compactions, which can go once nothing reads them."""
@@ -249,69 +236,57 @@ class Store:
             if folder not in used and 0 < _version_of(folder) <= self.version
         ]
 
-    def _files_of(self, table: Table) -> _Files:
-        return self._contents.get(table.name) or _Files(table.schema)
-
-    def _sizes(self, table: Table, folders: list[str]) -> list[int]:
-        return [self._size_of(f"{self.stored_name(table.name)}/{folder}") for folder in folders]
-
-    def _read_folders(
-        self, table: Table, folders: list[str], replaced: list[str], within: DataFrame | None = None
-    ) -> DataFrame:
-        if not table.merge or len(folders) <= 1:
-            return self._added_rows(table, folders, replaced, within).drop("version")
-
-        key, names = list(table.key), StructType.fromDDL(table.schema).names
-
-        def merged(rows: DataFrame) -> DataFrame:
-            # A folder has each key once, so merging before the shuffle would only cost a sort.
-            return table.merge(rows.repartition(*key)).select(names)
-
-        sizes = self._sizes(table, folders)
-        if within is None and sum(sizes) <= (1 + PATCH_SHARE) * max(sizes):
-            largest = folders[sizes.index(max(sizes))]
-            patch = self._added_rows(table, [each for each in folders if each != largest], replaced)
-            if patch.count() <= PATCH_ROWS:
-                bulk = self._added_rows(table, [largest], replaced)
-                keys = F.broadcast(patch.select(F.struct(*key).alias("patched_key")))
-                untouched, touched = (
-                    bulk.join(keys, F.struct(*key) == F.col("patched_key"), how)
-                    for how in ("anti", "semi")
-                )
-                return untouched.select(names).union(merged(touched.unionByName(patch)))
-        return merged(self._added_rows(table, folders, replaced, within))
-
-    def _added_rows(
-        self, table: Table, folders: list[str], replaced: list[str], within: DataFrame | None = None
-    ) -> DataFrame:
-        """The rows of some folders that are not retired, each with its commit's ``version``."""
-        name, schema = self.stored_name(table.name), StructType.fromDDL(table.schema)
-        if not folders:
-            return self.spark.range(0).to(schema).limit(0)
-        rows = self._scan(name, folders, schema)
-        if replaced:
-            retired = self._scan(f"{name}.replaced", replaced, rows.select(ELECTION).schema)
-            since = retired.groupBy(ELECTION).agg(F.max("version").alias("since"))
-            rows = salted_join(rows, since, ELECTION, table.key or schema.names, "left")
-            rows = rows.where(F.col("version") >= F.zeroifnull("since")).drop("since")
-        if within is not None:
-            rows = _restricted(rows, within)
-        return rows.select(*schema.names, "version")
-
-    def _scan(self, name: str, folders: list[str], schema: StructType) -> DataFrame:
-        stored = [StructField(self.stored_name(each.name), each.dataType) for each in schema]
-        with_folder = StructType(stored).add("version", "long").add("attempt", "string")
-        reader = self.spark.read.schema(with_folder).option("basePath", f"{self.root}/{name}")
-        rows = reader.parquet(*(f"{self.root}/{name}/{folder}" for folder in folders))
-        return rows.drop("attempt").toDF(*schema.names, "version")
+    def _stored(self, table: Table, files: Files | None = None) -> StoredTable:
+        files = files or self._contents.get(table.name) or Files(table.schema)
+        location = f"{self.root}/{self.stored_name(table.name)}"
+        return StoredTable(self.spark, table, files, location, self.stored_name)
+
+    def _folders_of(self, table: Table) -> list[str]:
+        return [f"{self.stored_name(table.name)}/{each}" for each in self._stored(table).files.rows]
+
+    def _record(self, contents: dict[str, Files], views: dict[str, str]) -> None:
+        commit = {"area_word": self.area_word, "tables": contents, "views": views}
+        text = json.dumps(commit, default=asdict)
+        try:
+            self._folder.write_new_text(_commit_file(self.version + 1), text)
+        except FileExistsError as error:
+            raise ConcurrentCommitError(f"{self.root} changed during the job.") from error
+        self.version, self._contents, self._views = self.version + 1, contents, views
+
+    def _summaries_of(self, changes: Sequence[Change]) -> Iterator[Change]:
+        """What the changes do to their tables' summaries. A missing one starts from all rows."""
+        for change in changes:
+            if change.table.summary and not change.combined_folders:
+                table, (summary, summarize) = change.table, change.table.summary
+                rows = change.rows and change.rows.to(table.struct)
+                if not (self.has(summary) or self.is_blank(table) or change.replaces_all):
+                    held = self.read(table)
+                    held = held.join(change.replaces, ELECTION, "anti") if change.replaces else held
+                    rows = held.union(rows) if rows else held
+                summed = rows and summarize(rows)
+                yield Change(summary, summed, change.replaces, change.replaces_all)
+
+    def _has_too_few_buckets(self, table: Table) -> bool:
+        """Whether an upsert would leave most tasks idle, as after compacting a small table."""
+        takes_upserts = table.merge is not None and not self.is_blank(table)
+        return takes_upserts and 2 * self._stored(table).files.buckets < task_count(self.spark)
 
     def _combine_full_tier(self, table: Table) -> Change | None:
-        files = self._contents[table.name]
-        newest = list(files.rows)[-FOLDERS_PER_TIER:]
-        if len(newest) < FOLDERS_PER_TIER or files.rows[newest[0]] != files.rows[newest[-1]]:
+        tiers = self._stored(table).files.rows
+        newest = list(tiers)[-FOLDERS_PER_TIER:]
+        if len(newest) < FOLDERS_PER_TIER or tiers[newest[0]] != tiers[newest[-1]]:
             return None
-        rows = self._read_folders(table, newest, files.replaced)
-        return Change(table, rows, combined_folders=newest)
+        return Change(table, self._stored(table).read(newest), combined_folders=newest)
+
+    def _view_sources(self) -> str:
+        queries = {self.stored_name(each.name): self._stored(each).query() for each in REPORTED}
+        return "WITH " + ", ".join(f"`{name}` AS ({query})" for name, query in queries.items())
+
+    def _move_views(self) -> None:
+        if names := [name for name in self._views if owns_view(self.spark, name, self.root)]:
+            sources = self._view_sources()
+            for name in names:
+                self.spark.sql(f"ALTER VIEW {name} AS {sources} {self._views[name]}")
 
     def _newest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last without a listing."""
@@ -334,28 +309,21 @@ def scratch_store(
 
 
 def _restricted(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows with one of ``keys``. The scan skips the widest gaps between their elections."""
-    election = F.col("election_id")
-    elections = keys.select(election).distinct()
-    listed = [row.election_id for row in elections.head(ELECTION_RANGES + 1)]
-    wanted = election.isin(listed)
-    if len(listed) > ELECTION_RANGES:
-        # Fine stretches of the ids, a bounded number, are joined up across the narrowest gaps.
-        low, high = elections.agg(F.min(election), F.max(election)).first()
-        stretch = F.shiftright(election, max((high - low).bit_length() - 14, 0))
-        spans = elections.groupBy(stretch).agg(F.min(election), F.max(election))
-        _, starts, ends = zip(*sorted(spans.collect()))
-        by_width = sorted(range(1, len(starts)), key=lambda at: ends[at - 1] - starts[at])
-        cuts = [0, *sorted(by_width[: ELECTION_RANGES - 1]), len(starts)]
-        ranges = [(starts[first], ends[after - 1]) for first, after in pairwise(cuts)]
-        wanted = reduce(operator.or_, (election.between(*each) for each in ranges))
-    if keys.columns == ELECTION:
-        return salted_join(rows.where(wanted), keys, ELECTION, rows.columns[:3], "semi")
-    return rows.where(wanted).join(keys, keys.columns, "semi")
+    listed = keys.select(ELECTION).dropna().distinct().head(LISTED_ELECTIONS + 1)
+    is_listed = len(listed) <= LISTED_ELECTIONS
+    if is_listed:
+        numbers = ", ".join(str(row.election_id) for row in listed)
+        rows = rows.where(f"election_id IN ({numbers or 'NULL'})")
+    if keys.columns != ELECTION:
+        return rows.join(keys, keys.columns, "semi").select(rows.columns)
+    if is_listed:
+        return rows
+    spread_by = rows.columns[:3]
+    return salted_join(rows, keys.distinct(), ELECTION, spread_by, "semi").select(rows.columns)
 
 
 def _commit_file(version: int) -> str:
-    return f"{COMMITS}/{version:010d}.json"
+    return f"_commits/{version:010d}.json"
 
 
 def _version_of(folder: str) -> int:

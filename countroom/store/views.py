@@ -5,9 +5,7 @@ from typing import NamedTuple
 from countroom.functions.parties import MAIN_PARTIES, PartyColumns
 from countroom.store.database import Database
 from countroom.store.parquet import Store
-from countroom.tables import AREAS, BOOTHS, CANDIDATES, RESULTS, VOTE_TYPES
-
-SOURCES = (RESULTS, VOTE_TYPES, CANDIDATES, AREAS, BOOTHS)
+from countroom.tables import REPORTED, RESULTS
 
 _COUNTS = """
 FROM `{results}` r
@@ -66,7 +64,7 @@ def publish_views(store: Store, parties: PartyColumns = MAIN_PARTIES) -> ReportV
     they show later loads without being published again. Loads that another application made
     appear after `Store.refresh`.
     """
-    store.register(*SOURCES)
+    store.register(*REPORTED)
     for name, query in definitions(store, parties, "STRING").items():
         store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")
     return view_names(store)
@@ -80,10 +78,15 @@ def publish_database_views(
     return view_names(store)
 
 
-def definitions(store: Store, parties: PartyColumns, text_type: str) -> dict[str, str]:
-    """The query of each view, over the store's public table names."""
+def definitions(
+    store: Store, parties: PartyColumns, text_type: str, prefixed: bool = True
+) -> dict[str, str]:
+    """The query of each view, over the store's table names with or without its prefix."""
     views = view_names(store)
-    names = {table.name: store.public_name(table) for table in SOURCES}
+    names = {
+        table.name: store.public_name(table) if prefixed else store.stored_name(table.name)
+        for table in REPORTED
+    }
     names |= {column: store.stored_name(column) for column in ("area_id", "area_name")}
     names |= {"counts": _COUNTS.format(**names), "places": _PLACES.format(**names)}
     sums = parties.sums()

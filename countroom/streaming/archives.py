@@ -11,7 +11,7 @@ from countroom.sources.election_data import ElectionData
 from countroom.sources.landing import land_archives, stream_receipts
 from countroom.store.parquet import Store, scratch_store
 from countroom.streaming.jobs import deliveries, start_job
-from countroom.tables import RESULTS
+from countroom.tables import PENDING_RECEIPTS, RESULTS
 
 
 def stream_results_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +37,19 @@ def start_loader(
     """Run the batch loader on each batch of new receipts, for one run mode or for all.
 
     The sync log and the quarantine say what has been seen, so a repeated batch changes nothing.
+
+    The stream gives each receipt once. If its file cannot be found, the receipt waits in the
+    store's `PENDING_RECEIPTS`, which every batch takes up again. There is a batch at each start
+    and at each poll even if nothing has landed, so a polling loader runs until it is stopped.
     """
-    return start_job(
-        store,
-        f"loader_{run_mode or 'all'}",
-        stream_receipts(store.spark, landing),
-        lambda receipts: load_archives(store, receipts, run_mode, any_depth),
-        every,
-    )
+
+    def apply(batch: DataFrame) -> None:
+        landed = batch.dropna(subset="archive_id")
+        store.refresh()
+        if not (store.is_blank(PENDING_RECEIPTS) and landed.isEmpty()):
+            load_archives(store, landed.union(store.read(PENDING_RECEIPTS)), run_mode, any_depth)
+
+    receipts = stream_receipts(store.spark, landing)
+    ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    stream = receipts.unionByName(ticks.select(), allowMissingColumns=True)
+    return start_job(store, f"archive_loader_{run_mode or 'all'}", stream, apply, every)

@@ -15,7 +15,7 @@ from countroom.operators.votes import type_totals
 from countroom.scratch import materialize
 from countroom.sources.election_data import ElectionData
 from countroom.store.parquet import Change, Store, scratch_store
-from countroom.streaming.jobs import replay, start_job, upsert_table
+from countroom.streaming.jobs import OFF_HEAP_STATE, replay, start_job, upsert_table
 from countroom.tables import RESULTS, Table
 
 BOOTH_REPORT = upsert_table(
@@ -99,7 +99,7 @@ def start_drop_alerts(
         alerts = batch.join(standing, RESULT, "left").where(F.col("is_open") | F.col("was_open"))
         store.commit(Change(DROP_ALERTS, alerts))
 
-    return start_job(store, DROP_ALERTS.name, counts, apply, every)
+    return start_job(store, DROP_ALERTS.name, counts, apply, every, OFF_HEAP_STATE)
 
 
 def open_alerts(store: Store) -> DataFrame:

@@ -1,8 +1,10 @@
 """What the live jobs have in common: their output tables, their start, and replays of history."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,15 +20,20 @@ LATE_EVERY = 8
 # A backlog is worked off in micro-batches of about this many bytes of files.
 BATCH_BYTES = 1024**3
 
+# For a job whose state grows with the data: keep it on disk, and checkpoint only its changes.
+OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def upsert_table(name: str, schema: str, key: Sequence[str]) -> Table:
-    """A table in which the row that was committed last for a key replaces the earlier ones."""
+_starting = Lock()
 
-    def newest_per_key(rows: DataFrame) -> DataFrame:
-        values = rows.drop(*key, "version").columns
-        return rows.groupBy(*key).agg(*(F.max_by(name, "version").alias(name) for name in values))
 
-    return Table(name, schema, key, newest_per_key)
+def upsert_table(name: str, schema: str, key: Sequence[str]) -> Table:
+    """A table in which the row that was committed last for a key replaces the earlier ones."""
+    return Table(name, schema, key, merge={})
 
 
 def start_job(
@@ -35,11 +42,13 @@ def start_job(
     stream: DataFrame,
     apply: Callable[[DataFrame], None],
     every: str | None = None,
+    defaults: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call ``apply`` with the new or changed rows of each batch, resuming from saved progress.
 
     The job polls at the interval ``every``, such as "30 seconds", or without one stops when it
     has caught up. After a failure a batch is applied again, which must do no harm.
+    ``defaults`` are Spark settings for this job alone, where the session has none of its own.
     """
 
     def apply_batch(batch: DataFrame, _: int) -> None:
@@ -47,13 +56,14 @@ def start_job(
             apply(batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
-        .foreachBatch(apply_batch)
-        .trigger(**trigger)
-        .start()
-    )
+    with _session_defaults(stream.sparkSession, defaults or {}):
+        return (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{store.root}/_streams/{name}")
+            .foreachBatch(apply_batch)
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def start_upserts(
@@ -93,3 +103,17 @@ def replay(start: Callable[..., StreamingQuery], clock: str, *history: DataFrame
         for rows, inbox in zip(parts, inboxes):
             rows.write.mode("append").parquet(inbox)
         start(*streams).awaitTermination()
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need to hold only that long."""
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

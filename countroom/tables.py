@@ -1,27 +1,50 @@
 """Every table that the package reads or loads, with its declared schema."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from countroom.keys import AREA, BALLOT, BOOTH, ELECTION, RESULT, SYNC
-from countroom.operators.results import SENT_TYPE, merge_results
+from countroom.keys import ARCHIVE, AREA, BALLOT, BOOTH, ELECTION, RESULT, SYNC
+from countroom.operators.results import IMPORT_TYPE, RESULT_MERGE, SENT_TYPE
+from countroom.operators.sync_heads import ARRIVAL_TYPE, heads_of
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name and schema, and the columns that identify a row if there are any.
 
-    Rows that are added to a table with a ``merge`` are upserts: the function reduces everything
-    that was added to one row per key. Its input has the extra column ``version``, which rises
-    with every commit.
+    Rows that are added to a table with a ``merge`` are upserts. It gives the SQL aggregate that
+    reduces a column's values for one key; any column that it leaves out takes the newest value.
+
+    A ``summary`` is a table of upserts by election, with the function that derives its rows from
+    this table's. A store changes it in the same commit as this table, so the two always agree.
     """
 
     name: str
     schema: str
     key: Sequence[str] = ()
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    merge: Mapping[str, str] | None = None
+    summary: tuple["Table", Callable[[DataFrame], DataFrame]] | None = None
+
+    @cached_property
+    def struct(self) -> StructType:
+        """The schema as Spark has parsed it."""
+        return StructType.fromDDL(self.schema)
+
+    @property
+    def aggregates(self) -> list[str]:
+        """The SQL that merges each column beyond the key. ``version`` rises with every commit."""
+        values = [name for name in self.struct.names if name not in self.key]
+        newest = {name: f"max_by(`{name}`, version)" for name in values}
+        return [f"{sql} AS `{name}`" for name, sql in {**newest, **self.merge}.items()]
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """Upsert ``rows`` into each other, leaving one for each key."""
+        return rows.groupBy(*self.key).agg(*map(F.expr, self.aggregates))
 
 
 # What arrives from outside.
@@ -91,11 +114,19 @@ PARTIES = Table(
 DIMENSIONS = (AREAS, BOOTHS, CANDIDATES, PARTIES)
 
 VOTE_TYPES = Table("vote_types", "vote_type int, type string, description string", ["vote_type"])
+SYNC_HEADS = Table(
+    "sync_heads",
+    "election_id bigint, last_sync_no bigint, "
+    f"last_setup {ARRIVAL_TYPE}, last_results {ARRIVAL_TYPE}",
+    ELECTION,
+    {name: f"max({name})" for name in ("last_sync_no", "last_setup", "last_results")},
+)
 SYNCS = Table(
     "syncs",
     "election_id bigint, sync_no bigint, updated timestamp_ntz, loaded_at timestamp_ntz, "
     "archive_id bigint, run_mode string",
     SYNC,
+    summary=(SYNC_HEADS, heads_of),
 )
 VOTE_UPDATES = Table(
     "vote_updates",
@@ -108,9 +139,24 @@ OVERTAKEN_UPDATES = Table("overtaken_updates", VOTE_UPDATES.schema)
 RESULTS = Table(
     "results",
     "election_id bigint, area_id bigint, booth_id bigint, candidate_id bigint, vote_type int, "
-    f"votes int, last_update timestamp_ntz, first_sent {SENT_TYPE}, last_sent {SENT_TYPE}",
+    f"votes int, last_update timestamp_ntz, first_sent {SENT_TYPE}, last_sent {SENT_TYPE}, "
+    f"overwritten_import {IMPORT_TYPE}",
     RESULT,
-    merge_results,
+    RESULT_MERGE,
 )
 QUARANTINE = Table("quarantine", f"{FEED_ARCHIVES.schema}, reason string")
-LOADED = (*DIMENSIONS, VOTE_TYPES, SYNCS, VOTE_UPDATES, OVERTAKEN_UPDATES, RESULTS, QUARANTINE)
+# Receipts of archives whose files could not be found yet.
+PENDING_RECEIPTS = Table("pending_receipts", RECEIPTS.schema, ARCHIVE)
+
+LOADED = (
+    *DIMENSIONS,
+    VOTE_TYPES,
+    SYNCS,
+    VOTE_UPDATES,
+    OVERTAKEN_UPDATES,
+    RESULTS,
+    QUARANTINE,
+    PENDING_RECEIPTS,
+)
+# What the two standing reports read.
+REPORTED = (RESULTS, VOTE_TYPES, CANDIDATES, AREAS, BOOTHS)

@@ -144,6 +144,25 @@ VARIANTS = {
     "known name in a count": (changed(">100<", '>1<booth id="1"/>2<party>7</party><'), None, None),
     "markup in a value": (changed('"Postal"', "\"a Name='x'> b=\" \n x = '\"'"), None, None),
     "markup in text": (changed(">100<", "><![CDATA[<A b='1'>]]><"), None, "bad_number"),
+    "nested elements in a count": (changed(">100<", ">12<note><note>x</note></note><"), None, None),
+    "known markup in text": (
+        changed(">100<", ">1<![CDATA[<party>x</party>]]>2<"),
+        None,
+        "bad_number",
+    ),
+    "escaped markup": (changed(">100<", ">1&lt;booth>&lt;/booth>2<"), None, "bad_number"),
+    "unused entity": (f'<!DOCTYPE feed [<!ENTITY a "b">]>{FIRST}', None, None),
+    "own entity": ('<!DOCTYPE feed [<!ENTITY n "77">]>' + changed(">100<", ">&n;<"), None, None),
+    "outside entity": (
+        '<!DOCTYPE feed [<!ENTITY n SYSTEM "n.txt">]>' + changed(">100<", ">1&n;<"),
+        "bad_xml",
+        "bad_xml",
+    ),
+    "unknown entity": (
+        '<!DOCTYPE feed SYSTEM "feed.dtd">' + changed(">100<", ">1&n;<"),
+        "bad_xml",
+        "bad_xml",
+    ),
     "containers in another case": (
         FIRST.replace("district", "District"),
         "no_container",

@@ -1,6 +1,8 @@
 """What a store holds as loads follow one another, fail and are repeated."""
 
 import os
+import re
+from dataclasses import replace
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -11,8 +13,10 @@ from pyspark.sql import functions as F
 
 from countroom import tables
 from countroom.functions.parties import PartyColumns
-from countroom.operators.records import snapshot_records
+from countroom.operators.records import piece_records
 from countroom.operators.results import RESULT_COLUMNS
+from countroom.operators.sync_heads import heads_of
+from countroom.operators.validation import judge_archives
 from countroom.operators.votes import current_votes
 from countroom.plans.feed_runs import log_archives, screen_archives
 from countroom.plans.load import load_archives, plan_load, run_feed
@@ -21,7 +25,7 @@ from countroom.reports.history import sync_change_counts
 from countroom.reports.results import booth_summary
 from countroom.sources.archives import unpack_snapshots
 from countroom.sources.landing import land_archives, read_downloads, read_receipts
-from countroom.store.parquet import Store
+from countroom.store.parquet import Change, Store
 from countroom.store.views import publish_views, view_names
 from tests.feed_model import StoreModel
 from tests.feeds import (
@@ -122,6 +126,46 @@ def test_an_empty_setup_replaces_and_a_late_older_one_does_not(store):
     assert store.read(tables.SYNCS).count() == 4
 
 
+def test_a_load_reads_the_log_once_and_for_its_own_election(spark, store, monkeypatch, plan_of):
+    def arrival(number, election, mode):
+        return archive(number, mode, zipped(FIRST), election)
+
+    def watched(table, within=None):
+        rows = read(table, within)
+        if table in (tables.SYNCS, tables.SYNC_HEADS):
+            scans.append((table.name, *re.findall(r"EqualTo\(election_id,(\d+)", plan_of(rows))))
+        return rows
+
+    load(store, arrival(1, 1, "setup"), arrival(2, 1, "results"), arrival(3, 2, "results"))
+    read, scans = store.read, []
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "read", watched)
+        load(store, arrival(3, 2, "results"), arrival(4, 2, "setup"), arrival(5, 2, "results"))
+    assert scans == [("syncs", "2"), ("sync_heads", "2")]
+    heads = store.read(tables.SYNC_HEADS)
+    assert rows_of(heads, "last_sync_no", "last_setup.archive_id") == [(2, 1), (3, 4)]
+    assert_same_rows(heads, heads_of(store.read(tables.SYNCS)))
+
+
+def test_a_log_without_heads_is_continued_and_gets_them(spark, store):
+    log = spark.createDataFrame([(1, 7), (2, 3)], "election_id bigint, sync_no bigint")
+    store.commit(Change(replace(tables.SYNCS, summary=None), log))
+    assert not store.has(tables.SYNC_HEADS)
+    load(store, archive(1, "test", zipped(FIRST)))
+    assert rows_of(store.read(tables.SYNC_HEADS), "election_id", "last_sync_no") == [(1, 8), (2, 3)]
+
+
+def test_archives_are_counted_by_the_one_job_that_checks_them(spark):
+    archives = frame(spark, archive(1, "setup", zipped(FIRST)), archive(2, "setup", b""))
+    spark.sparkContext.setJobGroup("judging", "")
+    try:
+        _, found = judge_archives(archives, rejected=F.col("reason").isNotNull())
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == {"rejected": 1}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("judging")) == 1
+
+
 def test_a_load_that_dies_before_its_commit_leaves_no_trace(spark, store):
     load(store, archive(1, "results", zipped(SECOND)))
     before = [rows_of(store.read(table)) for table in tables.LOADED]
@@ -133,7 +177,7 @@ def test_a_load_that_dies_before_its_commit_leaves_no_trace(spark, store):
     load(reopened, archive(2, "results", zipped(SECOND)))
     assert reopened.read(tables.RESULTS).count() == 8
     assert reopened.read(tables.VOTE_UPDATES).count() == 16
-    assert len(reopened.unused_folders()) == 7
+    assert len(reopened.unused_folders()) == 8
 
 
 def test_runs_take_only_their_elections_mode_and_area_word(spark, tmp_path):
@@ -187,15 +231,17 @@ def test_a_briefly_missing_file_loads_on_the_next_run(spark, store, tmp_path, ca
     assert rows_of(store.read(tables.SYNCS), "archive_id") == [(1,)]
     assert store.read(tables.QUARANTINE).isEmpty()
     assert "1 archives could not be found" in caplog.text
+    assert rows_of(store.read(tables.PENDING_RECEIPTS), "archive_id") == [(2,)]
     load_archives(store, receipts)
     assert rows_of(store.read(tables.SYNCS), "archive_id") == [(1,), (2,)]
+    assert store.is_blank(tables.PENDING_RECEIPTS)
 
 
 def test_snapshots_cut_into_pieces_load_as_whole_ones_do(spark, store, tmp_path, monkeypatch):
     apart = (each | {"election_id": each["archive_id"]} for each in odd_archives())
     archives = frame(spark, *apart)
     load_archives(store, archives)
-    monkeypatch.setattr("countroom.sources.archives.PIECE_BYTES", 64)
+    monkeypatch.setattr("countroom.sources.flattening.PIECE_BYTES", 64)
     assert unpack_snapshots(archives).count() > 2 * archives.count()
     cut = Store(spark, str(tmp_path / "cut"))
     load_archives(cut, archives)
@@ -209,10 +255,10 @@ def test_the_pieces_of_one_snapshot_are_parsed_by_several_tasks(store, monkeypat
     def watched(pieces, parts):
         texts = pieces.select(F.spark_partition_id(), "xml_text").collect()
         tasks.update(task for task, text in texts if text)
-        return snapshot_records(pieces, parts)
+        return piece_records(pieces, parts)
 
-    monkeypatch.setattr("countroom.sources.archives.PIECE_BYTES", 64)
-    monkeypatch.setattr("countroom.operators.validation.snapshot_records", watched)
+    monkeypatch.setattr("countroom.sources.flattening.PIECE_BYTES", 64)
+    monkeypatch.setattr("countroom.operators.validation.piece_records", watched)
     hall = booth(1, "Hall", "PB", count(1, 5, None))
     areas = "".join(f'<district number="{n}"><booths>{hall}</booths></district>' for n in range(30))
     time = "<generationDateTime>2020-10-31T19:00:00</generationDateTime>"

@@ -33,6 +33,12 @@ def snapshots(data_dir) -> list[tuple[tuple[int, int], Snapshot]]:
     )
 
 
+@pytest.fixture(params=["whole", "in tiny pieces"])
+def any_size(request, monkeypatch):
+    if request.param != "whole":
+        monkeypatch.setattr("countroom.sources.flattening.PIECE_BYTES", 64)
+
+
 def test_each_variant_has_its_known_fault(spark):
     documents = spark.createDataFrame(
         [(name, "district", xml) for name, (xml, _, _) in VARIANTS.items()],
@@ -80,7 +86,7 @@ def test_feed_header(spark, data_dir, snapshots):
     assert_same_rows(reports.feed_header(spark, data_dir), expected)
 
 
-def test_feed_vote_facts(spark, data_dir, snapshots):
+def test_feed_vote_facts(spark, data_dir, snapshots, any_size):
     expected = [
         (*key, place, vote_type, *count[:3], count[2 + vote_type])
         for key, snapshot in snapshots
@@ -92,7 +98,7 @@ def test_feed_vote_facts(spark, data_dir, snapshots):
     assert_same_rows(reports.tcp_votes(spark, data_dir), expected[1::2])
 
 
-def test_feed_scan(spark, data_dir, snapshots):
+def test_feed_scan(spark, data_dir, snapshots, any_size):
     def booth_outline(booth):
         counts = booth.findall("boothCandidates/boothCandidate")
         return booth.get("id"), [count.findtext("primaryVotes") for count in counts]

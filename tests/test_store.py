@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from countroom import tables
 from countroom.plans import enrich
-from countroom.plans.upkeep import ensure_tables, upsert_votes
+from countroom.plans.upkeep import ensure_tables, results_upsert, upsert_votes
 from countroom.scratch import (
     CHECKPOINT_SETTING,
     materialize,
@@ -24,7 +24,8 @@ from countroom.scratch import (
 )
 from countroom.sources.election_data import ElectionData
 from countroom.store import parquet
-from countroom.store.parquet import Change, ConcurrentCommitError, Store
+from countroom.store.catalog import drop_stale_tables
+from countroom.store.parquet import Change, ConcurrentCommitError, Store, scratch_store
 from countroom.streaming.jobs import upsert_table
 from tests.support import assert_same_rows, rows_of
 
@@ -147,22 +148,60 @@ def test_page_merges_give_the_same_tables_in_either_order(spark, tmp_path):
         assert rows_of(store.read(enrich.UNMATCHED_BOOTH_DETAILS), "detail_id") == [(-9,), (-3,)]
 
 
-def test_a_small_upsert_leaves_the_other_rows_unsorted_and_unshuffled(spark, store, plan_of):
-    bulk = spark.range(50_000).select("id", F.sha1(F.col("id").cast("string")))
-    store.commit(Change(NOTES, bulk.toDF("election_id", "note")))
-    store.commit(notes(spark, (7, None), (-1, "new")))
-    rows = store.read(NOTES)
-    untouched = re.search(r"(?s)Union\n.*?\n   \+- ", plan_of(rows))[0]
-    assert "LeftAnti" in untouched and not re.search("Sort|Aggregate| Exchange", untouched)
-    assert rows.count() == 50_001
-    assert rows_of(rows.where("election_id IN (-1, 7)")) == [(-1, "new"), (7, None)]
+@pytest.mark.parametrize("changed", [2, 50_000])
+def test_an_upsert_of_any_size_neither_rewrites_nor_shuffles_stored_rows(
+    spark, store, plan_of, changed
+):
+    def numbered(start, end, note):
+        return Change(NOTES, spark.range(start, end).toDF("election_id").withColumn("note", note))
+
+    store.commit(numbered(0, 50_000, F.lit("old")))
+    held = set(store.read(NOTES).inputFiles())
+    store.commit(numbered(-1, changed - 1, F.lit(None)))
+    rows = Store(spark.newSession(), store.root).read(NOTES)
+    assert held < set(rows.inputFiles())
+    assert "Bucketed: true" in plan_of(rows) and "Exchange" not in plan_of(rows)
+    assert rows_of(rows.groupBy("note").count()) == [(None, changed), ("old", 50_001 - changed)]
+
+
+def test_upserted_results_are_read_without_a_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(results_upsert(spark, sample_dir))
+    assert "Aggregate" in plan and "Exchange" not in plan
+
+
+def test_a_table_in_too_few_buckets_gets_more_before_it_grows(spark, store, plan_of):
+    unbucketed = replace(NOTES, merge=None)
+    for note in ("first", "second"):
+        store.commit(replace(notes(spark, (1, note), (2, note)), table=unbucketed))
+    assert rows_of(store.read(NOTES)) == [(1, "second"), (2, "second")]
+    store.commit(notes(spark, (2, "third")))
+    assert "SelectedBucketsCount: 4 out of 4" in plan_of(store.read(NOTES))
+    assert rows_of(store.read(NOTES)) == [(1, "second"), (2, "third")]
+
+
+def test_catalog_entries_hold_no_state_and_those_of_lost_stores_can_go(spark, tmp_path):
+    def entries(root):
+        listed = spark.catalog.listTables(pattern="countroom_files_notes*")
+        return [table.name for table in listed if table.description.startswith(root)]
+
+    store = Store(spark, str(tmp_path / "o'brien's store"))
+    with scratch_scope():
+        trial = scratch_store(spark)
+        for each in (store, trial):
+            each.commit(notes(spark, (1, "kept")))
+            assert rows_of(each.read(NOTES)) == [(1, "kept")] and entries(each.root)
+    drop_stale_tables(spark)
+    assert entries(trial.root) == []
+    [name] = entries(store.root)
+    spark.sql(f"DROP TABLE {name}")
+    assert rows_of(store.read(NOTES)) == [(1, "kept")]
 
 
 def test_reading_hundreds_of_elections_still_prunes_the_scan(spark, store, plan_of):
     store.commit(notes(spark, *((number, "note") for number in range(5_000))))
     wanted = [(number,) for number in (*range(0, 600, 3), *range(4_000, 4_100))]
     rows = store.read(NOTES, within=spark.createDataFrame(wanted, "election_id bigint"))
-    assert re.search(r"PushedFilters: \[.*Or\(", plan_of(rows))
+    assert re.search(r"PushedFilters: \[In\(election_id", plan_of(rows))
     assert rows_of(rows, "election_id") == wanted
 
 

@@ -1,14 +1,19 @@
 """What the live jobs show between batches, each of which follows a restart."""
 
+import time
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from countroom import tables
 from countroom.keys import RESULT
 from countroom.sources.election_data import ElectionData
+from countroom.store.parquet import Store
 from countroom.streaming import counts, monitors
-from countroom.streaming.jobs import deliveries
+from countroom.streaming.archives import start_loader
+from countroom.streaming.jobs import OFF_HEAP_STATE, deliveries
+from tests.feeds import FIRST, SECOND, archive, zipped
 from tests.support import rows_of
 
 NIGHT = datetime(2020, 10, 31, 18)
@@ -43,6 +48,71 @@ def sync(sync_no, minute=0):
     return (1, sync_no, None, NIGHT + timedelta(minutes=minute), None, None)
 
 
+class Landing:
+    """A landing folder in which a receipt may come before its file."""
+
+    def __init__(self, spark, folder):
+        self.path, self._receipts = str(folder), Inbox(spark, folder / "receipts", tables.RECEIPTS)
+
+    def announce(self, number, mode="results"):
+        path = self._file(number).as_uri()
+        self._receipts.send(archive(number, mode, None) | {"file_path": path})
+
+    def deliver(self, number, xml):
+        draft = self._file(number).with_suffix(".draft")
+        draft.write_bytes(zipped(xml))
+        draft.rename(self._file(number))
+
+    def _file(self, number):
+        return Path(self.path) / f"{number}.zip"
+
+
+def logged_and_pending(store):
+    reopened = Store(store.spark, store.root)
+    rows = map(reopened.read, (tables.SYNCS, tables.PENDING_RECEIPTS))
+    return [[number for (number,) in rows_of(each, "archive_id")] for each in rows]
+
+
+def test_a_file_that_follows_its_receipt_is_loaded_once_after_a_restart(spark, store, tmp_path):
+    def after_a_run():
+        start_loader(Store(spark, store.root), landing.path).awaitTermination()
+        store.refresh()
+        return logged_and_pending(store)
+
+    landing = Landing(spark, tmp_path)
+    for number in (1, 2, 3):
+        landing.announce(number)
+    landing.deliver(2, SECOND)
+    for _ in range(2):
+        assert after_a_run() == [[2], [1, 3]] and store.version == 1
+
+    landing.deliver(1, FIRST)
+    landing.deliver(3, "<cut")
+    for _ in range(2):
+        assert after_a_run() == [[1, 2], []] and store.version == 2
+    assert rows_of(store.read(tables.QUARANTINE), "archive_id", "reason") == [(3, "bad_xml")]
+    sources = store.read(tables.RESULTS).groupBy("last_sent.archive_id").count()
+    assert rows_of(sources) == [(1, 14), (2, 8)]
+
+
+def test_a_polling_loader_finds_a_late_file_though_nothing_else_lands(spark, store, tmp_path):
+    def wait_for_commit(version):
+        deadline = time.monotonic() + 120
+        while store.version < version and time.monotonic() < deadline:
+            job.awaitTermination(1)
+        return logged_and_pending(store)
+
+    landing = Landing(spark, tmp_path)
+    landing.announce(1, "test")
+    job = start_loader(store, landing.path, every="1 second")
+    try:
+        assert wait_for_commit(1) == [[], [1]]
+        landing.deliver(1, FIRST)
+        assert wait_for_commit(2) == [[1], []]
+    finally:
+        job.stop()
+
+
 def test_the_board_follows_newer_syncs_and_ignores_late_older_ones(store, votes):
     def board_after(*rows):
         votes.send(*rows)
@@ -57,7 +127,9 @@ def test_the_board_follows_newer_syncs_and_ignores_late_older_ones(store, votes)
 def test_alerts_open_and_clear(store, votes):
     def alerts_after(*rows):
         votes.send(*rows)
-        counts.start_drop_alerts(store, votes.stream).awaitTermination()
+        (job := counts.start_drop_alerts(store, votes.stream)).awaitTermination()
+        assert "rocksdbSstFileSize" in job.lastProgress.stateOperators[0].customMetrics
+        assert not any(store.spark.conf.get(name, None) for name in OFF_HEAP_STATE)
         alerts = counts.open_alerts(store)
         return rows_of(alerts, "votes", "peak_votes", "peak_sync_no", "shortfall")
 

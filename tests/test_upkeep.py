@@ -1,6 +1,7 @@
 """Retries, withdrawals, compaction, lasting views and exports."""
 
 import json
+import re
 from collections import Counter
 
 import pytest
@@ -17,7 +18,9 @@ from countroom.plans.corrections import (
 )
 from countroom.plans.election_views import election_views_publish
 from countroom.plans.load import load_archives
+from countroom.plans.rebuild import rebuild_elections
 from countroom.plans.site_export import DOCUMENT_SCHEMA, export_documents, read_documents
+from countroom.plans.upkeep import ensure_tables
 from countroom.store.lasting_views import publish_election_views, publish_lasting_views
 from countroom.store.parquet import Store
 from countroom.store.views import publish_views
@@ -142,6 +145,60 @@ def test_a_late_retry_overwrites_nothing_newer_until_that_is_withdrawn(spark, st
     assert store.read(tables.SYNCS).count() == 3
 
 
+def test_withdrawing_archives_brings_back_the_rebuilt_counts_beneath_them(spark, store):
+    def withdraw(sync_no):
+        withdraw_syncs(store, spark.createDataFrame([(1, sync_no, "x")], WITHDRAWN_SYNCS.schema))
+
+    kept = [(1, 1, "district", FIRST), (1, 5, "district", FIRST)]
+    rebuild_elections(store, spark.createDataFrame(kept, tables.FEED_SNAPSHOTS.schema))
+    rebuilt = rows_of(store.read(tables.RESULTS))
+    load_archives(store, frame(spark, *(archive(n, "results", zipped(SECOND)) for n in (1, 2))))
+    store.compact(tables.RESULTS)
+    withdraw(2)
+    assert store.read(tables.RESULTS).where("last_sent.archive_id = 1").count() == 8
+    withdraw(1)
+    assert rows_of(store.read(tables.RESULTS)) == rebuilt
+
+    version = store.version
+    with pytest.raises(ValueError, match="Sync 5 of election 1"):
+        withdraw(5)
+    assert store.version == version
+
+
+def test_lasting_views_scan_catalog_tables_and_merge_only_what_is_not_compacted(
+    spark, store, plan_of, monkeypatch
+):
+    def merges(view):
+        rows = spark.newSession().table(view)
+        assert all(name.endswith(".parquet") for name in rows.inputFiles())
+        assert set(re.findall(r"FileScan (\w+ \w+)", plan_of(rows))) == {"parquet spark_catalog"}
+        return "max_by" in plan_of(rows)
+
+    views = publish_lasting_views(store)
+    assert spark.table(views.detail).collect() == []
+    first = [archive(1, "setup", zipped(FIRST)), archive(2, "results", zipped(FIRST))]
+    load_archives(store, frame(spark, *first))
+    later = frame(spark, archive(3, "results", zipped(SECOND)))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store, "_move_views", lambda: 1 / 0)
+        load_archives(store, later)
+    assert rows_of(spark.table(views.per_booth), "fp_votes") == [(45,), (145,), (210,)]
+    load_archives(Store(spark, store.root), later)
+    assert all(map(merges, views))
+    store.compact(tables.RESULTS)
+    assert not any(map(merges, views))
+    assert rows_of(spark.table(views.per_booth), "fp_votes") == [(45,), (145,), (218,)]
+
+
+def test_a_view_that_was_dropped_or_taken_over_is_left_alone(spark, store):
+    views = publish_lasting_views(store)
+    spark.sql(f"DROP VIEW {views.detail}")
+    spark.sql(f"CREATE OR REPLACE VIEW {views.per_booth} AS SELECT 7 AS own")
+    ensure_tables(store)
+    assert not spark.catalog.tableExists(views.detail)
+    assert rows_of(spark.table(views.per_booth)) == [(7,)]
+
+
 def test_an_elections_own_view_shows_what_another_writer_loads_later(spark, tmp_path):
     def load(number, xml):
         pair = [archive(number, "setup", zipped(xml)), archive(number + 1, "results", zipped(xml))]
