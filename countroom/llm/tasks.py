@@ -51,10 +51,10 @@ def over_texts(
     return F.arrow_udf(in_pieces, returns)(F.make_valid_utf8(text.cast("string")))
 
 
-def pieces(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about `PIECE_BYTES`, never cutting a text; nulls become empty."""
+def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``size`` bytes, never cutting a text; nulls become empty."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    for start, end in pairwise(run_bounds(ends // PIECE_BYTES)):
+    for start, end in pairwise(run_bounds(ends // size)):
         yield texts[start:end].fill_null("")
 
 

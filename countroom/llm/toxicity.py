@@ -6,82 +6,100 @@ unlabelled texts clean, less ``prior`` times that of calling the toxic ones clea
 can drive this estimate below zero by memorising its examples. Whenever that happens, training
 steps back up instead (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
-The model is linear in how densely a text uses certain stems, the beginnings of words, so that it
-also knows inflected forms that it has not seen.
+The model is linear in how densely a text uses each character n-gram, hashed into a vector of fixed
+width. N-grams are taken at every position, so it also knows unseen inflections, compounds and
+scripts without spaces. Weights cannot be negative, so no amount of polite text excuses an insult.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countroom.llm.arrays import as_lists, as_struct, bounds_of, owners, ranges, run_bounds, sigmoid
 from countroom.llm.corpus import draw, held_out, read_table, training_labels
 from countroom.llm.joins import lookup_join
-from countroom.llm.tasks import over_texts, share
-from countroom.llm.words import NOT_ALPHABETIC, split_words, stems
-from countroom.operators.skew import task_count
+from countroom.llm.tasks import over_texts, pieces, share
+from countroom.llm.words import NOT_ALPHABETIC, letter_grams, split_words, stems
 from countroom.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.5
-STEM_LENGTHS = range(4, 11)
+WIDTH = 2**24
+GRAM_ORDERS = range(2, 6)
+# At the start of a word, where its stem is, longer n-grams are taken as well.
+STEM_LENGTHS = range(5, 11)
 
-# Densities are per this many words, and a text counts as this much longer than it is.
-_SPAN_WORDS = 100
+# Densities are per this many bytes of words, and a text counts as this much longer than it is.
+_SPAN_BYTES = 600
+# All columns of a text take some hundred times its size, so few texts are expanded at a time.
+_GRADIENT_BYTES = 256 * 1024
 
 
 @dataclass(frozen=True)
 class Training:
     """The settings of a fit.
 
-    It reads about ``positives`` toxic and ``unlabelled`` other texts, chosen by hash, and keeps at
-    most ``features`` stems, each found in ``min_support`` toxic texts. Together these bound the
-    matrix that is collected for training.
+    It reads about ``positives`` toxic and ``unlabelled`` other texts, chosen by hash, which bounds
+    the matrix that is collected for training. A weight leaves zero only if the risk falls along it
+    and ``min_support`` toxic texts have its n-gram. Any number of weights may do so.
     """
 
     positives: int = 5_000
     unlabelled: int = 10_000
-    features: int = 1_024
     min_support: int = 2
     steps: int = 400
     step_size: float = 0.1
-    weight_decay: float = 5e-4
+    weight_decay: float = 5e-5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each of some stem hashes, which are sorted."""
+    """The ``weights`` of some ``columns`` of the hashed vector, in order. All others are zero."""
 
-    stems: np.ndarray
+    columns: np.ndarray
     weights: np.ndarray
     bias: float
 
+    @cached_property
+    def is_used(self) -> np.ndarray:
+        """Which of all columns are among ``columns``."""
+        used = np.zeros(WIDTH, bool)
+        used[self.columns] = True
+        return used
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is to be toxic, from 0 to 1."""
-        text, stem, density = stem_densities(texts, self.stems)
-        evidence = self.weights[np.searchsorted(self.stems, stem)] * density
+        text, column, density = gram_densities(texts, self.is_used)
+        evidence = self.weights[np.searchsorted(self.columns, column)] * density
         return sigmoid(self.bias + np.bincount(text, evidence, len(texts)))
 
 
-def stem_densities(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Text, stem hash and damped density of all stems in ``texts``, or of the ``wanted`` ones."""
+def gram_densities(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The texts' vectors as text, column and damped density, in all columns or the wanted ones."""
     words = split_words(texts, NOT_ALPHABETIC)
-    hashes, word = stems(words.vocabulary, STEM_LENGTHS)
-    hashes = hashes.view(np.int64)
-    chosen = np.arange(len(word)) if wanted is None else np.flatnonzero(np.isin(hashes, wanted))
-    chosen = chosen[np.argsort(word[chosen])]
-    names, stem = np.unique(hashes[chosen], return_inverse=True)
-    per_word = np.bincount(word[chosen], minlength=len(words.vocabulary))
-
-    per_use = per_word[words.codes]
-    used = stem[ranges(bounds_of(per_word)[words.codes], per_use)]
-    pairs = np.sort(np.repeat(owners(words.bounds), per_use) << 32 | used)
-    runs = run_bounds(pairs)
-    text, stem = np.divmod(pairs[runs[:-1]], 1 << 32)
-    density = np.diff(runs) * _SPAN_WORDS / (np.diff(words.bounds)[text] + _SPAN_WORDS)
-    return text, names[stem], np.log1p(density)
+    kinds = letter_grams(words.vocabulary, GRAM_ORDERS), stems(words.vocabulary, STEM_LENGTHS)
+    hashes, word = map(np.concatenate, zip(*kinds))
+    column = hashes.view(np.int64) & (WIDTH - 1)
+    chosen = slice(None) if is_wanted is None else is_wanted[column]
+    word, column = np.divmod(np.sort(word[chosen] * WIDTH + column[chosen]), WIDTH)
+    per_word = np.bincount(word, minlength=len(words.vocabulary))
+
+    # A word that a text repeats is expanded into its n-grams only once.
+    uses, times = np.unique(owners(words.bounds) << 32 | words.codes, return_counts=True)
+    text, word = np.divmod(uses, 1 << 32)
+    sizes = per_word[word]
+    cells = np.repeat(text * WIDTH, sizes) + column[ranges(bounds_of(per_word)[word], sizes)]
+    order = np.argsort(cells)
+    firsts = run_bounds(cells[order])
+    counts = np.diff(bounds_of(np.repeat(times, sizes)[order])[firsts])
+    text, column = np.divmod(cells[order[firsts[:-1]]], WIDTH)
+    lengths = np.diff(bounds_of(words.ends - words.starts)[words.bounds])
+    return text, column, np.log1p(counts * _SPAN_BYTES / (lengths[text] + _SPAN_BYTES))
 
 
 def fit_toxicity(
@@ -90,38 +108,30 @@ def fit_toxicity(
     """Learn from the ``text`` of two tables. ``prior`` is the toxic share of the second.
 
     Null texts are left out and repeated ones count once, as they must in ``prior``. If either
-    table is empty, or no stem stands out, every text gets the score ``prior``.
+    table is empty, or no n-gram lowers the risk, every text gets the score ``prior``.
     """
     if not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1.")
 
-    def all_stems(texts: pa.Array) -> pa.Array:
-        text, stem, density = stem_densities(texts)
-        bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-        return as_lists(as_struct(stem=stem, density=density.astype(np.float32)), bounds)
-
+    blank = ToxicityModel(np.zeros(0, int), np.zeros(0), float(np.log(prior / (1 - prior))))
     sample = _sample(toxic, training.positives, True).union(
         _sample(unlabelled, training.unlabelled, False)
     )
-    found = over_texts(all_stems, "text", "array<struct<stem: bigint, density: float>>")
     with scratch_scope():
-        sample = materialize(
-            sample.repartition(task_count(sample.sparkSession)).select(
-                F.xxhash64("toxic", "text").alias("example"), "toxic", found.alias("found")
-            )
-        )
-        examples = sample.select("example", "toxic").toArrow().sort_by("example")
-        is_toxic = examples["toxic"].to_numpy()
-        entries = sample.select("example", "toxic", F.inline("found"))
-        chosen = _telling_stems(entries, is_toxic, prior, training)
-        matrix = entries.join(F.broadcast(chosen), "stem").toArrow()
-
-    names, column = np.unique(matrix["stem"].to_numpy(), return_inverse=True)
-    if not len(names):
-        return ToxicityModel(names, np.zeros(0), float(np.log(prior / (1 - prior))))
-    row = np.searchsorted(examples["example"].to_numpy(), matrix["example"].to_numpy())
-    fitted = minimise_risk(row, column, matrix["density"].to_numpy(), is_toxic, prior, training)
-    return ToxicityModel(names, fitted[:-1], float(fitted[-1]))
+        cores = sample.sparkSession.sparkContext.defaultParallelism
+        sample = materialize(sample.repartition(cores, "text"))
+        sizes = dict(sample.groupBy("toxic").count().collect())
+        if len(sizes) < 2:
+            return blank
+        columns = _descending_columns(sample, sizes, prior, training.min_support)
+        if not len(columns):
+            return blank
+        is_toxic, vectors = _vectors(sample, columns)
+
+    column, density = (each.to_numpy() for each in vectors.flatten().flatten())
+    row, column = vectors.value_parent_indices().to_numpy(), np.searchsorted(columns, column)
+    fitted = minimise_risk(row, column, density, is_toxic, prior, training)
+    return ToxicityModel(columns, fitted[:-1], float(fitted[-1]))
 
 
 def minimise_risk(
@@ -154,7 +164,7 @@ def minimise_risk(
 
 
 def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
-    """The score of each whole text. Null and empty texts score as one without a telling stem."""
+    """The score of each whole text. Null and empty ones score as any without a telling n-gram."""
     shared = share(model)
 
     def score_toxicity(texts: pa.Array) -> pa.Array:
@@ -193,20 +203,42 @@ def _sample(docs: DataFrame, size: int, toxic: bool) -> DataFrame:
     return texts.where(draw("text") * distinct < size).distinct()
 
 
-def _telling_stems(
-    entries: DataFrame, is_toxic: np.ndarray, prior: float, training: Training
-) -> DataFrame:
-    """The stems that toxic texts use most out of proportion, and more than all other texts do."""
-    toxic, density = F.col("toxic"), F.col("density")
-    unlabelled, positives = np.bincount(is_toxic, minlength=2).clip(min=1).tolist()
-    in_toxic = F.sum(F.when(toxic, density)) / positives
-    in_all = (F.sum(F.when(~toxic, density).otherwise(0)) + 1) / unlabelled
-    return (
-        entries.groupBy("stem")
-        .agg(F.count_if(toxic), in_toxic, in_toxic / in_all)
-        .toDF("stem", "support", "use", "lift")
-        .where((F.col("support") >= training.min_support) & (prior * F.col("lift") > 0.5))
-        .sort(F.desc(F.col("use") * F.log("lift")), "stem")
-        .limit(training.features)
-        .select("stem")
-    )
+def _descending_columns(
+    sample: DataFrame, sizes: dict[bool, int], prior: float, min_support: int
+) -> np.ndarray:
+    """The columns along which the risk falls while all weights are still zero.
+
+    Spark takes this one gradient over the whole width. Other columns need not be collected.
+    """
+    pulls = {True: 2 * prior / sizes[True], False: -1 / sizes[False]}
+
+    def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for toxic, pull in pulls.items():
+                own = batch["text"].filter(pc.equal(batch["toxic"], toxic))
+                for texts in pieces(own, _GRADIENT_BYTES):
+                    _, column, density = gram_densities(texts)
+                    by_column = pa.table({"column": column, "fall": pull * density})
+                    figures = [("fall", "sum"), ("fall", "count")]
+                    yield from by_column.group_by("column", False).aggregate(figures).to_batches()
+
+    summed = sample.mapInArrow(slopes, "column bigint, fall_sum double, fall_count bigint")
+    support = F.sum(F.when(F.col("fall_sum") > 0, F.col("fall_count")))
+    descends = (F.sum("fall_sum") > 0) & (support >= min_support)
+    chosen = summed.groupBy("column").agg(descends.alias("descends")).where("descends")
+    return np.sort(chosen.toArrow()["column"].to_numpy())
+
+
+def _vectors(sample: DataFrame, columns: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Whether each text is toxic, and its entries in ``columns``, whatever the partitioning."""
+    shared = share(ToxicityModel(columns, np.zeros(len(columns)), 0.0))
+
+    def entries_of(texts: pa.Array) -> pa.Array:
+        text, column, density = gram_densities(texts, shared.value.is_used)
+        entries = as_struct(column=column.astype(np.int32), density=density.astype(np.float32))
+        return as_lists(entries, np.searchsorted(text, np.arange(len(texts) + 1)))
+
+    entries = over_texts(entries_of, "text", "array<struct<column: int, density: float>>")
+    rows = sample.select(F.xxhash64("toxic", "text").alias("example"), "toxic", entries)
+    _, is_toxic, vectors = rows.toArrow().sort_by("example").columns
+    return is_toxic.to_numpy(), vectors.combine_chunks()

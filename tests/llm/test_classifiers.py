@@ -1,6 +1,8 @@
 """The toxicity and quality classifiers on held-out documents and against their formulas."""
 
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +12,11 @@ from pyspark.sql import functions as F
 from countroom.llm.corpus import held_out, read_table, training_labels
 from countroom.llm.quality import document_statistics, fit_quality, quality_of, quality_scores
 from countroom.llm.toxicity import (
+    GRAM_ORDERS,
+    STEM_LENGTHS,
     Training,
     fit_toxicity,
+    gram_densities,
     minimise_risk,
     toxicity_of,
     toxicity_scores,
@@ -81,6 +86,55 @@ def test_toxic_stems_are_learned_without_a_clean_label(spark):
     assert blank.score(pa.array([rude(1)])) == pytest.approx(0.2)
 
 
+def test_an_insult_is_found_inside_compounds_and_in_text_without_spaces(spark):
+    # The insults and the unspaced text are made up for the test.
+    signs = "".join(map(chr, range(0x4E00, 0x4E40)))
+
+    def unspaced(seed, insult=""):
+        return insult.join(prose(seed + part, 20, signs).replace(" ", "") for part in (0, 7_000))
+
+    def compound(seed, insult=""):
+        return f"{prose(seed, 40)} {prose(-seed, 6).replace(' ', '')}{insult}{prose(seed, 1)}"
+
+    def texts(seeds, insults=("", "")):
+        kinds = list(zip((unspaced, compound), insults))
+        return [kind(seed, insult) for seed in seeds for kind, insult in kinds]
+
+    rude = ("龘靐齉爩", "zorgux")
+    mixed = texts(range(50, 90), rude) + texts(range(100, 260))
+    model = fit_toxicity(documents(spark, texts(range(40), rude)), documents(spark, mixed), 0.2)
+    scores = model.score(pa.array(texts([999], rude) + texts([999])))
+    assert min(scores[:2]) > 0.5 > max(scores[2:])
+
+
+def test_densities_count_every_n_gram_of_the_whole_text():
+    texts = [prose(1, 300, "abc"), "", "Abcabcabcabcabcabcabc, abc abc!"]
+    text, _, density = gram_densities(pa.array(texts))
+    for number, words in enumerate(re.findall("[a-z]+", each.lower()) for each in texts):
+        grams = Counter()
+        for word in (f" {word} " for word in words):
+            grams.update(word[at : at + n] for n in GRAM_ORDERS for at in range(len(word) - n + 1))
+            grams.update(word[1 : 1 + n] for n in STEM_LENGTHS if n < len(word))
+        expected = np.log1p(np.array(sorted(grams.values())) * 600 / (len("".join(words)) + 600))
+        assert np.sort(density[text == number]) == pytest.approx(expected)
+
+
+def test_training_ends_at_the_least_non_negative_risk_that_a_grid_finds():
+    draw = np.random.default_rng(1)
+    is_toxic, is_positive = np.arange(3_000) < 1_600, np.arange(3_000) < 1_000
+    value = draw.normal(is_toxic * 1.5)
+
+    def risk(weight, bias):
+        score = 1 / (1 + np.exp(-weight * value - bias))
+        on_clean = score[~is_positive].mean() - 0.3 * score[is_positive].mean()
+        return 0.3 * (1 - score[is_positive].mean()) + max(on_clean, 0) + weight**2 / 2_000
+
+    rows, training = np.arange(3_000), Training(weight_decay=1.0)
+    fitted = minimise_risk(rows, np.zeros(3_000, int), value, is_positive, 0.3, training)
+    grid = [risk(weight, -bias) for weight in np.arange(0, 9, 0.2) for bias in np.arange(0, 9, 0.2)]
+    assert risk(*fitted) <= min(grid) + 1e-4
+
+
 def test_the_risk_on_clean_text_is_not_driven_below_zero():
     # Every row has a column of its own, so nothing but the correction prevents memorising.
     rows, is_positive = np.arange(100), np.arange(100) < 20
