@@ -139,6 +139,7 @@ def fit_filters(
     texts_per_language: int = 5_000,
     min_rate: float = 5e-6,
     min_rate_ratio: float = 0.25,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageFilters:
     """Learn filters from the rows of ``examples`` that have both ``text`` and ``lang``.
 
@@ -146,20 +147,22 @@ def fit_filters(
     n-gram belongs to a language if it makes up ``min_rate`` of the language's n-grams, which
     bounds the size of the filters, and if it is at least ``min_rate_ratio`` times as frequent there
     as anywhere else, which keeps out quoted foreign text. Languages are ordered by their number of
-    examples, then by name.
+    distinct texts, then by name; copies and null texts count for nothing. The filters are
+    broadcast, so more than ``max_languages`` are refused.
 
     A language's coverage is found by holding out each use of a long n-gram in turn: it is the
     share of uses whose n-gram would have reached ``min_rate`` without them.
     """
     examples = examples.select(
         F.col("lang").cast("string"), F.make_valid_utf8(F.col("text").cast("string")).alias("text")
-    ).where(F.col("lang").isNotNull())
-    sizes = examples.groupBy("lang").count().sort(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
+    ).dropna()
+    distinct = examples.select("lang", F.xxhash64("text")).distinct()
+    sizes = distinct.groupBy("lang").count().sort(F.desc("count"), "lang").take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"The column lang has more than {max_languages} different values.")
 
     chosen = draw("text") * _by_language(dict(sizes)) < texts_per_language
-    sample = examples.where(chosen).dropna().distinct()
+    sample = examples.where(chosen).distinct()
     counts = sample.mapInArrow(_count_grams, "lang string, gram bigint, is_long boolean, n double")
     with scratch_scope():
         counts = materialize(counts.groupBy("lang", "gram", "is_long").agg(F.sum("n").alias("n")))

@@ -10,6 +10,7 @@ import pytest
 
 from countroom.llm.corpus import read_table
 from countroom.llm.language import (
+    ORDERS,
     LanguageFilters,
     document_languages,
     fit_filters,
@@ -85,6 +86,30 @@ def test_new_text_stays_in_a_language_whose_long_grams_seldom_recur(spark):
     assert_same_rows(keep_languages(docs, fit_filters(examples)), docs)
 
 
+def test_copies_and_nulls_do_not_crowd_a_language_out_of_its_sample(spark):
+    texts = [(prose(seed, 30, "abcde"), "xx") for seed in range(20)]
+    crowd = spark.range(2_000_000).selectExpr("if(id % 2 = 0, 'Error 404', NULL)", "'xx'")
+    filters = fit_filters(spark.createDataFrame(texts, "text string, lang string").union(crowd))
+    assert filters.identify(pa.array([prose(99, 30, "abcde")]))[0]["score"].as_py() > 0.7
+
+
+def test_scores_are_those_of_exact_sets_of_n_grams(spark):
+    def grams(text):
+        words = [f" {word} " for word in text.split()]
+        every = (w[at : at + n] for w in words for n in ORDERS for at in range(len(w) - n + 1))
+        return [gram for gram in every if gram != " "]
+
+    examples = {"one": prose(1, 400, "abcdef"), "two": prose(2, 400, "defghi")}
+    rows = spark.createDataFrame(list(examples.items()), "lang string, text string")
+    filters = fit_filters(rows, min_rate=0, min_rate_ratio=0)
+    known = {lang: set(grams(text)) for lang, text in examples.items()}
+    for text in (prose(3, 400, letters) for letters in ("abcdef", "abcdefg", "cdefghi")):
+        shares = {lang: np.isin(grams(text), list(own)).mean() for lang, own in known.items()}
+        [found] = filters.identify(pa.array([text])).to_pylist()
+        assert found["lang"] == max(shares, key=shares.get)
+        assert found["score"] == pytest.approx(max(shares.values()), abs=0.02)
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     docs = documents(spark, ["some words"])
     assert by_id(docs, language_of("text", fit_filters(docs))) == [("und", 0.0)]
