@@ -42,7 +42,8 @@ def find_near_duplicates(
     ``component_id`` is the smallest id that a chain of near copies leads to, and the document
     with that id is kept. A null text, or one without words, is linked with nothing. So is a row
     without an id, which is kept and has a null component. Repeated rows give repeated results,
-    and different texts under one id may each link that id. Other columns are ignored.
+    and different texts under one id may each link that id. Other columns are ignored, and an
+    empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return settle(lambda: _components(texts, likeness, forest)).withColumn(
@@ -75,6 +76,36 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _components(texts: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame:
+    """The search fetches texts by id, so it needs each id once for its cells to stay small.
+
+    Each different text of a repeated id therefore goes in once, under a hash of the two, and the
+    components that share an id are united afterwards.
+    """
+    uses = texts.dropna(subset="doc_id").groupBy("doc_id").count()
+    repeated = materialize(uses.where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return _components_of_unique(texts, likeness, forest)
+
+    is_single = F.col("count").isNull()
+    node = F.when(is_single, F.col("doc_id")).otherwise(F.xxhash64("doc_id", F.lit("text"), "text"))
+    rows = lookup_join(texts.dropna(subset="doc_id"), repeated, "doc_id", "left")
+    rows = rows.withColumn("node", node)
+    single, several = (rows.where(kind).select("node", "text") for kind in (is_single, ~is_single))
+    unique = texts.where(F.col("doc_id").isNull()).union(single).union(several.distinct())
+    found = materialize(_components_of_unique(unique, likeness, forest))
+
+    by_node, numbered = found.withColumnRenamed("doc_id", "node"), F.monotonically_increasing_id()
+    rows = materialize(rows.select("doc_id", "node", numbered.alias("row")))
+    rows = materialize(lookup_join(rows, by_node, "node", spread_by="row"))
+    smallest = rows.groupBy("component_id").agg(F.min("doc_id").alias("first"))
+    rows = lookup_join(rows, smallest, "component_id", spread_by="row").drop("component_id")
+    links = rows.where("doc_id != first").select("first", "doc_id").toDF("a", "b").distinct()
+    united = lookup_join(rows, link_groups(links), "doc_id", "left", spread_by="row")
+    named = united.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id"))
+    return found.where(F.col("doc_id").isNull()).union(named)
+
+
+def _components_of_unique(texts: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame:
     sketches = materialize(_sketches(texts, likeness, forest))
     takes_part = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     copied = (

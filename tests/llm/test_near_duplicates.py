@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from countroom.llm import crowds
 from countroom.llm.link_groups import link_groups
@@ -16,6 +17,7 @@ from countroom.llm.near_duplicates import (
     near_duplicate_groups,
 )
 from countroom.llm.shingles import Likeness
+from countroom.llm.tasks import map_groups
 from countroom.plain_sql import plain_sql
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -86,6 +88,22 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept, "doc_id") == [(None,), (3,), (8,), (9,)]
 
 
+def test_a_repeated_row_or_id_fills_no_cell(spark, monkeypatch):
+    def measured(members, key, *rest):
+        largest.append(members.groupBy(key).count().agg(F.max("count")).first()[0] or 0)
+        return map_groups(members, key, *rest)
+
+    text, other, largest = prose(1, 60), prose(2, 60), []
+    monkeypatch.setattr("countroom.llm.near_duplicates.map_groups", measured)
+    rows = [(9, f"{text} more"), (9, other), (3, other), (None, text), (4, None), (4, None)]
+    rows += [(9, prose(seed, 5)) for seed in range(10, 1_000)]
+    repeats = spark.range(100_000).select(F.lit(7), F.lit(text))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").union(repeats)
+    found = find_near_duplicates(docs).groupBy("doc_id", "component_id").sum("n_shingles")
+    sizes = [(None, None, 56), (3, 3, 56), (4, 4, 0), (7, 3, 5_600_000), (9, 3, 57 + 56 + 990)]
+    assert rows_of(found) == sizes and max(largest) == 2
+
+
 @pytest.mark.parametrize("links_per_task", [0, 100])
 def test_groups_are_the_same_in_one_task_or_many(spark, links_per_task):
     links = spark.createDataFrame([(9, 4), (4, 7), (7, -2), (5, 6), (6, 5)], "a long, b long")
