@@ -9,7 +9,9 @@ leaves a query takes is set by measuring recall against brute force on some of t
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +34,35 @@ from countroom.llm.joins import lookup_join
 from countroom.llm.projection_forest import GROVE_TREES, ProjectionForest, shared_leaves
 from countroom.llm.shortlist import Shortlist
 from countroom.llm.tasks import map_groups, share
-from countroom.scratch import materialize, release, settle
+from countroom.scratch import materialize, release
 
 QUERY_EVERY = 20
 
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
-_LISTS = "query_id bigint, vec_ids array<bigint>, scores array<double>"
+_LISTS = (
+    "query_id bigint, query_variant bigint, "
+    "vec_ids array<bigint>, variants array<bigint>, scores array<double>"
+)
 _TRUTH = "vec_id bigint, leaves array<int>, trial bigint, score double"
 _LEAST_SAMPLE_PER_LEAF = 16
 
-Hits = tuple[np.ndarray, np.ndarray, np.ndarray]  # query ids, row ids and scores
+
+class Hits(NamedTuple):
+    """Scored pairs. A ``variant`` tells apart the vectors that share an id, and is otherwise 0."""
+
+    query_id: np.ndarray
+    query_variant: np.ndarray
+    vec_id: np.ndarray
+    variant: np.ndarray
+    score: np.ndarray
+
+    def take(self, chosen: np.ndarray | slice) -> "Hits":
+        """Some of the pairs."""
+        return Hits(*(column[chosen] for column in self))
+
+    def query_bounds(self) -> np.ndarray:
+        """Where each query's pairs start, if they lie together."""
+        return run_bounds(self.query_id, self.query_variant)
 
 
 @dataclass(frozen=True)
@@ -68,18 +89,31 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, search: Search = Sea
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. A query is never
     answered with its own id, gets all other rows if there are fewer than ``k``, and ties go to the
     smaller id. Rows take no part if their id is null, or their vector is null, zero, has a null or
-    non-finite component, or has another length than most. Of rows that share an id, the one with
-    the greatest vector counts. Without rows or queries the result is empty.
+    non-finite component. Without rows or queries the result is empty.
+
+    Vectors of different lengths have no inner product, so each length is searched on its own.
+    A repeated row counts once. Different vectors under one id are all candidates and, as queries,
+    each get their own ranking.
     """
-    spark, usable = rows.sparkSession, materialize(_usable(rows))
-    widths = usable.groupBy(F.size("embedding").alias("width")).count()
-    width, _ = widths.sort(F.desc("count"), "width").first() or (0, 0)
-    queries = settle(lambda: _one_per_id(_usable(queries), width))
-    if (query_count := queries.count()) == 0:
-        return spark.createDataFrame([], _RESULT)
+    rows, queries = (_with_variants(_usable(each)) for each in (rows, queries))
+    width = F.size("embedding")
+    found = [
+        _search(rows.where(width == size), queries.where(width == size), size, search)
+        for (size,) in rows.select(width).intersect(queries.select(width).distinct()).collect()
+    ]
+    release(rows, queries)
+    return reduce(DataFrame.union, found or [rows.sparkSession.createDataFrame([], _RESULT)])
 
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty embeddings with the largest inner product, for every twentieth id as a query."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(rows, rows.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def _search(rows: DataFrame, queries: DataFrame, width: int, search: Search) -> DataFrame:
     # Ties go to the smaller id, so only the first k + 1 copies of a vector can be in an answer.
-    rows = _first_of_each(_one_per_id(usable, width), "embedding", F.asc("vec_id"), search.k + 1)
+    rows = _first_copies(rows, search.k + 1)
     count = rows.count()
     _, sample = _sample(rows, count, max(1, search.sample_values // width), width)
     leaves = min(count / search.leaf_rows, len(sample) / _LEAST_SAMPLE_PER_LEAF)
@@ -91,8 +125,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, search: Search = Sea
         return rows_as_lists(shared.value.leaves(_vectors(embeddings, width)))
 
     index = materialize(rows.withColumn("leaves", leaves_of("embedding")))
-    release(usable, rows)
-    trials = _sample(queries, query_count, search.trial_queries, width)
+    release(rows)
+    trials = _sample(queries, queries.count(), search.trial_queries, width)
     budget = _leaf_budget(forest, index, *trials, search)
     visited = _probed(shared, forest, index, budget, search)
     probes = materialize(queries.withColumn("leaves", visited))
@@ -100,40 +134,42 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, search: Search = Sea
     return _merged(_reranked(tiles, width, search.k), search.k)
 
 
-def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty embeddings with the largest inner product, for every twentieth id as a query."""
-    rows = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(rows, rows.where(F.col("vec_id") % QUERY_EVERY == 0))
-
-
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
     return rows.where(usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _one_per_id(rows: DataFrame, width: int) -> DataFrame:
-    fitting = rows.where(F.size("embedding") == width)
-    return _first_of_each(fitting, "vec_id", F.desc("embedding"), 1)
+def _with_variants(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with its ``variant``. Only those that share an id are moved."""
+    rows = materialize(rows.withColumn("variant", F.lit(0).cast("long")))
+    shared = materialize(rows.groupBy("vec_id").count().where(F.col("count") > 1))
+    if shared.isEmpty():
+        return rows
+    alone, together = (
+        lookup_join(rows, shared, "vec_id", how, spread_by="embedding") for how in ("anti", "semi")
+    )
+    told_apart = together.distinct().withColumn("variant", F.xxhash64("embedding"))
+    return materialize(alone.union(told_apart))
 
 
-def _first_of_each(rows: DataFrame, key: str, order: Column, most: int) -> DataFrame:
-    """The first ``most`` rows of each ``key``. Only those of keys that may have more are moved."""
-    hashed = rows.withColumn("hash", F.xxhash64(key))
+def _first_copies(rows: DataFrame, most: int) -> DataFrame:
+    """The first ``most`` rows of each vector. Only vectors that may have more are moved."""
+    hashed = rows.withColumn("hash", F.xxhash64("embedding"))
     crowded = materialize(hashed.groupBy("hash").count().where(F.col("count") > most))
     if crowded.isEmpty():
         return rows
     few, many = (
         lookup_join(hashed, crowded, "hash", how, spread_by="vec_id") for how in ("anti", "semi")
     )
-    place = F.row_number().over(Window.partitionBy("hash", key).orderBy(order))
+    place = F.row_number().over(Window.partitionBy("hash", "embedding").orderBy("vec_id"))
     first = many.withColumn("place", place).where(F.col("place") <= most)
     return materialize(few.union(first.drop("place")).drop("hash"))
 
 
 def _sample(rows: DataFrame, count: int, most: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids and vectors of between one and ``most`` rows, whatever the partitioning."""
-    lot = draw("vec_id")
+    lot = draw(F.col("vec_id").bitwiseXOR(F.col("variant")))
     chosen = rows.where(lot * count < most + 32).sort(lot, "vec_id").limit(most).toArrow()
     return chosen["vec_id"].to_numpy(), _vectors(chosen["embedding"].combine_chunks(), width)
 
@@ -207,22 +243,22 @@ def _tiles(shared: Broadcast, index: DataFrame, probes: DataFrame, tile_rows: in
         F.ceil(F.count_if(~is_query) / tile_rows).alias("row_blocks"),
         F.ceil(F.count_if(is_query) / tile_rows).alias("query_blocks"),
     )
-    own = F.pmod(F.xxhash64("vec_id"), F.when(is_query, queries).otherwise(rows))
+    own = F.pmod(F.xxhash64("vec_id", "variant"), F.when(is_query, queries).otherwise(rows))
     along_rows = F.sequence(own * rows, (own + 1) * rows - 1)
     along_queries = F.sequence(own, own + (queries - 1) * rows, rows)
     tile = F.explode(F.when(is_query, along_rows).otherwise(along_queries)).alias("tile")
     # There is one row of blocks for each branch of the forest at most.
     planned = placed.join(F.broadcast(blocks.where(rows * queries > 0)), "branch")
-    return planned.select("branch", tile, "mask", "is_query", "vec_id", "embedding")
+    return planned.select("branch", tile, "mask", "is_query", "vec_id", "variant", "embedding")
 
 
 def _reranked(tiles: DataFrame, width: int, k: int) -> DataFrame:
     def rerank(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         found = [_search_tile(batch[low:high], width, k) for low, high in pairwise(bounds)]
-        query_id, vec_id, score = _best(found, k)
-        runs = run_bounds(query_id)
-        columns = [query_id[runs[:-1]], as_lists(vec_id, runs), as_lists(score, runs)]
-        yield pa.record_batch(columns, ["query_id", "vec_ids", "scores"])
+        best = _best(found, k)
+        runs = best.query_bounds()
+        columns = [*best.take(runs[:-1])[:2], *(as_lists(each, runs) for each in best[2:])]
+        yield pa.record_batch(columns, [field.split()[0] for field in _LISTS.split(",")])
 
     return map_groups(tiles, ["branch", "tile"], rerank, _LISTS)
 
@@ -230,49 +266,51 @@ def _reranked(tiles: DataFrame, width: int, k: int) -> DataFrame:
 def _merged(lists: DataFrame, k: int) -> DataFrame:
     """Merge each query's lists as they stream by, holding no more than its best k."""
 
-    def ranked(query_id: np.ndarray, vec_id: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
-        rank = (_places(query_id) + 1).astype(np.int32)
-        return pa.record_batch(dict(query_id=query_id, rank=rank, vec_id=vec_id, score=score))
+    def ranked(hits: Hits) -> pa.RecordBatch:
+        columns = [hits.query_id, (_places(hits) + 1).astype(np.int32), hits.vec_id, hits.score]
+        return pa.record_batch(columns, ["query_id", "rank", "vec_id", "score"])
 
     def merge_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in filter(len, batches):
-            query_id = batch["query_id"].take(batch["vec_ids"].value_parent_indices())
-            hits = query_id, batch["vec_ids"].flatten(), batch["scores"].flatten()
-            best = _best([*unfinished, tuple(column.to_numpy() for column in hits)], k)
-            last = np.searchsorted(best[0], best[0][-1])
-            yield ranked(*(column[:last] for column in best))
-            unfinished = [tuple(column[last:] for column in best)]
-        yield from (ranked(*hits) for hits in unfinished)
+            asking = batch.select([0, 1]).take(batch["vec_ids"].value_parent_indices())
+            hits = [*asking.columns, *(each.flatten() for each in batch.columns[2:])]
+            best = _best([*unfinished, Hits(*(column.to_numpy() for column in hits))], k)
+            last = best.query_bounds()[-2]
+            yield ranked(best.take(slice(last)))
+            unfinished = [best.take(slice(last, None))]
+        yield from map(ranked, unfinished)
 
-    in_order = lists.repartition("query_id").sortWithinPartitions("query_id")
-    return in_order.mapInArrow(merge_lists, _RESULT)
+    query = ["query_id", "query_variant"]
+    return lists.repartition(*query).sortWithinPartitions(query).mapInArrow(merge_lists, _RESULT)
 
 
 def _search_tile(tile: pa.RecordBatch, width: int, k: int) -> Hits:
     """The rows that may be among each query's best k, of those that share a leaf with it."""
 
-    def side(is_query: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def side(is_query: bool) -> tuple[np.ndarray, ...]:
         own = tile.filter(pc.equal(tile["is_query"], is_query))
-        return own["vec_id"].to_numpy(), _vectors(own["embedding"], width), own["mask"].to_numpy()
+        numbers = (own[name].to_numpy() for name in ("vec_id", "variant", "mask"))
+        return *numbers, _vectors(own["embedding"], width)
 
-    (query_ids, queries, visits), (row_ids, rows, homes) = side(True), side(False)
+    query_ids, query_variants, visits, queries = side(True)
+    row_ids, row_variants, homes, rows = side(False)
     best = Shortlist(query_ids, queries, row_ids, rows, k)
     for tree in range(GROVE_TREES):
         best.offer(shared_leaves(visits, homes, tree))
     query, row, score = best.scored()
-    return query_ids[query], row_ids[row], score
+    return Hits(query_ids[query], query_variants[query], row_ids[row], row_variants[row], score)
 
 
 def _best(found: list[Hits], k: int) -> Hits:
     """Each query's k best different rows, in order."""
-    query_id, vec_id, score = map(np.concatenate, zip(*found))
-    order = np.lexsort((vec_id, -score, query_id))
-    order = order[run_bounds(query_id[order], vec_id[order])[:-1]]
-    order = order[_places(query_id[order]) < k]
-    return query_id[order], vec_id[order], score[order]
+    hits = Hits(*map(np.concatenate, zip(*found)))
+    order = hits.query_id, hits.query_variant, -hits.score, hits.vec_id, hits.variant
+    hits = hits.take(np.lexsort(order[::-1]))
+    hits = hits.take(run_bounds(*hits[:4])[:-1])
+    return hits.take(_places(hits) < k)
 
 
-def _places(sorted_ids: np.ndarray) -> np.ndarray:
-    bounds = run_bounds(sorted_ids)
-    return np.arange(len(sorted_ids)) - bounds[owners(bounds)]
+def _places(hits: Hits) -> np.ndarray:
+    bounds = hits.query_bounds()
+    return np.arange(len(hits.score)) - bounds[owners(bounds)]

@@ -25,10 +25,10 @@ class Shortlist:
 
     def offer(self, leaves: Iterable[tuple[np.ndarray, np.ndarray]]) -> None:
         """Take leaves that share no row, each as the positions of its queries and of its rows."""
-        # One of the k + 1 highest scores may be the query's own.
-        highest = np.full((len(self._queries), self._k + 1), -np.inf)
+        highest = np.full((len(self._queries), self._k), -np.inf)
         for asking, asked in leaves:
             rough = self._queries[asking] @ self._rows[asked].T
+            rough[self._query_ids[asking, None] == self._row_ids[asked]] = -np.inf
             pooled = np.hstack([rough, highest[asking]])
             pooled.partition(len(asked), axis=1)
             highest[asking] = pooled[:, len(asked) :]

@@ -72,12 +72,25 @@ def test_few_rows_all_come_back_and_unusable_ones_take_no_part(spark):
     vectors = {4: [1.0, 0.0], -2: [1.0, 5.0], 7: [1.0, 0.0], 9: [-3.0, 1.0]}
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
     rows = [*vectors.items(), *enumerate(odd, 20), (None, [1.0, 1.0])]
-    rows = table(spark, [*rows, (4, [1.0, 0.0]), (9, [-4.0, 0.0])])
+    rows = table(spark, [*rows, (4, [1.0, 0.0])])
     assert_same_rows(nearest_neighbours(rows, rows), brute_force(vectors, vectors, 20))
     alone = rows.where("vec_id = 7")
     assert nearest_neighbours(alone, alone).collect() == []
 
 
+def test_every_length_and_every_vector_of_a_shared_id_is_searched(spark):
+    draw = np.random.default_rng(4)
+    points = [draw.integers(1, 4, width).astype(float) for width in [2] * 20 + [3] * 60 + [5]]
+    vectors = sorted({(number % 7, tuple(point.tolist())) for number, point in enumerate(points)})
+    expected = []
+    for query_id, query in vectors:
+        alike = (row for row in vectors if row[0] != query_id and len(row[1]) == len(query))
+        best = sorted((-np.dot(query, row), each) for each, row in alike)[:4]
+        expected += [(query_id, at + 1, each, -score) for at, (score, each) in enumerate(best)]
+    rows = table(spark, [(each, list(row)) for each, row in vectors * 2])
+    assert_same_rows(nearest_neighbours(rows, rows, Search(k=4, tile_rows=16)), expected)
+
+
 def test_the_query_on_sample_and_empty_tables(spark, large_sample_dir, empty_dir):
     rows = read_table(spark, large_sample_dir, "embeddings").select("vec_id", "embedding")
     vectors = dict(rows.collect())
