@@ -7,10 +7,15 @@ between instances and patterns, a pattern is as confident as the share of its in
 known to be personal, and an instance as confident as its best pattern. Each round lets confident
 patterns admit new instances, which in turn lend confidence to other patterns.
 
+A label or a confident pattern marks an instance in the text where it stands. The instance is
+marked everywhere else only if that holds for most of the texts that mention it, so one stray
+sentence cannot take a common name or date out of the whole corpus.
+
 All of it is DataFrame operations: no Python runs on the executors. The graph holds hashes, so no
 identifier is written to intermediate tables.
 """
 
+import logging
 import operator
 import re
 from dataclasses import dataclass
@@ -61,6 +66,8 @@ _GAP = r"""(?:[=>](?=[ \t"']))?+[ \t]*+"""
 _CONTEXT_CHARACTERS = 48
 _WORD, _BETWEEN = r"[\p{L}\p{N}]+", r"[^\p{L}\p{N}\n]"
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -68,7 +75,8 @@ class Bootstrap:
 
     A pattern is trusted if it has ``min_support`` different known instances and a confidence of
     ``min_confidence``. ``rounds`` is how many steps an instance may lie from the seeds, which is
-    the method's guard against drifting to other kinds of string.
+    the method's guard against drifting to other kinds of string. If the last round still admits
+    new instances, a warning says so.
     """
 
     rounds: int = 3
@@ -88,6 +96,7 @@ def find_personal_data(
 
     Null and empty texts have no spans. Every row gives one row, with or without a ``doc_id``.
     Copies of a text get the same spans and add no evidence, as the graph has each edge once.
+    An empty table gives no rows.
     """
     key, found = spare_name(docs, "row_key"), spare_name(docs, "discovered")
     discovered = settle(lambda: _discovered_spans(docs, bootstrap)).toDF(key, found)
@@ -142,13 +151,35 @@ def _row_key() -> Column:
 def _discovered_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     mentions = materialize(_mentions(docs, bootstrap.seed_labels))
     edges = mentions.select("instance", "verdict", F.explode("patterns").alias("pattern"))
-    seeds = mentions.select(F.explode("seeds").alias("instance"))
-    admitted = _admitted(materialize(edges.distinct()), seeds, bootstrap).select("instance")
+    labelled = mentions.select("row_key", F.explode("seeds").alias("instance"))
+    shown, texts = F.col("shown"), F.col("texts")
+    seeds = _evidence(mentions, labelled).select("instance", (shown / texts).alias("confidence"))
+    trusted = _trusted_patterns(materialize(edges.distinct()), seeds, bootstrap)
+
+    undecided = mentions.where(F.col("verdict").isNull())
+    contexts = undecided.select(*labelled.columns, F.explode("patterns").alias("pattern"))
+    vouched = lookup_join(contexts, trusted, "pattern", "semi", spread_by="row_key")
+    marked = materialize(labelled.union(vouched.drop("pattern")))
+    # One imaginary miss keeps an instance with few mentions from looking certain.
+    general = _evidence(mentions, marked).where(shown / (texts + 1) >= bootstrap.min_confidence)
+    found = lookup_join(mentions, general, "instance", "semi", spread_by="row_key").unionByName(
+        mentions.join(marked, marked.columns, "semi")
+    )
     span = F.struct("start", "end", F.lit(DISCOVERED).alias("kind"))
+    return found.groupBy("row_key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+
+
+def _evidence(mentions: DataFrame, marked: DataFrame) -> DataFrame:
+    """For each ``marked`` instance, its distinct ``texts`` and in how many it is ``shown`` so."""
+    places = ["instance", "row_key.text"]
+    sightings = mentions.select(*places, F.lit(False).alias("is_marked"))
     return (
-        lookup_join(mentions, admitted, "instance", "semi", spread_by="row_key")
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set(span)).alias("spans"))
+        sightings.union(marked.select(*places, F.lit(True)))
+        .groupBy("instance", "text")
+        .agg(F.bool_or("is_marked").alias("is_marked"))
+        .groupBy("instance")
+        .agg(F.count_if("is_marked").alias("shown"), F.count("*").alias("texts"))
+        .where(F.col("shown") > 0)
     )
 
 
@@ -222,15 +253,15 @@ def _mentions(docs: DataFrame, seed_labels: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _admitted(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """The ``seeds`` and the instances that patterns vouch for, with their ``confidence``."""
+def _trusted_patterns(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """Score patterns and instances in turns, starting from the ``confidence`` of the ``seeds``."""
     undecided = edges.where(F.col("verdict").isNull())
-    admitted = materialize(seeds.distinct().withColumn("confidence", F.lit(1.0)))
-    count = admitted.count()
+    admitted, trusted = materialize(seeds), edges.select("pattern").limit(0)
+    count, new = admitted.count(), 0
     for _ in range(bootstrap.rounds):
-        belief = F.coalesce("confidence", F.col("verdict").cast("double"), F.lit(0.0))
+        belief = F.greatest("confidence", F.col("verdict").cast("double"), F.lit(0.0))
         # One imaginary miss keeps a pattern with few instances from looking certain.
-        trusted = (
+        trusted = materialize(
             lookup_join(edges, admitted, "instance", "left", spread_by="pattern")
             .groupBy("pattern")
             .agg(
@@ -243,7 +274,10 @@ def _admitted(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataF
         vouched = lookup_join(undecided, trusted, "pattern", spread_by="instance")
         claims = admitted.union(vouched.select(admitted.columns))
         best = claims.groupBy("instance").agg(F.max("confidence").alias("confidence"))
-        admitted, earlier = materialize(best), count
-        if (count := admitted.count()) == earlier:
+        admitted = materialize(best)
+        if not (new := admitted.count() - count):
             break
-    return admitted
+        count += new
+    if new:
+        _LOG.warning("Discovery has not settled: its last round admitted %d instances.", new)
+    return trusted
