@@ -8,7 +8,8 @@ characters, with A to Z in lower case.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from countroom.llm.arrays import GOLDEN, as_lists, as_struct, distinct, ranges, run_bounds
 from countroom.llm.corpus import read_table, spare_name, with_text
+from countroom.llm.joins import lookup_join
 from countroom.llm.spans import disjoint, replace_spans
 from countroom.llm.tasks import over_texts, share
 from countroom.llm.words import NOT_ALPHANUMERIC, Words, joined_bytes, split_words
@@ -156,10 +158,12 @@ def find_overlap(
     words, and at least ``percent`` of them, are hit).
 
     The benchmark is measured first. One of more than ``broadcast_bytes`` is dealt into shards of
-    about that size and the corpus is scanned once for each, which gives the same findings.
+    about that size and the corpus is scanned once for each, which gives the same findings. Only
+    the findings of texts with a hit are written in between, never the texts.
 
     Null and empty texts have no words, on either side. Items that share an ``item_id`` count as
-    one, and a null id counts as the empty string. Every document row gives one row.
+    one, and a null id counts as the empty string. Every document row gives one row, so an empty
+    table gives none.
     """
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
@@ -167,12 +171,13 @@ def find_overlap(
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0]
     shards = math.ceil((size or 1) / broadcast_bytes)
 
-    for shard in range(shards):
+    def scan(shard: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        findings = _scan(BenchmarkIndex(own.toArrow(), window_words))
-        if shard > 0:
-            docs, findings = materialize(docs), _combined(F.col(column), findings)
-        docs = docs.withColumn(column, findings)
+        return _scan(BenchmarkIndex(own.toArrow(), window_words))
+
+    docs = docs.withColumn(column, scan(0))
+    if shards > 1:
+        docs = _with_further_findings(docs, column, map(scan, range(1, shards)))
 
     found, zero = F.col(column), F.lit(0).cast("long")
     n_hit = F.aggregate(found.word_spans, zero, lambda total, run: total + run.end - run.start)
@@ -195,13 +200,27 @@ def _scan(index: BenchmarkIndex) -> Column:
     return over_texts(scan_for_windows, "text", _FINDINGS)
 
 
-def _combined(earlier: Column, later: Column) -> Column:
-    return F.struct(
-        earlier.n_words.alias("n_words"),
-        F.array_sort(F.array_union(earlier.item_ids, later.item_ids)).alias("item_ids"),
-        disjoint(F.concat(earlier.word_spans, later.word_spans)).alias("word_spans"),
-        disjoint(F.concat(earlier.spans, later.spans)).alias("spans"),
+def _with_further_findings(docs: DataFrame, column: str, scans: Iterable[Column]) -> DataFrame:
+    """Add to the findings in ``column`` those of further ``scans``, joined by the text's digest."""
+    key, further = spare_name(docs, "digest"), spare_name(docs, "further")
+    keyed = docs.withColumn(key, F.sha2(F.col("text").cast("string"), 256))
+    scanned = (keyed.select(key, scan.alias(further)) for scan in scans)
+    hits = [materialize(rows.where(F.size(F.col(further).spans) > 0)) for rows in scanned]
+    listed = reduce(DataFrame.union, hits).groupBy(key).agg(F.collect_set(further).alias(further))
+
+    def every(name: str) -> Column:
+        return F.flatten(F.coalesce(F.col(further)[name], F.array()))
+
+    entries, first = F.size(every("spans")) + F.size(every("item_ids")), F.col(column)
+    spread_by = "doc_id" if "doc_id" in docs.columns else None
+    joined = lookup_join(keyed, listed, key, "left", entries, spread_by)
+    combined = F.struct(
+        first.n_words.alias("n_words"),
+        F.array_sort(F.array_union(first.item_ids, every("item_ids"))).alias("item_ids"),
+        disjoint(F.concat(first.word_spans, every("word_spans"))).alias("word_spans"),
+        disjoint(F.concat(first.spans, every("spans"))).alias("spans"),
     )
+    return joined.withColumn(column, combined).drop(key, further)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
