@@ -181,7 +181,8 @@ def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Adds ``token_ids``, ``n_tokens``, ``ids_sha256`` (of the ids as little-endian 32-bit integers)
     and ``decoded_sha256``, which equals the text's own digest if nothing was lost. Columns of those
-    names are replaced. Null counts as the empty text, and every row gives one row.
+    names are replaced. Null counts as the empty text, and every row gives one row, so an empty
+    table gives none.
     """
     shared = share(tokenizer)
 

@@ -38,7 +38,8 @@ def archive_pages(
     The payload is ``html`` in UTF-8, and empty for null. Of pages with equal payloads of at least
     ``revisit_min_bytes``, the one with the largest ``page_id`` is stored and the others revisit
     it; a null id is the smallest. A null or empty ``url`` becomes ``about:blank``. Record ids
-    derive from the page, so repeated rows give repeated records. Other columns are ignored.
+    derive from the page, so repeated rows give repeated records. Other columns are ignored, and
+    an empty table gives no files.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(

@@ -5,7 +5,7 @@ import pytest
 
 import corpus_pipeline
 from countroom.llm.corpus import SCHEMAS
-from tests.llm.support import ODD_TEXTS, prose, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 
 @pytest.mark.parametrize("as_if_huge", [False, True])
@@ -46,3 +46,8 @@ def test_planted_cases_are_caught_and_clean_documents_kept(
 
 def test_every_stage_takes_an_empty_table(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).collect() == []
+
+
+def test_without_any_named_language_only_texts_without_a_letter_go(spark):
+    kept = corpus_pipeline.identify_languages(spark, documents(spark, ODD_TEXTS), "")
+    assert by_id(kept, "text") == ODD_TEXTS[4:]

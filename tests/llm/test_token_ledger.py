@@ -2,9 +2,12 @@
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from countroom.llm.bpe import Tokenizer
+from countroom.llm.corpus import read_table
+from countroom.llm.pretokenizer import SPLIT_PATTERN
 from countroom.llm.token_ledger import TokenLedger, count_tokens
 from countroom.sources.folders import Folder
 from tests.llm.support import ODD_TEXTS, documents, with_clashes
@@ -70,3 +73,16 @@ def test_odd_documents_are_counted_for_every_tokenizer(spark, ledger, tokenizer)
         (None, None, "merged", len(texts), len(tokenizer.encode(pa.array(texts)).flatten())),
     ]
     assert count_tokens(documents(spark, []), tokenizers).collect() == []
+
+
+def test_the_totals_of_the_sample_equal_a_direct_count(spark, ledger, tokenizer, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    plain = tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}
+    )
+    expected = [
+        (source, lang, "v1", len(texts), sum(len(plain.encode_ordinary(text)) for text in texts))
+        for source, lang, texts in rows_of(docs.groupBy("source", "lang").agg(F.array_agg("text")))
+    ]
+    ledger.commit("all", count_tokens(docs, {"v1": tokenizer}))
+    assert rows_of(ledger.totals()) == expected
