@@ -2,6 +2,7 @@
 
 Each stage takes all that the one before it kept. All but the last return the columns of the
 documents that they were given, and all of them accept nulls, repeated rows and empty tables.
+Texts of any length are read whole, and further columns are carried along whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply `STAGES` to the documents, writing each result to the shared folder for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, (_, last) = STAGES
+    for _, stage in filters:
         earlier, docs = docs, settle(lambda: stage(spark, docs, sf_dir))
         release(earlier)
-    return docs
+    return last(spark, docs, sf_dir)
