@@ -14,8 +14,10 @@ from countroom import tables
 from countroom.catalog import all_queries
 from countroom.keys import AREA_WORDS, RESULTS_MODE, SETUP_MODE
 from countroom.plans.corrections import WITHDRAWN_SYNCS, retry_archives, withdraw_syncs
+from countroom.plans.dumps import REJECTED_STATEMENTS, import_dump
 from countroom.plans.load import DEFAULT_PREFIX, run_feed
 from countroom.plans.publish import publish_store
+from countroom.plans.replicas import catch_up
 from countroom.plans.site_export import area_documents, export_documents
 from countroom.session import build_session
 from countroom.sources.election_data import ElectionData
@@ -85,6 +87,24 @@ def _withdraw(options: argparse.Namespace) -> None:
     withdraw_syncs(store, store.spark.createDataFrame(syncs, WITHDRAWN_SYNCS.schema))
 
 
+def _import(options: argparse.Namespace) -> None:
+    """Import a SQL dump of per-election tables, by the prefixes in the store's elections table."""
+    store = Store(build_session(), options.store)
+    import_dump(store, options.dump, ElectionData(store.spark, options.store).elections)
+    syncs, rejected = store.read(tables.SYNCS).count(), store.read(REJECTED_STATEMENTS).count()
+    print(f"Syncs logged: {syncs}. Statements set aside: {rejected}.")
+
+
+def _replicate(options: argparse.Namespace) -> None:
+    """Make other stores equal to this one, sending each only its differences."""
+    replicas = {root: root for root in options.replicas}
+    figures, failures = catch_up(_existing_store(options.store), replicas)
+    for totals in figures.groupBy("replica").sum("inserted", "updated", "deleted").collect():
+        print("{}: {} rows inserted, {} updated, {} deleted".format(*totals))
+    if failures:
+        raise SystemExit(f"Not brought up to date: {', '.join(failures)}")
+
+
 def _list(_: argparse.Namespace) -> None:
     """Name the queries and say what each returns."""
     for name, query in sorted(all_queries().items()):
@@ -197,6 +217,9 @@ def _parser() -> argparse.ArgumentParser:
     withdraw.add_argument("--syncs", type=int, nargs="+", required=True)
     withdraw.add_argument("--reason", required=True)
 
+    add("import", _import, "dump", "store")
+    add("replicate", _replicate, "store").add_argument("replicas", nargs="+", metavar="replica")
+
     add("list", _list)
     query, sql = add("query", _query), add("sql", _sql, "store", "statement")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countroom.functions.text import folded_name
@@ -37,10 +37,14 @@ def booth_pages(booth_details: DataFrame, *columns: str) -> DataFrame:
 
 def located_booths(booth_details: DataFrame) -> DataFrame:
     """The booths whose last fetch has a usable ``latitude`` and ``longitude``."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
+    pages = booth_pages(booth_details, "latitude", "longitude")
+    return pages.where(is_position(F.col("latitude"), F.col("longitude")))
+
+
+def is_position(latitude: Column, longitude: Column) -> Column:
+    """Whether coordinates lie on the earth, and are not the placeholder (0, 0)."""
     on_earth = (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
-    placeholder = (latitude == 0) & (longitude == 0)
-    return booth_pages(booth_details, "latitude", "longitude").where(on_earth & ~placeholder)
+    return on_earth & ~((latitude == 0) & (longitude == 0))
 
 
 def with_booth_pages(booths: DataFrame, booth_details: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,7 +15,13 @@ Outcome = TypeVar("Outcome")
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Outcome], items: Iterable[Item]
 ) -> list[Outcome]:
-    """Call ``job`` for each item in the caller's job group; fail only after all have ended."""
+    """Call ``job`` for each item, and fail only after all have ended.
+
+    The calls belong to the caller's job group and to its scratch scope.
+    """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [outcome.result() for outcome in running]

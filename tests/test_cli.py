@@ -6,9 +6,9 @@ from countroom.cli import main
 from countroom.plans.site_export import read_documents
 from countroom.store.database import embedded_database
 from countroom.store.parquet import Store
-from countroom.tables import QUARANTINE
+from countroom.tables import ELECTIONS, QUARANTINE
 from tests.feeds import FIRST, zipped
-from tests.support import rows_of
+from tests.support import rows_of, write_table
 
 
 def test_from_downloads_to_reports(spark, tmp_path, capsys):
@@ -34,7 +34,7 @@ def test_from_downloads_to_reports(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("state_districts: 2 rows changed") == 2
 
 
-def test_retry_export_views_and_withdrawal(spark, tmp_path):
+def test_retry_export_views_and_withdrawal(spark, tmp_path, capsys):
     landing, store, site = (str(tmp_path / name) for name in ("landing", "store", "site"))
     (tmp_path / "1.zip").write_bytes(zipped(FIRST))
     for mode, word in (("setup", "ward"), ("results", "district")):
@@ -49,11 +49,23 @@ def test_retry_export_views_and_withdrawal(spark, tmp_path):
     assert totals == [((50, 10, 15, 70),), ((120, 105, 30),)]
 
     main(["views", store, "--prefix", "night"])
+    assert "without a metastore" in capsys.readouterr().err
     assert spark.table("vw_night_results").count() == 20
     main(["withdraw", store, "--election", "7", "--syncs", "1", "--reason", "test feed"])
     assert spark.table("vw_night_results").count() == 0
 
 
+def test_import_and_replication(tmp_path, capsys):
+    store, dump = tmp_path / "store", tmp_path / "dump.sql"
+    write_table(store, ELECTIONS, [{"election_id": 7, "prefix": "old", "area_word": "ward"}])
+    dump.write_text("INSERT INTO `old_syncs` VALUES (1,NULL,NULL),(2,NULL,NULL);\nUNLOCK TABLES;")
+    main(["import", str(dump), str(store)])
+    assert "Syncs logged: 2. Statements set aside: 1." in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="unplugged"):
+        main(["replicate", str(store), f"{tmp_path}/copy", "unplugged://host/store"])
+    assert "copy: 2 rows inserted, 0 updated, 0 deleted" in capsys.readouterr().out
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
