@@ -6,6 +6,7 @@ work within each range, and carry one summary row per range forward. They read t
 than once, so it should be a scan or a materialized table.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -54,9 +55,15 @@ def with_preceding(
 
 
 def with_position(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, count: float = math.inf
 ) -> DataFrame:
-    """Number each group's rows from 1; ``order`` must have no ties."""
+    """Number each group's rows from 1; ``order`` must have no ties.
+
+    A caller that knows the ``count`` of all rows may spare the job that measures the groups.
+    """
+    if count <= GROUP_ROWS_PER_TASK:
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return rows.withColumn(name, position.cast("bigint"))
     counted = with_preceding(rows, group, order, **{name: total_of(F.lit(1))})
     return counted.withColumn(name, F.col(name) + 1)
 

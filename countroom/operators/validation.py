@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countroom.keys import ARCHIVE, RESULTS_MODE, SETUP_MODE
+from countroom.keys import ARCHIVE, RESULTS_MODE, SETUP_MODE, SYNC
 from countroom.operators.records import piece_records
 from countroom.operators.skew import task_count
 from countroom.scratch import materialize, materialize_counting
@@ -87,16 +87,34 @@ def without_fault(snapshots: DataFrame, fault: Column) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 
-def judge_pieces(pieces: DataFrame, parts: Collection[str], fault: Column) -> DataFrame:
-    """The `piece_records` with the ``reason`` that ``fault`` finds in each piece on its own."""
-    parsed = piece_records(pieces, parts)
+def judge_pieces(parsed: DataFrame, **faults: Column) -> DataFrame:
+    """Add a column for each of ``faults``, with what it finds in each parsed piece on its own."""
     # Only the last piece has the time and the parties, so the others cannot lack them.
     excused = {"updated": F.lit("1970-01-01").cast("timestamp_ntz"), "parties": F.array()}
     completed = {
         name: F.when(F.col("is_last"), F.col(name)).otherwise(excused[name])
-        for name in excused.keys() & {"updated", *parts}
+        for name in excused.keys() & parsed.columns
     }
-    return with_computed_once(parsed.withColumns(completed), "reason", fault)
+    judged = parsed.withColumns(completed)
+    for name, fault in faults.items():
+        judged = with_computed_once(judged, name, fault)
+    return judged
+
+
+def judge_snapshots(parsed: DataFrame, *modes: str) -> DataFrame:
+    """Check the parsed pieces of kept snapshots for some run modes, and return the stored rows.
+
+    Each piece has its records, its snapshot's time and, in a column named after each mode, the
+    first fault of the whole snapshot.
+    """
+    judged = judge_pieces(parsed, **{mode: _faults()[mode] for mode in modes})
+    kept = [*SYNC, "counts_before", "is_last", "updated", *modes]
+    judged = judged.select(*kept, *(part for mode in modes for part in STORED_PARTS[mode]))
+    judged, found = materialize_counting(judged, cut=~F.col("is_last"))
+    if not found["cut"]:
+        return judged
+    area_keys = {SETUP_MODE: _area_keys()} if SETUP_MODE in modes else {}
+    return _with_whole_verdicts(judged, SYNC, modes, area_keys)
 
 
 def judge_archives(
@@ -142,24 +160,40 @@ def _with_large_snapshots(checked: DataFrame, any_depth: bool, run_mode: str | N
     unpacked = unpack_snapshots(large.repartition(tasks, *ARCHIVE), any_depth)
     dealt = unpacked.repartition(tasks, *ARCHIVE, "piece_no")
     pieces = materialize(_check(dealt, run_mode).select(checked.columns))
-    area_keys = pieces.select(*ARCHIVE, F.explode("area_keys").alias("key"))
-    repeated = area_keys.groupBy(*ARCHIVE, "key").count().where(F.col("count") > 1)
-    faults = pieces.select(*ARCHIVE, "reason").union(
-        repeated.select(*ARCHIVE, F.lit("duplicate_key"))
-    )
-    first = F.min_by("reason", F.array_position(F.lit(list(REASONS)), F.col("reason")))
-    verdicts = materialize(faults.groupBy(ARCHIVE).agg(first.alias("reason")))
-    whole = checked.where(~F.col("is_cut"))
-    return whole.unionByName(pieces.drop("reason").join(verdicts, ARCHIVE, "left"))
+    pieces = _with_whole_verdicts(pieces, ARCHIVE, ["reason"], {"reason": F.col("area_keys")})
+    return checked.where(~F.col("is_cut")).unionByName(pieces)
+
+
+def _with_whole_verdicts(
+    pieces: DataFrame, key: list[str], reasons: Collection[str], area_keys: dict[str, Column]
+) -> DataFrame:
+    """Give every piece its snapshot's time and, in the columns ``reasons``, its first fault.
+
+    Areas that repeat across pieces are a fault in the columns for which ``area_keys`` are given.
+    """
+    updated = F.when(F.col("is_last"), F.col("updated")).alias("updated")
+    faults = pieces.select(*key, updated, *reasons)
+    for name, keys in area_keys.items():
+        uses = pieces.select(*key, F.explode(keys).alias("area")).groupBy(*key, "area").count()
+        repeated = uses.where(F.col("count") > 1).select(*key, F.lit("duplicate_key").alias(name))
+        faults = faults.unionByName(repeated, allowMissingColumns=True)
+    ranked = F.lit(list(REASONS))
+    firsts = (F.min_by(name, F.array_position(ranked, F.col(name))).alias(name) for name in reasons)
+    verdicts = materialize(faults.groupBy(key).agg(F.max("updated").alias("updated"), *firsts))
+    return pieces.drop("updated", *reasons).join(verdicts, key, "left")
+
+
+def _faults() -> dict[str, Column]:
+    return {SETUP_MODE: setup_fault(), RESULTS_MODE: results_fault()}
 
 
 def _check(unpacked: DataFrame, run_mode: str | None) -> DataFrame:
-    faults = {SETUP_MODE: setup_fault(), RESULTS_MODE: results_fault()}
+    faults, parsed = _faults(), piece_records(unpacked, CHECKED_PARTS.get(run_mode, PARTS))
     modes = [run_mode] if run_mode in faults else list(faults)
     is_mode, sound = F.col("run_mode").eqNullSafe, F.col("reason").isNull()
     by_mode = (F.when(is_mode(mode), faults[mode]) for mode in modes)
     reason = F.coalesce("zip_fault", *by_mode, header_fault())
-    return judge_pieces(unpacked, CHECKED_PARTS.get(run_mode, PARTS), reason).select(
+    return judge_pieces(parsed, reason=reason).select(
         *unpacked.drop("xml_text", "zip_fault", "zip_bytes").columns,
         "reason",
         "updated",

@@ -12,6 +12,7 @@ Syncs are numbered on from `SYNC_HEADS`, so a load reads nothing about other ele
 """
 
 import logging
+import math
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -124,13 +125,13 @@ def plan_archives(
     if found["rejected"]:
         changes.append(Change(QUARANTINE, verdicts.where(kinds["rejected"])))
     if found["accepted"]:
-        syncs = number_syncs(verdicts.where(is_accepted), heads)
+        syncs = number_syncs(verdicts.where(is_accepted), heads, found["accepted"])
         is_late = _is_mode(RESULTS_MODE) & (F.struct(*ARRIVAL_ORDER) < F.col("last_results"))
         syncs, arrived = materialize_counting(syncs, late=is_late)
         changes.append(Change(SYNCS, syncs))
         if found[SETUP_MODE]:
-            setups, newest = checked.where(kinds[SETUP_MODE]), materialize(_newest_setups(syncs))
-            changes += replace_dimensions(setups.join(newest, ARCHIVE, "semi"))
+            setups = checked.where(kinds[SETUP_MODE])
+            changes += replace_dimensions(setups.join(_newest_setups(syncs), ARCHIVE, "semi"))
         if found[RESULTS_MODE]:
             changes += _add_votes(store, checked.where(kinds[RESULTS_MODE]), syncs, arrived["late"])
     return changes
@@ -167,15 +168,16 @@ def missing_tables(store: Store) -> list[Change]:
     return [Change(table, rows) for table, rows in starting_rows.items() if not store.has(table)]
 
 
-def number_syncs(accepted: DataFrame, heads: DataFrame) -> DataFrame:
+def number_syncs(accepted: DataFrame, heads: DataFrame, count: float = math.inf) -> DataFrame:
     """Log rows for accepted archives, numbered by arrival after their election's last sync.
 
     Each comes with its election's head, and with its place in this load as ``arrival_no``.
+    ``count`` is how many there are, if that is known.
     """
     arrivals = accepted.select(
         *ARCHIVE, "run_mode", "updated", F.col("arrived_at").alias("loaded_at")
     )
-    arrivals = with_position(arrivals, ELECTION, ARRIVAL_ORDER, "arrival_no")
+    arrivals = with_position(arrivals, ELECTION, ARRIVAL_ORDER, "arrival_no", count)
     continued = salted_join(arrivals, heads, ELECTION, ["archive_id"], "left")
     return continued.withColumn("sync_no", F.zeroifnull("last_sync_no") + F.col("arrival_no"))
 

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from countroom.keys import ELECTION, RESULT, RESULTS_MODE, SETUP_MODE, SYNC
 from countroom.operators.labels import label_results
-from countroom.operators.records import snapshot_records, vote_rows
+from countroom.operators.records import piece_records, snapshot_records, vote_rows
 from countroom.operators.results import results_from
-from countroom.operators.validation import CHECKED_PARTS, judge_pieces, results_fault, setup_fault
+from countroom.operators.validation import CHECKED_PARTS, judge_snapshots
 from countroom.operators.votes import sending_order
 from countroom.plans.load import missing_tables, replace_dimensions
-from countroom.scratch import materialize, scratch_folder, scratch_scope
+from countroom.scratch import scratch_folder, scratch_scope
 from countroom.sources.election_data import ElectionData
 from countroom.sources.snapshot_files import read_snapshot_files, write_snapshot_files
 from countroom.store.parquet import Change, Store, scratch_store
-from countroom.tables import AREAS, BOOTHS, CANDIDATES, DIMENSIONS, RESULTS, Table
+from countroom.tables import AREAS, BOOTHS, CANDIDATES, RESULTS, Table
 
 SKIPPED_SNAPSHOTS = Table(
     "skipped_snapshots", "election_id bigint, sync_no bigint, run_mode string, reason string"
@@ -44,16 +44,8 @@ def rebuild_elections(store: Store, snapshots: DataFrame, any_depth: bool = Fals
     dimensions, and all that are fit for results give the votes. The others are listed in
     `SKIPPED_SNAPSHOTS`. Elections without snapshots stay as they are.
     """
-    judged = materialize(
-        snapshot_records(snapshots, any_depth=any_depth).select(
-            *SYNC,
-            "updated",
-            "counts",
-            *(table.name for table in DIMENSIONS),
-            setup_fault().alias(SETUP_MODE),
-            results_fault().alias(RESULTS_MODE),
-        )
-    )
+    parsed = snapshot_records(snapshots, any_depth=any_depth, in_pieces=True)
+    judged = judge_snapshots(parsed, SETUP_MODE, RESULTS_MODE)
     skipped = judged.unpivot(SYNC, [SETUP_MODE, RESULTS_MODE], "run_mode", "reason").dropna()
     setups = judged.where(F.col(SETUP_MODE).isNull())
     last_setups = setups.groupBy(ELECTION).agg(F.max("sync_no").alias("sync_no"))
@@ -75,13 +67,10 @@ def replay_sync(store: Store, folder: str, sync_no: int, any_depth: bool = False
     is parsed piece by piece, and a fault in any piece rules out the whole of it.
     """
     pieces = read_snapshot_files(store.spark, folder, sync_no, any_depth)
-    judged = judge_pieces(pieces, CHECKED_PARTS[RESULTS_MODE], results_fault())
     with scratch_scope():
-        kept = ["counts", "counts_before", "is_last", "updated", "reason"]
-        judged = materialize(judged.select(*SYNC, *kept))
-        sound = judged.drop("updated").join(judged.dropna(subset="reason"), SYNC, "anti")
-        timed = sound.join(judged.where("is_last").select(*SYNC, "updated"), SYNC, "left")
-        store.commit(Change(RESULTS, results_from(_sent_rows(timed), order=F.col("row_pos"))))
+        judged = judge_snapshots(piece_records(pieces, CHECKED_PARTS[RESULTS_MODE]), RESULTS_MODE)
+        sent = _sent_rows(judged.where(F.col(RESULTS_MODE).isNull()))
+        store.commit(Change(RESULTS, results_from(sent, order=F.col("row_pos"))))
 
 
 def _sent_rows(snapshots: DataFrame) -> DataFrame:

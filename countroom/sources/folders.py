@@ -9,7 +9,7 @@ class Folder:
     """A folder seen through Hadoop's file system API. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_type(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)

@@ -175,7 +175,7 @@ def test_snapshot_replay(spark, data_dir, snapshots, sync_no):
     assert_same_rows(snapshot_replay(spark, data_dir, sync_no), expected)
 
 
-def test_store_rebuild(spark, data_dir, snapshots):
+def test_store_rebuild(spark, data_dir, snapshots, any_size):
     model = StoreModel()
     for (election, _), snapshot in snapshots:
         if not snapshot.fault("setup"):

@@ -17,10 +17,11 @@ from countroom.plans.corrections import (
     withdraw_syncs,
 )
 from countroom.plans.election_views import election_views_publish
-from countroom.plans.load import load_archives
+from countroom.plans.load import load_archives, run_feed
 from countroom.plans.rebuild import rebuild_elections
 from countroom.plans.site_export import DOCUMENT_SCHEMA, export_documents, read_documents
 from countroom.plans.upkeep import ensure_tables
+from countroom.sources.landing import land_archives
 from countroom.store.lasting_views import publish_election_views, publish_lasting_views
 from countroom.store.parquet import Store
 from countroom.store.views import publish_views
@@ -190,6 +191,16 @@ def test_lasting_views_scan_catalog_tables_and_merge_only_what_is_not_compacted(
     assert rows_of(spark.table(views.per_booth), "fp_votes") == [(45,), (145,), (218,)]
 
 
+def test_a_run_leaves_lasting_views_where_the_catalog_lasts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("countroom.plans.load.outlives_application", lambda _: True)
+    council = zipped(FIRST.replace("district", "ward"))
+    archives = (archive(*each, council, word="ward") for each in enumerate(("setup", "results")))
+    land_archives(frame(spark, *archives), str(tmp_path))
+    run_feed(spark, str(tmp_path), f"{tmp_path}/store", area_word="ward", prefix="council")
+    totals = spark.newSession().table("vw_council_results_booth")
+    assert rows_of(totals, "ward_id", "fp_votes") == [(1, 45), (1, 210), (2, 145)]
+
+
 def test_a_view_that_was_dropped_or_taken_over_is_left_alone(spark, store):
     views = publish_lasting_views(store)
     spark.sql(f"DROP VIEW {views.detail}")
