@@ -30,12 +30,15 @@ from countroom.llm.words import joined_bytes
 
 MULTILINGUAL = "byte_bpe_multi_50k"
 
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 500_000
 _LONGEST_MEMOISED_PIECE = 64
 
 
 class _Memo(dict):
-    """Remembers the values of a function for short keys, and starts afresh when it is full."""
+    """Remembers the values of a function for short keys.
+
+    When it is full it forgets its newest quarter, since frequent keys tend to have come first.
+    """
 
     def __init__(self, compute: Callable) -> None:
         self._compute = compute
@@ -43,7 +46,8 @@ class _Memo(dict):
     def __missing__(self, key):
         value = self._compute(key)
         if len(self) >= MEMO_ENTRIES:
-            self.clear()
+            while 4 * len(self) > 3 * MEMO_ENTRIES:
+                self.popitem()
         if len(key) <= _LONGEST_MEMOISED_PIECE:
             self[key] = value
         return value
