@@ -1,23 +1,24 @@
 """Approximate nearest neighbours by inner product, with a forest of random-projection trees.
 
-The forest is grown on a bounded sample, and then every row is filed under one leaf of each tree.
-A query takes leaves from a priority queue that spans all trees. Rows and queries meet by branch, in
-tiles of bounded size, where the rows of a query's leaves are ranked by their exact scores. How many
-leaves a query takes is set by measuring recall against brute force on some of the queries.
+The forest is grown on a bounded sample, as deep as the whole table needs, and then every row is
+filed under one leaf of each tree. A query takes leaves from a priority queue that spans all trees.
+Rows and queries meet by branch, in tiles of bounded size, where the rows of a query's leaves are
+ranked by their exact scores. How many leaves a query takes is set by measuring recall against brute
+force on some of the queries. One whose leaves hold too few rows is searched again with more.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countroom.llm.arrays import (
@@ -34,7 +35,7 @@ from countroom.llm.joins import lookup_join
 from countroom.llm.projection_forest import GROVE_TREES, ProjectionForest, shared_leaves
 from countroom.llm.shortlist import Shortlist
 from countroom.llm.tasks import map_groups, share
-from countroom.scratch import materialize, release
+from countroom.scratch import materialize, materialize_counting, release
 
 QUERY_EVERY = 20
 
@@ -43,8 +44,10 @@ _LISTS = (
     "query_id bigint, query_variant bigint, "
     "vec_ids array<bigint>, variants array<bigint>, scores array<double>"
 )
-_TRUTH = "vec_id bigint, leaves array<int>, trial bigint, score double"
-_LEAST_SAMPLE_PER_LEAF = 16
+_TRUTH = "vec_id bigint, leaves array<bigint>, trial bigint, score double"
+_QUERY = ["query_id", "query_variant"]
+_LEAST_SAMPLE_PER_NODE = 16
+_BUDGET_GROWTH = 4
 
 
 class Hits(NamedTuple):
@@ -70,8 +73,9 @@ class Search:
     """The settings of a search for the ``k`` nearest rows.
 
     The forest is grown on rows with at most ``sample_values`` components in all, which also bounds
-    its size. Leaves aim at ``leaf_rows`` rows, and large branches are cut into tiles of about
-    ``tile_rows``. The leaf budget is the least that reaches ``recall`` on ``trial_queries``.
+    its size. Leaves aim at ``leaf_rows`` rows in a table of any size, and large branches are cut
+    into tiles of about ``tile_rows``. The leaf budget is the least that reaches ``recall`` on
+    ``trial_queries``.
     """
 
     k: int = 20
@@ -116,22 +120,36 @@ def _search(rows: DataFrame, queries: DataFrame, width: int, search: Search) ->
     rows = _first_copies(rows, search.k + 1)
     count = rows.count()
     _, sample = _sample(rows, count, max(1, search.sample_values // width), width)
-    leaves = min(count / search.leaf_rows, len(sample) / _LEAST_SAMPLE_PER_LEAF)
-    forest = ProjectionForest.grow(sample, search.trees, math.ceil(math.log2(max(leaves, 1))))
+    depth = _levels_for(count / search.leaf_rows)
+    sampled = min(depth, _levels_for(len(sample) / _LEAST_SAMPLE_PER_NODE))
+    forest = ProjectionForest.grow(sample, search.trees, sampled, depth - sampled)
     shared = share(forest)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<bigint>")
     def leaves_of(embeddings: pa.Array) -> pa.Array:
         return rows_as_lists(shared.value.leaves(_vectors(embeddings, width)))
 
     index = materialize(rows.withColumn("leaves", leaves_of("embedding")))
     release(rows)
-    trials = _sample(queries, queries.count(), search.trial_queries, width)
+    waiting, answered = queries.count(), []
+    trials = _sample(queries, waiting, search.trial_queries, width)
     budget = _leaf_budget(forest, index, *trials, search)
-    visited = _probed(shared, forest, index, budget, search)
-    probes = materialize(queries.withColumn("leaves", visited))
-    tiles = _tiles(shared, index, probes, search.tile_rows)
-    return _merged(_reranked(tiles, width, search.k), search.k)
+    while True:
+        tiles = _tiles(shared, index, _probes(shared, queries, width, budget), search.tile_rows)
+        ranked = _merged(_reranked(tiles, width, search.k), search.k)
+        ranked, found = materialize_counting(ranked, full=F.col("rank") == search.k)
+        waiting -= found["full"]
+        has_whole_tree = budget > search.trees * (forest.width - 1)
+        if not waiting or has_whole_tree:
+            return reduce(DataFrame.unionByName, answered, ranked).drop("query_variant")
+        full = ranked.where(F.col("rank") == search.k).select(_QUERY)
+        answered.append(ranked.join(full, _QUERY, "semi"))
+        queries = queries.join(full.toDF("vec_id", "variant"), ["vec_id", "variant"], "anti")
+        budget *= _BUDGET_GROWTH
+
+
+def _levels_for(leaves: float) -> int:
+    return math.ceil(math.log2(max(leaves, 1)))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -197,34 +215,32 @@ def _leaf_budget(
     truth = scored.withColumn("rank", rank).where(F.col("rank") <= search.k).toArrow()
     if not truth.num_rows:
         return 1
-    visit_no = np.stack([np.argsort(list(forest.visits(trial))) + 1 for trial in trials])
     homes = as_matrix(truth["leaves"].combine_chunks(), search.trees)
-    met_at = visit_no[truth["trial"].to_numpy()[:, None], homes].min(axis=1)
-    return int(np.quantile(met_at, search.recall, method="higher"))
-
-
-def _probed(
-    shared: Broadcast, forest: ProjectionForest, index: DataFrame, budget: int, search: Search
-) -> Column:
-    """A query's first ``budget`` leaves, and more until they are sure to hold k other rows."""
-    counted = index.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
-    sizes = np.bincount(*(each.to_numpy() for each in counted.columns), forest.medians.size)
-    _, per_tree, coordinates = forest.directions.shape
-
-    def leaves_for(query: np.ndarray) -> Iterator[int]:
-        rows_by_tree = [0] * search.trees
-        for visited, leaf in enumerate(shared.value.visits(query), start=1):
-            yield leaf
-            rows_by_tree[leaf // per_tree] += sizes[leaf]
-            if visited >= budget and max(rows_by_tree) > search.k:
-                return
-
-    @F.arrow_udf("array<int>")
+    wanted = [homes[truth["trial"].to_numpy() == trial] for trial in range(len(trials))]
+    budget = horizon = search.trees
+    while budget >= horizon:
+        horizon *= _BUDGET_GROWTH
+        met_at = [_met_at(forest.visits(trial), own, horizon) for trial, own in zip(trials, wanted)]
+        budget = int(np.quantile(np.concatenate(met_at), search.recall, method="higher"))
+    return budget
+
+
+def _met_at(visits: Iterator[int], homes: np.ndarray, horizon: int) -> list[int]:
+    """The number of the first visit to any of each row's ``homes``, or else the ``horizon``."""
+    visit_no = {leaf: number for number, leaf in enumerate(islice(visits, horizon), start=1)}
+    return [min(visit_no.get(leaf, horizon) for leaf in own) for own in homes.tolist()]
+
+
+def _probes(shared: Broadcast, queries: DataFrame, width: int, budget: int) -> DataFrame:
+    """The queries, each with its first ``budget`` leaves."""
+
+    @F.arrow_udf("array<bigint>")
     def probe(embeddings: pa.Array) -> pa.Array:
-        chosen = [list(leaves_for(query)) for query in _vectors(embeddings, coordinates - 1)]
-        return pa.array(chosen, pa.list_(pa.int32()))
+        queues = map(shared.value.visits, _vectors(embeddings, width))
+        chosen = [np.fromiter(islice(visits, budget), np.int64) for visits in queues]
+        return pa.array(chosen, pa.list_(pa.int64()))
 
-    return probe("embedding")
+    return materialize(queries.withColumn("leaves", probe("embedding")))
 
 
 def _tiles(shared: Broadcast, index: DataFrame, probes: DataFrame, tile_rows: int) -> DataFrame:
@@ -237,7 +253,8 @@ def _tiles(shared: Broadcast, index: DataFrame, probes: DataFrame, tile_rows: in
         return as_lists(as_struct(branch=branch, mask=mask), bounds)
 
     is_query, rows, queries = F.col("is_query"), F.col("row_blocks"), F.col("query_blocks")
-    both = index.withColumn("is_query", F.lit(False)).union(probes.select("*", F.lit(True)))
+    asking = probes.withColumn("is_query", F.lit(True))
+    both = index.withColumn("is_query", F.lit(False)).unionByName(asking)
     placed = both.select("*", F.inline_outer(branches_of("leaves")))
     blocks = placed.groupBy("branch").agg(
         F.ceil(F.count_if(~is_query) / tile_rows).alias("row_blocks"),
@@ -247,8 +264,7 @@ def _tiles(shared: Broadcast, index: DataFrame, probes: DataFrame, tile_rows: in
     along_rows = F.sequence(own * rows, (own + 1) * rows - 1)
     along_queries = F.sequence(own, own + (queries - 1) * rows, rows)
     tile = F.explode(F.when(is_query, along_rows).otherwise(along_queries)).alias("tile")
-    # There is one row of blocks for each branch of the forest at most.
-    planned = placed.join(F.broadcast(blocks.where(rows * queries > 0)), "branch")
+    planned = lookup_join(placed, blocks.where(rows * queries > 0), "branch", spread_by="vec_id")
     return planned.select("branch", tile, "mask", "is_query", "vec_id", "variant", "embedding")
 
 
@@ -268,7 +284,8 @@ def _merged(lists: DataFrame, k: int) -> DataFrame:
 
     def ranked(hits: Hits) -> pa.RecordBatch:
         columns = [hits.query_id, (_places(hits) + 1).astype(np.int32), hits.vec_id, hits.score]
-        return pa.record_batch(columns, ["query_id", "rank", "vec_id", "score"])
+        names = ["query_id", "rank", "vec_id", "score", "query_variant"]
+        return pa.record_batch([*columns, hits.query_variant], names)
 
     def merge_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
@@ -281,8 +298,8 @@ def _merged(lists: DataFrame, k: int) -> DataFrame:
             unfinished = [best.take(slice(last, None))]
         yield from map(ranked, unfinished)
 
-    query = ["query_id", "query_variant"]
-    return lists.repartition(*query).sortWithinPartitions(query).mapInArrow(merge_lists, _RESULT)
+    together = lists.repartition(*_QUERY).sortWithinPartitions(_QUERY)
+    return together.mapInArrow(merge_lists, f"{_RESULT}, query_variant bigint")
 
 
 def _search_tile(tile: pa.RecordBatch, width: int, k: int) -> Hits:

@@ -7,6 +7,10 @@ is also the smallest distance from it (Bachrach and others, 2014).
 The trees stand in groves. Those of one grove share their upper splits, which cut the points into
 *branches*, and differ below them. All leaves that a grove has for a point thus lie in one branch,
 so a search that works branch by branch moves the point once per grove and not once per tree.
+
+A sample can give only so many nodes a direction of their own. The levels below those share one
+direction each (Hyvönen and others, 2016), and split at the median of the last sampled node above.
+Trees thus go on halving their leaves as the table grows, while the forest keeps about its size.
 """
 
 import heapq
@@ -30,22 +34,31 @@ class ProjectionForest:
     """
 
     radius: float
-    directions: np.ndarray  # by tree, node and coordinate
-    medians: np.ndarray  # by tree and node
+    directions: np.ndarray  # by tree, sampled node and coordinate
+    medians: np.ndarray  # by tree and sampled node
+    lower_directions: np.ndarray  # by tree, lower level and coordinate
+    lower_medians: np.ndarray  # by tree, node at which the lower levels begin, and lower level
 
     @classmethod
-    def grow(cls, sample: np.ndarray, trees: int, depth: int, seed: int = 0) -> "ProjectionForest":
-        """Trees whose leaves hold about equal shares of the rows of ``sample``."""
-        random, shape = np.random.default_rng(seed), (trees, 1 << depth)
+    def grow(
+        cls, sample: np.ndarray, trees: int, depth: int, lower_levels: int = 0, seed: int = 0
+    ) -> "ProjectionForest":
+        """Trees whose leaves hold about equal shares of the rows that ``sample`` was drawn from.
+
+        They have ``depth`` sampled levels, and then the ``lower_levels``.
+        """
+        random, sampled, coordinates = np.random.default_rng(seed), 1 << depth, sample.shape[1] + 1
         forest = cls(
             float(np.linalg.norm(sample, axis=1).max()),
-            np.zeros((*shape, sample.shape[1] + 1), np.float32),
-            np.zeros(shape, np.float32),
+            np.zeros((trees, sampled, coordinates), np.float32),
+            np.zeros((trees, sampled), np.float32),
+            np.zeros((trees, lower_levels, coordinates), np.float32),
+            np.zeros((trees, sampled, lower_levels), np.float32),
         )
-        points, trunk_nodes = forest._on_sphere(sample), 1 << depth >> BRANCH_DEPTH
+        points, trunk_nodes = forest._on_sphere(sample), forest.width >> BRANCH_DEPTH
         for tree in range(trees):
             held = {1: points}
-            for node in range(1, 1 << depth):
+            for node in range(1, sampled):
                 own = held.pop(node)
                 left = np.ones(len(own), bool)
                 if len(own) > 1:
@@ -57,18 +70,28 @@ class ProjectionForest:
                     forest.medians[tree, node] = np.median(projections)
                     left = projections <= forest.medians[tree, node]
                 held[2 * node], held[2 * node + 1] = own[left], own[~left]
+            if lower_levels:
+                forest._grow_lower_levels(tree, list(held.values()), random)
         return forest
 
+    @property
+    def width(self) -> int:
+        """How many leaves each tree has."""
+        return self.medians.shape[1] << self.lower_medians.shape[2]
+
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector in each tree."""
-        (trees, width), points = self.medians.shape, self._on_sphere(vectors)
-        found = np.empty((len(points), trees), np.int32)
+        (trees, sampled), points = self.medians.shape, self._on_sphere(vectors)
+        found = np.empty((len(points), trees), np.int64)
         for tree in range(trees):
             node = np.ones(len(points), np.int64)
-            for _ in range(width.bit_length() - 1):
+            for _ in range(sampled.bit_length() - 1):
                 projections = np.einsum("ij,ij->i", points, self.directions[tree, node])
                 node = 2 * node + (projections > self.medians[tree, node])
-            found[:, tree] = (tree - 1) * width + node
+            medians = self.lower_medians[tree, node - sampled].T
+            for is_right in self.lower_directions[tree] @ points.T > medians:
+                node = 2 * node + is_right
+            found[:, tree] = (tree - 1) * self.width + node
         return found
 
     def visits(self, query: np.ndarray) -> Iterator[int]:
@@ -76,21 +99,27 @@ class ProjectionForest:
 
         A branch costs the sum of the squared distances to the splits that must be crossed for it.
         """
-        trees, width = self.medians.shape
+        (trees, sampled), width = self.medians.shape, self.width
         point = np.append(query / np.linalg.norm(query), 0).astype(np.float32)
-        margin_at = (self.directions @ point - self.medians).item
+        sampled_margin = (self.directions @ point - self.medians).item
+        projection, median = (self.lower_directions @ point).item, self.lower_medians.item
+
+        def lower_margin(tree: int, node: int) -> float:
+            level = node.bit_length() - sampled.bit_length()
+            return projection(tree, level) - median(tree, (node >> level) - sampled, level)
+
         queue = [(0.0, tree, 1) for tree in range(trees)]
         while queue:
             cost, tree, node = heapq.heappop(queue)
             while node < width:
-                margin = margin_at(tree, node)
+                margin = sampled_margin(tree, node) if node < sampled else lower_margin(tree, node)
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield (tree - 1) * width + node
 
     def branches(self, leaves: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Regroup lists of leaves: their branches, a mask of the leaves in each, and new bounds."""
-        width, owner = self.medians.shape[1], owners(bounds)
+        width, owner = self.width, owners(bounds)
         tree, own = np.divmod(leaves.astype(np.int64), width)
         in_grove, in_branch = np.divmod(own, 1 << BRANCH_DEPTH)
         branch = tree // GROVE_TREES * width + in_grove
@@ -100,6 +129,20 @@ class ProjectionForest:
         masks = per_segment(bit[order], runs, np.bitwise_or)
         return branch[order[runs[:-1]]], masks, np.searchsorted(runs, bounds)
 
+    def _grow_lower_levels(
+        self, tree: int, nodes: list[np.ndarray], random: np.random.Generator
+    ) -> None:
+        """``nodes`` has the sample's points in each node at which the lower levels begin."""
+        filled = {node: own for node, own in enumerate(nodes) if len(own)}
+        spread = np.concatenate([own - own.mean(axis=0) for own in filled.values()])
+        directions = self.lower_directions[tree]
+        in_trunk = max(len(directions) - BRANCH_DEPTH, 0) if tree % GROVE_TREES else 0
+        directions[:in_trunk] = self.lower_directions[tree - 1, :in_trunk]
+        for level in range(in_trunk, len(directions)):
+            directions[level] = _uncorrelated_direction(spread, directions[:level], random)
+        for node, own in filled.items():
+            self.lower_medians[tree, node] = np.median(own @ directions.T, axis=0)
+
     def _on_sphere(self, vectors: np.ndarray) -> np.ndarray:
         inside = vectors / np.maximum(np.linalg.norm(vectors, axis=1), self.radius)[:, None]
         height = np.sqrt(np.maximum(1 - np.square(inside).sum(axis=1), 0))
@@ -119,3 +162,13 @@ def _random_direction(points: np.ndarray, random: np.random.Generator) -> np.nda
     first, second = points[random.choice(len(points), 2, replace=False)]
     direction = first - second + 1e-6 * random.standard_normal(len(first))
     return direction / np.linalg.norm(direction)
+
+
+def _uncorrelated_direction(
+    spread: np.ndarray, earlier: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """A random direction less what the ``earlier`` predict of it, so it halves their halves too."""
+    direction = random.standard_normal(len(spread)) @ spread
+    direction -= np.linalg.lstsq(spread @ earlier.T, spread @ direction)[0] @ earlier
+    direction += 1e-6 * random.standard_normal(len(direction))
+    return direction / np.linalg.norm(direction)

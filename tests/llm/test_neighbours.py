@@ -16,6 +16,11 @@ def table(spark, rows):
     return with_clashes(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
 
 
+def clustered(draw, count, width):
+    centres = draw.normal(size=(30, width))
+    return centres[draw.integers(30, size=count)] + draw.normal(size=(count, width))
+
+
 def brute_force(vectors: dict, query_ids, k):
     def ranked(query_id):
         scores = (np.array(list(vectors.values())) * vectors[query_id]).sum(axis=1)
@@ -56,9 +61,45 @@ def test_the_queue_gives_every_leaf_once_and_a_points_own_first():
     assert sorted(visits) == list(range(48)) and visits[:3] == list(leaves[0])
 
 
-def test_two_points_share_a_leaf_exactly_if_their_masks_meet_in_a_branch():
+def test_leaves_keep_their_size_when_the_table_outgrows_the_sample():
+    points = clustered(np.random.default_rng(5), 2**18, 32)
+    for lower_levels in (1, 4, 7):
+        forest = ProjectionForest.grow(points[:512], trees=4, depth=5, lower_levels=lower_levels)
+        leaves = forest.leaves(points[: 64 * forest.width]).ravel()
+        company = np.bincount(leaves)[leaves]
+        assert company.mean() < 4 * 64
+        assert forest.lower_directions.size + forest.lower_medians.size < forest.directions.size
+
+
+def test_the_queue_goes_on_through_the_lower_levels():
+    points = np.random.default_rng(6).normal(size=(512, 8))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    forest = ProjectionForest.grow(points[:64], trees=3, depth=2, lower_levels=4)
+    visits = list(forest.visits(points[-1]))
+    assert sorted(visits) == list(range(192)) and visits[:3] == list(forest.leaves(points)[-1])
+
+
+def test_recall_with_trees_far_deeper_than_their_sample(spark):
+    vectors = dict(enumerate(clustered(np.random.default_rng(7), 4_000, 16).tolist()))
+    rows = table(spark, list(vectors.items()))
+    search = Search(k=10, leaf_rows=16, sample_values=64 * 16, trial_queries=60)
+    found = nearest_neighbours(rows, rows.where("vec_id < 200"), search)
+    assert_recall(found, vectors, range(200), 10)
+
+
+def test_queries_whose_leaves_hold_too_few_rows_are_searched_again(spark):
+    rows = table(spark, list(enumerate(clustered(np.random.default_rng(8), 600, 8).tolist())))
+    search = Search(k=12, recall=0.01, leaf_rows=16, sample_values=32 * 8)
+    found = nearest_neighbours(rows, rows.where("vec_id < 50"), search)
+    places = [(query_id, rank) for query_id in range(50) for rank in range(1, 13)]
+    assert found.columns == ["query_id", "rank", "vec_id", "score"]
+    assert_same_rows(found.select("query_id", "rank"), places)
+
+
+@pytest.mark.parametrize("depth", [6, 3, 1])
+def test_two_points_share_a_leaf_exactly_if_their_masks_meet_in_a_branch(depth):
     points = np.random.default_rng(3).normal(size=(1_024, 8))
-    forest = ProjectionForest.grow(points, trees=8, depth=6)
+    forest = ProjectionForest.grow(points, trees=8, depth=depth, lower_levels=6 - depth)
     leaves = forest.leaves(points)
     branch, mask, bounds = forest.branches(leaves.ravel(), np.arange(len(points) + 1) * 8)
     assert set(np.diff(bounds)) == {2}
