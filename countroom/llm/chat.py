@@ -17,15 +17,26 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from countroom.llm.chat_layouts import LAYOUTS, TURNS, Layout, canonical_turns
 from countroom.llm.chat_templates import Template, unescape
 from countroom.llm.corpus import spare_name
+from countroom.llm.joins import lookup_join
 from countroom.llm.tasks import over_texts
+from countroom.operators.skew import task_count
+from countroom.scratch import materialize
 
 # A conversation that arrives as rows is gathered into parts of about this many bytes.
 PART_BYTES = 1024 * 1024
+# One with more turns than about this is split between tasks.
+TASK_TURNS = 100_000
 
 _BYTES_PER_TURN = 32
+_SAMPLED_TURNS = 100
+_RANGE_CHARACTERS = 64
 _DIGESTS_PER_BATCH = 10_000
 _MASK = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _RENDERED = pa.struct({"formatted": pa.string(), "loss_mask": _MASK})
+_READ_BACK = pa.struct(
+    {"n_turns": pa.int64(), "turns": pa.binary(), "loss_chars": pa.int64(), "loss": pa.binary()}
+)
+_SIZES = ("n_turns", "loss_chars", "formatted_chars")
 _DIGESTS = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -88,25 +99,35 @@ def parse_turns(formatted: Column | str, template: Template = Template()) -> Col
     return over_texts(parse_texts, formatted, from_arrow_type(TURNS))
 
 
-def gather_turns(rows: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+def gather_turns(
+    rows: DataFrame, part_bytes: int = PART_BYTES, task_turns: int = TASK_TURNS
+) -> DataFrame:
     """From a row per turn to ``conv_id``, ``part`` and that part's ``turns`` in order.
 
     No row grows with its conversation: a long one has several parts, whose formatted texts are
-    its own when put end to end. Turns without a number come last, and those with the same one go
-    by role and text. Repeated rows stay. A null role or text is empty, and all rows without a
-    ``conv_id`` are one conversation. Other columns are ignored.
+    its own when put end to end. The parts lie in one partition, unless the conversation has more
+    than about ``task_turns`` and so ``is_split`` into ranges of turns for many tasks.
+
+    Turns without a number come last, and those with the same one go by role and text. Repeated
+    rows stay. A null role or text is empty, and all rows without a ``conv_id`` are one
+    conversation. Other columns are ignored, and an empty table gives no rows.
     """
     role, text = (F.ifnull(name, F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    size = F.octet_length("role").cast("long") + F.octet_length("text") + _BYTES_PER_TURN
-    offset = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
-    placed = F.struct("offset", F.struct("role", "text").alias("turn"))
-    return (
-        rows.select("conv_id", "turn", role, text)
-        .withColumn("offset", offset)
-        .groupBy("conv_id", F.floor(F.col("offset") / part_bytes).alias("part"))
-        .agg(F.sort_array(F.collect_list(placed))["turn"].alias("turns"))
+    turns = rows.select("conv_id", "turn", role, text, F.xxhash64("conv_id").alias("lot"))
+    rate = min(_SAMPLED_TURNS / task_turns, 1.0)
+    sampled = turns.select("lot").sample(fraction=rate, seed=0).groupBy("lot").count()
+    long = materialize(sampled.where(F.col("count") > rate * task_turns))
+    if long.isEmpty():
+        return _in_parts(turns, part_bytes)
+
+    whole, split = (
+        lookup_join(turns, long, "lot", how, spread_by="turn") for how in ("anti", "semi")
     )
+    # Range bounds pass through the driver, so they are chosen on the start of each text.
+    order = F.asc_nulls_last("turn"), "role", F.left("text", F.lit(_RANGE_CHARACTERS))
+    dealt = split.repartitionByRange(task_count(rows.sparkSession), "conv_id", *order)
+    ranges = materialize(dealt.withColumn("range", F.spark_partition_id().cast("long")))
+    return _in_parts(whole, part_bytes).union(_in_parts(ranges, part_bytes, is_split=True))
 
 
 def digest_chats(
@@ -115,28 +136,22 @@ def digest_chats(
     """Read formatted parts back, and give each conversation the sizes and digests of what it holds.
 
     ``turns_sha256`` covers each turn's role and text, both followed by a line break, and
-    ``loss_sha256`` the unescaped text under the mask. A hash has to see its input in order, so a
-    conversation's parts stream through one task, which holds only a batch of them at a time.
-    A part that could not be formatted adds nothing.
+    ``loss_sha256`` the unescaped text under the mask. Parts are read back where they lie. Only the
+    hash has to see its input in order, so for that a conversation's parts stream through one task,
+    which holds a batch of them at a time. A part that could not be formatted adds nothing.
 
-    ``gathered`` says that the rows come from `gather_turns` with no shuffle or write since. Each
-    conversation then lies in one partition already, and the texts are not moved again.
+    ``gathered`` says that the rows come from `gather_turns` with no shuffle or write since. Then
+    only a conversation that ``is_split`` is moved again.
     """
 
     def digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
-        turns, loss, n_turns, loss_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+        turns, loss, sizes = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(_SIZES, 0)
         for part in parts:
-            formatted = part["formatted"] or ""
-            chars += len(formatted)
-            for role, text in template.parse(formatted):
-                turns.update(f"{role}\n{text}\n".encode())
-                n_turns += 1
-            for span in part["loss_mask"] or ():
-                trained = unescape(formatted[span["start"] : span["end"]])
-                loss.update(trained.encode())
-                loss_chars += len(trained)
-        figures = conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
-        return dict(zip(_DIGESTS.names, figures))
+            turns.update(part["turns"])
+            loss.update(part["loss"])
+            sizes = {name: size + part[name] for name, size in sizes.items()}
+        digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+        return {"conv_id": conv_id, **sizes, **digests}
 
     def digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in batch.to_pylist())
@@ -144,7 +159,46 @@ def digest_chats(
         while some := list(islice(digests, _DIGESTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, _DIGESTS)
 
-    parts = chats.select("conv_id", "part", *_RENDERED.names)
-    together = parts if gathered else parts.repartition("conv_id")
+    if gathered:
+        is_split = F.col("is_split")
+        whole, split = (_read_back(chats.where(own), template) for own in (~is_split, is_split))
+        together = whole.union(split.repartition("conv_id"))
+    else:
+        together = _read_back(chats, template).repartition("conv_id")
     in_order = together.sortWithinPartitions("conv_id", "part")
     return in_order.mapInArrow(digest_parts, from_arrow_schema(_DIGESTS))
+
+
+def _in_parts(turns: DataFrame, part_bytes: int, is_split: bool = False) -> DataFrame:
+    """Part numbers rise with the turns, and leave room for all parts of each ``range``."""
+    group = ["conv_id", "range"] if is_split else ["conv_id"]
+    first = F.shiftleft("range", 32) if is_split else 0
+    in_order = Window.partitionBy(group).orderBy(F.asc_nulls_last("turn"), "role", "text")
+    size = F.octet_length("role").cast("long") + F.octet_length("text") + _BYTES_PER_TURN
+    offset = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
+    placed = F.struct("offset", F.struct("role", "text").alias("turn"))
+    return (
+        turns.withColumn("offset", offset)
+        .groupBy(*group, F.floor(F.col("offset") / part_bytes).alias("part"))
+        .agg(F.sort_array(F.collect_list(placed))["turn"].alias("turns"))
+        .withColumns({"part": first + F.col("part"), "is_split": F.lit(is_split)})
+        .drop("range")
+    )
+
+
+def _read_back(chats: DataFrame, template: Template) -> DataFrame:
+    """Each part's sizes, and the bytes that it adds to its conversation's two digests."""
+
+    def read(formatted: str, mask: list[dict] | None) -> tuple:
+        turns = [f"{role}\n{text}\n" for role, text in template.parse(formatted)]
+        trained = "".join(unescape(formatted[span["start"] : span["end"]]) for span in mask or ())
+        return len(turns), "".join(turns).encode(), len(trained), trained.encode()
+
+    @F.arrow_udf(from_arrow_type(_READ_BACK))
+    def read_parts(texts: pa.Array, masks: pa.Array) -> pa.Array:
+        return pa.array(list(map(read, texts.to_pylist(), masks.to_pylist())), _READ_BACK)
+
+    formatted = F.ifnull("formatted", F.lit(""))
+    chars = F.length(formatted).alias("formatted_chars")
+    parts = chats.select("conv_id", "part", chars, read_parts(formatted, "loss_mask").alias("read"))
+    return parts.select("*", "read.*").drop("read")

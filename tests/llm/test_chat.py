@@ -176,3 +176,16 @@ def test_the_sample_comes_back_whole_after_one_shuffle(spark, sample_dir, plan_o
     digests = digest_chats(formatted_parts(rows), gathered=True)
     assert plan_of(digests).count("Exchange") == 1
     assert_same_rows(digests, plain_digests(rows.collect()))
+
+
+def test_a_conversation_with_a_third_of_the_rows_is_formatted_by_several_tasks(spark):
+    roles = ("user", "assistant")
+    rows = [(1, at // 3 or None, roles[at % 2], f"### {at % 7}\\") for at in range(600)]
+    rows += [(None, None, "assistant", f"{at % 200} {'</turn>' * 20}{at}") for at in range(600)]
+    rows += [(2 + at // 4, at % 4, roles[at % 2], str(at)) for at in range(600)]
+    table = with_clashes(spark.createDataFrame(rows[::-1], SCHEMAS["conversations"]))
+    parts = formatted_parts(table.selectExpr("*", "1 AS range", "1 AS lot"), task_turns=100)
+    split = gather_turns(table, task_turns=100).where("is_split")
+    sizes = split.select("conv_id", F.size("turns").alias("size")).collect()
+    assert {row.conv_id for row in sizes} == {1, None} and max(row.size for row in sizes) < 450
+    assert_same_rows(digest_chats(parts, gathered=True), plain_digests(rows))
