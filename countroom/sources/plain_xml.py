@@ -20,16 +20,18 @@ from countroom.sources.layout import ATTRIBUTES, CHILDREN, LEAVES, TOP_LEVEL
 _UNKNOWN_DEPTH = 3
 
 _NAME, _PREFIX = r"[A-Za-z][\w.-]{0,99}+", r"(?:[A-Za-z]\w{0,99}+:)??"
-_NO_CHARACTER = r"\ufffe-\uffff"
-_TEXT = rf"[^<{_NO_CHARACTER}]++"
-_COMMENT = rf"<!--(?:[^\-{_NO_CHARACTER}]++|-(?!-))*+-->"
-_VALUE = "|".join(f"{quote}[^{quote}{_NO_CHARACTER}]{{0,9999}}+{quote}" for quote in "\"'")
+# The code points that UTF-8 can hold and XML forbids, but that the parser may let through.
+_NO_CHARACTERS = "￾￿"
+# Java runs a greedy loop in an atomic group much faster than the equal possessive one.
+_TEXT = "(?>[^<]*)"
+_COMMENT = "<!--(?:[^-]++|-(?!-))*+-->"
+_VALUE = "|".join(f"{quote}[^{quote}]{{0,9999}}+{quote}" for quote in "\"'")
 _DECLARATION = "|".join(
     rf"<\?xml version={q}1\.0{q}(?: encoding={q}(?i:utf-8){q})?(?: standalone={q}yes{q})? ?\?>"
     for q in "\"'"
 )
 # An end tag, whose name the parser checks, or the end of a text that was cut off before one.
-_END = r"(?:</[^>]++>|[^>]*+(?!>))"
+_END = "(?></[^>]+>|[^>]*+(?!>))"
 
 
 def _element(name: str, attributes: Sequence[str], children: Sequence[str], depth: int) -> str:
@@ -38,14 +40,14 @@ def _element(name: str, attributes: Sequence[str], children: Sequence[str], dept
     inner = [_known(tag) for tag in children]
     if depth:
         inner.append(_element(_other_than(children), (), (), depth - 1))
-    nested = f"<{_PREFIX}(?:{'|'.join(inner)})|" if inner else ""
+    nested = f"<(?!/){_PREFIX}(?:{'|'.join(inner)})|" if inner else ""
     start = rf"{name}(?:\s++(?:{attribute})=(?:{_VALUE})){{0,99}}+\s*+"
-    return f"{start}(?:/>|>(?:{nested}{_TEXT}|{_COMMENT})*+{_END})"
+    return f"{start}(?:>{_TEXT}(?:(?:{nested}{_COMMENT}){_TEXT})*+{_END}|/>)"
 
 
 def _known(tag: str) -> str:
     if tag in LEAVES:
-        return f"{tag}(?:/>|>(?:{_TEXT})?+{_END})"
+        return f"{tag}(?:>{_TEXT}{_END}|/>)"
     return _element(tag, ATTRIBUTES.get(tag, ()), CHILDREN.get(tag, ()), _UNKNOWN_DEPTH)
 
 
@@ -60,11 +62,14 @@ _PLAIN = rf"\ufeff?(?:{_DECLARATION})?+(?:[ \t\r\n]++|{_COMMENT})*+{_ROOT}[ \t\r
 def is_plain(document: bytes) -> bool:
     """Whether a snapshot that a task has read is plain, and in UTF-8."""
     try:
-        return re.fullmatch(_PLAIN, document.decode(), re.ASCII) is not None
+        text = document.decode()
     except UnicodeDecodeError:
         return False
+    is_forbidden = any(each in text for each in _NO_CHARACTERS)
+    return not is_forbidden and re.fullmatch(_PLAIN, text, re.ASCII) is not None
 
 
 def is_plain_text(xml_text: Column) -> Column:
     """`is_plain` for a column, without leaving the JVM."""
-    return F.is_valid_utf8(xml_text) & xml_text.rlike(rf"\A{_PLAIN}\z")
+    is_forbidden = F.greatest(*map(xml_text.contains, _NO_CHARACTERS))
+    return F.is_valid_utf8(xml_text) & ~is_forbidden & xml_text.rlike(rf"\A{_PLAIN}\z")

@@ -27,6 +27,9 @@ PARTS = {
     "counts": (*_AREA_CONTAINERS, "booths", "boothCandidates"),
 }
 
+# Up to this many snapshots that were set aside are told from the others by a broadcast of digests.
+MAX_DIGESTS = 100_000
+
 _OPTIONS = {
     "ignoreNamespace": "true",
     "ignoreSurroundingSpaces": "false",
@@ -136,8 +139,12 @@ def _sorted_out(documents: DataFrame, any_depth: bool) -> tuple[DataFrame, DataF
     marked = with_computed_once(documents, "is_awkward", xml_text.isNotNull() & is_awkward)
     awkward = marked.where("is_awkward").withColumn("document", F.monotonically_increasing_id())
     awkward, found = materialize_counting(awkward.drop("is_awkward"), documents=F.lit(True))
-    if found["documents"]:
+    if found["documents"] > MAX_DIGESTS:
         documents = marked.where("NOT is_awkward").drop("is_awkward")
+    elif found["documents"]:
+        digest = F.sha2(xml_text, 256)
+        set_aside = F.broadcast(awkward.select(digest.alias("set_aside")))
+        documents = documents.join(set_aside, digest == set_aside["set_aside"], "anti")
     if any_depth:
         documents = documents.withColumn("xml_text", flattened(xml_text, F.col("area_word")))
     return documents, awkward if found["documents"] else None

@@ -125,6 +125,18 @@ def test_texts_give_the_same_rows_at_any_size(spark, documents, models, monkeypa
         assert_same_rows(report(kept(spark, documents)), expected)
 
 
+def test_snapshots_that_were_set_aside_are_read_once_however_many_they_are(
+    spark, documents, monkeypatch, plan_of
+):
+    snapshots = kept(spark, [*documents[:100], None] * 2)
+    few = outline_snapshots(snapshots)
+    assert "RLIKE" not in plan_of(few) and few.count() == 202
+    monkeypatch.setattr("countroom.sources.snapshots.MAX_DIGESTS", 10)
+    many = outline_snapshots(snapshots)
+    assert "Broadcast" not in plan_of(many)
+    assert_same_rows(many, few)
+
+
 def test_kept_files_give_the_same_counts_at_any_size(
     spark, store, tmp_path, documents, models, piece_bytes
 ):
