@@ -129,14 +129,16 @@ def judge_archives(
     The rows are those of `check_archives`. A large snapshot gives one for each of its pieces,
     all with the ``reason`` of the whole snapshot.
     """
-    counted = {kind: F.col("is_last") & condition for kind, condition in kinds.items()}
+    is_cut, is_last = F.col("is_cut"), F.col("is_last")
+    small_kinds = {kind: ~is_cut & condition for kind, condition in kinds.items()}
     checked = check_archives(archives, any_depth, run_mode).drop(*([] if keep_records else PARTS))
-    checked, found = materialize_counting(checked, cut=F.col("is_cut"), **counted)
-    if found.pop("cut"):
-        checked = _with_large_snapshots(checked, any_depth, run_mode)
-        counts = checked.agg(F.count("*"), *map(F.count_if, counted.values())).first()
-        found = dict(zip(kinds, counts[1:]))
-    return checked, found
+    checked, small = materialize_counting(checked, cut=is_cut, **small_kinds)
+    if not small.pop("cut"):
+        return checked, small
+    pieces = _judge_in_pieces(checked.where(is_cut), any_depth, run_mode)
+    verdicts, large = materialize_counting(pieces.where(is_last), cut=is_cut, **kinds)
+    checked = checked.where(~is_cut).unionByName(verdicts).unionByName(pieces.where(~is_last))
+    return checked, {kind: small[kind] + large[kind] for kind in kinds}
 
 
 def check_archives(
@@ -153,15 +155,14 @@ def check_archives(
     return _check(unpack_snapshots(archives, any_depth, defer_large=True), run_mode)
 
 
-def _with_large_snapshots(checked: DataFrame, any_depth: bool, run_mode: str | None) -> DataFrame:
+def _judge_in_pieces(checked: DataFrame, any_depth: bool, run_mode: str | None) -> DataFrame:
     """Cut each large snapshot into pieces, and deal them out to be parsed in parallel."""
     tasks = task_count(checked.sparkSession)
-    large = checked.where("is_cut").drop("reason", "updated", "area_keys", *PARTS)
+    large = checked.drop("reason", "updated", "area_keys", *PARTS)
     unpacked = unpack_snapshots(large.repartition(tasks, *ARCHIVE), any_depth)
     dealt = unpacked.repartition(tasks, *ARCHIVE, "piece_no")
     pieces = materialize(_check(dealt, run_mode).select(checked.columns))
-    pieces = _with_whole_verdicts(pieces, ARCHIVE, ["reason"], {"reason": F.col("area_keys")})
-    return checked.where(~F.col("is_cut")).unionByName(pieces)
+    return _with_whole_verdicts(pieces, ARCHIVE, ["reason"], {"reason": F.col("area_keys")})
 
 
 def _with_whole_verdicts(
