@@ -183,10 +183,8 @@ def _typed_rows(table: Table, statements: DataFrame) -> DataFrame:
     rows = rows.withColumns({each.name: F.get("literals", each.name) for each in fields})
 
     typed = {each.name: sql_dump.from_literal(F.col(each.name), each.dataType) for each in fields}
-    is_lost = (
-        value.isNull() & ((F.col(name) != "NULL") | (name in table.key))
-        for name, value in typed.items()
-    )
+    is_void = {each.name: sql_dump.means_null(F.col(each.name), each.dataType) for each in fields}
+    is_lost = (typed[name].isNull() & (~is_void[name] | (name in table.key)) for name in typed)
     reason = F.when(~F.size("literals").eqNullSafe(F.col("width")), "bad_columns")
     reason = reason.when(reduce(operator.or_, is_lost), "bad_value")
     values = (value.alias(name) for name, value in typed.items())

@@ -72,25 +72,35 @@ def catch_up(
 def differences(table: Table, wanted: DataFrame, held: DataFrame) -> DataFrame:
     """The ``wanted`` rows that ``held`` lacks or has otherwise, and the keys that it must lose.
 
-    Each has its ``outcome``: inserted, updated or deleted.
+    Each has its ``outcome``: inserted, updated or deleted. A key that is held twice is updated.
+    ``is_stale`` marks the keys whose held rows must go first, as adding the wanted one would not
+    displace them.
     """
-    key = list(table.key)
-    compared = F.struct(*(RESULT_COLUMNS if table is RESULTS else wanted.columns)[len(key) :])
-    paired = wanted.withColumn("new", compared).join(
-        held.select(*key, compared.alias("old")), key, "full"
-    )
+    key, names = list(table.key), RESULT_COLUMNS if table is RESULTS else wanted.columns
+    whole, new, old = F.struct(*wanted.columns[len(key) :]), F.col("new"), F.col("old")
+    once = held.groupBy(key).agg(F.any_value(whole).alias("old"), F.count("*").alias("copies"))
+    paired = wanted.select(*key, whole.alias("new")).join(once, key, "full")
+    changes = (~new[name].eqNullSafe(old[name]) for name in names[len(key) :])
     outcome = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull(), "deleted")
-        .when(F.col("new") != F.col("old"), "updated")
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "deleted")
+        .when(F.greatest(F.col("copies") > 1, *changes), "updated")
     )
-    return paired.select(*wanted.columns, outcome.alias("outcome")).dropna(subset="outcome")
+    is_stale = old.isNotNull() & ~(_overwrites(new, old) if table is RESULTS else F.lit(False))
+    found = paired.select(*key, "new.*", outcome.alias("outcome"), is_stale.alias("is_stale"))
+    return found.dropna(subset="outcome")
+
+
+def _overwrites(new: Column, old: Column) -> Column:
+    """Whether upserting a result gives what readers see of it, as if a replica is just behind."""
+    is_later = (new["last_sent"] > old["last_sent"]).eqNullSafe(True)
+    return is_later & new["last_update"].eqNullSafe(old["last_update"])
 
 
 def _make_equal(replica: Store, wanted: Mapping[Table, DataFrame], sizes: DataFrame) -> DataFrame:
     def compare(table: Table) -> tuple[DataFrame, Change | None]:
         found = differences(table, wanted[table], replica.read(table))
-        found, counts = materialize_counting(found, **{each: _is(each) for each in _OUTCOMES})
+        found, counts = materialize_counting(found, sent=~_is("deleted"), stale=F.col("is_stale"))
         return found, _change(replica, table, found, counts)
 
     found, changes = zip(*side_by_side(replica.spark, compare, wanted))
@@ -106,13 +116,13 @@ def _make_equal(replica: Store, wanted: Mapping[Table, DataFrame], sizes: DataFr
 
 
 def _change(replica: Store, table: Table, found: DataFrame, counts: dict) -> Change | None:
-    """Inserts are appended. An election that loses rows is written anew from the replica's own."""
-    sent = found.where(~_is("deleted")).drop("outcome")
-    if not counts["updated"] + counts["deleted"]:
-        return Change(table, sent) if counts["inserted"] else None
-    stale = found.where(~_is("inserted")).select(*table.key)
-    kept = replica.read(table, within=stale.select(ELECTION)).join(stale, stale.columns, "anti")
-    return Change(table, kept.unionByName(sent), replaces=stale)
+    """Only the differences are written, but an election with stale rows is written anew."""
+    sent, key = found.where(~_is("deleted")).select(table.struct.names), list(table.key)
+    if not counts["stale"]:
+        return Change(table, sent) if counts["sent"] else None
+    elections = found.where("is_stale").select(ELECTION)
+    held = replica.read(table, within=elections).dropna(subset=key)
+    return Change(table, held.join(found, key, "anti").unionByName(sent), replaces=elections)
 
 
 def _is(outcome: str) -> Column:

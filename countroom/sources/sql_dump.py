@@ -8,10 +8,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZType
 
 # The characters that a dump writes as a backslash and a letter or digit.
 _ESCAPES = {"\0": "0", "\b": "b", "\t": "t", "\n": "n", "\r": "r", "\x1a": "Z"}
+# What MySQL stores for a time that was never set.
+_ZERO_TIME = "'0000-00-00 00:00:00'"
 
 _VALUE = r"(?s:'(?:[^'\\]++|\\.|'')*+'|-?\d++(?:\.\d++)?+|NULL)"
 _ROW = rf"\( *+{_VALUE}(?: *+, *+{_VALUE})*+ *+\)"
@@ -63,6 +65,11 @@ def from_literal(literal: Column, data_type: DataType) -> Column:
     return F.array_join(F.transform(F.split(text, r"\\\\"), unescaped), "\\")
 
 
+def means_null(literal: Column, data_type: DataType) -> Column:
+    """Whether a literal says that a column of this type has no value."""
+    return literal.isin("NULL", *([_ZERO_TIME] if data_type == TimestampNTZType() else []))
+
+
 def to_literal(value: Column, data_type: DataType) -> Column:
     """A value as a dump writes it, on one line."""
     text = value.cast("string")

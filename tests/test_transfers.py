@@ -69,6 +69,16 @@ def test_an_imported_installation_reports_loads_on_and_is_imported_once(
     assert store.version == 2
 
 
+def test_a_time_that_was_never_set_is_imported_as_null(store, elections, tmp_path):
+    never = "'0000-00-00 00:00:00'"
+    miscounted = f"INSERT INTO `qld_results` VALUES (2,1,1,2,1,{never},NULL);"
+    sound = f"INSERT INTO `qld_results` VALUES (1,1,1,1,1,40,{never});"
+    (dump := tmp_path / "dump.sql").write_text(f"{sound}\n{miscounted}")
+    import_dump(store, str(dump), elections)
+    assert rows_of(store.read(tables.RESULTS), "votes", "last_update") == [(40, None)]
+    assert rows_of(store.read(REJECTED_STATEMENTS)) == [(miscounted, "bad_value")]
+
+
 def test_every_text_survives_a_dump(spark, store, elections, tmp_path, monkeypatch):
     monkeypatch.setattr(dumps, "ROWS_PER_STATEMENT", 20)
     bits = ["", " ", "'", '"', "\\", "n", "\n", "\r", "\0\x1a\t", "),(", ");", "NULL", "😀 "]
@@ -111,7 +121,7 @@ def test_replicas_get_only_their_differences_and_one_out_of_reach_follows_later(
     ]
     replica.refresh()
     written = set(replica.read(tables.RESULTS).inputFiles()) - held
-    assert rows_of(spark.read.parquet(*written).select("election_id").distinct()) == [(1,)]
+    assert rows_of(spark.read.parquet(*written), "election_id") == [(1,)] * 6
     for table in REPLICATED:
         shown = RESULT_COLUMNS if table is tables.RESULTS else "*"
         for copy in (replica, Store(spark, far)):
@@ -121,6 +131,26 @@ def test_replicas_get_only_their_differences_and_one_out_of_reach_follows_later(
     assert (Store(spark, near).version, store.version) == (replica.version, version)
 
 
+def test_a_replica_loses_repeated_keys_and_counts_that_are_newer_than_the_source(
+    spark, store, tmp_path
+):
+    replica, compared = Store(spark, str(tmp_path / "copy")), (tables.PARTIES, tables.RESULTS)
+    party = spark.createDataFrame([(1, "ALP", "Party A")], tables.PARTIES.schema)
+    keyless = party.withColumn("party_code", F.lit(None).cast("string"))
+    store.commit(Change(tables.PARTIES, party))
+    replica.commit(Change(tables.PARTIES, party.union(party).union(keyless)))
+    first, second = archive(1, "results", zipped(FIRST)), archive(2, "results", zipped(SECOND))
+    load(store, first)
+    load(replica, first, second)
+
+    figures = catch_up(store, {"copy": replica.root}, compared).figures.drop("replica")
+    assert rows_of(figures) == [("parties", 1, 0, 1, 1, 0, 1), ("results", 1, 0, 4, 2, 16, 20)]
+    replica.refresh()
+    assert_same_rows(replica.read(tables.PARTIES), party)
+    held, wanted = (each.read(tables.RESULTS).select(RESULT_COLUMNS) for each in (replica, store))
+    assert_same_rows(held, wanted)
+
+
 def test_a_repair_changes_only_coordinates_and_only_once(spark, store, elections):
     def fetch(detail_id, election, booth_id, address, *position):
         coordinates = dict(zip(("latitude", "longitude"), map(Decimal, position)))
