@@ -5,6 +5,7 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,12 @@ from pyspark.sql import functions as F
 from countroom import tables
 from countroom.catalog import all_queries
 from countroom.keys import AREA_WORDS, RESULTS_MODE, SETUP_MODE
-from countroom.plans.corrections import WITHDRAWN_SYNCS, retry_archives, withdraw_syncs
+from countroom.plans.corrections import (
+    WITHDRAWN_SYNCS,
+    abandon_receipts,
+    retry_archives,
+    withdraw_syncs,
+)
 from countroom.plans.dumps import REJECTED_STATEMENTS, import_dump
 from countroom.plans.load import DEFAULT_PREFIX, run_feed
 from countroom.plans.publish import publish_store
@@ -70,8 +76,16 @@ def _watch(options: argparse.Namespace) -> None:
     job.awaitTermination()
 
 
+def _pending(options: argparse.Namespace) -> None:
+    """List the receipts whose files have not come, after giving up on the oldest if asked."""
+    store = _existing_store(options.store)
+    if options.abandon_before:
+        print(f"Receipts moved to quarantine: {abandon_receipts(store, options.abandon_before)}.")
+    _deliver(store.read(tables.PENDING_RECEIPTS).sort("arrived_at", "archive_id"), options)
+
+
 def _retry(options: argparse.Namespace) -> None:
-    """Judge rejected or ignored archives again under another mode or area word."""
+    """Judge rejected, ignored or abandoned archives again, perhaps under other settings."""
     store = _existing_store(options.store)
     given = {"run_mode": options.mode, "area_word": options.area_word}
     settings = {name: F.lit(value) for name, value in given.items() if value}
@@ -224,7 +238,11 @@ def _parser() -> argparse.ArgumentParser:
     query, sql = add("query", _query), add("sql", _sql, "store", "statement")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("data_dir")
-    for reader in (query, sql):
+    pending = add("pending", _pending, "store")
+    pending.add_argument(
+        "--abandon-before", type=datetime.fromisoformat, help="an arrival time, as 2015-01-31T18:00"
+    )
+    for reader in (query, sql, pending):
         reader.add_argument("--output", help="write all rows to this new Parquet folder")
         reader.add_argument("--rows", type=int, default=20, help="otherwise show this many")
 

@@ -1,4 +1,6 @@
-"""Put a store right afterwards: retry archives with other settings, or withdraw faulty syncs."""
+"""Put a store right afterwards: retry archives, give up on lost ones, or withdraw faulty syncs."""
+
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,11 +22,22 @@ from countroom.operators.skew import salted_join
 from countroom.operators.sync_heads import heads_of
 from countroom.plans.load import load_archives, plan_archives
 from countroom.reports.sync_log import assess_syncs
-from countroom.scratch import materialize, scratch_scope
+from countroom.scratch import materialize, materialize_counting, scratch_scope
 from countroom.sources.election_data import ElectionData
 from countroom.sources.landing import with_zip_bytes
 from countroom.store.parquet import Change, Store, scratch_store
-from countroom.tables import OVERTAKEN_UPDATES, QUARANTINE, RESULTS, SYNCS, VOTE_UPDATES, Table
+from countroom.tables import (
+    OVERTAKEN_UPDATES,
+    PENDING_RECEIPTS,
+    QUARANTINE,
+    RESULTS,
+    SYNCS,
+    VOTE_UPDATES,
+    Table,
+)
+
+# The quarantine's reason for an archive whose file never came.
+MISSING_FILE = "missing_file"
 
 WITHDRAWN_SYNCS = Table(
     "withdrawn_syncs", "election_id bigint, sync_no bigint, reason string", SYNC
@@ -67,20 +80,43 @@ def sync_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, RESULT, "left").withColumn("outcome", outcome)
 
 
+def abandon_receipts(store: Store, arrived_before: datetime) -> int:
+    """Move the pending receipts from before a time to the quarantine, and say how many there were.
+
+    Loaders then stop looking for their files, so lost downloads cannot make the queue grow for
+    ever. `retry_archives` still loads one that turns up after all.
+    """
+    is_overdue = F.col("arrived_at") < F.lit(arrived_before.isoformat()).cast("timestamp_ntz")
+    with store.lock, scratch_scope():
+        store.refresh()
+        queued = store.read(PENDING_RECEIPTS).withColumn("reason", F.lit(MISSING_FILE))
+        queued, found = materialize_counting(queued, overdue=is_overdue, waiting=~is_overdue)
+        if found["overdue"]:
+            waiting = queued.where(~is_overdue) if found["waiting"] else None
+            store.commit(
+                Change(QUARANTINE, queued.where(is_overdue)),
+                Change(PENDING_RECEIPTS, waiting, replaces_all=True),
+            )
+    return found["overdue"]
+
+
 def retry_archives(store: Store, corrected: DataFrame, any_depth: bool = False) -> None:
     """Judge archives again under a new ``run_mode`` or ``area_word``, and load the sound ones.
 
     This applies to archives that were rejected, or logged under a mode that loads nothing. Their
     rows in the quarantine and the log give way to the new outcome. Each takes its place by arrival,
-    so it overwrites nothing newer. Archives whose settings are as stored are passed over.
+    so it overwrites nothing newer. Archives whose settings are as stored are passed over, unless
+    they were abandoned and their file has come since.
     """
     with store.lock, scratch_scope():
         store.refresh()
-        ignored = store.read(SYNCS).where(~F.col("run_mode").isin(SETUP_MODE, RESULTS_MODE))
-        held = store.read(QUARANTINE).unionByName(ignored, allowMissingColumns=True)
-        held = held.select(*ARCHIVE, F.struct("run_mode", "area_word").alias("held"))
+        log, rejected = (_in_elections_of(corrected, store, table) for table in (SYNCS, QUARANTINE))
+        ignored = log.where(~F.col("run_mode").isin(SETUP_MODE, RESULTS_MODE))
+        held = rejected.unionByName(ignored, allowMissingColumns=True)
+        held = held.select(*ARCHIVE, F.struct("run_mode", "area_word", "reason").alias("held"))
         differs = (F.col(name) != F.col("held")[name] for name in ("run_mode", "area_word"))
-        changed = corrected.join(held, ARCHIVE).where(F.greatest(*differs)).drop("held")
+        may_fare_better = F.greatest(*differs, F.col("held.reason") == MISSING_FILE)
+        changed = corrected.join(held, ARCHIVE).where(may_fare_better).drop("held")
         due = materialize(with_zip_bytes(changed).where(~F.col("is_missing")))
         if due.isEmpty():
             return

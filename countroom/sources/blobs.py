@@ -10,7 +10,8 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,6 +70,17 @@ def read_files(rows: DataFrame, uri: str, content: str) -> DataFrame:
     return with_blobs(named, [uri], _read_file, pa.schema({content: pa.binary()}))
 
 
+def file_exists(uri: Column | str) -> Column:
+    """Whether there is a file at each ``uri``, which is not opened."""
+
+    @F.arrow_udf("boolean")
+    def look_up(uris: pa.Array) -> pa.Array:
+        places = map(locate, uris.to_pylist())
+        return pa.array([files.get_file_info(path).is_file for files, path in places], pa.bool_())
+
+    return look_up.asNondeterministic()(uri)
+
+
 def write_files(rows: DataFrame, uri: str, content: str) -> DataFrame:
     """Write each row's ``content`` to its ``uri`` once the result is computed.
 

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countroom.keys import ARCHIVE
-from countroom.sources.blobs import read_files, write_files
+from countroom.operators.skew import spread
+from countroom.scratch import materialize
+from countroom.sources.blobs import file_exists, read_files, write_files
 from countroom.sources.folders import Folder
 from countroom.tables import RECEIPTS
 
@@ -53,6 +55,11 @@ def with_zip_bytes(archives: DataFrame) -> DataFrame:
     return opened.withColumn("is_missing", F.col("zip_bytes").isNull())
 
 
+def delivered(receipts: DataFrame) -> DataFrame:
+    """The receipts whose files are there now. Files that come later do not alter the result."""
+    return materialize(spread(receipts, ARCHIVE).where(file_exists("file_path")))
+
+
 def read_downloads(
     spark: SparkSession, path: str, election_id: int, area_word: str, run_mode: str
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from countroom.operators.results import RESULT_COLUMNS
 from countroom.plans.load import load_archives
 from countroom.scratch import scratch_folder
 from countroom.sources.election_data import ElectionData
-from countroom.sources.landing import land_archives, stream_receipts
+from countroom.sources.landing import delivered, land_archives, stream_receipts
 from countroom.store.parquet import Store, scratch_store
 from countroom.streaming.jobs import deliveries, start_job
 from countroom.tables import PENDING_RECEIPTS, RESULTS
@@ -41,13 +41,18 @@ def start_loader(
     The stream gives each receipt once. If its file cannot be found, the receipt waits in the
     store's `PENDING_RECEIPTS`, which every batch takes up again. There is a batch at each start
     and at each poll even if nothing has landed, so a polling loader runs until it is stopped.
+    While the files stay away, such a batch only looks for them and starts no load.
     """
 
     def apply(batch: DataFrame) -> None:
-        landed = batch.dropna(subset="archive_id")
         store.refresh()
-        if not (store.is_blank(PENDING_RECEIPTS) and landed.isEmpty()):
-            load_archives(store, landed.union(store.read(PENDING_RECEIPTS)), run_mode, any_depth)
+        offered = batch.dropna(subset="archive_id")
+        if not store.is_blank(PENDING_RECEIPTS):
+            offered = offered.union(delivered(store.read(PENDING_RECEIPTS)))
+        if run_mode is not None:
+            offered = offered.where(offered["run_mode"] == run_mode)
+        if not offered.isEmpty():
+            load_archives(store, offered, run_mode, any_depth)
 
     receipts = stream_receipts(store.spark, landing)
     ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)

@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from countroom import tables
+from countroom.cli import main
 from countroom.keys import RESULT
 from countroom.sources.election_data import ElectionData
 from countroom.store.parquet import Store
-from countroom.streaming import counts, monitors
+from countroom.streaming import archives, counts, monitors
 from countroom.streaming.archives import start_loader
 from countroom.streaming.jobs import OFF_HEAP_STATE, deliveries
 from tests.feeds import FIRST, SECOND, archive, zipped
@@ -113,6 +114,43 @@ def test_a_polling_loader_finds_a_late_file_though_nothing_else_lands(spark, sto
         job.stop()
 
 
+def test_no_load_starts_while_the_awaited_files_stay_away(spark, store, tmp_path, monkeypatch):
+    landing, offered = Landing(spark, tmp_path), []
+    for number in (1, 2):
+        landing.announce(number)
+    start_loader(store, landing.path).awaitTermination()
+
+    def note(_, receipts, *settings):
+        offered.append(rows_of(receipts, "archive_id"))
+
+    monkeypatch.setattr(archives, "load_archives", note)
+    start_loader(store, landing.path).awaitTermination()
+    landing.deliver(2, FIRST)
+    start_loader(store, landing.path).awaitTermination()
+    assert offered == [[(2,)]]
+
+
+def test_an_abandoned_receipt_leaves_the_queue_and_can_be_retried(spark, store, tmp_path, capsys):
+    landing = Landing(spark, tmp_path)
+    for number in (1, 2):
+        landing.announce(number)
+    start_loader(store, landing.path).awaitTermination()
+
+    second_arrival = archive(2, "results", None)["arrived_at"].isoformat()
+    for moved in (1, 0):
+        main(["pending", store.root, "--abandon-before", second_arrival])
+        assert f"moved to quarantine: {moved}." in capsys.readouterr().out
+    store.refresh()
+    assert rows_of(store.read(tables.QUARANTINE), "archive_id", "reason") == [(1, "missing_file")]
+    assert logged_and_pending(store) == [[], [2]]
+
+    landing.deliver(1, FIRST)
+    main(["retry", landing.path, store.root, "--archives", "1"])
+    store.refresh()
+    assert logged_and_pending(store) == [[1], [2]] and store.read(tables.QUARANTINE).isEmpty()
+    assert store.read(tables.RESULTS).count() == 20
+
+
 def test_the_board_follows_newer_syncs_and_ignores_late_older_ones(store, votes):
     def board_after(*rows):
         votes.send(*rows)
