@@ -195,13 +195,16 @@ def _is_mode(run_mode: str) -> Column:
 
 
 def _requeue(store: Store, verdicts: DataFrame) -> list[Change]:
-    """Queue the receipts of missing files, and take out those that this or any load has judged."""
+    """Queue the receipts of missing files, and take out those that this or any load has judged.
+
+    An archive waits under one receipt, so a new one, as with a corrected path, replaces the old.
+    """
     queued = store.read(PENDING_RECEIPTS)
-    missing = verdicts.where("is_missing").select(queued.columns)
-    still_due = due_archives(store, queued.join(verdicts.where("NOT is_missing"), ARCHIVE, "anti"))
-    added = missing.join(queued, ARCHIVE, "anti").withColumn("is_new", F.lit(True))
+    added = verdicts.where("is_missing").select(queued.columns).subtract(queued)
+    leaving = verdicts.where("NOT is_missing").select(ARCHIVE).union(added.select(ARCHIVE))
+    kept = due_archives(store, queued.join(leaving, ARCHIVE, "anti"))
     waiting, found = materialize_counting(
-        added.unionByName(still_due.withColumn("is_new", F.lit(False))),
+        added.selectExpr("*", "true is_new").unionByName(kept.selectExpr("*", "false is_new")),
         new=F.col("is_new"),
         old=~F.col("is_new"),
     )

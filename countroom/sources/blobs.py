@@ -60,23 +60,21 @@ def with_blobs(
     return rows.mapInArrow(extend_batches, StructType([*kept, *from_arrow_schema(added)]))
 
 
-def read_files(rows: DataFrame, uri: str, content: str) -> DataFrame:
-    """Append the bytes of the file in column ``uri`` as ``content``; null if it is missing.
+def read_first_file(rows: DataFrame, uris: str, content: str) -> DataFrame:
+    """Append the ``content`` of the first file in the array ``uris`` that is there.
 
-    Of several rows that name the same file, one is kept.
+    ``file_no`` is its place in the array, from 1. Both are null if all the files are missing.
     """
-    # The rows are tiny and their files are not, so Spark must not size these tasks by its input.
-    named = rows.repartition(task_count(rows.sparkSession), uri).dropDuplicates([uri])
-    return with_blobs(named, [uri], _read_file, pa.schema({content: pa.binary()}))
+    added = pa.schema({content: pa.binary(), "file_no": pa.int32()})
+    return with_blobs(rows, [uris], _read_first, added)
 
 
 def file_exists(uri: Column | str) -> Column:
-    """Whether there is a file at each ``uri``, which is not opened."""
+    """Whether there is a file at each ``uri``, which is not opened. False if it is no URI."""
 
     @F.arrow_udf("boolean")
     def look_up(uris: pa.Array) -> pa.Array:
-        places = map(locate, uris.to_pylist())
-        return pa.array([files.get_file_info(path).is_file for files, path in places], pa.bool_())
+        return pa.array(list(map(_is_file, uris.to_pylist())), pa.bool_())
 
     return look_up.asNondeterministic()(uri)
 
@@ -100,18 +98,28 @@ def write_files(rows: DataFrame, uri: str, content: str) -> DataFrame:
     return rows.mapInArrow(write_batches, rows.drop(content).schema)
 
 
-def _read_file(uri: str) -> Iterator[tuple[bytes | None]]:
-    files, path = locate(uri)
-    try:
+def _read_first(uris: Sequence[str | None]) -> Iterator[tuple[bytes | None, int | None]]:
+    if (uri := next(filter(_is_file, uris), None)) is None:
+        yield None, None
+    else:
+        files, path = locate(uri)
         with files.open_input_file(path) as stream:
-            yield (stream.read(),)
-    except FileNotFoundError:
-        yield (None,)
+            yield stream.read(), uris.index(uri) + 1
+
+
+def _is_file(uri: str | None) -> bool:
+    try:
+        files, path = locate(uri or "")
+        return files.get_file_info(path).is_file
+    except ValueError:
+        return False
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a URI in Hadoop's form, for use inside a task."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", uri).groups("")
+    if not (parts := re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", uri)):
+        raise ValueError(f"{uri!r} is not a URI with a scheme and an absolute path.")
+    scheme, authority, path = parts.groups("")
     root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
     if root not in _connections:
         _connections[root] = fs.FileSystem.from_uri(root)

@@ -19,6 +19,10 @@ class Folder:
         """Whether a file or subfolder of this name exists."""
         return self._files.exists(self._child(name))
 
+    def create(self, name: str) -> None:
+        """Make a subfolder, unless it exists."""
+        self._files.mkdirs(self._child(name))
+
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         found = self._files.globStatus(self._child(pattern)) or []

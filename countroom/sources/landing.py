@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countroom.keys import ARCHIVE
-from countroom.operators.skew import spread
+from countroom.operators.skew import spread, task_count
 from countroom.scratch import materialize
-from countroom.sources.blobs import file_exists, read_files, write_files
+from countroom.sources.blobs import file_exists, read_first_file, write_files
 from countroom.sources.folders import Folder
 from countroom.tables import RECEIPTS
 
@@ -38,7 +38,8 @@ def read_receipts(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def stream_receipts(spark: SparkSession, landing: str) -> DataFrame:
-    """The receipts as a stream, for loading archives as they land."""
+    """The receipts as a stream, for loading archives as they land. None need have landed yet."""
+    Folder(spark, landing).create(RECEIPTS.name)
     reader = spark.readStream.schema(RECEIPTS.schema)
     return reader.option("maxBytesPerTrigger", RECEIPT_BYTES).parquet(f"{landing}/{RECEIPTS.name}")
 
@@ -46,13 +47,28 @@ def stream_receipts(spark: SparkSession, landing: str) -> DataFrame:
 def with_zip_bytes(archives: DataFrame) -> DataFrame:
     """Open the files that receipts name, unless the rows carry their bytes already.
 
-    ``is_missing`` marks a file that cannot be found. That may be a fault of the machine and not of
-    the archive, so such an archive should be neither loaded nor rejected.
+    Each archive gives one row, however many receipts it has and whichever others share its file.
+    The row is its earliest receipt whose file is there, or else its latest.
+
+    ``is_missing`` marks a file that cannot be found, also if its path is null, a folder or no URI.
+    That need not be a fault of the archive, so it should be neither loaded nor rejected.
     """
     if "zip_bytes" in archives.columns:
         return archives.withColumn("is_missing", F.lit(False))
-    opened = read_files(archives, "file_path", "zip_bytes")
-    return opened.withColumn("is_missing", F.col("zip_bytes").isNull())
+    details = ["arrived_at", *archives.drop(*ARCHIVE, "arrived_at").columns]
+    receipts = F.sort_array(F.collect_set(F.struct(*details)))
+    # The rows are tiny and their files are not, so Spark must not size these tasks by its input.
+    offers = (
+        archives.repartition(task_count(archives.sparkSession), *ARCHIVE)
+        .groupBy(ARCHIVE)
+        .agg(receipts.alias("receipts"), receipts["file_path"].alias("paths"))
+    )
+    chosen = F.element_at("receipts", F.ifnull("file_no", F.lit(-1)))
+    return (
+        read_first_file(offers, "paths", "zip_bytes")
+        .withColumns({name: chosen[name] for name in details})
+        .select(*archives.columns, "zip_bytes", F.col("zip_bytes").isNull().alias("is_missing"))
+    )
 
 
 def delivered(receipts: DataFrame) -> DataFrame:

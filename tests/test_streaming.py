@@ -55,9 +55,11 @@ class Landing:
     def __init__(self, spark, folder):
         self.path, self._receipts = str(folder), Inbox(spark, folder / "receipts", tables.RECEIPTS)
 
-    def announce(self, number, mode="results"):
-        path = self._file(number).as_uri()
-        self._receipts.send(archive(number, mode, None) | {"file_path": path})
+    def announce(self, number, mode="results", **details):
+        self._receipts.send(archive(number, mode, None) | {"file_path": self.uri(number)} | details)
+
+    def uri(self, number):
+        return self._file(number).as_uri()
 
     def deliver(self, number, xml):
         draft = self._file(number).with_suffix(".draft")
@@ -96,6 +98,43 @@ def test_a_file_that_follows_its_receipt_is_loaded_once_after_a_restart(spark, s
     assert rows_of(sources) == [(1, 14), (2, 8)]
 
 
+def test_archives_count_once_each_whatever_files_their_receipts_name(spark, store, tmp_path):
+    landing, hours = Landing(spark, tmp_path), [NIGHT + timedelta(hours=n) for n in range(3)]
+    for name in ("shared", "mirror", "spare"):
+        landing.deliver(name, FIRST)
+    landing.announce(1, "setup", file_path=landing.uri("shared"), arrived_at=NIGHT)
+    landing.announce(2, file_path=landing.uri("shared"), arrived_at=NIGHT)
+    for name, hour in zip(("lost", "spare", "mirror"), hours):
+        landing.announce(3, file_path=landing.uri(name), arrived_at=hour)
+
+    start_loader(store, landing.path).awaitTermination()
+    assert logged_and_pending(store) == [[1, 2, 3], []]
+    log = rows_of(store.read(tables.SYNCS), "sync_no", "loaded_at")
+    assert log == [(1, NIGHT), (2, NIGHT), (3, hours[1])]
+    (_, first), (_, second) = rows_of(store.read(tables.VOTE_UPDATES).groupBy("sync_no").count())
+    assert first == second
+
+
+def test_a_receipt_with_an_unusable_path_waits_and_can_be_corrected(spark, store, tmp_path):
+    def after_a_run():
+        start_loader(store, landing.path).awaitTermination()
+        return logged_and_pending(store)
+
+    landing = Landing(spark, tmp_path)
+    for number, path in enumerate([None, "1.zip", "unknown:/1.zip", tmp_path.as_uri()], 1):
+        landing.announce(number, "test", file_path=path)
+    assert after_a_run() == [[], [1, 2, 3, 4]]
+    landing.announce(1, "test")
+    assert after_a_run() == [[], [1, 2, 3, 4]]
+    landing.deliver(1, FIRST)
+    assert after_a_run() == [[1], [2, 3, 4]]
+
+
+def test_the_loader_may_start_before_anything_has_landed(store, tmp_path):
+    start_loader(store, str(tmp_path / "landing")).awaitTermination()
+    assert store.version == 0
+
+
 def test_a_polling_loader_finds_a_late_file_though_nothing_else_lands(spark, store, tmp_path):
     def wait_for_commit(version):
         deadline = time.monotonic() + 120
