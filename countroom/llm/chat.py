@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from countroom.llm.chat_layouts import LAYOUTS, TURNS, Layout, canonical_turns
+from countroom.llm.chat_layouts import LAYOUTS, TURNS, Layout, canonical_turns, json_of
 from countroom.llm.chat_templates import Template, unescape
 from countroom.llm.corpus import spare_name
 from countroom.llm.joins import lookup_join
@@ -55,7 +55,9 @@ def format_chats(
     template: Template = Template(),
     layouts: Mapping[str, Layout] = LAYOUTS,
 ) -> DataFrame:
-    """Add, or replace, each JSON record's ``fingerprint``, ``layout``, ``formatted`` and mask.
+    """Add, or replace, each record's ``fingerprint``, ``layout``, ``formatted`` and mask.
+
+    The records in ``column`` are JSON texts, or structs, maps or variants.
 
     ``loss_mask`` has the ``start`` and ``end`` of each assistant text, in code points of
     ``formatted``. Both are null for a record that is null, empty, no JSON object or of no known
@@ -63,7 +65,7 @@ def format_chats(
     length are kept whole, and so are all other columns.
     """
     read, written = spare_name(records, "read"), spare_name(records, "written")
-    rows = records.withColumn(read, canonical_turns(column, layouts))
+    rows = records.withColumn(read, canonical_turns(json_of(records, column), layouts))
     rows = rows.withColumn(written, render_turns(F.col(read)["turns"], template))
     added = {name: F.col(read)[name] for name in ("fingerprint", "layout")}
     added |= {name: F.col(written)[name] for name in _RENDERED.names}

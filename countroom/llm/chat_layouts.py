@@ -2,8 +2,8 @@
 
 A record is a JSON object. Its *fingerprint* is a hash of the paths of its nested fields, such as
 ``messages[].role``, and so is the same for all records of one schema, whatever their values, the
-order of their keys or their number of turns. Each fingerprint is matched to a `Layout` once per
-task, and the layout says declaratively where the roles and the texts are.
+order of their keys or their number of turns. Each fingerprint is matched to its layouts once per
+task, and a `Layout` says declaratively where the roles and the texts are.
 """
 
 import json
@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import MapType, StructType, VariantType
 
 from countroom.llm.tasks import over_texts
 
@@ -28,6 +29,7 @@ _READ = pa.struct(
         "turns": TURNS,
     }
 )
+_NESTED_TYPES = (StructType, MapType, VariantType)
 _REMEMBERED_FINGERPRINTS = 100_000
 # A dot or a bracket within a key must not read as a step down.
 _KEY_ESCAPES = str.maketrans({each: f"\\{each}" for each in "\\.["})
@@ -61,13 +63,15 @@ class Field:
 class Messages:
     """A turn for each element of the list at ``items``; ``role`` and ``text`` are paths within it.
 
-    Roles that are in ``aliases`` are renamed, and all others kept.
+    Roles that are in ``aliases`` are renamed, and all others kept. Each value at the paths
+    ``calls``, which is a call of a tool, follows the text as one line of JSON.
     """
 
     items: str
     role: str
     text: str
     aliases: Mapping[str, str] = field(default_factory=dict)
+    calls: Sequence[str] = ("tool_calls[]", "function_call")
 
     def needs(self) -> set[str]:
         """The paths that a record must have."""
@@ -77,13 +81,16 @@ class Messages:
         """The role and the text of each element."""
         for item in _values_at(record, f"{self.items}[]"):
             role = _text_at(item, self.role) or ""
-            yield self.aliases.get(role, role), _text_at(item, self.text) or ""
+            calls = (_as_json(call) for path in self.calls for call in _values_at(item, path))
+            lines = filter(None, (_text_at(item, self.text), *calls))
+            yield self.aliases.get(role, role), "\n".join(lines)
 
 
 # A layout lists the sources of its turns in order.
 Layout = Sequence[Field | Messages]
 
 _SYSTEM = Field("system", "system", optional=True)
+_PROMPTS, _COMPLETIONS = (Messages(items, "role", "content") for items in ("prompt", "completion"))
 
 # The field names that public chat and instruction data sets commonly use.
 LAYOUTS: Mapping[str, Layout] = {
@@ -96,10 +103,9 @@ LAYOUTS: Mapping[str, Layout] = {
         Field("system", "system_instruction.parts", optional=True),
         Messages("contents", "role", "parts", {"model": "assistant"}),
     ),
-    "prompt_messages": (
-        Messages("prompt", "role", "content"),
-        Messages("completion", "role", "content"),
-    ),
+    "prompt_messages": (_SYSTEM, _PROMPTS, _COMPLETIONS),
+    "messages_then_text": (_SYSTEM, _PROMPTS, Field("assistant", "completion")),
+    "text_then_messages": (_SYSTEM, Field("user", "prompt"), _COMPLETIONS),
     "instruction": (_SYSTEM, Field("user", "instruction", "input"), Field("assistant", "output")),
     "instruction_context": (
         _SYSTEM,
@@ -114,14 +120,16 @@ LAYOUTS: Mapping[str, Layout] = {
 def canonical_turns(record: Column | str, layouts: Mapping[str, Layout] = LAYOUTS) -> Column:
     """A struct of each JSON record's ``fingerprint``, ``paths``, ``layout`` and ``turns``.
 
-    The first layout whose paths the record has is chosen; further fields do no harm. A null role
-    or text is empty. A text may also be a list of parts, of which those with a ``text`` are joined.
+    A layout fits if the record has its paths; further fields do no harm. Several fit a row from a
+    table of mixed sources, which has the fields of them all, mostly null. The one that finds most
+    text is then chosen, and of equals the first. A null role or text is empty. A text may also be
+    a list of parts, of which those with a ``text`` are joined.
 
     No record is dropped. One that fits no layout has null ``layout`` and ``turns``. If it is null,
     empty or no JSON object, it has no fingerprint either.
     """
     needs = {name: set().union(*(each.needs() for each in own)) for name, own in layouts.items()}
-    chosen: dict[str, str | None] = {}
+    fitting: dict[str, list[str]] = {}
 
     def read(text: str) -> dict:
         record = json.loads(text)
@@ -129,13 +137,11 @@ def canonical_turns(record: Column | str, layouts: Mapping[str, Layout] = LAYOUT
             return {}
         paths = sorted(set(field_paths(record)))
         fingerprint = xxhash.xxh3_128_hexdigest(json.dumps(paths).encode())
-        if fingerprint not in chosen:
-            if len(chosen) >= _REMEMBERED_FINGERPRINTS:
-                chosen.clear()
-            fitting = (name for name, needed in needs.items() if needed.issubset(paths))
-            chosen[fingerprint] = next(fitting, None)
-        layout = chosen[fingerprint]
-        turns = layout and [turn for source in layouts[layout] for turn in source.turns(record)]
+        if fingerprint not in fitting:
+            if len(fitting) >= _REMEMBERED_FINGERPRINTS:
+                fitting.clear()
+            fitting[fingerprint] = [name for name, own in needs.items() if own.issubset(paths)]
+        layout, turns = _fullest(record, {name: layouts[name] for name in fitting[fingerprint]})
         return {"fingerprint": fingerprint, "paths": paths, "layout": layout, "turns": turns}
 
     def read_if_json(text: str) -> dict:
@@ -154,10 +160,17 @@ def layout_census(
     records: DataFrame, column: str = "record", layouts: Mapping[str, Layout] = LAYOUTS
 ) -> DataFrame:
     """Each schema with its number of ``records``. Those with a null ``layout`` still need one."""
-    read = records.select(canonical_turns(column, layouts).alias("read")).select("read.*")
+    turns = canonical_turns(json_of(records, column), layouts)
+    read = records.select(turns.alias("read")).select("read.*")
     return read.groupBy("fingerprint", "paths", "layout").agg(F.count("*").alias("records"))
 
 
+def json_of(records: DataFrame, column: str) -> Column:
+    """A column of records as JSON, whether it holds that already or structs, maps or variants."""
+    is_nested = isinstance(records.select(column).schema[0].dataType, _NESTED_TYPES)
+    return F.to_json(column, {"ignoreNullFields": "false"}) if is_nested else F.col(column)
+
+
 def field_paths(value: object, above: str = "") -> Iterator[str]:
     """The path of every field at any depth, with repeats. ``[]`` stands for a list's elements."""
     if isinstance(value, dict):
@@ -170,6 +183,15 @@ def field_paths(value: object, above: str = "") -> Iterator[str]:
             yield from field_paths(inner, f"{above}[]")
 
 
+def _fullest(record: dict, layouts: Mapping[str, Layout]) -> tuple[str | None, list | None]:
+    """The name of the first layout that finds as much text as any other, and its turns."""
+    readings = (
+        (name, [turn for source in sources for turn in source.turns(record)])
+        for name, sources in layouts.items()
+    )
+    return max(readings, key=lambda own: sum(len(text) for _, text in own[1]), default=(None, None))
+
+
 def _values_at(record: object, path: str) -> list:
     values = [record]
     for step in path.split("."):
@@ -192,6 +214,10 @@ def _as_text(value: object) -> str:
     return value if isinstance(value, str) else "" if value is None else json.dumps(value)
 
 
+def _as_json(value: object) -> str:
+    return _encodable(json.dumps(value, ensure_ascii=False, sort_keys=True))
+
+
 def _encodable(text: str) -> str:
     """JSON can spell half of a surrogate pair, which UTF-8 cannot. That becomes U+FFFD."""
     if text.isascii():

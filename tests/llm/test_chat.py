@@ -189,3 +189,45 @@ def test_a_conversation_with_a_third_of_the_rows_is_formatted_by_several_tasks(s
     sizes = split.select("conv_id", F.size("turns").alias("size")).collect()
     assert {row.conv_id for row in sizes} == {1, None} and max(row.size for row in sizes) < 450
     assert_same_rows(digest_chats(parts, gathered=True), plain_digests(rows))
+
+
+def turns_by_id(records, column="record"):
+    read = by_id(format_chats(records, column), parse_turns("formatted"))
+    return [turns and list(map(tuple, turns)) for turns in read]
+
+
+@pytest.mark.parametrize("form", ["{}", "to_json({}, map('ignoreNullFields', 'false'))"])
+def test_rows_of_a_table_that_merges_sources_each_keep_their_own_text(spark, form):
+    rows = [
+        {"prompt": "Why?", "completion": "So."},
+        {"instruction": "Why?", "output": "So."},
+        {"instruction": "Why?", "response": "So."},
+        {"messages": said(BRIEF, ASKED, ANSWERED), "prompt": "Why?"},
+        {"prompt": "Why?"},
+    ]
+    names = ("prompt", "completion", "instruction", "output", "response")
+    schema = "doc_id int, messages array<struct<role string, content string>>, "
+    schema += ", ".join(f"{name} string" for name in names)
+    merged = spark.createDataFrame([row | {"doc_id": at} for at, row in enumerate(rows)], schema)
+    records = merged.withColumn("record", F.expr(form.format("struct(*)")))
+    expected = [*[[ASKED, ANSWERED]] * 3, [BRIEF, ASKED, ANSWERED], [ASKED, ("assistant", "")]]
+    assert turns_by_id(records) == expected
+    census = layout_census(records).select(F.size("paths"), "layout", "records")
+    flat = [(7, "instruction", 1), (7, "instruction_context", 1), (7, "prompt", 2)]
+    assert rows_of(census) == [*flat, (9, "messages", 1)]
+
+
+def test_tool_calls_and_half_listed_exchanges_lose_no_text(spark):
+    call, line = {"name": "rain", "arguments": "é"}, '{"arguments": "é", "name": "rain"}'
+    records = [
+        {"messages": [{"role": "assistant", "content": None, "tool_calls": [call, call]}]},
+        {"messages": [{"role": "assistant", "content": "So.", "function_call": call}]},
+        {"prompt": said(BRIEF, ASKED), "completion": "So."},
+        {"system": "Be brief.", "prompt": "Why?", "completion": said(ANSWERED)},
+        {"system": "Be brief.", "prompt": said(ASKED), "completion": said(ANSWERED)},
+    ]
+    assert turns_by_id(documents(spark, list(map(json.dumps, records))), "text") == [
+        [("assistant", f"{line}\n{line}")],
+        [("assistant", f"So.\n{line}")],
+        *[[BRIEF, ASKED, ANSWERED]] * 3,
+    ]
