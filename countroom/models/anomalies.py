@@ -15,9 +15,9 @@ from countroom.keys import AREA, BOOTH, CANDIDATE, ELECTION, RESULT, SYNC, TCP
 from countroom.models.fitting import FOLDS, fit_probability, logistic
 from countroom.operators.labels import with_booth_type, with_party
 from countroom.operators.ordering import with_position
-from countroom.operators.skew import salted_join
+from countroom.operators.skew import salted_join, tasks_sized_for
 from countroom.operators.steps import vote_steps
-from countroom.scratch import materialize
+from countroom.scratch import materialize, settle
 from countroom.sources.election_data import ElectionData
 
 # A correction is material if it moves a count by this many votes and by this log ratio.
@@ -50,6 +50,13 @@ def score_reports(
     updates: DataFrame, booths: DataFrame, candidates: DataFrame, elections: DataFrame
 ) -> DataFrame:
     """Fit the chance of a correction on elections that are not ``held_out``, and score them all."""
+    with tasks_sized_for(updates):
+        return settle(lambda: _ranked_reports(updates, booths, candidates, elections))
+
+
+def _ranked_reports(
+    updates: DataFrame, booths: DataFrame, candidates: DataFrame, elections: DataFrame
+) -> DataFrame:
     reports = with_booth_type(with_party(_with_fates(_reports(updates)), candidates), booths)
     folds = latest_elections(elections, updates)
     reports = materialize(salted_join(reports, folds, ELECTION, BOOTH))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from countroom.functions.numbers import sums
 from countroom.keys import ELECTION, SYNC
-from countroom.operators.skew import salted_join, task_count
+from countroom.operators.skew import salted_join, summary_join, task_count
 from countroom.operators.steps import vote_steps
 from countroom.operators.votes import type_totals
 
@@ -63,7 +63,7 @@ def with_phase(rows: DataFrame, clock: Column, phases: int, spread_by: Sequence[
     )
     elapsed = F.zeroifnull(F.try_divide(clock - first, last - first))
     phase = F.least(F.floor(phases * elapsed), F.lit(phases - 1)).alias("phase")
-    return salted_join(rows, spans, ELECTION, spread_by).select(*rows.columns, phase)
+    return summary_join(rows, spans, ELECTION, spread_by).select(*rows.columns, phase)
 
 
 def totals_at(moments: DataFrame, gains: DataFrame, key: Sequence[str], **totals: str) -> DataFrame:

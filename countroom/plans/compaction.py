@@ -1,16 +1,18 @@
 """A trial of compaction: fragment a store by many loads, rewrite it, and compare every table."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countroom.functions.numbers import sum_where
-from countroom.keys import ELECTION, RESULT, SYNC
+from countroom.keys import AREA, ELECTION, RESULT, SYNC
 from countroom.operators.results import results_from
+from countroom.operators.skew import task_count, tasks_sized_for
 from countroom.operators.timeline import with_phase
 from countroom.operators.votes import sending_order
-from countroom.scratch import materialize
 from countroom.sources.election_data import ElectionData
 from countroom.store.parquet import Change, Store, scratch_store
 from countroom.tables import AREAS, BOOTHS, CANDIDATES, RESULTS, SYNCS, VOTE_UPDATES
@@ -46,22 +48,26 @@ def store_compaction(spark: SparkSession, data_dir: str, loads: int = 8) -> Data
 
 
 def load_in_steps(store: Store, data: ElectionData, loads: int) -> None:
-    """Import the dimensions, and then each election's syncs in order over so many commits."""
+    """Import the dimensions, and then each election's syncs in order over so many commits.
+
+    A vote row is shuffled once, to its area's bucket. The history and the results both keep those
+    buckets, so deriving, compacting and comparing them does not move it again.
+    """
     store.commit(*(Change(table, data.read(table)) for table in (AREAS, BOOTHS, CANDIDATES)))
-    last_sent = data.vote_updates.groupBy(*RESULT, "sync_no").agg(
-        F.max("row_pos").alias("row_pos"),
-        *(F.max_by(name, "row_pos").alias(name) for name in ("votes", "loaded_at")),
-    )
-    both = last_sent.unionByName(data.syncs, allowMissingColumns=True)
-    phased = materialize(with_phase(both, F.col("sync_no"), loads, [*SYNC, *RESULT]))
+    log, is_logged = data.syncs.withColumn("logged", F.lit(True)), F.col("logged").isNotNull()
+    both = data.vote_updates.unionByName(log, allowMissingColumns=True)
     order, is_vote = sending_order(data.vote_updates), F.col("row_pos").isNotNull()
-    for phase in range(loads):
-        due = phased.where(F.col("phase") == phase)
-        store.commit(
-            Change(SYNCS, due.where(~is_vote)),
-            Change(VOTE_UPDATES, due.where(is_vote)),
-            Change(RESULTS, results_from(due.where(is_vote).select(last_sent.columns), order)),
-        )
+    with tasks_sized_for(data.vote_updates):
+        phased = with_phase(both, F.col("sync_no"), loads, [*SYNC, *RESULT])
+        for phase in range(loads):
+            due = phased.where(F.col("phase") == phase)
+            with _cached(_last_sent(due.where(~is_logged))) as sent:
+                rows = sent.unionByName(due.where(is_logged), allowMissingColumns=True)
+                store.commit(
+                    Change(SYNCS, rows.where(~is_vote).hint("rebalance")),
+                    Change(VOTE_UPDATES, sent.where(is_vote), bucket_by=AREA),
+                    Change(RESULTS, results_from(sent.where(is_vote), order), bucket_by=AREA),
+                )
 
 
 def compare_tables(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -83,3 +89,22 @@ def compare_tables(before: DataFrame, after: DataFrame) -> DataFrame:
         vote_sum.alias("vote_sum"),
         null_votes.alias("null_votes"),
     )
+
+
+def _last_sent(updates: DataFrame) -> DataFrame:
+    """Each result key's last row in each sync, dealt out by area."""
+    by_area = updates.repartition(task_count(updates.sparkSession), *AREA)
+    return by_area.groupBy(*RESULT, "sync_no").agg(
+        F.max("row_pos").alias("row_pos"),
+        *(F.max_by(name, "row_pos").alias(name) for name in ("votes", "loaded_at")),
+    )
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for the block. Unlike a written copy, they keep their partitioning."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from countroom.keys import AREA_WORDS, BOOTH, ELECTION
 from countroom.operators.results import results_from
-from countroom.operators.skew import salted_join
+from countroom.operators.skew import summary_join, tasks_sized_for
 from countroom.operators.votes import sending_order, type_totals
 from countroom.plans.load import missing_tables
 from countroom.plans.upkeep import upsert_votes
@@ -30,16 +30,17 @@ def election_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data, store = ElectionData(spark, data_dir), scratch_store(spark, prefix="all_elections")
     last_syncs = data.vote_updates.groupBy(ELECTION).agg(F.max("sync_no").alias("last_sync"))
-    updates = salted_join(data.vote_updates, last_syncs, ELECTION, BOOTH)
     is_last, order = F.col("sync_no") == F.col("last_sync"), sending_order(data.vote_updates)
-    store.commit(
-        *missing_tables(store),
-        *(Change(table, data.read(table)) for table in (AREAS, BOOTHS, CANDIDATES)),
-        Change(RESULTS, results_from(updates.where(~is_last), order)),
-    )
-    common = publish_lasting_views(store)
-    own = publish_election_views(store, data.elections, _largest(data.elections, data.areas))
-    upsert_votes(store, updates.where(is_last), order)
+    with tasks_sized_for(data.vote_updates):
+        updates = summary_join(data.vote_updates, last_syncs, ELECTION, BOOTH)
+        store.commit(
+            *missing_tables(store),
+            *(Change(table, data.read(table)) for table in (AREAS, BOOTHS, CANDIDATES)),
+            Change(RESULTS, results_from(updates.where(~is_last), order)),
+        )
+        common = publish_lasting_views(store)
+        own = publish_election_views(store, data.elections, _largest(data.elections, data.areas))
+        upsert_votes(store, updates.where(is_last), order)
 
     path = f"{scratch_folder(spark, 'figures')}/rows"
     read_views(spark.newSession(), common, own).write.parquet(path)

@@ -99,6 +99,10 @@ def _overwrites(new: Column, old: Column) -> Column:
 
 def _make_equal(replica: Store, wanted: Mapping[Table, DataFrame], sizes: DataFrame) -> DataFrame:
     def compare(table: Table) -> tuple[DataFrame, Change | None]:
+        if replica.is_blank(table):
+            # Every row is missing, so the source's own files already are the differences.
+            found = wanted[table].withColumn("outcome", F.lit("inserted"))
+            return found, None if found.isEmpty() else Change(table, wanted[table])
         found = differences(table, wanted[table], replica.read(table))
         found, counts = materialize_counting(found, sent=~_is("deleted"), stale=F.col("is_stale"))
         return found, _change(replica, table, found, counts)

@@ -11,8 +11,10 @@ from countroom.keys import AREA, BOOTH, CANDIDATE, RESULT
 from countroom.operators.labels import summarize_booths
 from countroom.operators.leaders import front_two
 from countroom.operators.results import results_from
-from countroom.operators.votes import type_totals
+from countroom.operators.skew import task_count
+from countroom.operators.votes import sending_order, type_totals
 from countroom.scratch import materialize
+from countroom.session import session_defaults
 from countroom.sources.election_data import ElectionData
 from countroom.store.parquet import Change, Store, scratch_store
 from countroom.streaming.jobs import OFF_HEAP_STATE, replay, start_job, upsert_table
@@ -38,6 +40,9 @@ DROP_ALERTS = upsert_table(
     RESULT,
 )
 
+# Lets a join by booth or by candidate take rows that are dealt out by area as they lie.
+_JOIN_WITHIN_AREAS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def stream_booth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the vote history through the live per-booth report, and return where it ends."""
@@ -117,13 +122,16 @@ def _start_report(
     """Upsert each batch into the results, then report anew on just the keys that it touched.
 
     A report adds up counts that replace each other. Spark cannot chain those two aggregates
-    without a watermark, so the stored results hold the state between them.
+    without a watermark, so the stored results hold the state between them. They are bucketed by
+    area, and a report stays within areas, so a count is shuffled only once, as it comes in.
     """
 
     def apply(batch: DataFrame) -> None:
-        store.commit(Change(RESULTS, results_from(batch)))
+        by_area = batch.repartition(task_count(store.spark), *AREA)
+        store.commit(Change(RESULTS, results_from(by_area, sending_order(batch)), bucket_by=AREA))
         touched = materialize(batch.select(*table.key).distinct())
-        store.commit(Change(table, report(store.read(RESULTS, within=touched))))
+        with session_defaults(store.spark, _JOIN_WITHIN_AREAS):
+            store.commit(Change(table, report(store.read(RESULTS, within=touched))))
 
     return start_job(store, table.name, updates, apply, every)
 
