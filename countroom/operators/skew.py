@@ -97,8 +97,8 @@ def summary_join(
     meet it. So the summary is computed and counted first, and broadcast if it can be. Otherwise
     the joined rows are written once. Either way, reading the result takes no shuffle.
     """
-    summary, found = materialize_counting(summary, rows=F.lit(True))
-    if found["rows"] <= MAX_SUMMARY_ROWS and _broadcast_limit(rows.sparkSession) > 0:
+    summary, found = materialize_counting(summary, groups=F.lit(True))
+    if found["groups"] <= MAX_SUMMARY_ROWS and _broadcast_limit(rows.sparkSession) > 0:
         return rows.join(F.broadcast(summary), list(on), how)
     return materialize(salted_join(rows, summary, on, spread_by, how))
 
