@@ -7,23 +7,30 @@ process and hides empty ones. Here each task opens just the paths that its rows
 import posixpath
 import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from countroom.operators.skew import task_count
+from countroom.session import session_defaults
 
-BATCH_BYTES = 16 * 1024 * 1024
+# Files go to and from Python in batches of about this size. A worker holds a few copies of one.
+BATCH_BYTES = 2 * 1024 * 1024
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Python gets its rows in batches of `BATCH_BYTES`, however wide they are."""
+    return session_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def with_blobs(
     rows: DataFrame,
     sources: Sequence[str],

@@ -162,6 +162,8 @@ class _Content:
         if tag:
             markup.append(f"</{tag}>")
         if tag and tag == self._area:
+            # One string takes a fraction of the memory of a string for every tag.
+            markup[:] = ["".join(markup)]
             self._open_areas -= 1
             if not self._open_areas:
                 self._finished = len(self._areas)

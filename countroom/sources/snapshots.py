@@ -11,8 +11,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from countroom.functions.times import generation_time
 from countroom.keys import AREA_WORDS
 from countroom.operators.skew import spread, task_count
-from countroom.scratch import materialize_counting
-from countroom.sources.blobs import with_blobs
+from countroom.scratch import materialize, materialize_counting
+from countroom.sources.blobs import small_batches, with_blobs
 from countroom.sources.flattening import PIECE, Piece, flattened, is_large, snapshot_reader
 from countroom.sources.layout import ATTRIBUTES, CHILDREN, LEAVES, TIME, TOP_LEVEL
 from countroom.sources.plain_xml import is_plain_text
@@ -71,7 +71,8 @@ def parse_snapshots(
     anyway can ask for them ``in_pieces``, with the columns of a `Piece`. All others are parsed
     where they lie, in the JVM.
     """
-    ready, awkward = _sorted_out(documents, any_depth)
+    with small_batches(documents.sparkSession):
+        ready, awkward = _sorted_out(documents, any_depth)
     if in_pieces:
         ready = ready.withColumns({name: F.lit(v) for name, v in Piece._field_defaults.items()})
         pieces = ready.unionByName(_cut(awkward, any_depth).drop("document")) if awkward else ready
@@ -146,7 +147,9 @@ def _sorted_out(documents: DataFrame, any_depth: bool) -> tuple[DataFrame, DataF
         set_aside = F.broadcast(awkward.select(digest.alias("set_aside")))
         documents = documents.join(set_aside, digest == set_aside["set_aside"], "anti")
     if any_depth:
-        documents = documents.withColumn("xml_text", flattened(xml_text, F.col("area_word")))
+        # Written now, since a later job would hand Python batches of the session's usual size.
+        rewritten = flattened(xml_text, F.col("area_word"))
+        documents = materialize(documents.withColumn("xml_text", rewritten))
     return documents, awkward if found["documents"] else None
 
 

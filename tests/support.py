@@ -71,6 +71,17 @@ def running_ahead(
         yield rows_from
 
 
+def in_batches_under(rows: DataFrame, limit: int) -> DataFrame:
+    """The same rows, which fail any job that hands Python more than ``limit`` bytes at once."""
+
+    def check(batches):
+        for batch in batches:
+            assert batch.nbytes <= limit, f"a batch of {batch.nbytes} bytes"
+            yield batch
+
+    return rows.mapInArrow(check, rows.schema)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted plain tuples."""
     return _normalized((frame.select(*columns) if columns else frame).collect())
