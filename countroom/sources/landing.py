@@ -18,8 +18,9 @@ from countroom.sources.blobs import file_exists, read_first_file, write_files
 from countroom.sources.folders import Folder
 from countroom.tables import RECEIPTS
 
-# A live loader takes about this much of a backlog of receipts at a time: some 20,000 archives.
-RECEIPT_BYTES = 512 * 1024
+# A live loader takes about this much of a backlog of receipts at a time: some 300,000 archives.
+# Every load also looks through the stored log and results, so a backlog should take few of them.
+RECEIPT_BYTES = 8 * 1024 * 1024
 
 
 def land_archives(archives: DataFrame, landing: str) -> None:
