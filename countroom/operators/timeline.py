@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from countroom.functions.numbers import sums
 from countroom.keys import ELECTION, SYNC
@@ -56,14 +57,27 @@ def every_sync_since_first(updates: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def with_phase(rows: DataFrame, clock: Column, phases: int, spread_by: Sequence[str]) -> DataFrame:
-    """Add ``phase``: which of so many equal spans of its election's ``clock`` a row lies in."""
-    clock, first, last = clock.cast("double"), F.col("first_tick"), F.col("last_tick")
-    spans = rows.groupBy(ELECTION).agg(
-        F.min(clock).alias("first_tick"), F.max(clock).alias("last_tick")
-    )
-    elapsed = F.zeroifnull(F.try_divide(clock - first, last - first))
-    phase = F.least(F.floor(phases * elapsed), F.lit(phases - 1)).alias("phase")
-    return summary_join(rows, spans, ELECTION, spread_by).select(*rows.columns, phase)
+    """Add ``phase``: which of so many equal spans of its election's ``clock`` a row lies in.
+
+    The clock is a number or a time. Arithmetic on times is slow, so their spans are marked off once
+    for each election, and a row is only compared with the marks.
+    """
+    if isinstance(rows.select(clock).schema[0].dataType, NumericType):
+        clock, first, last = clock.cast("double"), F.col("first_tick"), F.col("last_tick")
+        marks = {"first_tick": F.min(clock), "last_tick": F.max(clock)}
+        elapsed = F.zeroifnull(F.try_divide(clock - first, last - first))
+        phase = F.least(F.floor(phases * elapsed), F.lit(phases - 1))
+    else:
+        first, last = F.min(clock), F.max(clock)
+        marks = {
+            f"phase_{number}": F.when(last > first, first + (last - first) * number / phases)
+            for number in range(phases)
+        }
+        reached = (F.when(clock >= F.col(name), number) for number, name in enumerate(marks))
+        phase = F.greatest(F.lit(0), *reached).cast("bigint")
+    spans = rows.groupBy(ELECTION).agg(*(mark.alias(name) for name, mark in marks.items()))
+    marked = summary_join(rows, spans, ELECTION, spread_by)
+    return marked.select(*rows.columns, phase.alias("phase"))
 
 
 def totals_at(moments: DataFrame, gains: DataFrame, key: Sequence[str], **totals: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from countroom.functions.times import seconds_between
 from countroom.operators.skew import tasks_sized_for
 from countroom.operators.timeline import with_phase
 from countroom.scratch import scratch_folder, scratch_scope
@@ -85,10 +84,9 @@ def deliveries(history: DataFrame, clock: str) -> list[DataFrame]:
     Every election is thus under way in every delivery. As in a live feed, some rows come late.
     """
     identity = [name for name, kind in history.dtypes if kind != "binary"]
-    seconds = seconds_between(F.lit("2000-01-01").cast("timestamp_ntz"), F.col(clock))
     is_late = F.pmod(F.xxhash64(*identity), F.lit(LATE_EVERY)) == 0
     delivery = F.least(F.col("phase") + is_late.cast("int"), F.lit(DELIVERIES - 1))
-    rows = with_phase(history, seconds, DELIVERIES, identity).withColumn("phase", delivery)
+    rows = with_phase(history, F.col(clock), DELIVERIES, identity).withColumn("phase", delivery)
     return [rows.where(F.col("phase") == number).drop("phase") for number in range(DELIVERIES)]
 
 
