@@ -5,12 +5,13 @@ gives the same table for any batching, order or repetition of its input, so a lo
 rows without reading those that are stored.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countroom.keys import RESULT
+from countroom.operators.skew import task_count
 from countroom.operators.votes import sending_order
 
 # Sorts by arrival. History that was imported has no archive, and so precedes every archive.
@@ -38,12 +39,18 @@ RESULT_MERGE = {
 RESULT_COLUMNS = [*RESULT, "votes", "last_update"]
 
 
-def results_from(updates: DataFrame, order: Column | None = None) -> DataFrame:
+def results_from(
+    updates: DataFrame, order: Column | None = None, dealt_by: Sequence[str] = RESULT
+) -> DataFrame:
     """Reduce sent vote rows to one row of the results table per key.
 
     ``last_update`` is the time at which the key was first loaded; overwrites do not move it.
     Rows that come straight from archives have an ``archive_id``. A caller that knows how its
     rows sort can pass ``order`` and save `sending_order` its check.
+
+    The rows are shuffled as they are, by the columns ``dealt_by``, which should be those of the
+    table's buckets; give none if they already lie so. A partly reduced row takes three times the
+    bytes of a sent one, and the longer a history is, the fewer rows of a key meet in one task.
     """
     order = sending_order(updates) if order is None else order
     from_archives = "archive_id" in updates.columns
@@ -55,6 +62,8 @@ def results_from(updates: DataFrame, order: Column | None = None) -> DataFrame:
         arrived_at = F.when(archive_id.isNotNull(), pick("loaded_at", order))
         return F.struct(arrived_at, archive_id, sync_no, pick("row_pos", order)).cast(SENT_TYPE)
 
+    if dealt_by:
+        updates = updates.repartition(task_count(updates.sparkSession), *dealt_by)
     return updates.groupBy(RESULT).agg(
         F.max_by("votes", order).alias("votes"),
         F.min_by("loaded_at", order).alias("last_update"),

@@ -46,6 +46,11 @@ def tasks_sized_for(scan: DataFrame) -> AbstractContextManager[None]:
     return session_defaults(spark, sizes)
 
 
+def joins_within_areas(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a join by booth or candidate does not move rows that lie by area."""
+    return session_defaults(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
+
+
 def spread(scan: DataFrame, key: Sequence[str]) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores. Larger ones are not moved."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

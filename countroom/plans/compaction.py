@@ -63,10 +63,11 @@ def load_in_steps(store: Store, data: ElectionData, loads: int) -> None:
             due = phased.where(F.col("phase") == phase)
             with _cached(_last_sent(due.where(~is_logged))) as sent:
                 rows = sent.unionByName(due.where(is_logged), allowMissingColumns=True)
+                results = results_from(sent.where(is_vote), order, dealt_by=())
                 store.commit(
                     Change(SYNCS, rows.where(~is_vote).hint("rebalance")),
                     Change(VOTE_UPDATES, sent.where(is_vote), bucket_by=AREA),
-                    Change(RESULTS, results_from(sent.where(is_vote), order), bucket_by=AREA),
+                    Change(RESULTS, results, bucket_by=AREA),
                 )
 
 

@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countroom.keys import AREA_WORDS, BOOTH, ELECTION
+from countroom.keys import AREA, AREA_WORDS, BOOTH, ELECTION
 from countroom.operators.results import results_from
-from countroom.operators.skew import summary_join, tasks_sized_for
+from countroom.operators.skew import joins_within_areas, summary_join, tasks_sized_for
 from countroom.operators.votes import sending_order, type_totals
 from countroom.plans.load import missing_tables
 from countroom.plans.upkeep import upsert_votes
@@ -26,7 +26,8 @@ _FIGURES = ["row_count", "primary_votes", "tcp_votes"]
 def election_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish lasting views before each election's last sync, and total what they show after it.
 
-    The largest state election and the largest council election also get views of their own.
+    The largest state election and the largest council election also get views of their own. The
+    results are bucketed by area, so a vote row is shuffled once and reading a view moves no count.
     """
     data, store = ElectionData(spark, data_dir), scratch_store(spark, prefix="all_elections")
     last_syncs = data.vote_updates.groupBy(ELECTION).agg(F.max("sync_no").alias("last_sync"))
@@ -36,14 +37,15 @@ def election_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         store.commit(
             *missing_tables(store),
             *(Change(table, data.read(table)) for table in (AREAS, BOOTHS, CANDIDATES)),
-            Change(RESULTS, results_from(updates.where(~is_last), order)),
+            Change(RESULTS, results_from(updates.where(~is_last), order, AREA), bucket_by=AREA),
         )
         common = publish_lasting_views(store)
         own = publish_election_views(store, data.elections, _largest(data.elections, data.areas))
         upsert_votes(store, updates.where(is_last), order)
 
-    path = f"{scratch_folder(spark, 'figures')}/rows"
-    read_views(spark.newSession(), common, own).write.parquet(path)
+    reader, path = spark.newSession(), f"{scratch_folder(spark, 'figures')}/rows"
+    with joins_within_areas(reader):
+        read_views(reader, common, own).write.parquet(path)
     reports = data.elections.select(*ELECTION, F.explode(F.lit(list(REPORTS))).alias("report"))
     return reports.join(spark.read.parquet(path), reports.columns, "left").fillna(0, _FIGURES)
 

@@ -55,7 +55,7 @@ def ensure_tables(store: Store) -> None:
 
 def upsert_votes(store: Store, updates: DataFrame, order: Column | None = None) -> None:
     """Insert the keys of ``updates`` that are new and overwrite the others. Nothing is deleted."""
-    store.commit(Change(RESULTS, results_from(updates, order)))
+    store.commit(Change(RESULTS, results_from(updates, order, store.bucket_columns(RESULTS))))
 
 
 def count_stored_rows(store: Store, elections: DataFrame) -> DataFrame:

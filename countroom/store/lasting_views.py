@@ -16,12 +16,12 @@ from countroom.functions.parties import MAIN_PARTIES, PartyColumns
 from countroom.keys import AREA_WORDS
 from countroom.store.catalog import define_view, full_name
 from countroom.store.parquet import Store
-from countroom.store.views import ReportViews, definitions, view_names
+from countroom.store.views import SPARK_HINT, ReportViews, definitions, view_names
 
 
 def publish_lasting_views(store: Store, parties: PartyColumns = MAIN_PARTIES) -> ReportViews:
     """Define both views in the current database, replacing older ones; return their full names."""
-    queries = definitions(store, parties, "STRING", prefixed=False)
+    queries = definitions(store, parties, "STRING", prefixed=False, hint=SPARK_HINT)
     store.keep_views({full_name(store.spark, name): query for name, query in queries.items()})
     return _full_names(store)
 

@@ -136,6 +136,10 @@ class Store:
         """Whether the table has no files at all, which is known without a Spark job."""
         return not self._stored(table).files.rows
 
+    def bucket_columns(self, table: Table) -> Sequence[str]:
+        """The columns that choose a row's bucket. Rows dealt out by them are not moved again."""
+        return self._stored(table).files.bucket_by or table.key
+
     def read(self, table: Table, within: DataFrame | None = None) -> DataFrame:
         """The table's current rows; none if it is missing. Later commits do not alter the result.
 

@@ -7,6 +7,9 @@ from countroom.store.database import Database
 from countroom.store.parquet import Store
 from countroom.tables import REPORTED, RESULTS
 
+# There are only two vote types, so a shuffle to meet them would put all counts into two tasks.
+SPARK_HINT = "/*+ BROADCAST(t) */"
+
 _COUNTS = """
 FROM `{results}` r
 JOIN `{vote_types}` t ON t.`vote_type` = r.`vote_type`
@@ -21,7 +24,7 @@ JOIN `{booths}` b ON b.`election_id` = r.`election_id` AND b.`{area_id}` = r.`{a
 """
 
 _DETAIL = """
-SELECT r.`election_id`, r.`{area_id}`, a.`{area_name}`, r.`booth_id`, b.`booth_name`,
+SELECT {hint} r.`election_id`, r.`{area_id}`, a.`{area_name}`, r.`booth_id`, b.`booth_name`,
        c.`ballot_position`, c.`ballot_name`, c.`party`, r.`vote_type`, t.`type`, r.`votes`
 {counts} {places}
 """
@@ -33,7 +36,7 @@ SELECT r.`election_id`, r.`{area_id}`, a.`{area_name}`, r.`booth_id`, b.`booth_n
 FROM (
     SELECT `election_id`, `{area_id}`, `booth_id`, {sums}
     FROM (
-        SELECT r.`election_id`, r.`{area_id}`, r.`booth_id`, r.`vote_type`, r.`votes`,
+        SELECT {hint} r.`election_id`, r.`{area_id}`, r.`booth_id`, r.`vote_type`, r.`votes`,
                CASE WHEN LENGTH(c.`party`) <= {code_length} THEN UPPER(CAST(c.`party` AS {text}))
                     ELSE '' END AS `party_code`
         {counts}
@@ -65,7 +68,7 @@ def publish_views(store: Store, parties: PartyColumns = MAIN_PARTIES) -> ReportV
     appear after `Store.refresh`.
     """
     store.register(*REPORTED)
-    for name, query in definitions(store, parties, "STRING").items():
+    for name, query in definitions(store, parties, "STRING", hint=SPARK_HINT).items():
         store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")
     return view_names(store)
 
@@ -79,7 +82,7 @@ def publish_database_views(
 
 
 def definitions(
-    store: Store, parties: PartyColumns, text_type: str, prefixed: bool = True
+    store: Store, parties: PartyColumns, text_type: str, prefixed: bool = True, hint: str = ""
 ) -> dict[str, str]:
     """The query of each view, over the store's table names with or without its prefix."""
     views = view_names(store)
@@ -88,7 +91,7 @@ def definitions(
         for table in REPORTED
     }
     names |= {column: store.stored_name(column) for column in ("area_id", "area_name")}
-    names |= {"counts": _COUNTS.format(**names), "places": _PLACES.format(**names)}
+    names |= {"counts": _COUNTS.format(**names), "places": _PLACES.format(**names), "hint": hint}
     sums = parties.sums()
     per_booth = _PER_BOOTH.format(
         **names,

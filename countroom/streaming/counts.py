@@ -11,10 +11,9 @@ from countroom.keys import AREA, BOOTH, CANDIDATE, RESULT
 from countroom.operators.labels import summarize_booths
 from countroom.operators.leaders import front_two
 from countroom.operators.results import results_from
-from countroom.operators.skew import task_count
-from countroom.operators.votes import sending_order, type_totals
+from countroom.operators.skew import joins_within_areas
+from countroom.operators.votes import type_totals
 from countroom.scratch import materialize
-from countroom.session import session_defaults
 from countroom.sources.election_data import ElectionData
 from countroom.store.parquet import Change, Store, scratch_store
 from countroom.streaming.jobs import OFF_HEAP_STATE, replay, start_job, upsert_table
@@ -40,9 +39,6 @@ DROP_ALERTS = upsert_table(
     RESULT,
 )
 
-# Lets a join by booth or by candidate take rows that are dealt out by area as they lie.
-_JOIN_WITHIN_AREAS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
-
 
 def stream_booth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the vote history through the live per-booth report, and return where it ends."""
@@ -127,10 +123,9 @@ def _start_report(
     """
 
     def apply(batch: DataFrame) -> None:
-        by_area = batch.repartition(task_count(store.spark), *AREA)
-        store.commit(Change(RESULTS, results_from(by_area, sending_order(batch)), bucket_by=AREA))
+        store.commit(Change(RESULTS, results_from(batch, dealt_by=AREA), bucket_by=AREA))
         touched = materialize(batch.select(*table.key).distinct())
-        with session_defaults(store.spark, _JOIN_WITHIN_AREAS):
+        with joins_within_areas(store.spark):
             store.commit(Change(table, report(store.read(RESULTS, within=touched))))
 
     return start_job(store, table.name, updates, apply, every)
