@@ -15,7 +15,7 @@ from countroom.keys import AREA, BOOTH, CANDIDATE, ELECTION, RESULT, SYNC, TCP
 from countroom.models.fitting import FOLDS, fit_probability, logistic
 from countroom.operators.labels import with_booth_type, with_party
 from countroom.operators.ordering import with_position
-from countroom.operators.skew import salted_join, tasks_sized_for
+from countroom.operators.skew import joins_within_areas, salted_join, task_count, tasks_sized_for
 from countroom.operators.steps import vote_steps
 from countroom.scratch import materialize, settle
 from countroom.sources.election_data import ElectionData
@@ -57,9 +57,14 @@ def score_reports(
 def _ranked_reports(
     updates: DataFrame, booths: DataFrame, candidates: DataFrame, elections: DataFrame
 ) -> DataFrame:
-    reports = with_booth_type(with_party(_with_fates(_reports(updates)), candidates), booths)
+    reports = _with_fates(_by_area(_reports(updates)))
+    # Spark takes a few columns of these tables to be far smaller than they are, and would give
+    # every task all of their rows. This way a task holds only those of its own areas.
+    booths, candidates = (each.hint("shuffle_hash") for each in (booths, candidates))
+    reports = with_booth_type(with_party(reports, candidates), booths)
     folds = latest_elections(elections, updates)
-    reports = materialize(salted_join(reports, folds, ELECTION, BOOTH))
+    with joins_within_areas(updates.sparkSession):
+        reports = materialize(salted_join(reports, folds, ELECTION, BOOTH))
 
     votes, booth_votes = F.col("count"), F.col("booth_votes")
     is_fall = votes < F.col("previous_count")
@@ -106,7 +111,7 @@ def _reports(updates: DataFrame) -> DataFrame:
     here less those elsewhere in the area, and 0 if there are no votes on either side to compare.
     """
     votes, previous = F.col("count"), F.col("previous_count")
-    sent = vote_steps(updates).select(
+    sent = vote_steps(_by_area(updates)).select(
         *RESULT,
         "sync_no",
         "votes",
@@ -170,6 +175,11 @@ def _with_fates(reports: DataFrame) -> DataFrame:
     )
 
 
+def _by_area(rows: DataFrame) -> DataFrame:
+    """Each task gets whole keys, so what it holds does not depend on how the files were filled."""
+    return rows.repartition(task_count(rows.sparkSession), *AREA)
+
+
 def _log_odds(votes: Column, total: Column) -> Column:
     """The log odds of a share, with half a vote added to either side so that it stays finite."""
     return F.log((votes + 0.5) / (total - votes + 0.5))

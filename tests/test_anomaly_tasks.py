@@ -1,10 +1,12 @@
 """The tasks that score reports grow in number with the history, and not in size."""
 
+import re
 from datetime import datetime
 
 from countroom import tables
 from countroom.models import anomalies
 from countroom.operators import skew
+from tests.support import write_table
 
 
 def test_reports_are_scored_in_tasks_sized_for_the_history(spark, monkeypatch):
@@ -26,3 +28,26 @@ def test_reports_are_scored_in_tasks_sized_for_the_history(spark, monkeypatch):
     assert scored.count() == len(sent)
     assert set(tasks) == {6}
     assert skew.task_count(spark) == usual
+
+
+def test_a_task_holds_only_its_own_keys_booths_and_candidates(
+    spark, tmp_path, plan_of, monkeypatch
+):
+    key = dict.fromkeys(tables.RESULTS.key, 1) | {"ballot_position": 1, "row_pos": 1}
+    sent = [key | {"sync_no": number, "votes": number} for number in (1, 2)]
+    others = (tables.BOOTHS, tables.CANDIDATES, tables.ELECTIONS)
+    for table, rows in {tables.VOTE_UPDATES: sent, **dict.fromkeys(others, [key])}.items():
+        write_table(tmp_path, table, rows)
+    plans, materialize = [], anomalies.materialize
+
+    def noting_plans(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(anomalies, "materialize", noting_plans)
+    assert anomalies.count_anomaly_scores(spark, str(tmp_path)).count() == len(sent)
+    steps, _, labelled = plans
+    _, shuffled = steps.split("Exchange ")
+    assert "Aggregate" not in shuffled
+    assert labelled.count("ShuffledHashJoin") == 2
+    assert not re.search(r"BroadcastHashJoin .*LeftOuter", labelled)
