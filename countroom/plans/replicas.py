@@ -78,7 +78,9 @@ def differences(table: Table, wanted: DataFrame, held: DataFrame) -> DataFrame:
     """
     key, names = list(table.key), RESULT_COLUMNS if table is RESULTS else wanted.columns
     whole, new, old = F.struct(*wanted.columns[len(key) :]), F.col("new"), F.col("old")
-    once = held.groupBy(key).agg(F.any_value(whole).alias("old"), F.count("*").alias("copies"))
+    # Held rows are sorted to find repeated keys, so only the columns that matter go along.
+    seen = F.struct(*names[len(key) :], *(["last_sent"] if table is RESULTS else []))
+    once = held.groupBy(key).agg(F.any_value(seen).alias("old"), F.count("*").alias("copies"))
     paired = wanted.select(*key, whole.alias("new")).join(once, key, "full")
     changes = (~new[name].eqNullSafe(old[name]) for name in names[len(key) :])
     outcome = (

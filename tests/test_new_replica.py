@@ -1,8 +1,10 @@
-"""A new replica is filled straight from the source's files."""
+"""A new replica is filled straight from the source's files, and others are compared narrowly."""
+
+import re
 
 from countroom.plans import replicas
 from countroom.store.parquet import Change, Store
-from countroom.tables import AREAS
+from countroom.tables import AREAS, RESULTS
 from tests.support import rows_of
 
 
@@ -21,3 +23,13 @@ def test_a_new_replica_is_filled_without_pairing_rows(spark, store, tmp_path, mo
     assert rows_of(figures) == [("new", "areas", 1, 2, 0, 0, 0, 2)]
     assert rows_of(Store(spark, location).read(AREAS)) == rows_of(store.read(AREAS))
     assert not failures and not paired
+
+
+def test_held_results_are_read_only_in_the_columns_that_decide(spark, tmp_path, plan_of):
+    key, path = dict.fromkeys(RESULTS.key, 1), str(tmp_path / "held")
+    wanted, held = (spark.createDataFrame([key | {"votes": n}], RESULTS.struct) for n in (None, 0))
+    held.write.parquet(path)
+    found = replicas.differences(RESULTS, wanted, spark.read.parquet(path))
+    columns = re.search(r"FileScan parquet \[(.*?)\]", plan_of(found))[1]
+    assert "last_sent" in columns and "first_sent" not in columns
+    assert rows_of(found, "votes", "outcome") == [(None, "updated")]
