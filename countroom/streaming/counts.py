@@ -119,14 +119,16 @@ def _start_report(
 
     A report adds up counts that replace each other. Spark cannot chain those two aggregates
     without a watermark, so the stored results hold the state between them. They are bucketed by
-    area, and a report stays within areas, so a count is shuffled only once, as it comes in.
+    area, and a report stays within areas, so a count is shuffled only once, as it comes in. The
+    report has the same buckets, and is written where it was worked out.
     """
 
     def apply(batch: DataFrame) -> None:
         store.commit(Change(RESULTS, results_from(batch, dealt_by=AREA), bucket_by=AREA))
         touched = materialize(batch.select(*table.key).distinct())
         with joins_within_areas(store.spark):
-            store.commit(Change(table, report(store.read(RESULTS, within=touched))))
+            rows = report(store.read(RESULTS, within=touched))
+            store.commit(Change(table, rows, bucket_by=AREA))
 
     return start_job(store, table.name, updates, apply, every)
 

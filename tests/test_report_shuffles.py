@@ -2,9 +2,14 @@
 
 from datetime import datetime
 
-from countroom.keys import CANDIDATE
-from countroom.streaming.counts import LEADERBOARD, start_leaderboard
-from countroom.tables import RESULTS, VOTE_UPDATES
+from countroom.keys import AREA, CANDIDATE
+from countroom.streaming.counts import (
+    BOOTH_REPORT,
+    LEADERBOARD,
+    start_booth_report,
+    start_leaderboard,
+)
+from countroom.tables import AREAS, BOOTHS, CANDIDATES, RESULTS, VOTE_UPDATES
 from tests.support import rows_of
 
 
@@ -18,3 +23,18 @@ def test_the_leaderboard_totals_stored_counts_without_a_shuffle(spark, store, tm
 
     assert "Exchange" not in plan_of(store.read(RESULTS).groupBy(CANDIDATE).sum("votes"))
     assert rows_of(store.read(LEADERBOARD), "leader_id", "lead_votes") == [(2, 3)]
+
+
+def test_the_booth_report_is_written_where_it_was_totalled(spark, store, tmp_path, plan_of):
+    inbox, schema = str(tmp_path / "inbox"), VOTE_UPDATES.struct
+    key = dict.fromkeys(RESULTS.key, 1) | {"ballot_position": 1, "row_pos": 1}
+    dimensions = [spark.createDataFrame([key], each.struct) for each in (AREAS, BOOTHS, CANDIDATES)]
+    for sync_no, votes in ((1, 5), (2, 8)):
+        row = key | {"sync_no": sync_no, "votes": votes}
+        spark.createDataFrame([row], schema).write.mode("append").parquet(inbox)
+        updates = spark.readStream.schema(schema).parquet(inbox)
+        start_booth_report(store, *dimensions, updates).awaitTermination()
+
+    assert store.bucket_columns(BOOTH_REPORT) == store.bucket_columns(RESULTS) == AREA
+    assert "Exchange" not in plan_of(store.read(BOOTH_REPORT).groupBy(AREA).sum("fp_votes"))
+    assert rows_of(store.read(BOOTH_REPORT), "booth_id", "fp_votes") == [(1, 8)]
